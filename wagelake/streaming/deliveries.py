@@ -1,0 +1,134 @@
+"""Incremental loads: each start takes the deliveries that have not been committed yet."""
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wagelake import schemas
+from wagelake.operators import rules
+from wagelake.operators.columns import conform, drop_null_keys
+from wagelake.operators.enrich import accepted, enrich, rejected
+from wagelake.operators.profiles import as_profiles
+from wagelake.operators.versions import latest
+from wagelake.plans.loading.batch import (
+    ALL_SINKS,
+    GATE_CONTEXT,
+    LAKE,
+    PROFILE_KEYS,
+    PROFILES,
+    QUARANTINE,
+    quarantine_runs,
+)
+from wagelake.scratch import Scratch
+from wagelake.sinks import records
+from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
+from wagelake.sinks.merge import upsert
+from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
+from wagelake.sources.tables import read_table, stream_table
+from wagelake.streaming.job import StreamJob
+
+_RUN_PREFIX = "delivery-"
+
+
+class DeliveryLoader(StreamJob):
+    """Loads a stream of employee rows that carry the number of their ``delivery``.
+
+    Each delivery is a run with its own gate, title ceilings and quarantine. One that fails its gate
+    is set aside and does not hold up the others. All new deliveries are judged side by side and
+    merged once, and a later one always wins, so the sinks end up as if they had run one by one.
+
+    A delivery must have landed completely before the start that takes it. ``read_lookups`` returns
+    the departments and managers; it is called anew for every micro-batch.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        read_lookups: Callable[[], tuple[DataFrame, DataFrame]],
+        name: str = "deliveries",
+        sinks: Collection[str] = ALL_SINKS,
+    ):
+        super().__init__(warehouse)
+        self.read_lookups = read_lookups
+        self.name = name
+        self.sinks = sinks
+
+    def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        run = F.concat(F.lit(_RUN_PREFIX), F.col("delivery").cast("string"))
+        rows = scratch.keep(batch.select(*schemas.EMPLOYEE.names, "delivery", run.alias("run")))
+        enriched = scratch.keep(enrich(drop_null_keys(rows), *self.read_lookups(), by=["delivery"]))
+
+        passed, refused = self._judge(rows, enriched)
+        if refused:
+            set_aside = rows.where(F.col("run").isin(refused))
+            self.warehouse.refused.write(conform(set_aside, records.REFUSED.schema))
+        if passed:
+            self._publish(enriched.where(F.col("run").isin(passed)), passed, scratch)
+
+    def _judge(self, rows: DataFrame, enriched: DataFrame) -> tuple[list[str], list[str]]:
+        """Record each run's gate outcome; return the runs that passed and those that did not."""
+        outcomes = rules.evaluate(enriched, rules.load_rules(), by=["run"])
+        has_ids = dict(rows.groupBy("run").agg(F.count("employeeid") > 0).collect())
+        for run in (run for run, any_id in has_ids.items() if not any_id):
+            of_nobody = rules.evaluate(enriched.limit(0), rules.load_rules())
+            outcomes = outcomes.unionByName(of_nobody.withColumn("run", F.lit(run)))
+
+        stored = records.write_outcomes(self.warehouse.outcomes, outcomes, GATE_CONTEXT)
+        current = stored.where(F.col("run").isin(list(has_ids)))
+        verdicts = dict(current.select("run", "gate_passed").collect())
+        passed = sorted(run for run, verdict in verdicts.items() if verdict)
+        return passed, sorted(verdicts.keys() - set(passed))
+
+    def _publish(self, enriched: DataFrame, runs: list[str], scratch: Scratch) -> None:
+        warehouse = self.warehouse
+        if QUARANTINE in self.sinks:
+            counts = dict.fromkeys(runs, 0) | dict(rejected(enriched).groupBy("run").count().collect())
+            quarantine_runs(warehouse, rejected(enriched), counts)
+
+        newest = accepted(enriched).withColumnRenamed("delivery", "last_run")
+        if len(runs) > 1:
+            newest = scratch.keep(latest(newest, ["employeeid"], ["last_run"]))
+        if PROFILES in self.sinks:
+            profiles = as_profiles(newest).withColumnRenamed("last_run", "LastRun")
+            profiles = conform(profiles, STORED_PROFILE)
+            upsert(warehouse.profiles, profiles, PROFILE_KEYS, version=["LastRun"])
+        if LAKE in self.sinks:
+            lake_rows = as_lake_rows(newest, warehouse.started_at(runs[0]))
+            upsert(warehouse.lake, lake_rows, ["employeeid"], version=["last_run"], rows_move=True)
+
+
+def load_new_deliveries(
+    warehouse: Warehouse, data_dir: str, sinks: Collection[str] = ALL_SINKS
+) -> None:
+    """Catch up with a data directory: its export as delivery 0, then its updates."""
+    spark = warehouse.spark
+
+    def read_lookups() -> tuple[DataFrame, DataFrame]:
+        return read_table(spark, data_dir, "raw_departments"), read_table(spark, data_dir, "raw_managers")
+
+    export = stream_table(spark, data_dir, "raw_employees").withColumn("delivery", F.lit(0))
+    DeliveryLoader(warehouse, read_lookups, "export", sinks).catch_up(export)
+    updates = stream_table(spark, data_dir, "employee_updates")
+    DeliveryLoader(warehouse, read_lookups, "updates", sinks).catch_up(updates)
+
+
+def incremental_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export and then the deliveries into an empty profile store, and return the store."""
+    warehouse = Warehouse.scratch(spark, read_table(spark, data_dir, "raw_employees"))
+    load_new_deliveries(warehouse, data_dir, [QUARANTINE, PROFILES])
+    shown = ("JobTitle", "Salary", "CompaRatio", "HighestTitleSalary", "RequiresReview")
+    return warehouse.profiles.read().select(
+        F.col("EmployeeID").alias("employeeid"),
+        F.col("LastRun").alias("last_run"),
+        *(F.col(name).alias(name.lower()) for name in shown),
+    )
+
+
+def incremental_lake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export and then the deliveries into an empty lake, and return the lake."""
+    warehouse = Warehouse.scratch(spark)
+    load_new_deliveries(warehouse, data_dir, [QUARANTINE, LAKE])
+    return warehouse.lake.read().select(
+        "employeeid", "last_run", *PARTITION_COLUMNS, "salary", "managername", "lastname"
+    )
