@@ -15,6 +15,7 @@ class Folder:
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString()
+        self.name: str = self._location.getName()
 
     def _entry(self, name: str):
         return self._path_class(self._location, name)
@@ -38,7 +39,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
-    def read_text(self, name: str) -> str:
+    def read_text(self, name: str) -> str | None:
+        """A small file's text, or None if there is no such file."""
+        if not self.holds(name):
+            return None
         stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -46,11 +50,17 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._entry(name), True)
+        """Write a new small file. It appears whole or not at all."""
+        if self.holds(name):
+            raise FileExistsError(f"{self.path}/{name} already exists")
+        draft = self._entry(f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if not self._fs.rename(draft, self._entry(name)):
+            raise OSError(f"Could not write {self.path}/{name}")
 
 
 class OwnFolder(Folder):

@@ -53,7 +53,9 @@ def match_key(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """Lower-case letters and digits without accents, in words separated by single spaces."""
-    unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    lower = F.lower(text)
+    translated = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    unaccented = F.when(F.octet_length(text) == F.length(text), lower).otherwise(translated)
     unmarked = F.regexp_replace(unaccented, r"[\p{InCombiningDiacriticalMarks}'’]", "")
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}]+", " "))
 

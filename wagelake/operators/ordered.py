@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wagelake.operators.joins import join_on
 from wagelake.operators.skew import hot_keys, shuffle_width
-from wagelake.scratch import materialize
+from wagelake.scratch import materialize_for_step
 
 _RANGE = "_range"
 
@@ -87,4 +87,4 @@ def _split_hot_groups(
         return rows, None
     ranges = rows.where(hot).repartitionByRange(shuffle_width(rows), *keys, *order)
     # Range limits are sampled anew on every evaluation, so the numbers must be fixed once.
-    return rows.where(~hot), materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
+    return rows.where(~hot), materialize_for_step(ranges.withColumn(_RANGE, F.spark_partition_id()))

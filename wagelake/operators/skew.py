@@ -10,20 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.scratch import materialize
+from wagelake.scratch import materialize_for_step
 
 # Inputs up to this many bytes on disk fit in one task, so that no key in them can be too hot.
 SMALL_INPUT_SETTING = "spark.wagelake.smallInputBytes"
 _DEFAULT_SMALL_INPUT = 128 << 20
 
+_UNKNOWN_SIZE = 2**63 - 1
 _SAMPLED_BYTES = 256 << 20
-_MIN_SAMPLE_FRACTION = 1e-5
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything a frame reads, without running it. Huge if Spark does not know."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+    def scanned(plan) -> int:
+        leaves = plan.collectLeaves()
+        return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+    query = rows._jdf.queryExecution()
+    size = scanned(query.analyzed())
+    # A catalog table has no size until the optimiser has chosen its partitions.
+    return size if size < _UNKNOWN_SIZE else scanned(query.optimizedPlan())
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -43,7 +50,7 @@ def settled(summary: DataFrame) -> DataFrame:
     The planner takes an aggregate to be as large as its input. It would shuffle a whole fact table
     to join it with a few thousand summary rows, and recompute the summary for every use.
     """
-    return summary if is_small(summary) else materialize(summary)
+    return summary if is_small(summary) else materialize_for_step(summary)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -62,7 +69,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if is_small(rows):
         return None
     width = shuffle_width(rows)
-    fraction = min(1.0, max(_SAMPLED_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_FRACTION))
+    size = input_bytes(rows)
+    fraction = _SAMPLED_BYTES / size if _SAMPLED_BYTES < size < _UNKNOWN_SIZE else 1.0
     key_hash = F.xxhash64(*keys)
     sample = rows.select(key_hash.alias("key")).sample(fraction=fraction, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(width + 1))

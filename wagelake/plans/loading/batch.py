@@ -100,14 +100,16 @@ def run_load(
             raise EmptyBatchError(f"Run {run} has no rows to publish")
         if PROFILES in sinks:
             profiles = conform(as_profiles(accepted(enriched)), STORED_PROFILE)
+            store = warehouse.profiles
             if rebuild:
-                warehouse.profiles.replace(profiles, within=warehouse.profiles.partitions())
+                store.replace(profiles, within=store.partitions(), expected_rows=report.published)
             else:
-                upsert(warehouse.profiles, profiles, PROFILE_KEYS)
+                upsert(store, profiles, PROFILE_KEYS)
         if LAKE in sinks:
-            warehouse.lake.replace(
+            lake = warehouse.lake
+            lake.replace(
                 as_lake_rows(accepted(enriched), at),
-                within=warehouse.lake.partitions() if rebuild else None,
+                within=lake.partitions() if rebuild else None,
                 expected_rows=report.published,
             )
     return report
@@ -179,7 +181,8 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     updates = drop_null_keys(read_table(spark, data_dir, "employee_updates"))
     last = latest(updates, ["employeeid"], ARRIVAL).withColumnRenamed("line_id", "last_line_id")
-    upsert(store, conform(as_items(conform(last, stored)), stored), ["pk", "sk"])
+    with Scratch(spark) as scratch:
+        upsert(store, scratch.keep(conform(as_items(conform(last, stored)), stored)), ["pk", "sk"])
     return store.read().select(
         "pk", "sk", "employeeid", "lastname", "deptid", "jobtitle", "salary", "last_line_id"
     )

@@ -41,8 +41,8 @@ def score_anomalies(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """
     rows = employees.select("employeeid", "salary", *INPUTS)
     with Scratch(rows.sparkSession) as scratch:
-        predicted = PayModel.fit(rows).predict(rows)
-        facts = scratch.keep(with_job_facts(with_department(predicted, departments)))
+        predicted = scratch.keep(PayModel.fit(rows).predict(rows))
+        facts = scratch.keep(with_department(with_job_facts(predicted), departments))
         tested = facts.withColumns({"pay_for_job": _pay_surprise(), "pay_for_band": _band_surprise()})
         for name, pair in PAIRINGS.items():
             tested = lookup(tested, _pair_surprises(facts, *pair, name), pair, keys_from=facts)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wagelake.files import Folder
 from wagelake.functions import titles
 from wagelake.functions.dates import leading_date
+from wagelake.operators.joins import lookup
+from wagelake.operators.skew import settled
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +31,17 @@ def is_held_out() -> Column:
 
 
 def with_job_facts(rows: DataFrame) -> DataFrame:
-    """Add the title's ``role`` and ``seniority``, free of notes and spelling, and ``hire_year``."""
-    spelled = rows.withColumn("_title", titles.spelled_out(titles.without_notes("jobtitle")))
-    return spelled.withColumns(
-        {
-            "role": titles.role("_title"),
-            "seniority": titles.seniority("_title"),
-            "hire_year": F.year(leading_date("hiredate")),
-        }
-    ).drop("_title")
+    """Add the title's ``role`` and ``seniority``, free of notes and spelling, and ``hire_year``.
+
+    Taking a title apart is slow next to a lookup, so it is done once for each distinct title.
+    """
+    spelled = titles.spelled_out(titles.without_notes("jobtitle")).alias("spelled")
+    parts = rows.select("jobtitle").distinct().select("jobtitle", spelled)
+    parts = parts.select(
+        "jobtitle", titles.role("spelled").alias("role"), titles.seniority("spelled").alias("seniority")
+    )
+    facts = lookup(rows, settled(parts), "jobtitle")
+    return facts.withColumn("hire_year", F.year(leading_date("hiredate")))
 
 
 def traits(*facts: str | tuple[str, ...]) -> Column:

@@ -53,7 +53,7 @@ def suggest_departments(training: DataFrame, rows: DataFrame, managers: DataFram
 def _with_traits(rows: DataFrame, managers: DataFrame) -> DataFrame:
     led = managers.select("managerid", F.col("department").alias("manager_department"))
     pay_step = F.floor(F.log2("salary") * _STEPS_PER_DOUBLING)
-    facts = with_job_facts(lookup(rows, led, "managerid")).withColumn("pay_step", pay_step)
+    facts = lookup(with_job_facts(rows), led, "managerid", keys_from=rows).withColumn("pay_step", pay_step)
     return facts.withColumn("traits", traits(*_TRAITS))
 
 

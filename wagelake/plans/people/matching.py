@@ -8,6 +8,8 @@ Theory for Record Linkage" (1969): agreeing on a rare value counts for more than
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from wagelake.functions.text import empty_as_null, fold, match_key, typo_keys
 from wagelake.operators.columns import drop_null_keys
 from wagelake.operators.components import link_to_least
 from wagelake.operators.joins import lookup
-from wagelake.scratch import Scratch, materialize
+from wagelake.operators.skew import settled
+from wagelake.scratch import Scratch, materialize, materialize_for_step
 from wagelake.sources.tables import read_table
 
 
@@ -103,14 +106,21 @@ def _records(rows: DataFrame) -> DataFrame:
 def _candidates(records: DataFrame) -> DataFrame:
     """Each candidate pair, with the records of its lower and higher id as ``one`` and ``other``."""
 
-    def keys(number: int, exact: tuple[str, ...], near: str | None) -> Column:
-        needed = F.array(*exact, *([near] if near else []))
-        variants = typo_keys(near) if near else F.array(F.lit(0).cast("bigint"))
-        hashed = F.transform(variants, lambda variant: F.xxhash64(F.lit(number), *exact, variant))
-        return F.when(F.forall(needed, lambda value: value.isNotNull()), hashed)
-
-    all_keys = F.flatten(F.array_compact(F.array(*(keys(n, *rule) for n, rule in enumerate(RULES)))))
-    members = records.select("node", F.explode(all_keys).alias("key"))
+    def entry(number: int, exact: tuple[str, ...], near: str | None) -> Column:
+        complete = reduce(and_, (F.col(name).isNotNull() for name in (*exact, near) if name))
+        block = F.when(complete, F.xxhash64(F.lit(number), *exact))
+        return F.struct(block.alias("block"), (F.col(near) if near else F.lit("")).alias("near"))
+
+    entries = records.select(
+        "employeeid", "node", F.inline(F.array(*(entry(n, *rule) for n, rule in enumerate(RULES))))
+    ).where(F.col("block").isNotNull())
+    # Most records are alone in their block, and need no typo keys.
+    contested = entries.groupBy("block").agg((F.min("employeeid") < F.max("employeeid")).alias("shared"))
+    contested = settled(contested.where("shared").select("block"))
+    members = lookup(entries, contested, "block", "left_semi").select(
+        "node", "block", F.explode(typo_keys("near")).alias("variant")
+    )
+    members = materialize_for_step(members.select("node", F.xxhash64("block", "variant").alias("key")))
     pairs = link_to_least(members).where(F.col("low.employeeid") != F.col("high.employeeid"))
 
     values = F.struct(*(field.name for field in FIELDS))

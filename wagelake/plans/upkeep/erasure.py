@@ -12,7 +12,7 @@ from wagelake.operators.skew import settled
 from wagelake.plans.upkeep.lake import working_copy
 from wagelake.plans.upkeep.privacy import masked_once
 from wagelake.schemas import LONG, TIMESTAMP
-from wagelake.scratch import Scratch
+from wagelake.scratch import Scratch, materialize_for_step
 from wagelake.sinks.merge import delete_keys, upsert
 from wagelake.sinks.table import Layout, PartitionedTable
 from wagelake.sinks.warehouse import Warehouse
@@ -81,7 +81,7 @@ def _record_receipts(
     )
     counted = people.join(lake_counts, "employeeid", "left").join(item_counts, "employeeid", "left")
     new = counted.fillna(0, _COUNTS).join(receipts.read(), list(REQUEST_KEYS), "left_anti")
-    upsert(receipts, new, REQUEST_KEYS)
+    upsert(receipts, materialize_for_step(new), REQUEST_KEYS)
 
 
 def erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,12 +93,13 @@ def compact(
         found = written.groupBy(*partition_by).agg(*_fingerprint(written))
         if found.agg(F.sum("rows"), F.sum("checksum")).first() != expected:
             raise StageError("The compacted lake does not hold the same rows")
+        layout.save(folder)
     except Exception:
         folder.remove()
         raise
 
     log.warning("The lake has moved to %s; %s can be retired", folder.path, old.folder.path)
-    return warehouse.switch(LAKE_TABLE, folder.path.rsplit("/", 1)[1], layout)
+    return warehouse.switch(LAKE_TABLE, folder.name, layout)
 
 
 def _fingerprint(rows: DataFrame) -> list[Column]:

@@ -4,10 +4,10 @@ Writing a frame there cuts its lineage in a way that survives the loss of execut
 the planner the frame's real size, so that a later join is broadcast only if it is really small.
 """
 
-import functools
 import itertools
 import re
 import tempfile
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,8 +15,11 @@ from wagelake.files import OwnFolder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
+_application_folders: dict[str, OwnFolder] = {}
+_open_scratch: ContextVar["Scratch | None"] = ContextVar("open_scratch", default=None)
 
-def scratch_root(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,36 +27,55 @@ def scratch_root(spark: SparkSession) -> str:
         return shared
     if not _LOCAL_MASTER.fullmatch(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_root()
+    return tempfile.gettempdir()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = OwnFolder(spark, shared_folder(spark), "wagelake")
+    return _application_folders[application].path
 
 
-@functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="wagelake-")
+def release_scratch(spark: SparkSession) -> None:
+    """Remove all scratch data that this application has made. Frames that read it become invalid.
+
+    Scratch tables hold personal data, so call this once the results have been used or saved.
+    """
+    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.remove()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh scratch folder, for output that must stay readable after the call."""
-    return OwnFolder(spark, scratch_root(spark), label).path
+    """A fresh folder for output that must stay readable until ``release_scratch``."""
+    return OwnFolder(spark, _application_folder(spark), label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that outlives the call."""
+    """Compute ``rows`` once and return them as a table that lasts until ``release_scratch``."""
     return Scratch(rows.sparkSession).keep(rows)
 
 
+def materialize_for_step(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but within a ``with Scratch`` block the table goes when that ends."""
+    return (_open_scratch.get() or Scratch(rows.sparkSession)).keep(rows)
+
+
 class Scratch:
     """Temporary tables of one job step. As a context manager it removes them on leaving."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = OwnFolder(spark, scratch_root(spark), "scratch")
+        self._folder = OwnFolder(spark, _application_folder(spark), "step")
         self._numbers = itertools.count()
 
     def __enter__(self) -> "Scratch":
+        self._token = _open_scratch.set(self)
         return self
 
     def __exit__(self, *_) -> None:
+        _open_scratch.reset(self._token)
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -13,15 +13,23 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """A single-machine session, for development and for small inputs."""
+    """A single-machine session, for development and for small inputs.
+
+    Without its native library, Hadoop starts a ``chmod`` process for every local file, which is most
+    of the cost of writing a lake. Leaving out checksum files halves their number.
+    """
     return (
         session_builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)

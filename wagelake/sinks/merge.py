@@ -1,11 +1,14 @@
-"""Row-level changes to a partitioned table. Each rewrites only the partitions that it affects."""
+"""Row-level changes to a partitioned table. Each rewrites only the partitions that it affects.
+
+The frames passed in are read more than once, so they should be cheap views of stored rows.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.operators.joins import join_on, lookup
+from wagelake.operators.joins import lookup
 from wagelake.scratch import Scratch
 from wagelake.sinks.table import PartitionedTable
 
@@ -25,40 +28,36 @@ def upsert(
     then searched, and a moved row is taken out of its old partition.
     """
     if not table.partitions():
-        table.replace(rows, within=())
+        table.write(rows)
         return
 
+    incoming = table.placed(rows)
+    touched = table.partitions_of(incoming)
     with Scratch(table.spark) as scratch:
-        incoming = scratch.keep(table.placed(rows))
-        touched = table.partitions_of(incoming)
-        if not touched:
-            return
-        if version or rows_move:
+        if touched and (version or rows_move):
             stored = table.read() if rows_move else table.read(touched)
-            known = stored.select(*keys, *version, *table.layout.partition_by)
-            known = scratch.keep(lookup(known, incoming.select(*keys), keys, "left_semi"))
-            if version:
-                incoming = scratch.keep(_unless_superseded(incoming, known, keys, version))
-                known = lookup(known, incoming.select(*keys), keys, "left_semi")
-            places = [frame.select(*table.layout.partition_by) for frame in (incoming, known)]
-            touched = table.partitions_of(places[0].union(places[1]))
-
-        kept = lookup(table.read(touched), incoming.select(*keys), keys, "left_anti")
-        table.replace(kept.unionByName(incoming), within=touched)
+            age = F.struct(*version) if version else F.lit(0)
+            places = stored.select(*keys, *table.layout.partition_by, age.alias("_stored"))
+            outdates = F.col("_stored") > F.col("_incoming")
+            known, found = scratch.keep_and_measure(
+                lookup(places, incoming.select(*keys, age.alias("_incoming")), keys, "inner"),
+                newer=F.count_if(outdates),
+            )
+            if found["newer"]:
+                newer = scratch.keep(known.where(outdates).select(*keys).distinct())
+                incoming, known = (lookup(f, newer, keys, "left_anti") for f in (incoming, known))
+                touched = table.partitions_of(incoming)
+            if rows_move:
+                touched |= table.partitions_of(known)
+
+        if touched:
+            kept = lookup(table.read(touched), incoming.select(*keys), keys, "left_anti")
+            table.replace(kept.unionByName(incoming), within=touched)
 
 
 def delete_keys(table: PartitionedTable, keys: DataFrame) -> None:
-    """Remove every row that matches one of the distinct ``keys``."""
-    candidates = table.read(table.partitions_of(keys)) if table.layout.bucket_by else table.read()
+    """Remove every row of a keyed table that matches one of the distinct ``keys``."""
+    candidates = table.read(table.partitions_of(keys))
     touched = table.partitions_of(lookup(candidates, keys, keys.columns, "left_semi"))
     if touched:
         table.replace(lookup(table.read(touched), keys, keys.columns, "left_anti"), within=touched)
-
-
-def _unless_superseded(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    newest = stored.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_stored"))
-    compared = join_on(incoming, newest, keys, "left", nulls_match=False)
-    current = F.col("_stored").isNull() | (F.struct(*version) >= F.col("_stored"))
-    return compared.where(current).drop("_stored")

@@ -58,13 +58,13 @@ def write_quarantine(
     if any(counts.values()):
         stamps = {"_quarantine_reason": F.col("reason"), "quarantined_at": moment(at)}
         quarantine.write(conform(rejected.withColumns(stamps), QUARANTINE.schema))
-    quarantine.drop_partitions((run,) for run, count in counts.items() if not count)
+    quarantine.drop_partitions([(run,) for run, count in counts.items() if not count])
 
 
 def write_outcomes(table: PartitionedTable, outcomes: DataFrame, context: str) -> DataFrame:
     """Store evaluated rules, which name their ``run``, and return all that the context holds."""
     table.write(conform(outcomes.withColumn("context", F.lit(context)), OUTCOMES.schema))
-    return table.spark.table(table.name).where(F.col("context") == context)
+    return table.read_where(F.col("context") == context)
 
 
 def write_metric(

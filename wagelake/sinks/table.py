@@ -8,17 +8,17 @@ table again finishes the swap. There must be only one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from wagelake import schemas
 from wagelake.files import Folder, OwnFolder
-from wagelake.functions.text import empty_as_null
 from wagelake.operators.columns import conform
 from wagelake.operators.skew import is_small
 
@@ -62,17 +62,24 @@ class Layout:
         """Folders by a hash of the key, so that a key is always found in the same one."""
         return cls(schemas.schema(schema, bucket=schemas.INT), ("bucket",), "parquet", key, buckets)
 
+    @property
+    def data_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.partition_by])
+
     @property
     def stored_schema(self) -> StructType:
         """The schema with the partition columns last, as Spark reads and inserts them."""
-        data = [field for field in self.schema if field.name not in self.partition_by]
-        return StructType(data + [self.schema[name] for name in self.partition_by])
+        keys = {name: self.schema[name].dataType for name in self.partition_by}
+        return schemas.schema(self.data_schema, **keys)
 
-    def to_json(self) -> str:
-        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+    def save(self, folder: Folder) -> None:
+        folder.write_text(_LAYOUT_FILE, json.dumps(vars(self) | {"schema": self.schema.jsonValue()}))
 
     @classmethod
-    def from_json(cls, text: str) -> "Layout":
+    def load(cls, folder: Folder) -> "Layout | None":
+        text = folder.read_text(_LAYOUT_FILE)
+        if text is None:
+            return None
         saved = cls(**json.loads(text))
         schema = StructType.fromJson(saved.schema)
         return replace(saved, schema=schema, partition_by=tuple(saved.partition_by))
@@ -88,21 +95,24 @@ class PartitionedTable:
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, location).create()
-        if self.folder.holds(_LAYOUT_FILE):
-            layout = Layout.from_json(self.folder.read_text(_LAYOUT_FILE))
-        else:
-            self.folder.write_text(_LAYOUT_FILE, layout.to_json())
-        self.layout = layout
+        saved = Layout.load(self.folder)
+        self.layout = saved or layout
         self._register()
+        if not saved:
+            layout.save(self.folder)
         self._finish_interrupted_swaps()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
         if partitions is not None:
-            return self.spark.table(self.name).where(self.lies_in(partitions))
+            return self.read_where(self.lies_in(partitions))
         reader = self.spark.read.schema(self.layout.stored_schema).format(self.layout.file_format)
         return reader.options(**FORMAT_OPTIONS[self.layout.file_format]).load(self.folder.path)
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """Read through the catalog, which skips the partitions that the condition rules out."""
+        return self.spark.table(self.name).where(condition)
+
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog knows."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -114,8 +124,8 @@ class PartitionedTable:
         return set(self.count_by_partition(rows))
 
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
-        counts = self.placed(rows).groupBy(*self._partition_values()).count().collect()
-        return {tuple(row[:-1]): row[-1] for row in counts}
+        counts = self.placed(rows).groupBy(*map(F.expr, self._partition_values())).count()
+        return {tuple(row[:-1]): row[-1] for row in counts.collect()}
 
     def lies_in(self, partitions: Iterable[Partition]) -> Column:
         """Whether a row belongs to one of the partitions. Spark prunes folders by this test."""
@@ -123,15 +133,19 @@ class PartitionedTable:
             "/".join("-" if value is None else value.encode().hex().upper() for value in partition)
             for partition in partitions
         ]
-        encoded = [F.coalesce(F.hex(value), F.lit("-")) for value in self._partition_values()]
-        return F.concat_ws("/", *encoded).isin(labels)
+        if not labels:
+            return F.lit(False)
+        # One SQL expression, because building thousands of literal columns one by one is slow.
+        label = ", ".join(f"coalesce(hex({value}), '-')" for value in self._partition_values())
+        return F.expr(f"concat_ws('/', {label}) IN ({', '.join(map(sql_text, labels))})")
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """For a keyed table, add the bucket that each row's key belongs in."""
-        if self.layout.bucket_by not in rows.columns:
+        key = self.layout.bucket_by
+        if key not in rows.columns:
             return rows
-        bucket = F.pmod(F.xxhash64(self.layout.bucket_by), F.lit(self.layout.buckets))
-        return rows.withColumn("bucket", bucket.cast("int"))
+        key_hash = F.xxhash64(F.col(key).cast(self.layout.schema[key].dataType))
+        return rows.withColumn("bucket", F.pmod(key_hash, F.lit(self.layout.buckets)).cast("int"))
 
     def write(self, rows: DataFrame) -> None:
         """Overwrite the partitions that the rows belong to, without a stage.
@@ -152,7 +166,8 @@ class PartitionedTable:
         Partitions named in ``within`` are dropped if they get no rows; without it, an empty batch
         is refused. All other partitions keep their files. Returns the partitions that got rows.
         """
-        self._finish_interrupted_swaps()
+        if self._interrupted_swaps():
+            raise StageError(f"{self.name} is half swapped; open it again to finish that first")
         stage = OwnFolder(self.spark, f"{self.folder.path}/{_STAGES}", "stage")
         try:
             filled = self._stage(rows, stage, expected_rows)
@@ -170,16 +185,29 @@ class PartitionedTable:
         stage.remove()
         return filled
 
-    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, then take them out of the catalog."""
-        partitions = set(partitions)
-        for partition in partitions and partitions & self.partitions():
-            spec = ", ".join(
-                f"`{name}` = {sql_text(value)}"
-                for name, value in zip(self.layout.partition_by, partition)
-            )
-            self._empty_partition(partition, spec)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        dropped = set(partitions) & self.partitions() if partitions else ()
+        if not dropped:
+            return
+        keys = self.layout.partition_by
+        specs = [
+            f"PARTITION ({', '.join(f'`{k}` = {sql_text(v)}' for k, v in zip(keys, partition))})"
+            for partition in dropped
+        ]
+        # Spark fails to overwrite a partition with nothing if a numeric key of it is null. So the
+        # statements go to a passing second name for the table, under which all keys are text.
+        alias = f"{self.name}_{uuid.uuid4().hex}"
+        data = self.layout.data_schema
+        self._create(alias, schemas.schema(data, **dict.fromkeys(keys, schemas.TEXT)))
+        try:
+            self.spark.sql(f"ALTER TABLE {alias} ADD {' '.join(specs)}")
+            nothing = f"SELECT {', '.join('NULL' for _ in data)} WHERE false"
+            for spec in specs:
+                self.spark.sql(f"INSERT OVERWRITE {alias} {spec} {nothing}")
+        finally:
+            self.spark.sql(f"DROP TABLE {alias}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
     def leftover_stages(self) -> list[str]:
         """Stage folders of runs that were stopped. They hold personal data; operators remove them."""
@@ -188,40 +216,40 @@ class PartitionedTable:
 
     def _register(self) -> None:
         """Make the table queryable by name, or check that the name already means this table."""
-        if self.spark.catalog.tableExists(self.name):
-            details = self._describe()
-            same_place = Folder(self.spark, unquote(details["Location"])).path == self.folder.path
-            dynamic = "partitionoverwritemode=dynamic" in details.get("Storage Properties", "").lower()
-            if not (same_place and dynamic):
-                raise ValueError(f"The catalog holds a different table named {self.name}")
+        if not self.spark.catalog.tableExists(self.name):
+            self._create(self.name, self.layout.stored_schema)
+            if any("=" in name for name in self.folder.names()):
+                self.spark.catalog.recoverPartitions(self.name)
             return
 
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        same_place = Folder(self.spark, details["Location"]).path == self.folder.path
+        # Without this option, an insert would wipe the partitions that it has no rows for.
+        dynamic = "partitionoverwritemode=dynamic" in details.get("Storage Properties", "").lower()
+        if not (same_place and dynamic):
+            raise ValueError(f"The catalog holds a different table named {self.name}")
+
+    def _create(self, name: str, columns: StructType) -> None:
+        """An external table: dropping it from the catalog leaves the files alone."""
         options = FORMAT_OPTIONS[self.layout.file_format] | {"partitionOverwriteMode": "dynamic"}
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.layout.stored_schema.toDDL()})"
-            f" USING {self.layout.file_format}"
+            f"CREATE TABLE {name} ({columns.toDDL()}) USING {self.layout.file_format}"
             f" OPTIONS ({', '.join(f'{key} {sql_text(value)}' for key, value in options.items())})"
-            f" PARTITIONED BY ({', '.join(f'`{name}`' for name in self.layout.partition_by)})"
+            f" PARTITIONED BY ({', '.join(f'`{key}`' for key in self.layout.partition_by)})"
             f" LOCATION {sql_text(self.folder.path)}"
         )
-        if any("=" in name for name in self.folder.names()):
-            self.spark.catalog.recoverPartitions(self.name)
 
-    def _describe(self, clause: str = "") -> dict[str, str]:
-        """The catalog's details. Those of a partition precede those of its table, and win."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {clause}").collect()
-        return {row.col_name: row.data_type for row in reversed(details)}
-
-    def _partition_values(self) -> list[Column]:
-        return [empty_as_null(F.col(name).cast("string")) for name in self.layout.partition_by]
+    def _partition_values(self) -> list[str]:
+        keys = self.layout.partition_by
+        return [f"nullif(nullif(string(`{key}`), ''), '{_NULL_FOLDER}')" for key in keys]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files of a good size."""
         rows = self.placed(rows)
-        names, keys = self.layout.stored_schema.names, self.layout.partition_by
-        if sorted(rows.columns) != sorted(names):
-            raise ValueError(f"{self.name} has the columns {names}, not {rows.columns}")
-        rows = rows.select(*names)
+        if sorted(rows.columns) != sorted(self.layout.schema.names):
+            raise ValueError(f"{self.name} has columns {self.layout.schema.names}, not {rows.columns}")
+        rows, keys = conform(rows, self.layout.stored_schema), self.layout.partition_by
         if is_small(rows):
             # Opening files is the cost here, so use all cores however few the bytes are.
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
@@ -229,7 +257,10 @@ class PartitionedTable:
         return rows.hint("rebalance", *keys)
 
     def _stage(self, rows: DataFrame, stage: Folder, expected_rows: int | None) -> set[Partition]:
-        """Write the rows in partition order, and check that all of them can be read back."""
+        """Write the rows in partition order, and check that all of them can be read back.
+
+        The order lets the stage be published without a second shuffle.
+        """
         written = Observation()
         ordered = self._clustered(rows).sortWithinPartitions(*self.layout.partition_by)
         observed = ordered.observe(written, F.count("*").alias("rows"))
@@ -248,38 +279,21 @@ class PartitionedTable:
     def _insert(self, rows: DataFrame) -> None:
         rows.write.insertInto(self.name, overwrite=True)
 
-    def _publish(self, stage: Folder, emptied: Iterable[Partition]) -> None:
+    def _publish(self, stage: Folder, emptied: Collection[Partition]) -> None:
         self._insert(self._staged(stage))
         self.drop_partitions(emptied)
 
-    def _empty_partition(self, partition: Partition, spec: str) -> None:
-        keys = self.layout.partition_by
-        nothing = conform(self.spark.range(0), self.layout.stored_schema)
-        null_keys = [name for name, value in zip(keys, partition) if value is None]
-        if all(isinstance(self.layout.schema[name].dataType, StringType) for name in null_keys):
-            clause = spec.replace("{", "{{").replace("}", "}}")
-            statement = f"INSERT OVERWRITE {self.name} PARTITION ({clause}) SELECT * FROM {{rows}}"
-            self.spark.sql(statement, rows=nothing.drop(*keys))
-        else:
-            # Spark fails on that statement if a numeric key is null. This leaves an empty folder.
-            location = unquote(self._describe(f"PARTITION ({spec})")["Location"])
-            writer = nothing.write.partitionBy(*keys).option("partitionOverwriteMode", "static")
-            writer.save(location, self.layout.file_format, mode="overwrite")
+    def _interrupted_swaps(self) -> list[Folder]:
+        """Stages that were verified but may not have been published in full."""
+        stages = (Folder(self.spark, path) for path in self.leftover_stages())
+        return [stage for stage in stages if stage.holds(_VERIFIED) and not stage.holds(_FINISHED)]
 
     def _finish_interrupted_swaps(self) -> None:
-        """Publish any stage that an earlier run verified but may not have published in full."""
-        for path in self.leftover_stages():
-            stage = Folder(self.spark, path)
-            if not stage.holds(_VERIFIED) or stage.holds(_FINISHED):
-                continue
-            try:
-                emptied = json.loads(stage.read_text(_VERIFIED))["emptied"]
-            except json.JSONDecodeError:
-                # The run stopped while writing the marker, so its swap had not begun.
-                continue
-            self._publish(stage, map(tuple, emptied))
+        for stage in self._interrupted_swaps():
+            emptied = json.loads(stage.read_text(_VERIFIED))["emptied"]
+            self._publish(stage, list(map(tuple, emptied)))
             stage.write_text(_FINISHED, "")
-            log.warning("Finished an interrupted swap of %s; %s can be removed", self.name, path)
+            log.warning("Finished an interrupted swap of %s from %s", self.name, stage.path)
 
 
 def sql_text(value: str | None) -> str:

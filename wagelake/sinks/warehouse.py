@@ -3,7 +3,6 @@
 import re
 import uuid
 from datetime import datetime
-from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,10 @@ _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 16384
 
 
 class Warehouse:
-    """Tables are made when first used. ``buckets`` sizes the keyed ones among them."""
+    """Tables are made when first used. ``buckets`` sizes the keyed ones among them.
+
+    Every access to a table opens it anew, which first finishes any swap that was interrupted.
+    """
 
     def __init__(
         self,
@@ -52,35 +54,35 @@ class Warehouse:
         buckets = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
         return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}", buckets)
 
-    @cached_property
+    @property
     def lake(self) -> PartitionedTable:
         return self.table(LAKE_TABLE, lake.LAKE)
 
-    @cached_property
+    @property
     def profiles(self) -> PartitionedTable:
         return self.table("profiles", Layout.keyed(STORED_PROFILE, "PK", self.buckets))
 
-    @cached_property
+    @property
     def quarantine(self) -> PartitionedTable:
         return self.table("quarantine", records.QUARANTINE)
 
-    @cached_property
+    @property
     def refused(self) -> PartitionedTable:
         """Whole deliveries that failed the gate."""
         return self.table("refused_deliveries", records.REFUSED)
 
-    @cached_property
+    @property
     def outcomes(self) -> PartitionedTable:
         return self.table("rule_outcomes", records.OUTCOMES)
 
-    @cached_property
+    @property
     def metrics(self) -> PartitionedTable:
         return self.table("metrics", records.METRICS)
 
     def table(self, name: str, layout: Layout) -> PartitionedTable:
         """Open a table, making it with ``layout`` if it is new."""
-        pointer = f"_{name}.folder"
-        folder = self.root.read_text(pointer) if self.root.holds(pointer) else name
+        moves = self._moves(name)
+        folder = self.root.read_text(moves[-1]) if moves else name
         return PartitionedTable(self.spark, f"{self.database}.{name}", self.path(folder), layout)
 
     def import_lake(self, rows: DataFrame) -> PartitionedTable:
@@ -98,8 +100,7 @@ class Warehouse:
     def switch(self, name: str, folder: str, layout: Layout) -> PartitionedTable:
         """Let a table's name mean another folder of the warehouse. The old one is left as it is."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
-        self.root.write_text(f"_{name}.folder", folder)
-        vars(self).pop("lake" if name == LAKE_TABLE else name, None)
+        self.root.write_text(f"_{name}.move-{len(self._moves(name)):06}", folder)
         return self.table(name, layout)
 
     def path(self, name: str) -> str:
@@ -107,7 +108,11 @@ class Warehouse:
 
     def started_at(self, run: str) -> datetime:
         """When a run was first attempted. A retry stamps its rows with the same time."""
-        runs, name = self.root.child("_runs").create(), quote(run, safe="")
-        if not (runs.holds(name) and runs.read_text(name)):
+        runs, name = self.root.child("_runs").create(), f"run-{quote(run, safe='')}"
+        if not runs.holds(name):
             runs.write_text(name, utc_now().isoformat())
         return datetime.fromisoformat(runs.read_text(name))
+
+    def _moves(self, name: str) -> list[str]:
+        """The notes that say, oldest first, to which folders a table has been switched."""
+        return [entry for entry in self.root.names() if entry.startswith(f"_{name}.move-")]

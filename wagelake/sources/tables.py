@@ -35,9 +35,12 @@ def read_input(
     if input_format == "parquet":
         return spark.read.schema(schema).parquet(location)
     if input_format == "csv":
-        return spark.read.csv(
+        rows = spark.read.csv(
             location, schema, header=True, pathGlobFilter="*.csv", recursiveFileLookup=True
         )
+        if not rows.inputFiles():
+            raise FileNotFoundError(f"{location} holds no .csv file")
+        return rows
     if input_format == "table":
         table = lowercase_columns(spark.table(location))
         require_columns(table, schema.names)

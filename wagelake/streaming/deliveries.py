@@ -28,8 +28,6 @@ from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
 from wagelake.sources.tables import read_table, stream_table
 from wagelake.streaming.job import StreamJob
 
-_RUN_PREFIX = "delivery-"
-
 
 class DeliveryLoader(StreamJob):
     """Loads a stream of employee rows that carry the number of their ``delivery``.
@@ -55,7 +53,7 @@ class DeliveryLoader(StreamJob):
         self.sinks = sinks
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        run = F.concat(F.lit(_RUN_PREFIX), F.col("delivery").cast("string"))
+        run = F.concat(F.lit(f"{self.name}-"), F.col("delivery").cast("string"))
         rows = scratch.keep(batch.select(*schemas.EMPLOYEE.names, "delivery", run.alias("run")))
         enriched = scratch.keep(enrich(drop_null_keys(rows), *self.read_lookups(), by=["delivery"]))
 

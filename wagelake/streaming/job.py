@@ -84,7 +84,9 @@ def accumulate(
     """
     keys = [*keys, "day"]
     touched = table.partitions_of(partials)
-    if touched:
+    if touched.isdisjoint(table.partitions()):
+        table.write(with_batch(partials, batch_id))
+    else:
         stored = table.read(touched)
         applied = stored.where(F.col("batch_id") >= batch_id).select(*keys)
         fresh = with_batch(join_on(partials, applied, keys, "left_anti"), batch_id)
@@ -99,5 +101,5 @@ def unlogged_requests(requests: DataFrame, log: PartitionedTable, batch_id: int)
     The copies of a request share its time, so only the days of this micro-batch are searched.
     """
     days = [row.day for row in requests.select("day").distinct().collect()]
-    earlier = log.spark.table(log.name).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+    earlier = log.read_where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
     return requests.join(earlier.select("request_id"), "request_id", "left_anti")

@@ -59,7 +59,7 @@ def refresh_chains(
         starts.groupBy(*keys).agg(F.min("since").alias("since")), day=F.min("since").cast("date")
     )
 
-    recent = history.spark.table(history.name).where(F.col("day") >= earliest["day"])
+    recent = history.read_where(F.col("day") >= earliest["day"])
     affected = lookup(recent, horizon, keys, "inner", nulls_match=True)
     rebuilt = scratch.keep(with_day(build(affected.where(F.col(time) >= F.col("since"))), "ended_at"))
 
