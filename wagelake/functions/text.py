@@ -63,17 +63,3 @@ def fold(text: Column | str) -> Column:
 def whole_number(text: Column | str) -> Column:
     """An optional minus and up to 18 digits as a bigint; anything else, ``7.0`` too, is null."""
     return F.when(matches(text, WHOLE_NUMBER), column(text).try_cast("bigint"))
-
-
-def typo_keys(text: Column | str) -> Column:
-    """Hashes of the text and of each way to drop one character from it.
-
-    Two texts that differ by one added, lost or changed character, or by two swapped neighbours,
-    share a key. Near matches can thus be found by grouping instead of by comparing pairs.
-    """
-    text = column(text)
-    variants = F.transform(
-        F.sequence(F.lit(0), F.length(text)),
-        lambda kept: F.xxhash64(F.concat(F.left(text, kept), F.substr(text, kept + 2))),
-    )
-    return F.array_distinct(variants)

@@ -1,7 +1,7 @@
 """Scoring employee ids that probably belong to the same person, despite typos and changed details.
 
 Candidates are records that agree under one of a few rules. All records that share a rule's key are
-alike in the same way, so each is paired with the group's first record and not with all the others;
+alike in the same way, so each is paired with one record of the group and not with all the others;
 the work stays linear however large a group is. Pairs are weighed as by Fellegi and Sunter, "A
 Theory for Record Linkage" (1969): agreeing on a rare value counts for more than on a common one.
 """
@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.dates import leading_date
-from wagelake.functions.text import empty_as_null, fold, match_key, typo_keys
+from wagelake.functions.text import empty_as_null, fold, match_key, null_as_empty
 from wagelake.operators.columns import drop_null_keys
 from wagelake.operators.components import link_to_least
 from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
-from wagelake.scratch import Scratch, materialize, materialize_for_step
+from wagelake.operators.typos import with_typo_keys, within_one_typo
+from wagelake.operators.versions import latest
+from wagelake.scratch import Scratch, materialize
 from wagelake.sources.tables import read_table
 
 
@@ -67,26 +69,37 @@ def match_people(rows: DataFrame, min_probability: float = 0.5) -> DataFrame:
     with Scratch(rows.sparkSession) as scratch:
         records = scratch.keep(_records(rows))
         people = records.select("employeeid").distinct().count()
-        pairs = scratch.keep(_candidates(records))
+        pairs = scratch.keep(link_to_least(scratch.keep(_block_members(records))))
 
+        paired = pairs.select(F.explode(F.array("low", "high")).alias("node")).distinct()
+        profiles = scratch.keep(_with_bearers(records.join(paired, "node", "left_semi"), records))
+        for end in ("low", "high"):
+            sides = profiles.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_side"))
+            pairs = lookup(pairs, sides, end, "inner")
+
+        one, other = F.col("low_side"), F.col("high_side")
+        findings = [_agreement(field, one, other).alias(field.name) for field in FIELDS]
+        weight = sum(_bits(field, one, other, people) for field in FIELDS)
         prior = math.log2(DUPLICATE_RATE / max(people, 1))
-        weighed = _weigh(pairs, records, people)
-        best = weighed.groupBy("employeeid", "other_employeeid").agg(
-            F.max(F.struct("match_weight", "evidence")).alias("best")
-        )
-        probability = 1 / (1 + F.pow(2, -(F.col("best.match_weight") + prior)))
-        scored = best.select(
-            "employeeid",
-            "other_employeeid",
-            F.round(probability, 4).alias("probability"),
-            F.round("best.match_weight", 2).alias("match_weight"),
-            "best.evidence",
+        evidence = (F.concat(F.lit(f"{field.name} "), field.name) for field in FIELDS)
+        scored = (
+            pairs.where(one.employeeid != other.employeeid)
+            .select("low_side", "high_side", *findings)
+            .select(
+                F.least(one.employeeid, other.employeeid).alias("employeeid"),
+                F.greatest(one.employeeid, other.employeeid).alias("other_employeeid"),
+                F.round(1 / (1 + F.pow(2, -(weight + prior))), 4).alias("probability"),
+                F.round(weight, 2).alias("match_weight"),
+                F.concat_ws(", ", *evidence).alias("evidence"),
+            )
         )
-        return materialize(scored.where(F.col("probability") >= min_probability))
+        likely = scored.where(F.col("probability") >= min_probability)
+        best = latest(likely, ["employeeid", "other_employeeid"], ["match_weight", "evidence"])
+        return materialize(best)
 
 
 def _records(rows: DataFrame) -> DataFrame:
-    """The distinct versions of each employee in comparable form, each named by a ``node``."""
+    """The distinct versions of each employee in comparable form, each numbered as a ``node``."""
 
     def name(column: str) -> Column:
         return empty_as_null(F.replace(fold(column), F.lit(" "), F.lit(""))).alias(column)
@@ -99,86 +112,56 @@ def _records(rows: DataFrame) -> DataFrame:
         name("city"),
         leading_date("hiredate").cast("string").alias("hiredate"),
     )
-    version = F.xxhash64(F.to_json(F.struct(*(field.name for field in FIELDS)))).alias("version")
-    return versions.distinct().withColumn("node", F.struct("employeeid", version))
+    node = F.xxhash64("employeeid", *(null_as_empty(field.name) for field in FIELDS))
+    return versions.distinct().withColumn("node", node)
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Each candidate pair, with the records of its lower and higher id as ``one`` and ``other``."""
+def _block_members(records: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``key`` of every rule under which another id may agree with it."""
 
     def entry(number: int, exact: tuple[str, ...], near: str | None) -> Column:
         complete = reduce(and_, (F.col(name).isNotNull() for name in (*exact, near) if name))
         block = F.when(complete, F.xxhash64(F.lit(number), *exact))
         return F.struct(block.alias("block"), (F.col(near) if near else F.lit("")).alias("near"))
 
-    entries = records.select(
-        "employeeid", "node", F.inline(F.array(*(entry(n, *rule) for n, rule in enumerate(RULES))))
-    ).where(F.col("block").isNotNull())
+    blocks = F.inline(F.array(*(entry(number, *rule) for number, rule in enumerate(RULES))))
+    entries = records.select("employeeid", "node", blocks).where(F.col("block").isNotNull())
     # Most records are alone in their block, and need no typo keys.
-    contested = entries.groupBy("block").agg((F.min("employeeid") < F.max("employeeid")).alias("shared"))
-    contested = settled(contested.where("shared").select("block"))
-    members = lookup(entries, contested, "block", "left_semi").select(
-        "node", "block", F.explode(typo_keys("near")).alias("variant")
-    )
-    members = materialize_for_step(members.select("node", F.xxhash64("block", "variant").alias("key")))
-    pairs = link_to_least(members).where(F.col("low.employeeid") != F.col("high.employeeid"))
-
-    values = F.struct(*(field.name for field in FIELDS))
-    for end, side in (("low", "one"), ("high", "other")):
-        pairs = lookup(pairs, records.select(F.col("node").alias(end), values.alias(side)), end, "inner")
-    return pairs
-
-
-def _weigh(pairs: DataFrame, records: DataFrame, people: int) -> DataFrame:
-    """Sum each pair's evidence in bits: how much likelier it is for one person than for two."""
-
-    def compared(field: Field) -> Column:
-        one, other = F.col("one")[field.name], F.col("other")[field.name]
-        near = F.arrays_overlap(typo_keys(one), typo_keys(other)) if field.typo else F.lit(False)
-        agreement = F.when(one == other, "same").when(near, "typo").when(one != other, "differs")
-        chance = (
-            F.when(agreement == "same", field.same)
-            .when(agreement == "typo", field.typo)
-            .otherwise(1 - field.same - field.typo)
-        )
-        return F.struct(
-            F.lit(field.name).alias("field"),
-            agreement.alias("agreement"),
-            chance.alias("if_one_person"),
-            F.array_distinct(F.array(one, other)).alias("values"),
-        )
+    several_ids = F.min("employeeid") < F.max("employeeid")
+    shared = entries.groupBy("block").agg(several_ids.alias("shared")).where("shared")
+    contested = lookup(entries, settled(shared.select("block")), "block", "left_semi")
+    key = F.xxhash64("block", "typo_key").alias("key")
+    return with_typo_keys(contested, "near").select("node", key)
+
 
-    cells = pairs.select("low", "high", F.inline(F.array(*map(compared, FIELDS))))
-    cells = cells.where(F.col("agreement").isNotNull()).withColumn("value", F.explode("values"))
+def _with_bearers(wanted: DataFrame, records: DataFrame) -> DataFrame:
+    """Add, for each field, how many people have the record's value of it."""
+    for field in FIELDS:
+        bearers = F.count_distinct("employeeid").alias(f"{field.name}_bearers")
+        counts = settled(records.groupBy(field.name).agg(bearers))
+        wanted = lookup(wanted, counts, field.name, keys_from=records)
+    return wanted
 
-    names = [field.name for field in FIELDS]
-    uses = records.unpivot("employeeid", names, "field", "value")
-    needed = lookup(uses, cells.select("field", "value").distinct(), ["field", "value"], "left_semi")
-    bearers = needed.groupBy("field", "value").agg(F.count_distinct("employeeid").alias("bearers"))
 
+def _agreement(field: Field, one: Column, other: Column) -> Column:
+    """``same``, ``typo`` or ``differs``; null if either value is missing."""
+    one, other = one[field.name], other[field.name]
+    near = within_one_typo(one, other) if field.typo else F.lit(False)
+    return F.when(one == other, "same").when(near, "typo").when(one != other, "differs")
+
+
+def _bits(field: Field, one: Column, other: Column, people: int) -> Column:
+    """How much likelier the field's agreement is for one person than for two, as a binary log."""
     # Of two spellings, the commoner one says how easily strangers would come this close.
-    share = F.greatest(F.max("bearers") - 1, F.lit(1)) / max(people - 1, 1)
-    if_strangers = (
-        F.when(F.col("agreement") == "same", share)
-        .when(F.col("agreement") == "typo", F.least(share * _TYPO_NEIGHBOURS, F.lit(1.0)))
-        .otherwise(1.0)
-    )
-    weights = (
-        lookup(cells, bearers, ["field", "value"], "inner")
-        .groupBy("low", "high", "field", "agreement", "if_one_person")
-        .agg(F.log2(F.col("if_one_person") / if_strangers).cast("decimal(12,6)").alias("bits"))
-    )
-    findings = F.array_sort(F.collect_list(F.concat_ws(" ", "field", "agreement")))
-    return (
-        weights.groupBy("low", "high")
-        .agg(F.sum("bits").cast("double").alias("match_weight"), findings.alias("findings"))
-        .select(
-            F.col("low.employeeid").alias("employeeid"),
-            F.col("high.employeeid").alias("other_employeeid"),
-            "match_weight",
-            F.array_join("findings", ", ").alias("evidence"),
-        )
+    bearers = F.greatest(one[f"{field.name}_bearers"], other[f"{field.name}_bearers"])
+    by_chance = F.greatest(bearers - 1, F.lit(1)) / max(people - 1, 1)
+    agreement = F.col(field.name)
+    odds = (
+        F.when(agreement == "same", field.same / by_chance)
+        .when(agreement == "typo", field.typo / F.least(by_chance * _TYPO_NEIGHBOURS, F.lit(1.0)))
+        .when(agreement == "differs", 1 - field.same - field.typo)
     )
+    return F.zeroifnull(F.log2(odds))
 
 
 def fuzzy_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:

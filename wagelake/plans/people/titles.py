@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions import titles
-from wagelake.functions.text import fold, strip, typo_keys
+from wagelake.functions.text import fold, strip
 from wagelake.operators.columns import drop_null_keys
 from wagelake.operators.joins import lookup
+from wagelake.operators.typos import with_typo_keys
 from wagelake.scratch import Scratch, materialize
 from wagelake.sources.tables import read_table
 
@@ -99,7 +100,7 @@ def _misspelt_roles(variants: DataFrame) -> DataFrame:
     """
     roles = variants.groupBy("role").agg(F.sum("employees").alias("holders"))
     wordy = roles.where((F.length("role") >= _TYPO_MIN_LENGTH) & ~F.col("role").rlike(r"\p{N}|\b[ivx]+\z"))
-    keyed = wordy.withColumn("typo_key", F.explode(typo_keys("role")))
+    keyed = with_typo_keys(wordy, "role")
     commonest = keyed.groupBy("typo_key").agg(F.max(F.struct("holders", "role")).alias("near"))
     return (
         lookup(keyed, commonest, "typo_key", "inner")

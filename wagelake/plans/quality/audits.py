@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions import pay
+from wagelake.functions.dates import leading_date
 from wagelake.functions.keys import is_profile
 from wagelake.functions.privacy import digest
-from wagelake.functions.text import null_as_empty
+from wagelake.functions.text import is_blank, null_as_empty
 from wagelake.operators.columns import drop_null_keys, literal_rows
 from wagelake.operators.enrich import with_department, with_manager
 from wagelake.operators.joins import join_on
@@ -90,6 +91,36 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((expected != "") & (label != expected)).withColumn("kind", kind)
 
 
+def hire_date_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hire dates that a load turns into null, which hides those people from every dated report.
+
+    A date written with slashes is offered as ``suggested_date`` if only one order of day and month
+    can be meant. If both can, the fault is ``ambiguous``.
+    """
+    employees = drop_null_keys(read_table(spark, data_dir, "raw_employees"))
+    undated = employees.where(leading_date("hiredate").isNull())
+
+    def slashed(order: str) -> Column:
+        pattern = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+        iso = F.when(F.col("hiredate").rlike(pattern), F.regexp_replace("hiredate", pattern, order))
+        return leading_date(iso)
+
+    day_first, month_first = slashed("$3-$2-$1"), slashed("$3-$1-$2")
+    ambiguous = F.coalesce(day_first != month_first, F.lit(False))
+    fault = (
+        F.when(is_blank(null_as_empty("hiredate")), "missing")
+        .when(ambiguous, "ambiguous")
+        .when(day_first.isNotNull(), "day_first")
+        .when(month_first.isNotNull(), "month_first")
+        .when(F.col("hiredate").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"), "no_such_day")
+        .otherwise("unreadable")
+    )
+    suggestion = F.when(~ambiguous, F.coalesce(day_first, month_first))
+    return undated.select(
+        "employeeid", "hiredate", fault.alias("fault"), suggestion.alias("suggested_date")
+    )
+
+
 def sink_salary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any profile with a salary of zero or less has reached the store."""
     non_positive = F.count_if(is_profile() & (F.col("salary") <= 0))

@@ -152,6 +152,23 @@ FROM (
 WHERE expected <> '' AND label IS DISTINCT FROM expected
 """
 
+HIRE_DATE_FAULTS = rf"""
+WITH undated AS (
+    SELECT employeeid, hiredate, regexp_full_match(hiredate, '\d\d/\d\d/\d{{4}}') AS slashed,
+        if(slashed, try_strptime(hiredate, '%d/%m/%Y')::DATE, NULL) AS day_first,
+        if(slashed, try_strptime(hiredate, '%m/%d/%Y')::DATE, NULL) AS month_first
+    FROM {IDENTIFIED} WHERE {leading_date("hiredate")} IS NULL
+)
+SELECT employeeid, hiredate,
+    CASE WHEN NOT regexp_matches(coalesce(hiredate, ''), '[^ \t]') THEN 'missing'
+        WHEN day_first <> month_first THEN 'ambiguous' WHEN day_first IS NOT NULL THEN 'day_first'
+        WHEN month_first IS NOT NULL THEN 'month_first'
+        WHEN regexp_matches(hiredate, '^\d{{4}}-\d\d-\d\d') THEN 'no_such_day'
+        ELSE 'unreadable' END AS fault,
+    if(fault = 'ambiguous', NULL, coalesce(day_first, month_first)) AS suggested_date
+FROM undated
+"""
+
 SINK_SALARY_AUDIT = """
 SELECT count(*) AS stored_items, count(*) FILTER (sk = 'PROFILE') AS profiles,
     count(*) FILTER (sk = 'PROFILE' AND salary <= 0) AS non_positive,

@@ -44,6 +44,14 @@ def hires_by_year(published: DataFrame) -> DataFrame:
     return hires.orderBy(F.desc_nulls_last("year"), F.desc("hires"))
 
 
+LAKE_REPORTS = {
+    "review_queue": flagged_employees,
+    "department_summary": summarise_departments,
+    "top_earners": closest_to_ceiling,
+    "hiring_trend": hires_by_year,
+}
+
+
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's publishable rows, with their department and pay ratio."""
     employees = read_table(spark, data_dir, "raw_employees")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelake import schemas
 from wagelake.functions import pay
 from wagelake.functions.dates import moment
 from wagelake.operators.columns import drop_null_keys
 from wagelake.operators.joins import lookup
 from wagelake.operators.ordered import with_previous, with_running_total
 from wagelake.operators.skew import settled
-from wagelake.operators.versions import ARRIVAL, latest, latest_updates, occurring_once
+from wagelake.operators.versions import ARRIVAL, latest, latest_updates, occurring_once, with_copies
 from wagelake.sources.tables import read_table
 
 EMPLOYEE = ["employeeid"]
@@ -82,6 +83,33 @@ def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much news each delivery carries, judged against each employee's previous row.
+
+    A row is ``new`` if the id was never sent, ``stale`` if it was issued before the previous one,
+    and else ``changed`` or ``unchanged``. Many stale rows mean that loads overwrite newer data.
+    """
+    content = F.sha2(F.to_json(F.struct(*schemas.EMPLOYEE.names)), 256).alias("content")
+    export = drop_null_keys(read_table(spark, data_dir, "raw_employees")).select(*EMPLOYEE, content)
+    # An id that repeats in the export has no single previous row, so its first update is a change.
+    opening = with_copies(export).select(
+        *EMPLOYEE, F.when(F.col("copies") == 1, F.col("content")).alias("content")
+    )
+    updates = drop_null_keys(read_table(spark, data_dir, "employee_updates"))
+    rows = updates.select(*EMPLOYEE, *ARRIVAL, "exported_at", content).unionByName(opening, True)
+
+    previous = F.col("previous")
+    kind = (
+        F.when(previous.isNull(), "new")
+        .when(F.col("exported_at") < previous.exported_at, "stale")
+        .when(F.col("content") == previous.content, "unchanged")
+        .otherwise("changed")
+    )
+    compared = with_previous(settled(rows), EMPLOYEE, ARRIVAL, ["exported_at", "content"])
+    counts = (F.count_if(kind == n).alias(f"{n}_rows") for n in ("new", "changed", "unchanged", "stale"))
+    return compared.where(F.col("delivery").isNotNull()).groupBy("delivery").agg(*counts)
+
+
 def department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is in another department now than in the export, and how their pay changed on average."""
     export = read_table(spark, data_dir, "raw_employees").select(*EMPLOYEE, "deptid", "salary")

@@ -1,7 +1,10 @@
 """What the reports return, in DuckDB SQL."""
 
+from wagelake import schemas
 from wagelake.plans.sql import CLEAN, IDENTIFIED, LAST_UPDATES, PAID, UNIQUE, leading_date, ratio
 
+_CONTENT = f"row({', '.join(schemas.EMPLOYEE.names)})"
+
 REVIEW_QUEUE = f"""
 SELECT employeeid, firstname, sha256(lastname) AS lastname, jobtitle, departmentname,
     salary::DOUBLE AS salary, comparatio
@@ -178,6 +181,27 @@ SELECT *, (new_salary - old_salary) / old_salary * 100 AS change_pct,
 FROM steps WHERE new_salary <> old_salary
 """
 
+DELIVERY_CHANGES = f"""
+WITH opening AS (
+    SELECT employeeid, if(count(*) = 1, first({_CONTENT}), NULL) AS exported
+    FROM {IDENTIFIED} GROUP BY employeeid
+), judged AS (
+    SELECT delivery,
+        CASE WHEN row_number() OVER w = 1 AND o.employeeid IS NULL THEN 'new'
+            WHEN exported_at < lag(exported_at) OVER w THEN 'stale'
+            WHEN content IS NOT DISTINCT FROM coalesce(lag(content) OVER w, exported) THEN 'unchanged'
+            ELSE 'changed' END AS kind
+    FROM (SELECT *, {_CONTENT} AS content FROM employee_updates WHERE employeeid IS NOT NULL) u
+    LEFT JOIN opening o ON u.employeeid = o.employeeid
+    WINDOW w AS (PARTITION BY u.employeeid ORDER BY delivery, line_id)
+)
+SELECT delivery, count(*) FILTER (kind = 'new') AS new_rows,
+    count(*) FILTER (kind = 'changed') AS changed_rows,
+    count(*) FILTER (kind = 'unchanged') AS unchanged_rows,
+    count(*) FILTER (kind = 'stale') AS stale_rows
+FROM judged GROUP BY delivery
+"""
+
 DEPARTMENT_MOVES = f"""
 SELECT e.deptid AS from_deptid, u.deptid AS to_deptid, count(*) AS movers,
     avg(u.salary::BIGINT - e.salary) FILTER (u.salary > 0 AND e.salary > 0) AS mean_pay_change

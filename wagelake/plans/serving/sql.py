@@ -1,6 +1,6 @@
 """What the lookup queries return, in DuckDB SQL."""
 
-from wagelake.plans.sql import CLEAN, FULL_NAME, UNIQUE
+from wagelake.plans.sql import CLEAN, FULL_NAME, PROFILES, UNIQUE, stripped
 
 PROFILE_PAYLOAD_EXPORT = f"""
 SELECT employeeid::VARCHAR AS EmployeeID, {FULL_NAME} AS Name, coalesce(email, '') AS Email,
@@ -35,3 +35,19 @@ SELECT employee_id, count(DISTINCT request_id) AS estimated_requests,
 FROM lookup_requests WHERE employee_id <> '' GROUP BY employee_id
 QUALIFY estimated_requests > total_requests * 0.002::DOUBLE
 """
+
+LOOKUP_MISS_CAUSES = rf"""
+WITH misses AS (
+    SELECT *, 'EMP#' || regexp_replace({stripped("employee_id")}, '^(?:EMP#)?0*(\d)', '\1') AS meant
+    FROM (SELECT DISTINCT * FROM lookup_requests)
+    ANTI JOIN {PROFILES} ON pk = 'EMP#' || nullif(employee_id, '')
+), explained AS (
+    SELECT *, CASE WHEN coalesce(employee_id, '') = '' THEN 'no_id'
+        WHEN meant IN (SELECT pk FROM {PROFILES}) THEN 'badly_typed'
+        WHEN meant IN (SELECT 'EMP#' || employeeid FROM quarantine_records) THEN 'quarantined'
+        ELSE 'unknown' END AS cause
+    FROM misses
+)
+SELECT caller, cause, count(*) AS requests, count(DISTINCT nullif(employee_id, '')) AS distinct_ids
+FROM explained GROUP BY caller, cause
+"""

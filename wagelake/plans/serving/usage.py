@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelake.functions.keys import PK_PREFIX, employee_pk, is_profile
+from wagelake.functions.text import empty_as_null, strip
+from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
 from wagelake.sources.tables import read_table
 
@@ -55,5 +58,36 @@ def frequent_lookups(spark: SparkSession, data_dir: str, share: float = 0.002) -
     return totalled.where(F.col("estimated_requests") > F.col("total_requests") * share)
 
 
+def lookup_miss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each caller's lookups find no profile, to tell broken clients from gaps in the store.
+
+    The cause is ``badly_typed`` if the id is found without spaces, prefix and leading zeros,
+    ``quarantined`` if a load rejected that employee, and otherwise ``unknown``. Requests without any
+    id count as ``no_id``.
+    """
+    requests = read_table(spark, data_dir, "lookup_requests")
+    tidied = F.regexp_replace(strip("employee_id"), rf"\A(?:{PK_PREFIX})?0*(?=[0-9])", "")
+    asked = settled(
+        requests.distinct()
+        .groupBy("caller", "employee_id")
+        .count()
+        .withColumns({"pk": employee_pk(empty_as_null("employee_id")), "meant": employee_pk(tidied)})
+    )
+    stored = read_table(spark, data_dir, "profile_items").where(is_profile()).select("pk")
+    rejected = read_table(spark, data_dir, "quarantine_records").select(employee_pk().alias("meant"))
+
+    misses = settled(lookup(asked, stored, "pk", "left_anti"))
+    wanted = misses.select("meant").distinct()
+    known = stored.select(F.col("pk").alias("meant"), F.lit("badly_typed").alias("cause")).union(
+        rejected.withColumn("cause", F.lit("quarantined"))
+    )
+    causes = lookup(known, settled(wanted), "meant", "left_semi").groupBy("meant")
+    explained = lookup(misses, causes.agg(F.min("cause").alias("cause")), "meant")
+    cause = F.when(F.col("pk").isNull(), "no_id").otherwise(F.coalesce("cause", F.lit("unknown")))
+    return explained.groupBy("caller", cause.alias("cause")).agg(
+        F.sum("count").alias("requests"), F.count("pk").alias("distinct_ids")
+    )
+
+
 def _requests_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests").where(F.col("employee_id") != "")

@@ -16,6 +16,11 @@ def leading_date(text: str) -> str:
     return f"try_cast(regexp_extract({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE)"
 
 
+def stripped(text: str) -> str:
+    space = r"[\s\pZ\x0b\x1c-\x1f\x85]+"
+    return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
+
+
 def is_clear(value: str) -> str:
     return f"coalesce(NOT regexp_full_match({value}, '[0-9a-f]{{64}}'), false)"
 
@@ -73,6 +78,4 @@ LAKE = """(
 
 PROFILES = "(SELECT * FROM profile_items WHERE sk = 'PROFILE')"
 
-FULL_NAME = r"""regexp_replace(
-    coalesce(firstname, '') || ' ' || coalesce(lastname, ''),
-    '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g')"""
+FULL_NAME = stripped("coalesce(firstname, '') || ' ' || coalesce(lastname, '')")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake import schemas
+from wagelake.functions.dates import moment, seconds
 from wagelake.functions.keys import employee_id_in, employee_pk
 from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
@@ -36,8 +37,16 @@ def receipt_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.table("erasure_receipts", layout)
 
 
-def erase(warehouse: Warehouse) -> None:
-    """Remove everyone with a pending request from the lake and the profile store.
+def file_requests(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Add the requests that the warehouse does not have yet. Those it has keep their status."""
+    table = request_table(warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        new = requests.join(table.read(), list(REQUEST_KEYS), "left_anti")
+        upsert(table, scratch.keep(new), REQUEST_KEYS)
+
+
+def erase(warehouse: Warehouse) -> int:
+    """Remove everyone with a pending request from the lake and the profile store; say how many.
 
     Receipts are stored first and requests are closed last. A run that stops in between finds the
     same requests pending, finishes them, and keeps the counts of its first attempt.
@@ -45,11 +54,14 @@ def erase(warehouse: Warehouse) -> None:
     lake, store, requests = warehouse.lake, warehouse.profiles, request_table(warehouse)
     with Scratch(warehouse.spark) as scratch:
         pending = scratch.keep(requests.read().where(F.col("status") == PENDING))
-        people = scratch.keep(
+        people, found = scratch.keep_and_measure(
             pending.groupBy("employeeid").agg(
                 F.max("requested_at").alias("requested_at"), F.count("*").alias("requests_closed")
-            )
+            ),
+            people=F.count("*"),
         )
+        if not found["people"]:
+            return 0
         ids = people.select("employeeid")
         keys = people.select(employee_pk().alias(store.layout.bucket_by))
 
@@ -68,6 +80,7 @@ def erase(warehouse: Warehouse) -> None:
             )
         delete_keys(store, keys)
         upsert(requests, pending.withColumn("status", F.lit(COMPLETED)), REQUEST_KEYS)
+    return found["people"]
 
 
 def _record_receipts(
@@ -93,6 +106,26 @@ def erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipt_table(warehouse).read().select("employeeid", *_COUNTS)
 
 
+def erasure_backlog(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-03-01", days_allowed: int = 30
+) -> DataFrame:
+    """Who is still waiting to be erased, longest first, and whether the time allowed has run out.
+
+    The clock starts at a person's first pending request; asking again does not reset it.
+    """
+    requests = read_table(spark, data_dir, "erasure_requests")
+    pending = requests.where((F.col("status") == PENDING) & (F.col("requested_at") <= moment(as_of)))
+    since = F.min("requested_at")
+    due_at = since + seconds(days_allowed * 24 * 3600)
+    people = pending.groupBy("employeeid").agg(
+        F.count("*").alias("pending_requests"),
+        since.alias("waiting_since"),
+        due_at.alias("due_at"),
+        (due_at < moment(as_of)).alias("overdue"),
+    )
+    return people.orderBy("waiting_since", "employeeid")
+
+
 def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each person whose erasure is marked as completed, and how serious that is.
 

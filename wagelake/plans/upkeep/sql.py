@@ -86,6 +86,13 @@ SELECT employeeid, count(*) AS requests_closed,
 FROM erasure_requests r WHERE status = 'PENDING' GROUP BY employeeid
 """
 
+ERASURE_BACKLOG = """
+SELECT employeeid, count(*) AS pending_requests, min(requested_at) AS waiting_since,
+    waiting_since + INTERVAL 30 DAY AS due_at, due_at < TIMESTAMP '2026-03-01' AS overdue
+FROM erasure_requests WHERE status = 'PENDING' AND requested_at <= TIMESTAMP '2026-03-01'
+GROUP BY employeeid ORDER BY waiting_since, employeeid
+"""
+
 
 def _rows_of_person(table: str) -> str:
     return f"(SELECT count(*) FROM {table} t WHERE t.employeeid = r.employeeid)"
