@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import tables
-from wagelake.operators.skew import SMALL_INPUT_SETTING
 from wagelake.scratch import release_scratch
 from wagelake.session import local_session
 from wagelake.sinks.warehouse import Warehouse
@@ -50,7 +49,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def large_input_plans(configure) -> None:
     """Plan every input as if it were huge: nothing is broadcast, and hot keys are split."""
-    configure(SMALL_INPUT_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

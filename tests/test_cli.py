@@ -41,6 +41,7 @@ def lookups(data) -> list:
 
 def test_load_report_reconcile_and_upkeep(spark, command, warehouse, data, tmp_path):
     export = ["--employees", data / "raw_employees.parquet"]
+    assert command("report", "review_queue") == 1
     assert command("load", "--run", "first", *export, *lookups(data)) == 0
     assert command("report", "review_queue", "--output", tmp_path / "queue") == 0
     assert [row.employeeid for row in spark.read.parquet(str(tmp_path / "queue")).collect()] == [2]

@@ -1,6 +1,7 @@
 """Splitting hot keys changes how rows are spread over tasks, and never a result."""
 
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wagelake.operators.joins import join_on, lookup
-from wagelake.operators.ordered import with_previous, with_running_total
+from wagelake.operators.ordered import in_order, with_previous, with_running_total
 from wagelake.operators.quantiles import histogram, quantile
 from wagelake.operators.skew import hot_keys
 
@@ -57,6 +58,14 @@ def test_a_lookup_refuses_keys_of_different_types(rows, table):
         lookup(rows, table.withColumn("key", F.col("key").cast("string")), "key")
 
 
+def test_a_sort_spreads_its_ties(rows, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    ordered = in_order(rows, "key").select("key", F.spark_partition_id().alias("task")).collect()
+    keys = [row.key or 0 for row in ordered]
+    assert keys == sorted(keys)
+    assert max(Counter(row.task for row in ordered).values()) < ROWS / 4
+
+
 def test_running_totals_equal_a_plain_window(rows):
     ordered = Window.partitionBy("key").orderBy("id")
     amount = F.zeroifnull("value")

@@ -15,6 +15,7 @@ from wagelake.streaming import deliveries
 from wagelake.streaming.deliveries import load_new_deliveries
 from wagelake.streaming.lookups import LookupResponder, LookupSessions
 from wagelake.streaming.metrics import AlarmEpisodes, MetricRollup, ReconciliationWatch
+from wagelake.streaming.notifications import AlarmNotifier
 from wagelake.streaming.payroll import DepartmentPayroll
 
 # For each query: its job, the table that it follows, and the table that it looks things up in.
@@ -63,6 +64,25 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, warehouse, tmp
     assert sizes == [[1, 1, 1], [1, 3]]
 
 
+def test_a_breach_is_notified_once_and_not_after_its_hour_has_closed(spark, warehouse, tmp_path):
+    start = datetime(2026, 2, 1)
+
+    def failed(minute: int, value: int) -> dict:
+        at = start + timedelta(minutes=minute)
+        return {"metric": "numFailedTasks", "ts": at, "value": value, "received_at": at}
+
+    job = AlarmNotifier(warehouse)
+    for arrivals in (
+        [failed(0, 2), failed(1, -1), failed(2, -5)],
+        [failed(0, 7), failed(1, 4), failed(2, 1), failed(150, 0)],
+        [failed(3, 1), failed(70, 6)],
+    ):
+        add_file(tmp_path, "metric_points", arrivals)
+        job.catch_up(stream_table(spark, str(tmp_path), "metric_points"))
+    sent = [((row.window_start - start).seconds // 60, row.statistic) for row in job.result().collect()]
+    assert sorted(sent) == [(0, 2), (1, 3), (70, 6)]
+
+
 def deliver(data_dir, delivery: int, *employees: dict) -> None:
     rows = [row | {"delivery": delivery, "line_id": delivery * 100 + n} for n, row in enumerate(employees)]
     add_file(data_dir, "employee_updates", rows)

@@ -86,6 +86,16 @@ def test_a_partition_lost_in_a_swap_comes_back_from_the_stage(warehouse, table):
     assert contents(warehouse.table("staff", LAYOUT)) == STORED
 
 
+def test_a_reader_leaves_a_swap_in_progress_to_the_writer(spark, warehouse, table):
+    with stopping_at(PartitionedTable, "_insert"):
+        table.replace(rows(spark, (4, 1, 2024, "a")))
+    files = data_files(table)
+    assert sorted(row.id for row in warehouse.read("staff").collect()) == [1, 2, 3]
+    assert data_files(table) == files
+    with pytest.raises(FileNotFoundError):
+        warehouse.read("absent")
+
+
 def test_a_new_catalog_finds_the_table_and_its_layout(spark, warehouse, table):
     other = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_again")
     assert contents(other.table("staff", Layout(COLUMNS, ("dept",)))) == STORED

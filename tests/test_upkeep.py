@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.faults import data_files, stopping_at
+from tests.faults import data_files, local_path, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, employee, frame
 from wagelake.plans.loading.batch import Inputs, run_load
 from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
@@ -100,6 +100,7 @@ def test_quarantined_rows_expire_after_ninety_days(loaded):
     assert quarantine.expire(table, expiry - datetime.resolution) == 0
     assert quarantine.expire(table, expiry) == 1
     assert (table.read().count(), table.partitions()) == (0, set())
+    assert not (local_path(table) / "run=first").exists()
 
 
 def test_released_rows_are_an_export_for_the_next_load(spark, tmp_path):

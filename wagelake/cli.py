@@ -24,10 +24,10 @@ from wagelake.queries import QUERIES
 from wagelake.scratch import release_scratch
 from wagelake.session import local_session, session_builder
 from wagelake.sinks.table import EmptyBatchError, StageError
-from wagelake.sinks.warehouse import DEFAULT_BUCKETS, Warehouse
+from wagelake.sinks.warehouse import DEFAULT_BUCKETS, LAKE_TABLE, PROFILE_TABLE, Warehouse
 from wagelake.sources.landing import read_lines
 from wagelake.sources.tables import INPUT_FORMATS, read_input, read_table, stream_table
-from wagelake.streaming import lookups, metrics, payroll
+from wagelake.streaming import lookups, metrics, notifications, payroll
 from wagelake.streaming.deliveries import load_new_deliveries
 
 log = logging.getLogger("wagelake")
@@ -38,6 +38,7 @@ STREAMS = {
     for job, table in (
         (metrics.MetricRollup, "metric_points"),
         (metrics.AlarmEpisodes, "metric_points"),
+        (notifications.AlarmNotifier, "metric_points"),
         (metrics.ReconciliationWatch, "metric_points"),
         (lookups.LookupResponder, "lookup_requests"),
         (lookups.LookupSessions, "lookup_requests"),
@@ -83,7 +84,7 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare an export's row count with the profile store's."""
     source = read_input(spark, args.employees, schemas.EMPLOYEE, args.format)
     warehouse = _warehouse(spark, args)
-    items = warehouse.profiles.read()
+    items = warehouse.read(PROFILE_TABLE)
     result = reconciliation.reconcile(source, items, warehouse, args.run, args.threshold).first()
     print(result.asDict())
     return result.exit_code
@@ -132,7 +133,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a standard report on the published lake."""
-    _emit(LAKE_REPORTS[args.name](_warehouse(spark, args).lake.read()), args)
+    _emit(LAKE_REPORTS[args.name](_warehouse(spark, args).read(LAKE_TABLE)), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

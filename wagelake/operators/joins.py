@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.operators.skew import fits_broadcast, hot_keys, shuffle_width
+from wagelake.operators.skew import hot_keys, is_small, shuffle_width
 
 _SALT = "_salt"
 
@@ -38,7 +38,7 @@ def lookup(
         if rows.schema[key].dataType != table.schema[key].dataType:
             raise ValueError(f"The two sides hold {key} in different types")
 
-    hot = None if fits_broadcast(table) else hot_keys(keys_from or rows, keys)
+    hot = None if is_small(table) else hot_keys(keys_from or rows, keys)
     if hot is None:
         return join_on(rows, table, keys, how, nulls_match=nulls_match)
 

@@ -1,10 +1,10 @@
-"""Running totals and previous values within groups of any size.
+"""Sorting, running totals and previous values within groups of any size.
 
 A window sorts each group in one task. Here only ordinary groups go through a plain window. The
 rows of a hot group are cut into ranges of the sort order, each range is handled by its own task,
 and a summary with one row per range carries the state from each range to the next.
 
-Rows must be unique on the group keys together with the order columns.
+Rows of a window must be unique on the group keys together with the order columns.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,11 @@ from wagelake.scratch import materialize_for_step
 _RANGE = "_range"
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort all rows. Ties are broken by input partition, so that they need not share one task."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from wagelake.scratch import materialize_for_step
 
-# Inputs up to this many bytes on disk fit in one task, so that no key in them can be too hot.
-SMALL_INPUT_SETTING = "spark.wagelake.smallInputBytes"
-_DEFAULT_SMALL_INPUT = 128 << 20
-
 _UNKNOWN_SIZE = 2**63 - 1
 _SAMPLED_BYTES = 256 << 20
 
@@ -34,12 +30,10 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT))
-    return input_bytes(rows) <= int(limit)
-
+    """Whether all that the frame reads is under the session's broadcast limit.
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that the frame reads is under the session's broadcast limit."""
+    Such a frame fits in any one task, so none of its keys can be too hot.
+    """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 

@@ -11,6 +11,7 @@ from wagelake.functions import pay
 from wagelake.operators.columns import drop_null_keys
 from wagelake.operators.enrich import with_department
 from wagelake.operators.joins import lookup
+from wagelake.operators.ordered import in_order
 from wagelake.operators.skew import settled
 from wagelake.plans.models.features import with_job_facts
 from wagelake.plans.models.salary import INPUTS, PayModel
@@ -101,4 +102,4 @@ def pay_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's records, from the least plausible to the most."""
     employees = drop_null_keys(read_table(spark, data_dir, "raw_employees"))
     scores = score_anomalies(employees, read_table(spark, data_dir, "raw_departments"))
-    return scores.orderBy("rank", "employeeid")
+    return in_order(scores, "rank", "employeeid")

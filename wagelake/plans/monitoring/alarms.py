@@ -1,5 +1,6 @@
 """The alarms that watch the loads."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,9 @@ ALARMS = (
 WINDOW_KEYS = ("alarm", "dimension", "window_start")
 
 
-def alarm_windows(points: DataFrame, alarms: tuple[Alarm, ...] = ALARMS) -> DataFrame:
+def alarm_windows(
+    points: DataFrame, alarms: tuple[Alarm, ...] = ALARMS, also_by: Sequence[Column] = ()
+) -> DataFrame:
     """The ``total`` and ``peak`` of each alarm's metric per dimension and period, in one pass."""
     watchers = [
         F.when(
@@ -48,9 +51,9 @@ def alarm_windows(points: DataFrame, alarms: tuple[Alarm, ...] = ALARMS) -> Data
     ]
     watched = points.where(F.col("metric").isin([alarm.metric for alarm in alarms]))
     return (
-        watched.select("dimension", "value", F.inline(F.array(*watchers)))
+        watched.select("*", F.inline(F.array(*watchers)))
         .where(F.col("alarm").isNotNull())
-        .groupBy(*WINDOW_KEYS)
+        .groupBy(*WINDOW_KEYS, *also_by)
         .agg(F.sum("value").alias("total"), F.max("value").alias("peak"))
     )
 

@@ -11,13 +11,14 @@ from wagelake.functions import pay
 from wagelake.functions.dates import leading_date
 from wagelake.operators.columns import drop_null_keys, pseudonymize
 from wagelake.operators.enrich import clean_rows, with_manager, with_title_ceiling
+from wagelake.operators.ordered import in_order
 from wagelake.sources.tables import read_table
 
 
 def flagged_employees(published: DataFrame) -> DataFrame:
     names = ("employeeid", "firstname", "lastname", "jobtitle", "departmentname")
     flagged = published.where("requiresreview").select(*names, "salary", "comparatio")
-    return flagged.orderBy(F.desc("comparatio"))
+    return in_order(flagged, F.desc("comparatio"), "employeeid")
 
 
 def summarise_departments(published: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from wagelake.schemas import LONG, TIMESTAMP
 from wagelake.scratch import Scratch, materialize_for_step
 from wagelake.sinks.merge import delete_keys, upsert
 from wagelake.sinks.table import Layout, PartitionedTable
-from wagelake.sinks.warehouse import Warehouse
+from wagelake.sinks.warehouse import PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
 PENDING, COMPLETED = "PENDING", "COMPLETED"
@@ -100,7 +100,7 @@ def _record_receipts(
 def erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the pending requests on the lake and the store, and return the receipts."""
     warehouse = working_copy(spark, data_dir)
-    warehouse.import_keyed("profiles", read_table(spark, data_dir, "profile_items"), "pk")
+    warehouse.import_keyed(PROFILE_TABLE, read_table(spark, data_dir, "profile_items"), "pk")
     request_table(warehouse).write(read_table(spark, data_dir, "erasure_requests"))
     erase(warehouse)
     return receipt_table(warehouse).read().select("employeeid", *_COUNTS)

@@ -8,7 +8,7 @@ from wagelake.plans.quality import audits, gates, reconciliation
 from wagelake.plans.reports import departments, headline, history, peers
 from wagelake.plans.serving import profiles, usage
 from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
-from wagelake.streaming import deliveries, lookups, metrics, payroll
+from wagelake.streaming import deliveries, lookups, metrics, notifications, payroll
 
 _FUNCTIONS = (
     # Loads and landed files
@@ -31,6 +31,7 @@ _FUNCTIONS = (
     lookups.stream_lookup_sessions,
     metrics.stream_metric_rollup,
     metrics.stream_alarm_episodes,
+    notifications.stream_alarm_notifications,
     metrics.stream_reconciliation_watch,
     payroll.stream_department_payroll,
     # Lake upkeep, privacy and quarantine

@@ -72,6 +72,10 @@ class Layout:
         keys = {name: self.schema[name].dataType for name in self.partition_by}
         return schemas.schema(self.data_schema, **keys)
 
+    def read(self, folder: Folder) -> DataFrame:
+        reader = folder.spark.read.schema(self.stored_schema).format(self.file_format)
+        return reader.options(**FORMAT_OPTIONS[self.file_format]).load(folder.path)
+
     def save(self, folder: Folder) -> None:
         folder.write_text(_LAYOUT_FILE, json.dumps(vars(self) | {"schema": self.schema.jsonValue()}))
 
@@ -104,10 +108,9 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
-        if partitions is not None:
-            return self.read_where(self.lies_in(partitions))
-        reader = self.spark.read.schema(self.layout.stored_schema).format(self.layout.file_format)
-        return reader.options(**FORMAT_OPTIONS[self.layout.file_format]).load(self.folder.path)
+        if partitions is None:
+            return self.layout.read(self.folder)
+        return self.read_where(self.lies_in(partitions))
 
     def read_where(self, condition: Column) -> DataFrame:
         """Read through the catalog, which skips the partitions that the condition rules out."""

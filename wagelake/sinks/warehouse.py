@@ -17,6 +17,7 @@ from wagelake.sinks import lake, records
 from wagelake.sinks.table import Layout, PartitionedTable, sql_text
 
 LAKE_TABLE = "employees"
+PROFILE_TABLE = "profiles"
 
 # ``LastRun`` is the number of the delivery that wrote an item, and null after a full load.
 STORED_PROFILE = schemas.schema(PROFILE, LastRun=schemas.INT)
@@ -29,7 +30,8 @@ _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 16384
 class Warehouse:
     """Tables are made when first used. ``buckets`` sizes the keyed ones among them.
 
-    Every access to a table opens it anew, which first finishes any swap that was interrupted.
+    Every access to a table opens it anew, which first finishes any swap that was interrupted. That
+    is the writer's business: jobs that may run beside the writer use ``read``.
     """
 
     def __init__(
@@ -60,7 +62,7 @@ class Warehouse:
 
     @property
     def profiles(self) -> PartitionedTable:
-        return self.table("profiles", Layout.keyed(STORED_PROFILE, "PK", self.buckets))
+        return self.table(PROFILE_TABLE, Layout.keyed(STORED_PROFILE, "PK", self.buckets))
 
     @property
     def quarantine(self) -> PartitionedTable:
@@ -81,9 +83,15 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout) -> PartitionedTable:
         """Open a table, making it with ``layout`` if it is new."""
-        moves = self._moves(name)
-        folder = self.root.read_text(moves[-1]) if moves else name
-        return PartitionedTable(self.spark, f"{self.database}.{name}", self.path(folder), layout)
+        return PartitionedTable(self.spark, f"{self.database}.{name}", self._folder(name).path, layout)
+
+    def read(self, name: str) -> DataFrame:
+        """An existing table's rows as they are now. Nothing is made, registered or repaired."""
+        folder = self._folder(name)
+        layout = Layout.load(folder)
+        if layout is None:
+            raise FileNotFoundError(f"{self.root.path} holds no table named {name}")
+        return layout.read(folder)
 
     def import_lake(self, rows: DataFrame) -> PartitionedTable:
         """Make the lake out of existing lake rows, with whichever columns they have."""
@@ -113,6 +121,10 @@ class Warehouse:
             runs.write_text(name, utc_now().isoformat())
         return datetime.fromisoformat(runs.read_text(name))
 
+    def _folder(self, name: str) -> Folder:
+        moves = self._moves(name)
+        return self.root.child(self.root.read_text(moves[-1]) if moves else name)
+
     def _moves(self, name: str) -> list[str]:
         """The notes that say, oldest first, to which folders a table has been switched."""
         return [entry for entry in self.root.names() if entry.startswith(f"_{name}.move-")]

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common.
 
-Their results must count a row however late it comes, so no watermark could ever close a window,
-and Spark's state store would grow for ever. The state is kept in warehouse tables instead, and a
+Most of them must count a row however late it comes, so no watermark could ever close a window, and
+Spark's state store would grow for ever. They keep their state in warehouse tables instead, and a
 micro-batch rewrites only the partitions that it touches. Spark commits a micro-batch after its
 writes and repeats it after a stop, so every write here can be repeated without harm.
 """
@@ -41,8 +41,13 @@ class StreamJob(ABC):
                 self.apply(batch, batch_id, scratch)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", self.warehouse.path(f"_progress/{self.name}")).start()
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .option("checkpointLocation", self.warehouse.path(f"_progress/{self.name}"))
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Apply everything that is not yet committed, then stop."""
@@ -95,11 +100,11 @@ def accumulate(
     return touched
 
 
-def unlogged_requests(requests: DataFrame, log: PartitionedTable, batch_id: int) -> DataFrame:
-    """One row for each request that no earlier micro-batch has logged.
+def unlogged(rows: DataFrame, log: PartitionedTable, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """The rows whose ``keys`` no earlier micro-batch has logged.
 
-    The copies of a request share its time, so only the days of this micro-batch are searched.
+    Rows with the same keys must share their ``day``, as only this micro-batch's days are searched.
     """
-    days = [row.day for row in requests.select("day").distinct().collect()]
+    days = [row.day for row in rows.select("day").distinct().collect()]
     earlier = log.read_where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-    return requests.join(earlier.select("request_id"), "request_id", "left_anti")
+    return join_on(rows, earlier.select(*keys), keys, "left_anti")

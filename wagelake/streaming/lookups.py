@@ -1,6 +1,7 @@
 """Streams of lookup requests: answering them, and watching for bulk reading of profiles."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,9 @@ from wagelake.operators.profiles import answer_lookups
 from wagelake.operators.skew import settled
 from wagelake.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch
-from wagelake.sinks.warehouse import Warehouse
+from wagelake.sinks.warehouse import PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table, stream_table
-from wagelake.streaming.job import (
-    StreamJob,
-    by_day,
-    by_day_and_batch,
-    unlogged_requests,
-    with_batch,
-    with_day,
-)
+from wagelake.streaming.job import StreamJob, by_day, by_day_and_batch, unlogged, with_batch, with_day
 from wagelake.streaming.spans import refresh_chains, with_chain_start
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -42,12 +36,12 @@ class LookupResponder(StreamJob):
 
     def __init__(self, warehouse: Warehouse, read_items: Callable[[], DataFrame] | None = None):
         super().__init__(warehouse)
-        self.read_items = read_items or warehouse.profiles.read
+        self.read_items = read_items or partial(warehouse.read, PROFILE_TABLE)
         self.responses = warehouse.table("lookup_responses", by_day_and_batch(self.RESPONSES))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         requests = with_day(batch, "requested_at").select("request_id", "employee_id", "day")
-        new = unlogged_requests(scratch.keep(requests.distinct()), self.responses, batch_id)
+        new = unlogged(scratch.keep(requests.distinct()), self.responses, ["request_id"], batch_id)
         responses = answer_lookups(scratch.keep(new), self.read_items()).select(
             "request_id",
             "status",
@@ -81,7 +75,7 @@ class LookupSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         requests = with_day(batch.where(F.col("caller").isNotNull()), "requested_at").distinct()
-        new = scratch.keep(unlogged_requests(scratch.keep(requests), self.log, batch_id))
+        new = scratch.keep(unlogged(scratch.keep(requests), self.log, ["request_id"], batch_id))
         self.log.write(with_batch(new, batch_id))
         refresh_chains(
             self.sessions, self.log, new, ["caller"], "requested_at", SESSION_GAP_SECONDS, self.build, scratch

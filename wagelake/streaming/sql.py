@@ -32,6 +32,8 @@ SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, metric, dimension,
 FROM (SELECT *, received_at > ts + INTERVAL 1 HOUR AS late FROM metric_points) GROUP BY ALL
 """
 
+STREAM_ALARM_NOTIFICATIONS = METRIC_ALARMS
+
 STREAM_ALARM_EPISODES = f"""
 WITH marked AS (
     SELECT *, window_start IS DISTINCT FROM
