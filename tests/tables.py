@@ -22,13 +22,16 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 DEPARTMENTS = [
-    {"deptid": 1, "departmentname": "Sales", "budget": 900_000, "minsalaryrange": 40_000, "maxsalaryrange": 100_000},
-    {"deptid": 2, "departmentname": "Sales", "budget": 0, "minsalaryrange": None, "maxsalaryrange": 60_000},
-    {"deptid": 3, "departmentname": None, "budget": None, "minsalaryrange": 90_000, "maxsalaryrange": 80_000},
-    {"deptid": 4, "departmentname": "No band", "budget": 10, "minsalaryrange": 1, "maxsalaryrange": None},
-    {"deptid": 5, "departmentname": "Zero band", "budget": 10, "minsalaryrange": 1, "maxsalaryrange": 0},
-    {"deptid": 6, "departmentname": "", "budget": 10, "minsalaryrange": 1, "maxsalaryrange": 2**31 - 1},
-    {"deptid": 7, "departmentname": "No staff", "budget": 10, "minsalaryrange": 1, "maxsalaryrange": 5},
+    dict(zip(("deptid", "departmentname", "budget", "minsalaryrange", "maxsalaryrange"), values))
+    for values in (
+        (1, "Sales", 900_000, 40_000, 100_000),
+        (2, "Sales", 0, None, 60_000),
+        (3, None, None, 90_000, 80_000),
+        (4, "No band", 10, 1, None),
+        (5, "Zero band", 10, 1, 0),
+        (6, "", 10, 1, 2**31 - 1),
+        (7, "No staff", 10, 1, 5),
+    )
 ]
 
 MANAGERS = [
@@ -123,7 +126,8 @@ def _mostly(rng: random.Random, hot, others: list):
 
 
 def _odd_employee(rng: random.Random, employeeid: int | None) -> dict:
-    names = [None, "", " ", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "\tTab", f"Nb{NO_BREAK_SPACE}", "李", "O'Neil", '"Q"\\']
+    names = [None, "", " ", "Zoë", "Zoe\N{COMBINING DIAERESIS}"]
+    names += ["\tTab", f"Nb{NO_BREAK_SPACE}", "李", "O'Neil", '"Q"\\']
     dates = [
         "2024-02-29",
         "2023-02-29",
@@ -141,6 +145,7 @@ def _odd_employee(rng: random.Random, employeeid: int | None) -> dict:
         "",
         None,
     ]
+    titles = [None, None, "", "agent", "Agent ", "Sr. Agent (North)", "x" * 3000]
     salaries = [None, 0, 1, 400, 50_000, 60_299, 60_300, 100_499, 100_500, 102_000, 2**31 - 1]
     return {
         "employeeid": employeeid,
@@ -149,7 +154,7 @@ def _odd_employee(rng: random.Random, employeeid: int | None) -> dict:
         "email": rng.choice([None, "", " ", "shared@example.test", *[f"p{employeeid}@example.test"] * 8]),
         "deptid": _mostly(rng, 1, [None, 99, 2, 2, 3, 3, 4, 5, 6]),
         "department": rng.choice([None, "", "Sales", " SALES ", "Other"]),
-        "jobtitle": _mostly(rng, "Agent", [None, None, "", "agent", "Agent ", "Sr. Agent (North)", "x" * 3000]),
+        "jobtitle": _mostly(rng, "Agent", titles),
         "salary": rng.choice(salaries) if rng.random() < 0.4 else rng.randrange(40_000, 70_000, 500),
         "hiredate": _mostly(rng, "2025-08-14", dates),
         "city": rng.choice([None, "", "Elmford", " ELMFORD", "Oakby"]),

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.tables import DEPARTMENTS, HEADER, MANAGERS, add_file, employee, write_tables
+from tests.tables import DEPARTMENTS, HEADER, MANAGERS, add_file, employee, sha256, write_tables
 from wagelake import cli
 from wagelake.queries import QUERIES
 from wagelake.sinks.warehouse import Warehouse
@@ -58,6 +58,28 @@ def test_load_report_reconcile_and_upkeep(spark, command, warehouse, data, tmp_p
     assert command("load", "--run", "second", *export, *lookups(data)) == 1
 
 
+def test_lookups_alarms_and_remediation(spark, command, warehouse, data, tmp_path, capsys):
+    assert command("ingest", "--data-dir", data) == 0
+    assert command("lookup", 1, 3) == 0
+    assert command("alarms") == 0
+    printed = capsys.readouterr().out
+    assert '200 {"EmployeeID":"1","Name":"Pat Fenwick1"' in printed
+    assert '404 {"error":"Employee 3 not found"}' in printed
+    assert "quarantined_rows" in printed
+
+    asked = [{"request_id": n, "requested_at": datetime(2026, 2, 1), "employee_id": str(n)} for n in (2, 3)]
+    add_file(data, "lookup_requests", asked)
+    assert command("stream", "lookup_responses", "--data-dir", data) == 0
+    responses = warehouse.read("lookup_responses").select("request_id", "status")
+    assert dict(responses.collect()) == {2: 200, 3: 404}
+
+    add_file(data, "employee_updates", [employee(3) | {"delivery": 1, "line_id": 1}])
+    assert command("remediate", "--data-dir", data, "--release-to", tmp_path / "released") == 0
+    released = ["--employees", tmp_path / "released", *lookups(data)]
+    assert command("load", "--run", "released", "--mode", "merge", *released) == 0
+    assert warehouse.profiles.read().count() == warehouse.lake.read().count() == 3
+
+
 def test_ingest_stream_and_rebuild(command, warehouse, data):
     add_file(data, "employee_updates", [employee(3) | {"delivery": 1, "line_id": 1}])
     assert command("ingest", "--data-dir", data) == 0
@@ -77,10 +99,17 @@ def test_loading_a_landing_folder(command, warehouse, data, tmp_path, capsys):
     assert warehouse.lake.read().count() == 2
 
 
-def test_a_query_runs_without_a_warehouse(spark, data, capsys):
-    args = cli.build_parser().parse_args(["query", "department_summary", "--data-dir", str(data)])
-    assert cli.run(spark, args) == 0
+def test_a_query_runs_without_a_warehouse_and_takes_its_parameters(spark, data, capsys):
+    def query(*words: str) -> int:
+        return cli.run(spark, cli.build_parser().parse_args(["query", *words, "--data-dir", str(data)]))
+
+    assert query("department_summary") == 0
     assert "100000.0" in capsys.readouterr().out
+    assert query("pseudonymize_export", "--set", "columns=city,state", "salt=1") == 0
+    assert sha256("1Elmford")[:30] in capsys.readouterr().out
+    assert query("top_earners", "--set", "size=1") == 0
+    assert capsys.readouterr().out.count("Agent") == 1
+    assert query("top_earners", "--set", "rows=1") == 1
 
 
 def test_every_query_is_listed_and_a_usage_error_is_not_a_mismatch(capsys):

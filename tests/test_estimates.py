@@ -18,7 +18,8 @@ def data_dir(request) -> str:
 
 def test_percentiles_are_real_salaries_within_one_percent_of_their_rank(spark, data_dir):
     groups = defaultdict(list)
-    for deptid, salary in paid_employees(spark, data_dir).select("deptid", "salary").orderBy("salary").collect():
+    paid = paid_employees(spark, data_dir).select("deptid", "salary")
+    for deptid, salary in paid.orderBy("salary").collect():
         groups["department", deptid].append(salary)
         groups["company", None].append(salary)
 

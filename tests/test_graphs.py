@@ -32,7 +32,8 @@ def walk(parents: dict, node: int | None) -> list[int]:
 def test_roots_loops_and_totals(spark, both_plans):
     parents = tangled_parents()
     paths = {node: walk(parents, node) for node in parents}
-    edges = frame(spark, [{"node": n, "parent": p, "pay": n + 1} for n, p in parents.items()], "node bigint, parent bigint, pay bigint")
+    rows = [{"node": node, "parent": parent, "pay": node + 1} for node, parent in parents.items()]
+    edges = frame(spark, rows, "node bigint, parent bigint, pay bigint")
     with Scratch(spark) as scratch:
         forest = Forest(edges, scratch)
         roots = {row.node: (row.root, row.depth) for row in forest.roots().collect()}
@@ -53,7 +54,8 @@ def test_roots_loops_and_totals(spark, both_plans):
 def test_components_of_a_shuffled_chain_and_a_hot_key(spark, both_plans):
     rng = random.Random(5)
     chain = rng.sample(range(1000), 60)
-    groups = [chain[start : start + 2] for start in range(59)] + [list(range(1000, 1100)), [2000], [2001, 2002]]
+    groups = [chain[start : start + 2] for start in range(59)]
+    groups += [list(range(1000, 1100)), [2000], [2001, 2002]]
     members = [{"node": node, "key": key} for key, group in enumerate(groups) for node in group]
     edges = link_to_least(frame(spark, members * 2, "node bigint, key int"))
     assert edges.count() == 59 + 99 + 1

@@ -1,8 +1,8 @@
 """Splitting hot keys changes how rows are spread over tasks, and never a result."""
 
-import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def test_a_lookup_equals_a_plain_join(rows, table, how, nulls_match):
     assert_same_rows(lookup(rows, table, "key", how, nulls_match=nulls_match).collect(), plain.collect())
 
 
-def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, table, large_input_plans, configure):
+def test_a_lookup_spreads_even_identical_rows(spark, table, large_input_plans, configure):
     configure("spark.sql.adaptive.enabled", "false")
     same = spark.range(0, ROWS, 1, 32).select(F.floor(F.col("id") / ROWS).alias("key"))
     assert largest_task(same.join(table, "key")) == ROWS
@@ -69,9 +69,8 @@ def test_a_sort_spreads_its_ties(rows, configure):
 def test_running_totals_equal_a_plain_window(rows):
     ordered = Window.partitionBy("key").orderBy("id")
     amount = F.zeroifnull("value")
-    plain = rows.withColumns(
-        {"before": F.sum(amount).over(ordered) - amount, "total": F.sum(amount).over(Window.partitionBy("key"))}
-    )
+    total = F.sum(amount).over(Window.partitionBy("key"))
+    plain = rows.withColumns({"before": F.sum(amount).over(ordered) - amount, "total": total})
     assert_same_rows(with_running_total(rows, ["key"], ["id"], amount).collect(), plain.collect())
 
 
@@ -79,9 +78,8 @@ def test_running_totals_equal_a_plain_window(rows):
 def test_neighbours_equal_a_plain_window(rows, backwards):
     step = F.lead if backwards else F.lag
     plain = rows.withColumn("previous", step(F.struct("value")).over(Window.partitionBy("key").orderBy("id")))
-    assert sorted(with_previous(rows, ["key"], ["id"], ["value"], backwards=backwards).collect()) == sorted(
-        plain.collect()
-    )
+    split = with_previous(rows, ["key"], ["id"], ["value"], backwards=backwards)
+    assert sorted(split.collect()) == sorted(plain.collect())
 
 
 def test_quantiles_from_histograms_are_exact(rows):
@@ -89,5 +87,5 @@ def test_quantiles_from_histograms_are_exact(rows):
     quartiles = histogram(valued, ["key"], "value").groupBy("key")
     quartiles = quartiles.agg(*(quantile("value", fraction) for fraction in (0.25, 0.5, 0.75)))
     groups = valued.groupBy("key").agg(F.collect_list("value")).collect()
-    expected = [(key, *map(float, statistics.quantiles(group * (1 + (len(group) == 1)), method="inclusive"))) for key, group in groups]
+    expected = [(key, *np.quantile(values, [0.25, 0.5, 0.75])) for key, values in groups]
     assert_same_rows(quartiles.collect(), expected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.faults import data_files, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, employee, frame, sha256
-from wagelake.operators.rules import GateError
+from wagelake.operators.rules import GateError, custom_sql
 from wagelake.plans.loading import batch
 from wagelake.plans.loading.batch import Inputs, LoadReport, run_load
 from wagelake.plans.loading.replay import replay
@@ -91,6 +91,12 @@ def test_null_ids_can_be_made_to_count_against_the_gate(spark, warehouse):
         run_load(inputs(spark, EXPORT), warehouse, "strict", drop_null_ids=False)
 
 
+def test_a_rule_of_ones_own_can_refuse_a_run(spark, warehouse):
+    rule = custom_sql("unmatched", "SELECT count_if(departmentname IS NULL) FROM primary", "=", 0)
+    with pytest.raises(GateError, match="unmatched"):
+        run_load(inputs(spark, EXPORT), warehouse, "strict", extra_rules=[rule])
+
+
 def test_a_run_without_clean_rows_quarantines_them_and_leaves_the_lake(spark, warehouse):
     run_load(inputs(spark, EXPORT[:2]), warehouse, "first")
     assert warehouse.quarantine.partitions() == warehouse.metrics.partitions() == set()
@@ -101,6 +107,16 @@ def test_a_run_without_clean_rows_quarantines_them_and_leaves_the_lake(spark, wa
     assert warehouse.quarantine.partitions() == {("second",)}
 
 
+@pytest.mark.parametrize(
+    ("mode", "in_lake", "in_store"),
+    [("replace", [2, 2, 3], [1, 2, 3]), ("merge", [1, 2, 3], [1, 2, 3]), ("rebuild", [2], [2])],
+)
+def test_the_mode_says_what_becomes_of_earlier_rows(spark, warehouse, mode, in_lake, in_store):
+    run_load(inputs(spark, EXPORT), warehouse, "first")
+    run_load(inputs(spark, [employee(2, deptid=1)]), warehouse, "move", mode=mode)
+    assert (ids(warehouse.lake), ids(warehouse.profiles)) == (in_lake, in_store)
+
+
 def test_a_replay_drops_leavers_and_takes_the_last_updates(spark, warehouse):
     run_load(inputs(spark, EXPORT), warehouse, "first")
     changes = [
@@ -115,8 +131,11 @@ def test_a_replay_drops_leavers_and_takes_the_last_updates(spark, warehouse):
     assert dict(warehouse.lake.read().select("employeeid", "salary").collect()) == {1: 70_000, 5: 80_000}
 
 
-@pytest.mark.parametrize(("sent", "stored", "mismatch"), [(100, 95, 0), (100, 94, 1), (100, 120, 0), (0, 0, 0)])
+@pytest.mark.parametrize(
+    ("sent", "stored", "mismatch"), [(100, 95, 0), (100, 94, 1), (100, 120, 0), (0, 0, 0)]
+)
 def test_only_a_gap_above_five_percent_is_a_mismatch(spark, sent, stored, mismatch):
-    items = spark.range(stored + 9).select(F.when(F.col("id") < stored, "PROFILE").otherwise("NOTE").alias("sk"))
+    kind = F.when(F.col("id") < stored, "PROFILE").otherwise("NOTE")
+    items = spark.range(stored + 9).select(kind.alias("sk"))
     result = compare_counts(spark.range(sent), items).first()
     assert (result.gap, result.mismatch, result.exit_code) == (sent - stored, mismatch, 2 * mismatch)

@@ -76,7 +76,9 @@ def test_held_out_salaries_never_influence_a_prediction(spark, tmp_path):
 
 
 def test_monthly_figures_do_not_drag_the_model_and_odd_inputs_get_a_band(spark):
-    rows = [row | {"salary": row["salary"] // 12} if n % 20 == 0 else row for n, row in enumerate(workforce())]
+    rows = workforce()
+    for row in rows[::20]:
+        row["salary"] //= 12
     model = PayModel.fit(frame(spark, rows, "raw_employees"))
     asked = [
         employee(1, jobtitle="Analyst", deptid=3, city="Oakby", state="QB"),
@@ -104,8 +106,10 @@ def test_a_department_is_suggested_from_the_job_and_not_from_the_label(spark, tm
         employee(1002, deptid=99, jobtitle="ANALYST", salary=None, managerid=None),
         {"employeeid": 1003},
     ]
-    tables = {"raw_employees": workforce(300) + orphans, "raw_departments": DEPARTMENTS, "raw_managers": MANAGERS}
-    suggested = department_imputation(spark, write_tables(tmp_path, **tables)).where(~F.col("held_out"))
+    data_dir = write_tables(
+        tmp_path, raw_employees=workforce(300) + orphans, raw_departments=DEPARTMENTS, raw_managers=MANAGERS
+    )
+    suggested = department_imputation(spark, data_dir).where(~F.col("held_out"))
     found = dict(suggested.select("employeeid", "suggested_deptid").collect())
     assert (found[1001], found[1002]) == (2, 3)
     assert found[1003] in (1, 2, 3)

@@ -58,7 +58,9 @@ def test_second_entries_are_found_and_strangers_are_not(spark, both_plans):
 
 
 def test_a_placeholder_address_on_a_third_of_the_rows_matches_nobody(spark):
-    people = [row | {"email": "none@example.test"} if n % 3 == 0 else row for n, row in enumerate(strangers(2000))]
+    people = strangers(2000)
+    for row in people[::3]:
+        row["email"] = "none@example.test"
     assert pairs(spark, people) == {}
 
 

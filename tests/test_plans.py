@@ -56,7 +56,8 @@ def test_top_k_reports_sort_nothing_whole(spark, sample_dir, name):
 
 
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES["stratified_audit_sample"](spark, sample_dir)))
+    steps = plan(QUERIES["stratified_audit_sample"](spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", steps)
 
 
 @pytest.mark.parametrize(

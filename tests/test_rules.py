@@ -30,7 +30,7 @@ def values(spark, *texts):
         (lambda: rules.all_rows("positive", F.col("value") > 0), ["1", "0", None], 2, "Failed"),
         (lambda: rules.custom_sql("n", "SELECT count(*) FROM primary;", "=", 2), ["1", "2"], 2, "Passed"),
         (lambda: rules.custom_sql("n", "SELECT max(length(value)) FROM primary", "<", 9), [], None, "Failed"),
-        (lambda: rules.custom_sql("n", "SELECT count_if(value = '{x}') FROM primary", "=", 0), ["{x}"], 1, "Failed"),
+        (lambda: rules.custom_sql("n", "SELECT length('{x}')", "=", 0), ["1"], 3, "Failed"),
     ],
 )
 def test_a_rule_observes_a_number_and_compares_it(spark, make_rule, texts, observed, outcome):

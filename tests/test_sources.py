@@ -1,6 +1,7 @@
 """Reading real files and catalog tables."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.tables import BOM, HEADER, employee, frame
 from wagelake import schemas
@@ -40,11 +41,18 @@ def test_only_csv_files_count_and_bad_lines_are_marked(spark, tmp_path):
 
 def test_csv_input_is_read_with_the_declared_schema(spark, tmp_path):
     quoted = csv_line(employee(1, jobtitle='"Agent, North"'))
-    (tmp_path / "part.csv").write_text(f"{HEADER}\n{quoted}\n")
+    (tmp_path / "part.csv").write_text(f"{BOM}{HEADER}\n{quoted}\n")
     rows = read_input(spark, str(tmp_path), schemas.EMPLOYEE, "csv")
     assert [row.asDict() for row in rows.collect()] == [employee(1, jobtitle="Agent, North")]
 
 
+def test_a_header_with_swapped_columns_fails_the_read(spark, tmp_path):
+    swapped = HEADER.replace("FirstName,LastName", "LastName,FirstName")
+    (tmp_path / "part.csv").write_text(f"{swapped}\n{csv_line(employee(1))}\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_input(spark, str(tmp_path), schemas.EMPLOYEE, "csv").collect()
+
+
 def test_a_folder_without_csv_files_is_not_an_empty_export(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("nothing")
     with pytest.raises(FileNotFoundError):

@@ -35,7 +35,7 @@ def test_restarts_and_repeated_batches_change_nothing(spark, warehouse, tmp_path
     contents = tables.odd_tables(repeated_ids=True)
     rows = contents.pop(followed)
     data_dir = write_tables(tmp_path, **contents)
-    readers = [lambda: read_table(spark, data_dir, looked_up)] if looked_up else []
+    readers = [lambda *_: read_table(spark, data_dir, looked_up)] if looked_up else []
 
     class AppliesTwice(job_class):
         def apply(self, batch, batch_id, scratch):

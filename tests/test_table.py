@@ -1,5 +1,6 @@
 """Partition swaps and upserts: what they replace, what they keep, and how they recover."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,10 +123,16 @@ def test_an_older_version_gives_way_to_the_stored_one(spark, table):
     assert contents(table) == [STORED[0], (2, 5, 2024, "b"), STORED[2]]
 
 
-def test_a_keyed_table_rewrites_only_the_buckets_of_its_keys(spark, warehouse):
+def test_a_keyed_table_touches_only_the_buckets_of_its_keys(spark, warehouse):
     table = warehouse.import_keyed("keyed", rows(spark, *((n, 1, 2024, "a") for n in range(50))), "id")
     files = data_files(table)
     upsert(table, rows(spark, (7, 2, 2024, "a")), ["id"])
     assert len(files - data_files(table)) == 1
+    for file in data_files(table):
+        keys = pq.ParquetFile(file).read()["id"].to_pylist()
+        assert keys == sorted(keys)
+    nearby = warehouse.read("keyed", frame(spark, [{"key": 7}], "key int")).collect()
+    assert 7 in [row.id for row in nearby] and len({row.bucket for row in nearby}) == 1
+
     delete_keys(table, frame(spark, [{"id": 8}, {"id": 99}], "id int"))
     assert {row[0]: row[1] for row in contents(table)} == {n: 1 for n in range(50) if n != 8} | {7: 2}

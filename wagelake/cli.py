@@ -6,7 +6,7 @@ The exit code is 0 on success, 1 if a job was refused or failed, and 2 on a reco
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelake import schemas
 from wagelake.functions.dates import utc_now
 from wagelake.operators.rules import GateError
-from wagelake.plans.loading.batch import Inputs, run_load
+from wagelake.plans.loading.batch import MODES, REPLACE, Inputs, run_load
 from wagelake.plans.loading.landing import load_lines
 from wagelake.plans.loading.replay import replay
+from wagelake.plans.monitoring.alarms import alarm_windows, breaches
 from wagelake.plans.quality import reconciliation
 from wagelake.plans.reports.headline import LAKE_REPORTS
+from wagelake.plans.serving.profiles import look_up
 from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
 from wagelake.queries import QUERIES
 from wagelake.scratch import release_scratch
 from wagelake.session import local_session, session_builder
 from wagelake.sinks.table import EmptyBatchError, StageError
-from wagelake.sinks.warehouse import DEFAULT_BUCKETS, LAKE_TABLE, PROFILE_TABLE, Warehouse
+from wagelake.sinks.warehouse import (
+    DEFAULT_BUCKETS,
+    LAKE_TABLE,
+    METRIC_TABLE,
+    PROFILE_TABLE,
+    QUARANTINE_TABLE,
+    Warehouse,
+)
 from wagelake.sources.landing import read_lines
 from wagelake.sources.tables import INPUT_FORMATS, read_input, read_table, stream_table
 from wagelake.streaming import lookups, metrics, notifications, payroll
@@ -32,6 +41,9 @@ from wagelake.streaming.deliveries import load_new_deliveries
 
 log = logging.getLogger("wagelake")
 
+# Errors whose message says all that an operator needs, without a stack trace.
+_REFUSALS = (GateError, EmptyBatchError, StageError, FileNotFoundError, ValueError, AnalysisException)
+
 # Each streaming job, with the input table that it follows.
 STREAMS = {
     job.name: (job, table)
@@ -50,7 +62,7 @@ STREAMS = {
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one export: gate, quarantine, profile store and lake."""
     inputs = Inputs.read(spark, args.employees, args.departments, args.managers, args.format)
-    print(run_load(inputs, _warehouse(spark, args), args.run))
+    print(run_load(inputs, _warehouse(spark, args), args.run, mode=args.mode))
 
 
 def load_landing(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -58,10 +70,10 @@ def load_landing(spark: SparkSession, args: argparse.Namespace) -> int:
     departments = read_input(spark, args.departments, schemas.DEPARTMENT, args.format)
     managers = read_input(spark, args.managers, schemas.MANAGER, args.format)
     lines = read_lines(spark, args.folder)
-    ledger = load_lines(lines, departments, managers, _warehouse(spark, args), args.run)
+    ledger = load_lines(lines, departments, managers, _warehouse(spark, args), args.run, args.mode)
     if args.output:
         ledger.write.parquet(args.output)
-    outcomes = dict(ledger.groupBy("outcome").count().orderBy("outcome").collect())
+    outcomes = _count_outcomes(ledger)
     print(outcomes)
     return 0 if "published" in outcomes else 1
 
@@ -105,6 +117,12 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Removed {quarantine.expire(table, args.as_of or utc_now(), args.days)} records")
 
 
+def remediate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the quarantined employees who now pass as an export for a merging load."""
+    records = _warehouse(spark, args).read(QUARANTINE_TABLE)
+    print(_count_outcomes(quarantine.remediate_from(records, args.data_dir, args.release_to)))
+
+
 def deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove stale copies of employees from the lake."""
     print(f"Removed copies of {lake.deduplicate(_warehouse(spark, args).lake).count()} employees")
@@ -131,6 +149,17 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(stream_table(spark, args.data_dir, table), args.every).awaitTermination()
 
 
+def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the status and the JSON profile for some employee ids."""
+    for answer in look_up(_warehouse(spark, args), args.ids).collect():
+        print(answer.status, answer.body)
+
+
+def alarms(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the alarm breaches among the metrics that loads and reconciliations have emitted."""
+    _emit(breaches(alarm_windows(_warehouse(spark, args).read(METRIC_TABLE))), args)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a standard report on the published lake."""
     _emit(LAKE_REPORTS[args.name](_warehouse(spark, args).read(LAKE_TABLE)), args)
@@ -138,7 +167,28 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a data directory."""
-    _emit(QUERIES[args.name](spark, args.data_dir), args)
+    function = QUERIES[args.name]
+    _emit(function(spark, args.data_dir, **_parameters(function, args.set)), args)
+
+
+def _parameters(function: Callable, settings: Sequence[str]) -> dict:
+    """``NAME=VALUE`` texts as arguments, each in the type of its parameter's default."""
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise ValueError(f"{function.__name__} takes {list(defaults)}, not {name!r}")
+        default = defaults[name]
+        if isinstance(default, tuple):
+            values[name] = tuple(map(type(default[0]), text.split(",")))
+        else:
+            values[name] = text if default is None else type(default)(text)
+    return values
+
+
+def _count_outcomes(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("outcome").count().orderBy("outcome").collect())
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -152,7 +202,7 @@ def _emit(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _summary(function) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
@@ -167,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--database": {"default": "workforce", "help": "their database in the catalog"},
         "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "for new keyed tables"},
         "--run": {"required": True, "help": "the run's name; reuse it to retry the run"},
+        "--mode": {"choices": MODES, "default": REPLACE, "help": "use merge for a partial export"},
         "--data-dir": {"required": True, "help": "a folder of input tables"},
         "--employees": {"required": True},
         "--departments": {"required": True},
@@ -179,6 +230,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of": {"help": "a UTC time; now by default"},
         "--days": {"type": int, "default": quarantine.RETENTION_DAYS},
         "--partition-by": {"nargs": "+", "default": ["year", "dept"]},
+        "--release-to": {"required": True, "help": "a new folder for the released rows"},
+        "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "its parameters"},
         "--every": {"help": 'keep running, at an interval such as "1 minute"'},
     }
 
@@ -191,19 +244,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     tables = ("--warehouse", "--database", "--buckets")
     lookup_inputs = ("--departments", "--managers", "--format")
-    add(load, *tables, "--run", "--employees", *lookup_inputs)
-    add(load_landing, *tables, "--run", "--folder", *lookup_inputs, "--output")
+    add(load, *tables, "--run", "--mode", "--employees", *lookup_inputs)
+    add(load_landing, *tables, "--run", "--mode", "--folder", *lookup_inputs, "--output")
     add(ingest, *tables, "--data-dir")
     add(rebuild, *tables, "--run", "--data-dir")
     add(reconcile, *tables, "--run", "--employees", "--format", "--threshold")
     add(erase, *tables, "--requests", "--format")
     add(expire, *tables, "--as-of", "--days")
+    add(remediate, *tables, "--data-dir", "--release-to")
     add(deduplicate, *tables)
     add(remask, *tables)
     add(compact, *tables, "--partition-by")
     add(stream, *tables, "--data-dir", "--every").add_argument("job", choices=STREAMS)
+    add(lookup, *tables).add_argument("ids", nargs="+")
+    add(alarms, *tables, "--output")
     add(report, *tables, "--output").add_argument("name", choices=LAKE_REPORTS)
-    add(query, "--data-dir", "--output").add_argument("name", choices=QUERIES, metavar="NAME")
+    add(query, "--data-dir", "--output", "--set").add_argument("name", choices=QUERIES, metavar="NAME")
     return parser
 
 
@@ -211,7 +267,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command and return its exit code."""
     try:
         return args.action(spark, args) or 0
-    except (GateError, EmptyBatchError, StageError, FileNotFoundError, AnalysisException) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
 

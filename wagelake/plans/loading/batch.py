@@ -5,7 +5,7 @@ that are rejected later. The gate comes before every write, and only the lake is
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 QUARANTINE, PROFILES, LAKE = ALL_SINKS = ("quarantine", "profiles", "lake")
 PROFILE_KEYS = ("PK", "SK")
 
+REPLACE, MERGE, REBUILD = MODES = ("replace", "merge", "rebuild")
+
 # The context under which loads store their gate's outcomes.
 GATE_CONTEXT = "employee_load"
 
@@ -69,17 +71,23 @@ def run_load(
     warehouse: Warehouse,
     run: str,
     *,
+    mode: str = REPLACE,
     sinks: Collection[str] = ALL_SINKS,
-    rebuild: bool = False,
+    extra_rules: Sequence[rules.Rule] = (),
     drop_null_ids: bool = True,
 ) -> LoadReport:
     """Load one export. Running it again, also after a stop, leaves the same sinks.
 
     Raises ``GateError`` before any sink is written if a rule fails, and ``EmptyBatchError`` after
-    the quarantine is written if no row is left to publish. Profiles are upserted and the lake
-    partitions that get rows are replaced; with ``rebuild``, both sinks lose all other rows too.
-    Without ``drop_null_ids``, rows lacking an id count against the gate and are quarantined.
+    the quarantine is written if no row is left to publish. Without ``drop_null_ids``, rows lacking
+    an id count against the gate and are quarantined.
+
+    The ``mode`` says what becomes of employees whom the export lacks. With ``replace`` they leave
+    the lake partitions that get rows, which suits a full export. With ``merge`` they stay, as a
+    partial one needs. With ``rebuild`` they leave the whole lake and the profile store too.
     """
+    if mode not in MODES:
+        raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
     at = warehouse.started_at(run)
     employees = drop_null_keys(inputs.employees) if drop_null_ids else inputs.employees
     with Scratch(warehouse.spark) as scratch:
@@ -90,7 +98,8 @@ def run_load(
         )
         report = LoadReport(run, counts["rows"] - counts["rejected"], counts["rejected"])
 
-        outcomes = rules.evaluate(enriched, rules.load_rules()).withColumn("run", F.lit(run))
+        ruleset = [*rules.load_rules(), *extra_rules]
+        outcomes = rules.evaluate(enriched, ruleset).withColumn("run", F.lit(run))
         stored = records.write_outcomes(warehouse.outcomes, outcomes, GATE_CONTEXT)
         rules.enforce(stored.where(F.col("run") == run))
 
@@ -101,17 +110,17 @@ def run_load(
         if PROFILES in sinks:
             profiles = conform(as_profiles(accepted(enriched)), STORED_PROFILE)
             store = warehouse.profiles
-            if rebuild:
+            if mode == REBUILD:
                 store.replace(profiles, within=store.partitions(), expected_rows=report.published)
             else:
                 upsert(store, profiles, PROFILE_KEYS)
         if LAKE in sinks:
-            lake = warehouse.lake
-            lake.replace(
-                as_lake_rows(accepted(enriched), at),
-                within=lake.partitions() if rebuild else None,
-                expected_rows=report.published,
-            )
+            lake, rows = warehouse.lake, as_lake_rows(accepted(enriched), at)
+            if mode == MERGE:
+                upsert(lake, rows, ["employeeid"], rows_move=True)
+            else:
+                within = lake.partitions() if mode == REBUILD else None
+                lake.replace(rows, within=within, expected_rows=report.published)
     return report
 
 

@@ -13,7 +13,7 @@ from wagelake.operators.enrich import with_department
 from wagelake.operators.joins import lookup
 from wagelake.operators.rules import outcome
 from wagelake.operators.skew import settled
-from wagelake.plans.loading.batch import Inputs, passes_gate
+from wagelake.plans.loading.batch import REPLACE, Inputs, passes_gate
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources import landing
 from wagelake.sources.tables import read_table
@@ -23,12 +23,17 @@ _INFERRED_TYPES = ("int", "double", "string")
 
 
 def load_lines(
-    lines: DataFrame, departments: DataFrame, managers: DataFrame, warehouse: Warehouse, run: str
+    lines: DataFrame,
+    departments: DataFrame,
+    managers: DataFrame,
+    warehouse: Warehouse,
+    run: str,
+    mode: str = REPLACE,
 ) -> DataFrame:
     """Load landed lines as one export, and say what became of each of them."""
     parsed = settled(landing.parse_lines(lines))
     employees = parsed.select(*schemas.EMPLOYEE.names)
-    passed = passes_gate(Inputs(employees, departments, managers), warehouse, run)
+    passed = passes_gate(Inputs(employees, departments, managers), warehouse, run, mode=mode)
 
     verdict = F.coalesce(pay.reject_reason(), F.lit("published")) if passed else F.lit("blocked")
     fate = F.when(F.col("employeeid").isNull(), "dropped").otherwise(verdict)

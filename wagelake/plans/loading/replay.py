@@ -11,7 +11,7 @@ from wagelake.operators.joins import lookup
 from wagelake.operators.rules import GateError
 from wagelake.operators.skew import settled
 from wagelake.operators.versions import latest_updates
-from wagelake.plans.loading.batch import Inputs, run_load
+from wagelake.plans.loading.batch import REBUILD, Inputs, run_load
 from wagelake.plans.quality.reconciliation import reconcile
 from wagelake.sinks.table import EmptyBatchError
 from wagelake.sinks.warehouse import Warehouse
@@ -34,7 +34,7 @@ def replay(inputs: Inputs, updates: DataFrame, warehouse: Warehouse, run: str) -
     take per delivery, again cover all employees.
     """
     source = settled(corrected_source(inputs.employees, updates))
-    run_load(replace(inputs, employees=source), warehouse, run, rebuild=True)
+    run_load(replace(inputs, employees=source), warehouse, run, mode=REBUILD)
     return reconcile(source, warehouse.profiles.read(), warehouse, run).first()
 
 

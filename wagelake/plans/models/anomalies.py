@@ -50,7 +50,8 @@ def score_anomalies(employees: DataFrame, departments: DataFrame) -> DataFrame:
 
         names = ["pay_for_job", "pay_for_band", *PAIRINGS]
         surprises = [F.zeroifnull(name) for name in names]
-        largest = F.greatest(*(F.struct(s.alias("size"), F.lit(n).alias("name")) for s, n in zip(surprises, names)))
+        labelled = (F.struct(F.zeroifnull(name).alias("size"), F.lit(name).alias("name")) for name in names)
+        largest = F.greatest(*labelled)
         scored = materialize(
             tested.select(
                 "employeeid",

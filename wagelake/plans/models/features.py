@@ -55,8 +55,12 @@ def traits(*facts: str | tuple[str, ...]) -> Column:
 
 
 def fit_encoder(training: DataFrame) -> CountVectorizerModel:
-    """A one-hot encoding of the ``traits`` column as ``features``, in a repeatable order."""
-    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    """A one-hot encoding of the ``traits`` column as ``features``, in a repeatable order.
+
+    Each training row stands for ``weight`` employees.
+    """
+    uses = training.select(F.explode("traits").alias("trait"), "weight")
+    counts = uses.groupBy("trait").agg(F.sum("weight").alias("count"))
     common = counts.where(F.col("count") >= _MIN_TRAIT_ROWS).orderBy(F.desc("count"), "trait")
     vocabulary = [row.trait for row in common.take(MAX_TRAITS)] or [_CONSTANT_TRAIT]
     return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)

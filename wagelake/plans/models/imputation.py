@@ -25,10 +25,13 @@ def suggest_departments(training: DataFrame, rows: DataFrame, managers: DataFram
     """Add ``suggested_deptid`` and its probability, ``confidence``, by logistic regression.
 
     Every row of ``training`` must have a known department. Without any, nothing is suggested.
+    Employees who look alike become one weighted example, so the fit iterates over few rows.
     """
+    described = traits(*_TRAITS).alias("traits")
     with Scratch(rows.sparkSession) as scratch:
-        examples = scratch.keep(_with_traits(training, managers).select("deptid", "traits"))
-        sizes = dict(examples.groupBy("deptid").count().orderBy("deptid").collect())
+        alike = _with_facts(training, managers).groupBy("deptid", *_TRAITS).count()
+        examples = scratch.keep(alike.select("deptid", described, F.col("count").alias("weight")))
+        sizes = dict(examples.groupBy("deptid").sum("weight").orderBy("deptid").collect())
         if len(sizes) < 2:
             only = F.lit(next(iter(sizes), None)).cast("bigint")
             return rows.withColumns({"suggested_deptid": only, "confidence": F.lit(float(len(sizes)))})
@@ -41,20 +44,22 @@ def suggest_departments(training: DataFrame, rows: DataFrame, managers: DataFram
             maxIter=_ITERATIONS,
             regParam=_PRIOR_ROWS / sum(sizes.values()),
             standardization=False,
+            weightCol="weight",
         ).fit(encoder.transform(labelled))
 
-    return classifier.transform(encoder.transform(_with_traits(rows, managers))).select(
+    encoded = encoder.transform(_with_facts(rows, managers).select(*rows.columns, described))
+    return classifier.transform(encoded).select(
         *rows.columns,
         F.get(departments, F.col("prediction").cast("int")).alias("suggested_deptid"),
         F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
     )
 
 
-def _with_traits(rows: DataFrame, managers: DataFrame) -> DataFrame:
+def _with_facts(rows: DataFrame, managers: DataFrame) -> DataFrame:
     led = managers.select("managerid", F.col("department").alias("manager_department"))
     pay_step = F.floor(F.log2("salary") * _STEPS_PER_DOUBLING)
-    facts = lookup(with_job_facts(rows), led, "managerid", keys_from=rows).withColumn("pay_step", pay_step)
-    return facts.withColumn("traits", traits(*_TRAITS))
+    facts = lookup(with_job_facts(rows), led, "managerid", keys_from=rows)
+    return facts.withColumn("pay_step", pay_step)
 
 
 def accuracy(training: DataFrame, suggested: DataFrame) -> dict[str, float | None]:

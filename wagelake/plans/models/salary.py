@@ -66,9 +66,9 @@ class PayModel:
         spark = employees.sparkSession
         with Scratch(spark) as scratch:
             paid = _with_traits(employees.where(F.col("salary") > 0))
-            rows, size = scratch.keep_and_measure(
-                paid.select("traits", "segment", F.log("salary").alias("label")), rows=F.count("*")
-            )
+            labelled = paid.select("traits", "segment", F.log("salary").alias("label"))
+            rows, size = scratch.keep_and_measure(labelled, rows=F.count("*"))
+            rows = rows.withColumn("weight", F.lit(1.0))
             encoder = fit_encoder(rows)
             # One row of almost no weight keeps the fit defined when there are no others.
             fallback = literal_rows(
@@ -76,14 +76,14 @@ class PayModel:
             ).withColumn("traits", F.array().cast("array<string>"))
 
             def fit(chosen: DataFrame) -> PipelineModel:
-                weighted = chosen.select("label", F.lit(1.0).alias("weight"), "traits")
+                examples = encoder.transform(chosen.select(*fallback.columns).union(fallback))
                 ridge = LinearRegression(
                     solver="normal",
                     regParam=_PRIOR_ROWS / max(size["rows"], 1),
                     standardization=False,
                     weightCol="weight",
                 )
-                return PipelineModel([encoder, ridge.fit(encoder.transform(weighted.union(fallback)))])
+                return PipelineModel([encoder, ridge.fit(examples)])
 
             residual = F.col("label") - F.col("prediction")
             plausible = F.abs(residual) <= math.log(_OUTLIER_FACTOR)

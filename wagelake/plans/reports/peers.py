@@ -66,7 +66,8 @@ def pay_compression(spark: SparkSession, data_dir: str, since: str = "2025-01-01
         .groupBy(*TITLE)
         .agg(F.max("total").alias("recent_hires"), quantile("salary", 0.5).alias("recent_median"))
     )
-    incumbents = lookup(salaries.where(~F.col("recent")), settled(newcomers), TITLE, "inner", nulls_match=True)
+    earlier = salaries.where(~F.col("recent"))
+    incumbents = lookup(earlier, settled(newcomers), TITLE, "inner", nulls_match=True)
     overtaken = F.when(F.col("salary") < F.col("recent_median"), F.col("count")).otherwise(0)
     return incumbents.groupBy(*TITLE).agg(
         F.max("recent_hires").alias("recent_hires"),
@@ -79,7 +80,7 @@ def pay_compression(spark: SparkSession, data_dir: str, since: str = "2025-01-01
 
 
 def salary_outliers(
-    spark: SparkSession, data_dir: str, threshold: float = 5, min_holders: int = 10
+    spark: SparkSession, data_dir: str, threshold: float = 5.0, min_holders: int = 10
 ) -> DataFrame:
     """Salaries more than ``threshold`` median absolute deviations from their title's median.
 

@@ -1,9 +1,12 @@
-"""The lookup service's answers, computed in bulk."""
+"""The lookup service's answers, for a few ids or in bulk."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.operators.columns import drop_null_keys
+from wagelake.functions.keys import PK_PREFIX, employee_pk
+from wagelake.operators.columns import drop_null_keys, literal_rows
 from wagelake.operators.enrich import accepted, enrich
 from wagelake.operators.profiles import answer_lookups, as_profiles, payload
 from wagelake.operators.skew import settled
@@ -11,9 +14,18 @@ from wagelake.operators.versions import occurring_once
 from wagelake.plans.loading.batch import Inputs
 from wagelake.scratch import materialize, new_folder
 from wagelake.sinks.table import FORMAT_OPTIONS
+from wagelake.sinks.warehouse import PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
 
+def look_up(warehouse: Warehouse, employee_ids: Sequence[str]) -> DataFrame:
+    """Answer a few ids from the published store, reading only the parts that can hold them."""
+    requests = literal_rows(warehouse.spark, "employee_id string", [(text,) for text in employee_ids])
+    items = warehouse.read(PROFILE_TABLE, requests.select(employee_pk("employee_id")))
+    wanted = items.where(F.col("PK").isin([PK_PREFIX + text for text in employee_ids]))
+    return answer_lookups(requests, wanted).select("employee_id", "status", "body")
+
+
 def export_payloads(profiles: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per profile, nulls included, to a new folder, and read them back."""
     payloads = profiles.select(payload().alias("profile")).select("profile.*")

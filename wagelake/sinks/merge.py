@@ -31,7 +31,7 @@ def upsert(
         table.write(rows)
         return
 
-    incoming = table.placed(rows)
+    incoming = table.layout.placed(rows)
     touched = table.partitions_of(incoming)
     with Scratch(table.spark) as scratch:
         if touched and (version or rows_move):

@@ -72,9 +72,21 @@ class Layout:
         keys = {name: self.schema[name].dataType for name in self.partition_by}
         return schemas.schema(self.data_schema, **keys)
 
-    def read(self, folder: Folder) -> DataFrame:
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """For a keyed table, add the bucket that each row's key belongs in."""
+        if self.bucket_by not in rows.columns:
+            return rows
+        key_hash = F.xxhash64(F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType))
+        return rows.withColumn("bucket", F.pmod(key_hash, F.lit(self.buckets)).cast("int"))
+
+    def read(self, folder: Folder, keys: DataFrame | None = None) -> DataFrame:
+        """The rows in a folder, or in those of its buckets that can hold a column of ``keys``."""
         reader = folder.spark.read.schema(self.stored_schema).format(self.file_format)
-        return reader.options(**FORMAT_OPTIONS[self.file_format]).load(folder.path)
+        rows = reader.options(**FORMAT_OPTIONS[self.file_format]).load(folder.path)
+        if keys is None:
+            return rows
+        buckets = self.placed(keys.toDF(self.bucket_by)).select("bucket").distinct()
+        return rows.where(F.col("bucket").isin([row.bucket for row in buckets.collect()]))
 
     def save(self, folder: Folder) -> None:
         folder.write_text(_LAYOUT_FILE, json.dumps(vars(self) | {"schema": self.schema.jsonValue()}))
@@ -127,7 +139,7 @@ class PartitionedTable:
         return set(self.count_by_partition(rows))
 
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
-        counts = self.placed(rows).groupBy(*map(F.expr, self._partition_values())).count()
+        counts = self.layout.placed(rows).groupBy(*map(F.expr, self._partition_values())).count()
         return {tuple(row[:-1]): row[-1] for row in counts.collect()}
 
     def lies_in(self, partitions: Iterable[Partition]) -> Column:
@@ -142,14 +154,6 @@ class PartitionedTable:
         label = ", ".join(f"coalesce(hex({value}), '-')" for value in self._partition_values())
         return F.expr(f"concat_ws('/', {label}) IN ({', '.join(map(sql_text, labels))})")
 
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """For a keyed table, add the bucket that each row's key belongs in."""
-        key = self.layout.bucket_by
-        if key not in rows.columns:
-            return rows
-        key_hash = F.xxhash64(F.col(key).cast(self.layout.schema[key].dataType))
-        return rows.withColumn("bucket", F.pmod(key_hash, F.lit(self.layout.buckets)).cast("int"))
-
     def write(self, rows: DataFrame) -> None:
         """Overwrite the partitions that the rows belong to, without a stage.
 
@@ -249,7 +253,7 @@ class PartitionedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files of a good size."""
-        rows = self.placed(rows)
+        rows = self.layout.placed(rows)
         if sorted(rows.columns) != sorted(self.layout.schema.names):
             raise ValueError(f"{self.name} has columns {self.layout.schema.names}, not {rows.columns}")
         rows, keys = conform(rows, self.layout.stored_schema), self.layout.partition_by
@@ -280,6 +284,9 @@ class PartitionedTable:
         return self.spark.read.schema(self.layout.stored_schema).parquet(f"{stage.path}/rows")
 
     def _insert(self, rows: DataFrame) -> None:
+        if self.layout.bucket_by:
+            # With files in key order, Parquet's statistics let a reader skip to a key.
+            rows = rows.sortWithinPartitions("bucket", self.layout.bucket_by)
         rows.write.insertInto(self.name, overwrite=True)
 
     def _publish(self, stage: Folder, emptied: Collection[Partition]) -> None:

@@ -18,6 +18,8 @@ from wagelake.sinks.table import Layout, PartitionedTable, sql_text
 
 LAKE_TABLE = "employees"
 PROFILE_TABLE = "profiles"
+QUARANTINE_TABLE = "quarantine"
+METRIC_TABLE = "metrics"
 
 # ``LastRun`` is the number of the delivery that wrote an item, and null after a full load.
 STORED_PROFILE = schemas.schema(PROFILE, LastRun=schemas.INT)
@@ -66,7 +68,7 @@ class Warehouse:
 
     @property
     def quarantine(self) -> PartitionedTable:
-        return self.table("quarantine", records.QUARANTINE)
+        return self.table(QUARANTINE_TABLE, records.QUARANTINE)
 
     @property
     def refused(self) -> PartitionedTable:
@@ -79,19 +81,22 @@ class Warehouse:
 
     @property
     def metrics(self) -> PartitionedTable:
-        return self.table("metrics", records.METRICS)
+        return self.table(METRIC_TABLE, records.METRICS)
 
     def table(self, name: str, layout: Layout) -> PartitionedTable:
         """Open a table, making it with ``layout`` if it is new."""
         return PartitionedTable(self.spark, f"{self.database}.{name}", self._folder(name).path, layout)
 
-    def read(self, name: str) -> DataFrame:
-        """An existing table's rows as they are now. Nothing is made, registered or repaired."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """An existing table's rows as they are now. Nothing is made, registered or repaired.
+
+        Given a column of ``keys``, only those buckets of a keyed table are read that can hold them.
+        """
         folder = self._folder(name)
         layout = Layout.load(folder)
         if layout is None:
             raise FileNotFoundError(f"{self.root.path} holds no table named {name}")
-        return layout.read(folder)
+        return layout.read(folder, keys)
 
     def import_lake(self, rows: DataFrame) -> PartitionedTable:
         """Make the lake out of existing lake rows, with whichever columns they have."""

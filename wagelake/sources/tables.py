@@ -30,13 +30,19 @@ def read_input(
 ) -> DataFrame:
     """One input of a load: a Parquet path, a folder of headed CSV files or a catalog table.
 
-    CSV fields bind by position, and one that does not fit its type becomes null.
+    A CSV field that does not fit its type becomes null. A header that names other columns fails
+    the read: with two of them swapped, last names could reach the lake in clear text.
     """
     if input_format == "parquet":
         return spark.read.schema(schema).parquet(location)
     if input_format == "csv":
         rows = spark.read.csv(
-            location, schema, header=True, pathGlobFilter="*.csv", recursiveFileLookup=True
+            location,
+            schema,
+            header=True,
+            enforceSchema=False,
+            pathGlobFilter="*.csv",
+            recursiveFileLookup=True,
         )
         if not rows.inputFiles():
             raise FileNotFoundError(f"{location} holds no .csv file")

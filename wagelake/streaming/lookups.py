@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wagelake import schemas
 from wagelake.functions.dates import period_start
+from wagelake.functions.keys import employee_pk
 from wagelake.functions.text import empty_as_null
 from wagelake.operators.joins import lookup
 from wagelake.operators.profiles import answer_lookups
@@ -26,7 +27,8 @@ BULK_READ_IDS = 25
 class LookupResponder(StreamJob):
     """Appends one response for each request, however often or late the request arrives.
 
-    ``read_items`` is called for every micro-batch, so answers follow changes to the store.
+    ``read_items`` is given every micro-batch's keys and returns at least their items, so answers
+    follow changes to the store. By default it reads their buckets of the warehouse's profiles.
     """
 
     name = "lookup_responses"
@@ -34,15 +36,17 @@ class LookupResponder(StreamJob):
         request_id=LONG, status=INT, name=TEXT, jobtitle=TEXT, salary=DOUBLE, body=TEXT
     )
 
-    def __init__(self, warehouse: Warehouse, read_items: Callable[[], DataFrame] | None = None):
+    def __init__(self, warehouse: Warehouse, read_items: Callable[[DataFrame], DataFrame] | None = None):
         super().__init__(warehouse)
         self.read_items = read_items or partial(warehouse.read, PROFILE_TABLE)
         self.responses = warehouse.table("lookup_responses", by_day_and_batch(self.RESPONSES))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         requests = with_day(batch, "requested_at").select("request_id", "employee_id", "day")
-        new = unlogged(scratch.keep(requests.distinct()), self.responses, ["request_id"], batch_id)
-        responses = answer_lookups(scratch.keep(new), self.read_items()).select(
+        distinct = scratch.keep(requests.distinct())
+        new = scratch.keep(unlogged(distinct, self.responses, ["request_id"], batch_id))
+        items = self.read_items(new.select(employee_pk("employee_id")))
+        responses = answer_lookups(new, items).select(
             "request_id",
             "status",
             *(F.col("profile")[field].alias(field.lower()) for field in ("Name", "JobTitle", "Salary")),
@@ -118,7 +122,8 @@ class LookupSessions(StreamJob):
 
 def stream_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the stream of lookup requests from the existing profile store."""
-    job = LookupResponder(Warehouse.scratch(spark), lambda: read_table(spark, data_dir, "profile_items"))
+    items = read_table(spark, data_dir, "profile_items")
+    job = LookupResponder(Warehouse.scratch(spark), lambda keys: items)
     job.catch_up(stream_table(spark, data_dir, "lookup_requests"))
     return job.result()
 
