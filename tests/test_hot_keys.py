@@ -1,6 +1,6 @@
 """Splitting hot keys changes how rows are spread over tasks, and never a result."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wagelake.operators.joins import join_on, lookup
-from wagelake.operators.ordered import in_order, with_previous, with_running_total
+from wagelake.operators.ordered import in_order, with_next_event, with_previous, with_running_total
 from wagelake.operators.quantiles import histogram, quantile
 from wagelake.operators.skew import hot_keys
 
@@ -82,6 +82,18 @@ def test_neighbours_equal_a_plain_window(rows, backwards):
     assert sorted(split.collect()) == sorted(plain.collect())
 
 
+def test_the_next_event_is_the_first_at_or_after_each_row(rows):
+    events = rows.where(F.col("id") % 50 == 0).select("key", "id")
+    times = defaultdict(list)
+    for event in events.collect():
+        times[event.key].append(event.id)
+    found = with_next_event(rows, events, ["key"], "id", "next").collect()
+    assert len(found) == ROWS
+    for row in found:
+        expected = min((time for time in times[row.key] if time >= row.id), default=None)
+        assert (row.next.id if row.next else None) == expected
+
+
 def test_quantiles_from_histograms_are_exact(rows):
     valued = rows.where(F.col("value").isNotNull())
     quartiles = histogram(valued, ["key"], "value").groupBy("key")

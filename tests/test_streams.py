@@ -64,6 +64,18 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, warehouse, tmp
     assert sizes == [[1, 1, 1], [1, 3]]
 
 
+def test_a_move_takes_back_its_contribution_and_spares_other_buckets(spark, warehouse, data_dir):
+    job = DepartmentPayroll(warehouse, lambda: read_table(spark, str(data_dir), "raw_departments"))
+    deliver(data_dir, 1, *map(employee, range(40)), employee(40, deptid=2, salary=99_000))
+    job.catch_up(stream_table(spark, str(data_dir), "employee_updates"))
+    files = data_files(job.subtotals)
+
+    deliver(data_dir, 2, employee(40, salary=1))
+    job.catch_up(stream_table(spark, str(data_dir), "employee_updates"))
+    assert job.result().collect() == [(1, "Sales", 41, 40 * 80_000 + 1, 80_000)]
+    assert len(files - data_files(job.subtotals)) == 1
+
+
 def test_a_breach_is_notified_once_and_not_after_its_hour_has_closed(spark, warehouse, tmp_path):
     start = datetime(2026, 2, 1)
 

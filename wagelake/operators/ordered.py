@@ -1,4 +1,4 @@
-"""Sorting, running totals and previous values within groups of any size.
+"""Sorting, running totals, previous values and as-of joins within groups of any size.
 
 A window sorts each group in one task. Here only ordinary groups go through a plain window. The
 rows of a hot group are cut into ranges of the sort order, each range is handled by its own task,
@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelake.operators.joins import join_on
-from wagelake.operators.skew import hot_keys, shuffle_width
+from wagelake.operators.joins import join_on, lookup
+from wagelake.operators.skew import hot_keys, settled, shuffle_width
 from wagelake.scratch import materialize_for_step
 
 _RANGE = "_range"
@@ -83,6 +83,24 @@ def with_previous(
     return result.unionByName(hot.drop(_RANGE, "_carried"))
 
 
+def with_next_event(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
+    """A forward as-of join: add a struct of the group's first event at or after each row's time.
+
+    Rows and events are put in one order, and each is numbered by the events that come before it. A
+    row then has the same number as its next event, so no pairs are compared.
+    """
+    is_event = F.col(name).isNotNull()
+    askers = rows.select(*keys, time, F.struct("*").alias("_row"))
+    answers = events.select(*keys, time, F.struct("*").alias(name))
+    both = askers.unionByName(answers, allowMissingColumns=True).withColumn("_event", is_event.cast("int"))
+    numbered = settled(with_running_total(both, keys, [time, "_event"], F.col("_event")))
+    following = numbered.where(is_event).select(*keys, "before", name)
+    found = lookup(numbered.where(~is_event).drop(name), following, [*keys, "before"], nulls_match=True)
+    return found.select("_row.*", name)
+
+
 def _split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:

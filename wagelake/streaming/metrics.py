@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake import schemas
-from wagelake.functions.dates import period_start, seconds
+from wagelake.functions.dates import seconds
+from wagelake.operators.ordered import with_next_event
 from wagelake.plans.monitoring.alarms import WINDOW_KEYS, alarm_windows, breaches
 from wagelake.plans.monitoring.dashboard import ROLLUP_PERIOD
 from wagelake.schemas import LONG, TEXT, TIMESTAMP
@@ -142,21 +143,14 @@ class ReconciliationWatch(StreamJob):
 
     @staticmethod
     def match(points: DataFrame) -> DataFrame:
-        """A forward as-of join of runs with checks, without pairing them.
-
-        Each check is listed under its own hour and the one before. Going through a job's hour from
-        the end, the earliest check seen so far is then the first one at or after each run.
-        """
+        """Give each run its job's first check at or after it, if that came within the hour."""
         is_run = F.col("metric") == QUARANTINED_ROWS
-        hour = period_start("ts", HOUR)
-        hours = F.when(is_run, F.array(hour)).otherwise(F.array(hour, hour - seconds(HOUR)))
-        backwards = Window.partitionBy("dimension", "hour").orderBy(F.desc("ts"))
-        next_check = F.min(F.when(~is_run, F.struct("ts", "peak"))).over(backwards)
-        runs = points.withColumn("hour", F.explode(hours)).withColumn("check", next_check)
+        runs = points.where(is_run).select("dimension", "ts", "total")
+        checks = points.where(~is_run).select("dimension", "ts", "peak")
 
         in_time = F.col("check.ts") <= F.col("ts") + seconds(HOUR)
         verdict = F.when(F.col("check.peak") > 0, "mismatch").otherwise("ok")
-        return runs.where(is_run).select(
+        return with_next_event(runs, checks, ["dimension"], "ts", "check").select(
             "dimension",
             "ts",
             F.col("total").alias("quarantined"),

@@ -21,20 +21,22 @@ class DepartmentPayroll(StreamJob):
     """Head count, payroll and highest salary of each department, over each employee's last row.
 
     A maximum cannot be taken back by subtracting, so totals are derived from a narrow table of
-    current rows. That also makes repeated and out-of-order changes harmless.
+    current rows. That also makes repeated and out-of-order changes harmless. Each of its buckets
+    keeps subtotals, so a micro-batch reads only the buckets that it has changes for.
     """
 
     name = "department_payroll"
     CURRENT = schemas.schema(employeeid=LONG, deptid=LONG, salary=INT, delivery=INT, line_id=LONG)
-    TOTALS = schemas.schema(
-        deptid=LONG, departmentname=TEXT, headcount=LONG, payroll=LONG, highest_salary=INT
-    )
+    FIGURES = schemas.schema(headcount=LONG, payroll=LONG, highest_salary=INT)
+    TOTALS = schemas.schema(schemas.schema(deptid=LONG, departmentname=TEXT), FIGURES)
 
     def __init__(self, warehouse: Warehouse, read_departments: Callable[[], DataFrame]):
         super().__init__(warehouse)
         self.read_departments = read_departments
         current = Layout.keyed(self.CURRENT, "employeeid", warehouse.buckets)
         self.current = warehouse.table("current_pay", current)
+        subtotals = Layout(schemas.schema(self.FIGURES, deptid=LONG, bucket=INT), ("bucket",))
+        self.subtotals = warehouse.table("payroll_subtotals", subtotals)
         self.totals = warehouse.table("department_payroll", Layout.keyed(self.TOTALS, "deptid", 1))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
@@ -42,15 +44,23 @@ class DepartmentPayroll(StreamJob):
         newest = scratch.keep(latest(changes, ["employeeid"], ARRIVAL))
         upsert(self.current, newest, ["employeeid"], version=ARRIVAL)
 
-        totals = (
-            self.current.read()
-            .groupBy("deptid")
-            .agg(
+        changed = self.current.read(self.current.partitions_of(newest))
+        self.subtotals.write(
+            changed.groupBy("bucket", "deptid").agg(
                 F.count("*").alias("headcount"),
                 F.sum("salary").alias("payroll"),
                 F.max("salary").alias("highest_salary"),
             )
         )
+        totals = (
+            self.subtotals.read()
+            .groupBy("deptid")
+            .agg(
+                F.sum("headcount").alias("headcount"),
+                F.sum("payroll").alias("payroll"),
+                F.max("highest_salary").alias("highest_salary"),
+            )
+        )
         names = self.read_departments().select("deptid", "departmentname")
         self.totals.write(totals.join(names, "deptid", "left"))
 
