@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagelake.operators.enrich import enrich
+from wagelake.operators.joins import lookup
 from wagelake.plans.loading.batch import Inputs
 from wagelake.queries import QUERIES
 
@@ -38,6 +40,15 @@ def test_no_broadcast_is_forced_and_hot_keys_are_salted(spark, repeated_dir, lar
     assert re.search(r"hashpartitioning\(managerid#\w+, _salt", steps)
 
 
+def test_a_small_table_is_broadcast_although_the_planner_overestimates_it(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    rows = spark.range(100_000).select(F.least("id", F.lit(500)).alias("key"))
+    joined = spark.range(1000).toDF("key").join(spark.range(1000).toDF("key"), "key")
+    found = lookup(rows, joined, "key", "inner")
+    assert "hashpartitioning" not in plan(found)
+    assert found.count() == 100_000
+
+
 def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, sample_dir):
     steps = plan(QUERIES["department_summary"](spark, sample_dir))
     assert "ReadSchema: struct<employeeid:bigint,deptid:bigint,salary:int>" in steps

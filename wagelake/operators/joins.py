@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.operators.skew import hot_keys, is_small, shuffle_width
+from wagelake.operators.skew import hot_keys, is_small, shuffle_width, will_be_broadcast
+from wagelake.scratch import materialize_for_step
 
 _SALT = "_salt"
 
@@ -38,7 +39,13 @@ def lookup(
         if rows.schema[key].dataType != table.schema[key].dataType:
             raise ValueError(f"The two sides hold {key} in different types")
 
-    hot = None if is_small(table) else hot_keys(keys_from or rows, keys)
+    hot = None
+    if not is_small(keys_from or rows):
+        if is_small(table) and not will_be_broadcast(table):
+            # The planner multiplies the sizes of joined tables; once written, the real size counts.
+            table = materialize_for_step(table)
+        if not will_be_broadcast(table):
+            hot = hot_keys(keys_from or rows, keys)
     if hot is None:
         return join_on(rows, table, keys, how, nulls_match=nulls_match)
 

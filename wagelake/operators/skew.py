@@ -34,8 +34,17 @@ def is_small(rows: DataFrame) -> bool:
 
     Such a frame fits in any one task, so none of its keys can be too hot.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _broadcast_limit(rows)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the frame itself is under the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def settled(summary: DataFrame) -> DataFrame:
