@@ -3,9 +3,10 @@
 import random
 import string
 from datetime import date, timedelta
+from itertools import combinations
 
 from tests.tables import employee, frame
-from wagelake.plans.people.matching import match_people
+from wagelake.plans.people.matching import RULES, match_people
 from wagelake.plans.people.titles import standardise_titles
 
 
@@ -72,6 +73,48 @@ def test_many_entries_of_one_person_are_all_linked_without_listing_every_pair(sp
     assert {number for pair in found for number in pair} == {0, *range(9000, 9020)}
 
 
+def groups(links) -> set[frozenset]:
+    """The sets of ids that the links connect."""
+    found = set()
+    for link in map(frozenset, links):
+        touching = {group for group in found if group & link}
+        found = found - touching | {link.union(*touching)}
+    return found
+
+
+def test_blocking_connects_the_same_ids_as_comparing_all_pairs(spark):
+    rng = random.Random(17)
+    # For each field, its spellings with the form in which they are compared.
+    names = {"Ann": "ann", " ANN": "ann", "Anna": "anna", "Änne": "anne", "B-o": "bo", "李": "李", "": None}
+    forms = {
+        "firstname": names,
+        "lastname": names,
+        "email": {" ": None} | {f"{n}@Example.test ": f"{n}@example.test" for n in range(200)},
+        "city": {None: None} | {letter * 3: letter * 3 for letter in string.ascii_lowercase},
+        "hiredate": {"soon": None} | {f"20{n}-01-01 09:00": f"20{n}-01-01" for n in range(10, 40)},
+    }
+    rows = [employee(n % 140, **{f: rng.choice(list(forms[f])) for f in forms}) for n in range(160)]
+
+    def agree(one: dict, other: dict, field: str, near: bool = False) -> bool:
+        texts = [forms[field][row[field]] for row in (one, other)]
+        if None in texts or not near:
+            return None not in texts and texts[0] == texts[1]
+        variants = [{text[:n] + text[n + 1 :] for n in range(len(text) + 1)} for text in texts]
+        return bool(variants[0] & variants[1])
+
+    expected = groups(
+        (one["employeeid"], other["employeeid"])
+        for one, other in combinations(rows, 2)
+        for exact, near in RULES
+        if one["employeeid"] != other["employeeid"]
+        and all(agree(one, other, field) for field in exact)
+        and (near is None or agree(one, other, near, near=True))
+    )
+    candidates = match_people(frame(spark, rows, "raw_employees"), min_probability=0)
+    assert len(expected) > 10
+    assert groups(row[:2] for row in candidates.collect()) == expected
+
+
 # Each title with its number of holders, its standard form and what sets it apart from that.
 TITLES = {
     "Parcel Handler": (60, "Parcel Handler", "none"),
