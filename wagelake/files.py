@@ -62,6 +62,13 @@ class Folder:
         if not self._fs.rename(draft, self._entry(name)):
             raise OSError(f"Could not write {self.path}/{name}")
 
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move a file or folder to a name that is still free."""
+        if target.holds(new_name):
+            raise FileExistsError(f"{target.path}/{new_name} already exists")
+        if not self._fs.rename(self._entry(name), target._entry(new_name)):
+            raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}")
+
 
 class OwnFolder(Folder):
     """A uniquely named folder that this run makes. No other kind of folder can be removed."""
