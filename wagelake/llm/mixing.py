@@ -5,8 +5,9 @@ table, gives document i of n_i tokens a posterior p_id for each domain d. Rates
 
     sum_d (sum_i r_i n_i p_id - target_d)^2 / available_d      with 0 <= r_i <= max_rate,
 
-by projected gradient descent from a uniform rate. Each step is one aggregation over the token counts
-and posteriors, and only one sum per domain is collected. All of it runs on Spark's built-in functions.
+by projected gradient descent with Nesterov's momentum, from a uniform rate. Each step is one aggregation
+over the token counts and posteriors, and only one sum per domain is collected. All of it runs on Spark's
+built-in functions.
 """
 
 import math
@@ -135,8 +136,8 @@ def fit_rates(
     """
     if weights is not None and (set(weights) - set(domains) or min(weights.values(), default=-1) < 0):
         raise ValueError(f"Weights must be given for some of {domains}, and none below zero")
-    if max_rate <= 0 or (total_tokens or 0) < 0 or (weights is not None and not any(weights.values())):
-        raise ValueError("The mixture must have room for some tokens")
+    if max_rate <= 0 or max_steps < 1 or (total_tokens or 0) < 0 or (weights is not None and not any(weights.values())):
+        raise ValueError("The mixture needs room for some tokens, and at least one step")
     rows = materialize(scored)
     shares = [F.col("posteriors")[number] for number in range(len(domains))]
 
@@ -155,28 +156,35 @@ def fit_rates(
     targets = [weight * total_tokens for weight in wanted]
 
     uniform = min(total_tokens / sum(available), max_rate)
-    expected, gradients = [uniform * amount for amount in available], []
-    state = rows.select("n_tokens", "posteriors", F.lit(uniform).alias("rate"))
-    while len(gradients) < max_steps:
+    start = F.struct(F.lit(uniform).alias("rate"), F.lit(uniform).alias("previous"))
+    state, steps = rows.select("n_tokens", "posteriors", start.alias("rates")), []
+    before = expected = [uniform * amount for amount in available]
+    while len(steps) < max_steps:
+        momentum = len(steps) / (len(steps) + 3)
+        ahead = [now + momentum * (now - then) for now, then in zip(expected, before)]
         # Posteriors sum to one, so under this scaling the gradient is 1-Lipschitz and the step is 1.
-        gradients.append([(e - t) / a if a else 0.0 for e, t, a in zip(expected, targets, available)])
-        state = state.withColumn("rate", _descend(F.col("rate"), F.lit(gradients[-1]), len(domains), max_rate))
-        if len(gradients) % _STEPS_PER_PLAN == 0:
+        gradient = [(e - t) / a if a else 0.0 for e, t, a in zip(ahead, targets, available)]
+        steps.append(F.struct(F.lit(momentum).alias("momentum"), F.lit(gradient).alias("gradient")))
+        state = state.withColumn("rates", _descend(F.col("rates"), steps[-1], len(domains), max_rate))
+        if len(steps) % _STEPS_PER_PLAN == 0:
             state = materialize(state)
-        before, expected = expected, totals(state, F.col("rate"))
-        if max(abs(now - then) for now, then in zip(expected, before)) <= tolerance * total_tokens:
+        before, expected = expected, totals(state, F.col("rates.rate"))
+        moved = (abs(now - then) for earlier in (before, ahead) for now, then in zip(expected, earlier))
+        if max(moved) <= tolerance * total_tokens:
             break
 
-    # A row's rate follows from its posteriors and the gradients, so the texts need no join.
-    steps = F.array(*map(F.lit, gradients))
-    rate = F.aggregate(steps, F.lit(uniform), lambda r, gradient: _descend(r, gradient, len(domains), max_rate))
+    # A row's rate follows from its posteriors and the steps, so the texts need no join.
+    rates = F.aggregate(F.array(*steps), start, lambda rates, step: _descend(rates, step, len(domains), max_rate))
     by_domain = (dict(zip(domains, amounts)) for amounts in (available, targets, expected))
-    return Mixture(rows.withColumn("rate", rate), *by_domain, len(gradients))
+    return Mixture(rows.withColumn("rate", rates["rate"]), *by_domain, len(steps))
 
 
-def _descend(rate: Column, gradient: Column, domains: int, max_rate: float) -> Column:
-    slope = reduce(operator.add, (F.col("posteriors")[number] * gradient[number] for number in range(domains)))
-    return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(max_rate)))
+def _descend(rates: Column, step: Column, domains: int, max_rate: float) -> Column:
+    """A row's ``rate`` and ``previous`` rate after one more step."""
+    slopes = (F.col("posteriors")[number] * step["gradient"][number] for number in range(domains))
+    moved = rates["rate"] + step["momentum"] * (rates["rate"] - rates["previous"]) - reduce(operator.add, slopes)
+    projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+    return F.struct(projected.alias("rate"), rates["rate"].alias("previous"))
 
 
 def with_copies(rated: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
