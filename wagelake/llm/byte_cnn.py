@@ -23,7 +23,7 @@ _BLOCKS_AT_ONCE = 32
 _TEXTS_PER_STEP = 48
 _CHUNKS_PER_TEXT = 3
 _LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 0.02
+_WEIGHT_DECAY = 0.2
 
 
 class Chunks:
@@ -73,8 +73,9 @@ class ByteCnn:
             part = slice(start, start + _BLOCKS_AT_ONCE)
             peaks[part] = self._convolve(chunks.blocks[part]).max(axis=0)
         first = expand_ranges(chunks.first_block, chunks.counts)
-        _, logits = self._head(np.maximum(peaks[first], peaks[first + 1]))
-        return _sigmoid(np.add.reduceat(logits.astype(np.float64), starts_of(chunks.counts)[:-1]) / chunks.counts)
+        _, logits = self._head(np.maximum(peaks[first], peaks[first + 1]).astype(np.float64))
+        # The last bits of a matrix product depend on a row's place in the batch.
+        return _sigmoid(np.add.reduceat(logits, starts_of(chunks.counts)[:-1]) / chunks.counts).round(7)
 
     def _convolve(self, blocks: np.ndarray) -> np.ndarray:
         """Filter responses by place, block and filter."""
