@@ -62,6 +62,34 @@ def test_bands_hold_most_salaries_and_are_narrow(spark, training_dir, tmp_path):
     assert saved_report(tmp_path)["coverage"] == pytest.approx(coverage)
 
 
+def test_thousands_of_roles_and_segments_each_get_their_own_effect(spark, tmp_path):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("bcdfgklmnprstvz", k=9)) for _ in range(4_000)]
+    jobs = [(f"{word} keeper", 1 + n % 3, 20_000 * 5 ** rng.random()) for n, word in enumerate(words)]
+    levels = {"Elmford": 1.0, "Oakby": 1.25, "Ashwick": 1.6}
+    rows = []
+    for number in range(64_000):
+        (title, deptid, usual), city = jobs[number % 3_999], rng.choice(list(levels))
+        salary = round(usual * levels[city] * rng.lognormvariate(0, 0.04))
+        status = f"contract {rng.randrange(300)}"
+        rows.append(employee(number, jobtitle=title, deptid=deptid, city=city, salary=salary, employmentstatus=status))
+    data_dir = write_tables(tmp_path, raw_employees=rows, raw_departments=DEPARTMENTS, raw_managers=MANAGERS)
+
+    salary_model(spark, data_dir, str(tmp_path / "pay"))
+    errors = saved_report(tmp_path / "pay")
+    assert errors["model_error"] <= min(0.04, 0.9 * errors["baseline_error"])
+
+    model, export = PayModel.load(spark, str(tmp_path / "pay")), read_table(spark, data_dir, "raw_employees")
+    assert (model.effects["role"].count(), model.bands.count()) == (3_999, 300)
+    bands = model.predict(export.where("employeeid % 5 = 0")).toPandas()
+    assert 0.04 <= (bands.salary < bands.band_low).mean() <= 0.17
+    assert 0.04 <= (bands.salary > bands.band_high).mean() <= 0.17
+    assert (bands.band_high - bands.band_low).mean() <= (bands.salary.quantile(0.9) - bands.salary.quantile(0.1)) / 2
+
+    department_imputation(spark, data_dir, str(tmp_path / "departments"))
+    assert saved_report(tmp_path / "departments")["model_accuracy"] == 1
+
+
 def test_held_out_salaries_never_influence_a_prediction(spark, tmp_path):
     rows = workforce(300)
     altered = [row | {"salary": 7} if row["employeeid"] % 5 == 0 else row for row in rows]

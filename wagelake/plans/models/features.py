@@ -1,10 +1,9 @@
-"""What the models have in common: the split into training and held-out rows, and their features."""
+"""What the models have in common: the split into training and held-out rows, and their facts."""
 
 import json
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +15,6 @@ from wagelake.operators.skew import settled
 
 log = logging.getLogger(__name__)
 
-# A model gets a coefficient for at most this many traits, the commonest ones. That keeps it small
-# enough to send to every task; a rarer trait is treated like an unseen one.
-MAX_TRAITS = 2048
-_MIN_TRAIT_ROWS = 3
-
-_CONSTANT_TRAIT = "employee"
 _REPORT_FILE = "evaluation.json"
 
 
@@ -44,28 +37,6 @@ def with_job_facts(rows: DataFrame) -> DataFrame:
     return facts.withColumn("hire_year", F.year(leading_date("hiredate")))
 
 
-def traits(*facts: str | tuple[str, ...]) -> Column:
-    """One token per column or combination of columns. A missing value is a value of its own."""
-    tokens = [F.lit(_CONSTANT_TRAIT)]
-    for fact in facts:
-        names = (fact,) if isinstance(fact, str) else fact
-        values = (F.coalesce(F.col(name).cast("string"), F.lit("?")) for name in names)
-        tokens.append(F.concat_ws("|", F.lit("+".join(names)), *values))
-    return F.array(*tokens)
-
-
-def fit_encoder(training: DataFrame) -> CountVectorizerModel:
-    """A one-hot encoding of the ``traits`` column as ``features``, in a repeatable order.
-
-    Each training row stands for ``weight`` employees.
-    """
-    uses = training.select(F.explode("traits").alias("trait"), "weight")
-    counts = uses.groupBy("trait").agg(F.sum("weight").alias("count"))
-    common = counts.where(F.col("count") >= _MIN_TRAIT_ROWS).orderBy(F.desc("count"), "trait")
-    vocabulary = [row.trait for row in common.take(MAX_TRAITS)] or [_CONSTANT_TRAIT]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-
-
 def report(spark: SparkSession, folder: str, figures: Mapping[str, float | None]) -> None:
     """Log how a model did on the held-out rows, and save that beside it."""
     log.info("Held-out evaluation of %s: %s", folder, figures)

@@ -1,65 +1,96 @@
-"""Suggesting a department for employees whose own is missing or unknown."""
+"""Suggesting a department for employees whose own is missing or unknown.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+The model is naive Bayes over count tables, one per fact, so a fact may have any number of values.
+Its base is the departments of the exact title, smoothed towards those of the role and then of everyone.
+Each further fact multiplies that by how much likelier it makes each department. The product is in turn
+the prior for the departments of the employee's peers: those with the same role, pay and manager's department.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
 from wagelake.operators.versions import occurring_once
-from wagelake.plans.models.features import fit_encoder, is_held_out, report, traits, with_job_facts
+from wagelake.plans.models.features import is_held_out, report, with_job_facts
 from wagelake.scratch import Scratch, materialize, new_folder
 from wagelake.sources.tables import read_table
 
 # The row's own department id and label are what is in doubt, so neither is among these.
-_TRAITS = ("role", "seniority", "manager_department", "city", "state", "pay_step")
+_JOB = ("role", "jobtitle")
+# Each with the power to which its evidence counts: pay and place largely repeat what the job says.
+_EVIDENCE = {"manager_department": 1.0, "pay_step": 0.25, "city": 0.25}
 
 # Salaries fall into steps that are about 19 percent wide.
 _STEPS_PER_DOUBLING = 4
-_PRIOR_ROWS = 1.0
-_ITERATIONS = 30
+# Counts are smoothed as if this many more rows had the departments of the broader group.
+_JOB_PRIOR_ROWS = 1.0
+_EVIDENCE_PRIOR_ROWS = 20.0
+_PEER_PRIOR_ROWS = 2.0
 
 
 def suggest_departments(training: DataFrame, rows: DataFrame, managers: DataFrame) -> DataFrame:
-    """Add ``suggested_deptid`` and its probability, ``confidence``, by logistic regression.
+    """Add ``suggested_deptid`` and its probability, ``confidence``. Ties go to the smallest id.
 
     Every row of ``training`` must have a known department. Without any, nothing is suggested.
-    Employees who look alike become one weighted example, so the fit iterates over few rows.
     """
-    described = traits(*_TRAITS).alias("traits")
+    facts = [*_JOB, *_EVIDENCE, "peers"]
     with Scratch(rows.sparkSession) as scratch:
-        alike = _with_facts(training, managers).groupBy("deptid", *_TRAITS).count()
-        examples = scratch.keep(alike.select("deptid", described, F.col("count").alias("weight")))
-        sizes = dict(examples.groupBy("deptid").sum("weight").orderBy("deptid").collect())
-        if len(sizes) < 2:
-            only = F.lit(next(iter(sizes), None)).cast("bigint")
-            return rows.withColumns({"suggested_deptid": only, "confidence": F.lit(float(len(sizes)))})
-
+        examples = scratch.keep(_with_facts(training, managers).select("deptid", *facts))
+        sizes = dict(examples.groupBy("deptid").count().orderBy("deptid").collect())
+        if not sizes:
+            return rows.withColumns({"suggested_deptid": F.lit(None).cast("bigint"), "confidence": F.lit(0.0)})
         departments = F.lit(list(sizes)).cast("array<bigint>")
-        encoder = fit_encoder(examples)
-        labelled = examples.withColumn("label", F.array_position(departments, F.col("deptid")) - 1)
-        classifier = LogisticRegression(
-            family="multinomial",
-            maxIter=_ITERATIONS,
-            regParam=_PRIOR_ROWS / sum(sizes.values()),
-            standardization=False,
-            weightCol="weight",
-        ).fit(encoder.transform(labelled))
-
-    encoded = encoder.transform(_with_facts(rows, managers).select(*rows.columns, described))
-    return classifier.transform(encoded).select(
+        tables = {fact: materialize(_count_table(examples, fact, departments)) for fact in facts}
+
+    scored = described = settled(_with_facts(rows, managers))
+    for fact, table in tables.items():
+        scored = lookup(scored, table, fact, nulls_match=True, keys_from=described)
+
+    prior, odds = F.lit([size / sum(sizes.values()) for size in sizes.values()]), F.col("odds")
+    scored = scored.withColumn("odds", prior)
+    for fact in _JOB:
+        scored = scored.withColumn("odds", _smoothed(fact, odds, _JOB_PRIOR_ROWS))
+    for fact, power in _EVIDENCE.items():
+        lift = F.zip_with(_smoothed(fact, prior, _EVIDENCE_PRIOR_ROWS), prior, lambda p, q: F.pow(p / q, power))
+        scored = scored.withColumn("odds", F.zip_with(odds, lift, lambda p, factor: p * factor))
+
+    scored = scored.withColumn("total", F.aggregate(odds, F.lit(0.0), lambda total, p: total + p))
+    shares = F.transform(odds, lambda p: p / F.col("total"))
+    scored = scored.withColumn("odds", _smoothed("peers", shares, _PEER_PRIOR_ROWS))
+
+    best = F.array_max(odds)
+    return scored.select(
         *rows.columns,
-        F.get(departments, F.col("prediction").cast("int")).alias("suggested_deptid"),
-        F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
+        F.element_at(departments, F.array_position(odds, best).cast("int")).alias("suggested_deptid"),
+        F.round(best, 4).alias("confidence"),
     )
 
 
+def _count_table(examples: DataFrame, fact: str, departments: Column) -> DataFrame:
+    """For each value of a fact, its rows in all and in each department."""
+    counts = examples.groupBy(fact, "deptid").count().groupBy(fact)
+    counts = counts.agg(
+        F.sum("count").alias(f"{fact}_rows"),
+        F.map_from_entries(F.collect_list(F.struct("deptid", "count"))).alias("counts"),
+    )
+    each = F.transform(departments, lambda deptid: F.zeroifnull(F.try_element_at("counts", deptid)))
+    return counts.select(fact, f"{fact}_rows", each.alias(f"{fact}_counts"))
+
+
+def _smoothed(fact: str, broader: Column, prior_rows: float) -> Column:
+    """The departments' shares among rows with this value of the fact, or ``broader`` if it is unseen."""
+    total = F.col(f"{fact}_rows") + prior_rows
+    shares = F.zip_with(f"{fact}_counts", broader, lambda count, share: (count + prior_rows * share) / total)
+    return F.coalesce(shares, broader)
+
+
 def _with_facts(rows: DataFrame, managers: DataFrame) -> DataFrame:
     led = managers.select("managerid", F.col("department").alias("manager_department"))
     pay_step = F.floor(F.log2("salary") * _STEPS_PER_DOUBLING)
     facts = lookup(with_job_facts(rows), led, "managerid", keys_from=rows)
-    return facts.withColumn("pay_step", pay_step)
+    peers = F.to_json(F.struct("role", "manager_department", "pay_step"))
+    return facts.withColumn("pay_step", pay_step).withColumn("peers", peers)
 
 
 def accuracy(training: DataFrame, suggested: DataFrame) -> dict[str, float | None]:

@@ -1,135 +1,152 @@
 """Expected pay, and a band around it, from role, place, status and tenure.
 
-Pay is multiplicative: a grade or a city adds a percentage and not a sum. So the model is a ridge
-regression of log salary on one-hot traits, solved from the normal equations in one pass over the
-rows. It is then refitted without the hourly, monthly and inflated figures that the first fit shows.
+Pay is multiplicative: a grade or a city adds a percentage and not a sum. So log salary is a sum of
+effects, one for the employee's value of each term, fitted by backfitting with ridge shrinkage (Hastie
+and Tibshirani, 1990). Each term's effects are a table, so there may be any number of roles or cities.
 """
 
 import json
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.files import Folder
-from wagelake.operators.columns import literal_rows
 from wagelake.operators.joins import lookup
 from wagelake.operators.quantiles import histogram, quantile
 from wagelake.operators.skew import settled
 from wagelake.operators.versions import occurring_once
-from wagelake.plans.models.features import fit_encoder, is_held_out, report, traits, with_job_facts
+from wagelake.plans.models.features import is_held_out, report, with_job_facts
 from wagelake.scratch import Scratch, materialize, new_folder
 from wagelake.sources.tables import read_table
 
 INPUTS = ("jobtitle", "deptid", "city", "state", "employmentstatus", "hiredate")
 
-_TRAITS = (
-    "role",
-    "seniority",
-    "deptid",
-    "city",
-    "state",
-    "employmentstatus",
-    "hire_year",
-    ("role", "deptid"),
-)
-
-# Each coefficient is shrunk as if this many more rows showed it to be zero.
+# Broad terms come first and take what they can, so that an unseen role or city still has them.
+_TERMS = {
+    "status": ("employmentstatus",),
+    "seniority": ("seniority",),
+    "department": ("deptid",),
+    "state": ("state",),
+    "tenure": ("hire_year",),
+    "role": ("role",),
+    "city": ("city",),
+    "role_in_department": ("role", "deptid"),
+}
+_FACTS = list(dict.fromkeys(name for keys in _TERMS.values() for name in keys))
+_SEGMENT = ["seniority", "employmentstatus"]
+
+_SWEEPS = 2
+# Each effect is shrunk as if this many more rows showed it to be zero.
 _PRIOR_ROWS = 1.0
-# The second fit leaves out salaries that the first misses by more than this factor.
+# Later sweeps leave out the hourly, monthly and inflated figures that miss by more than this factor.
 _OUTLIER_FACTOR = 3.0
 # What the model predicts if it has nothing at all to learn from.
 _FALLBACK_SALARY = 40_000
 
 _BAND = (0.1, 0.9)
-# A grade and status gets a band width of its own if it has this many rows; others share one.
-_MIN_SEGMENT_ROWS = 200
-_MAX_SEGMENTS = 256
-_EVERYONE = ""
+# A segment's band is shrunk as if this many more rows had the band of everyone.
+_BAND_PRIOR_ROWS = 100
 
-_BANDS_FILE = "bands.json"
+_CONSTANTS_FILE = "constants.json"
 
 
 @dataclass(frozen=True)
 class PayModel:
-    """``bands`` has, for each segment, the 10th and 90th percentile of the log residuals."""
+    """``bands`` has each segment's 10th and 90th percentile of log residuals, and ``band`` everyone's."""
 
-    regression: PipelineModel
-    bands: dict[str, list[float]]
+    intercept: float
+    band: list[float]
+    effects: dict[str, DataFrame]
+    bands: DataFrame
 
     @classmethod
     def fit(cls, employees: DataFrame) -> "PayModel":
-        """Learn from all given rows that have a positive salary."""
+        """Learn from all given rows that have a positive salary. Null is a value like any other."""
         spark = employees.sparkSession
         with Scratch(spark) as scratch:
-            paid = _with_traits(employees.where(F.col("salary") > 0))
-            labelled = paid.select("traits", "segment", F.log("salary").alias("label"))
-            rows, size = scratch.keep_and_measure(labelled, rows=F.count("*"))
-            rows = rows.withColumn("weight", F.lit(1.0))
-            encoder = fit_encoder(rows)
-            # One row of almost no weight keeps the fit defined when there are no others.
-            fallback = literal_rows(
-                spark, "label double, weight double", [(math.log(_FALLBACK_SALARY), 1e-9)]
-            ).withColumn("traits", F.array().cast("array<string>"))
-
-            def fit(chosen: DataFrame) -> PipelineModel:
-                examples = encoder.transform(chosen.select(*fallback.columns).union(fallback))
-                ridge = LinearRegression(
-                    solver="normal",
-                    regParam=_PRIOR_ROWS / max(size["rows"], 1),
-                    standardization=False,
-                    weightCol="weight",
-                )
-                return PipelineModel([encoder, ridge.fit(examples)])
-
-            residual = F.col("label") - F.col("prediction")
-            plausible = F.abs(residual) <= math.log(_OUTLIER_FACTOR)
-            regression = fit(fit(rows).transform(rows).where(plausible))
-            return cls(regression, _fit_bands(regression.transform(rows), residual))
+            paid = with_job_facts(employees.where(F.col("salary") > 0))
+            rows, found = scratch.keep_and_measure(
+                paid.select(*_FACTS, F.log("salary").alias("label")), mean=F.avg("label")
+            )
+            intercept = math.log(_FALLBACK_SALARY) if found["mean"] is None else found["mean"]
+            rows = rows.withColumns({"residual": F.col("label") - intercept, "used": F.lit(True)})
+            rows = rows.withColumns({f"{term}_effect": F.lit(0.0) for term in _TERMS}).drop("label")
+            for sweep in range(1, _SWEEPS + 1):
+                effects, swept = _sweep(rows, Scratch(spark) if sweep == _SWEEPS else scratch)
+                plausible = F.abs("residual") <= math.log(_OUTLIER_FACTOR)
+                rows = scratch.keep(swept.withColumn("used", plausible))
+            band, bands = _fit_bands(rows, scratch)
+            return cls(intercept, band, effects, bands)
 
     def predict(self, employees: DataFrame) -> DataFrame:
         """Add ``predicted_salary``, ``band_low`` and ``band_high``, whatever the inputs hold."""
-        offsets = F.create_map(*(F.lit(part) for band in self.bands.items() for part in band))
-        band = F.coalesce(F.try_element_at(offsets, "segment"), offsets[_EVERYONE])
+        rows = facts = settled(with_job_facts(employees))
+        for term, keys in _TERMS.items():
+            effects = self.effects[term].select(*keys, F.col("effect").alias(f"{term}_effect"))
+            rows = lookup(rows, effects, keys, nulls_match=True, keys_from=facts)
+        rows = lookup(rows, self.bands, _SEGMENT, nulls_match=True, keys_from=facts)
+        log_salary = sum((F.zeroifnull(f"{term}_effect") for term in _TERMS), F.lit(self.intercept))
 
         def salary(offset: Column) -> Column:
-            return F.greatest(F.round(F.exp(F.col("prediction") + offset), 2), F.lit(0.01))
+            return F.greatest(F.round(F.exp(log_salary + offset), 2), F.lit(0.01))
 
-        return self.regression.transform(_with_traits(employees)).select(
+        return rows.select(
             *employees.columns,
             salary(F.lit(0.0)).alias("predicted_salary"),
-            salary(band[0]).alias("band_low"),
-            salary(band[1]).alias("band_high"),
+            salary(F.coalesce("low", F.lit(self.band[0]))).alias("band_low"),
+            salary(F.coalesce("high", F.lit(self.band[1]))).alias("band_high"),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save to a folder that holds no model yet."""
-        self.regression.save(f"{folder}/regression")
-        Folder(spark, folder).write_text(_BANDS_FILE, json.dumps(self.bands))
+        for name, table in (self.effects | {"bands": self.bands}).items():
+            table.write.parquet(f"{folder}/{name}")
+        constants = {"intercept": self.intercept, "band": self.band}
+        Folder(spark, folder).write_text(_CONSTANTS_FILE, json.dumps(constants))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PayModel":
-        bands = json.loads(Folder(spark, folder).read_text(_BANDS_FILE))
-        return cls(PipelineModel.load(f"{folder}/regression"), bands)
-
-
-def _with_traits(employees: DataFrame) -> DataFrame:
-    segment = F.element_at(traits(("seniority", "employmentstatus")), -1)
-    return with_job_facts(employees).withColumns({"traits": traits(*_TRAITS), "segment": segment})
+        constants = json.loads(Folder(spark, folder).read_text(_CONSTANTS_FILE))
+        effects = {term: spark.read.parquet(f"{folder}/{term}") for term in _TERMS}
+        return cls(**constants, effects=effects, bands=spark.read.parquet(f"{folder}/bands"))
+
+
+def _sweep(stored: DataFrame, scratch: Scratch) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Fit each term in turn to what the others leave; return their tables and the updated rows.
+
+    A row's ``leverage`` is the most that it can have pulled one of its own effects towards itself.
+    """
+    rows, effects = stored.withColumn("leverage", F.lit(0.0)), {}
+    for term, keys in _TERMS.items():
+        own = f"{term}_effect"
+        unexplained, weight = F.col("residual") + F.col(own), F.count("*") + _PRIOR_ROWS
+        fitted = rows.where("used").groupBy(*keys)
+        effects[term] = scratch.keep(
+            fitted.agg((F.sum(unexplained) / weight).alias("effect"), (1 / weight).alias("share"))
+        )
+        joined = lookup(rows, effects[term], keys, nulls_match=True, keys_from=stored)
+        effect = F.zeroifnull("effect")
+        leverage = F.greatest("leverage", F.when(F.col("used"), F.col("share")))
+        rows = joined.withColumns({"residual": unexplained - effect, own: effect, "leverage": leverage})
+        rows = rows.drop("effect", "share")
+    return effects, rows
 
 
-def _fit_bands(fitted: DataFrame, residual: Column) -> dict[str, list[float]]:
+def _fit_bands(rows: DataFrame, scratch: Scratch) -> tuple[list[float], DataFrame]:
+    """Percentiles of the residuals that rows would have had if they had been left out of the fit."""
     # Residuals in thousandths have few distinct values, so their exact percentiles are cheap.
-    counts = fitted.groupBy("segment", F.round(residual, 3).alias("residual")).count()
-    segments = counts.rollup("segment").agg(
-        F.sum("count").alias("rows"), F.percentile("residual", list(_BAND), F.col("count")).alias("band")
-    )
-    large = segments.where(F.col("segment").isNull() | (F.col("rows") >= _MIN_SEGMENT_ROWS))
-    fitted_bands = large.orderBy(F.desc("rows"), "segment").take(_MAX_SEGMENTS)
-    return {_EVERYONE: [0.0, 0.0]} | {row.segment or _EVERYONE: row.band for row in fitted_bands}
+    left_out = F.round(F.col("residual") / (1 - F.col("leverage")), 3).alias("residual")
+    counts = scratch.keep(rows.groupBy(*_SEGMENT, left_out).count())
+    percentiles = F.percentile("residual", list(_BAND), F.col("count"))
+    band = counts.agg(percentiles).first()[0] or [0.0, 0.0]
+    size = F.sum("count")
+    shrunk = [
+        ((size * percentiles[end] + _BAND_PRIOR_ROWS * band[end]) / (size + _BAND_PRIOR_ROWS)).alias(name)
+        for end, name in enumerate(("low", "high"))
+    ]
+    return band, materialize(counts.groupBy(*_SEGMENT).agg(*shrunk))
 
 
 def prediction_errors(scored: DataFrame) -> dict[str, float | None]:
