@@ -73,16 +73,20 @@ def test_many_entries_of_one_person_are_all_linked_without_listing_every_pair(sp
     assert {number for pair in found for number in pair} == {0, *range(9000, 9020)}
 
 
-def groups(links) -> set[frozenset]:
-    """The sets of ids that the links connect."""
-    found = set()
-    for link in map(frozenset, links):
-        touching = {group for group in found if group & link}
-        found = found - touching | {link.union(*touching)}
-    return found
+def test_a_true_pair_is_found_whichever_strangers_share_its_blocks(spark):
+    people = strangers(3000)
+    shared = {"firstname": "Ann", "email": "desk@example.test"}
+    for row in people[:300]:
+        row.update(shared)
+    # The two ids of this person have only the crowded block of that name and address in common.
+    twins = [
+        people[n] | {"employeeid": 7000 + n, "lastname": people[n]["lastname"] + "x", "city": None}
+        for n in range(0, 300, 30)
+    ]
+    assert pairs(spark, people + twins).keys() == {(n, 7000 + n) for n in range(0, 300, 30)}
 
 
-def test_blocking_connects_the_same_ids_as_comparing_all_pairs(spark):
+def test_blocking_finds_the_same_pairs_as_comparing_all(spark):
     rng = random.Random(17)
     # For each field, its spellings with the form in which they are compared.
     names = {"Ann": "ann", " ANN": "ann", "Anna": "anna", "Änne": "anne", "B-o": "bo", "李": "李", "": None}
@@ -102,17 +106,17 @@ def test_blocking_connects_the_same_ids_as_comparing_all_pairs(spark):
         variants = [{text[:n] + text[n + 1 :] for n in range(len(text) + 1)} for text in texts]
         return bool(variants[0] & variants[1])
 
-    expected = groups(
-        (one["employeeid"], other["employeeid"])
+    expected = {
+        tuple(sorted((one["employeeid"], other["employeeid"])))
         for one, other in combinations(rows, 2)
         for exact, near in RULES
         if one["employeeid"] != other["employeeid"]
         and all(agree(one, other, field) for field in exact)
         and (near is None or agree(one, other, near, near=True))
-    )
+    }
     candidates = match_people(frame(spark, rows, "raw_employees"), min_probability=0)
     assert len(expected) > 10
-    assert groups(row[:2] for row in candidates.collect()) == expected
+    assert {row[:2] for row in candidates.collect()} == expected
 
 
 # Each title with its number of holders, its standard form and what sets it apart from that.

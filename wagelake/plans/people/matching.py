@@ -1,15 +1,16 @@
 """Scoring employee ids that probably belong to the same person, despite typos and changed details.
 
-Candidates are records that agree under one of a few rules. All records that share a rule's key are
-alike in the same way, so each is paired with one record of the group and not with all the others;
-the work stays linear however large a group is. Pairs are weighed as by Fellegi and Sunter, "A
-Theory for Record Linkage" (1969): agreeing on a rare value counts for more than on a common one.
+Candidates are records that agree under one of a few rules. All pairs of a small block are scored. A
+crowded block is split by each further field in turn until its parts are small, and its members are also
+paired with one of them, so the work stays linear however large a block is. Records that are equal in
+every field are paired with their least id only. Pairs are weighed as by Fellegi and Sunter, "A Theory
+for Record Linkage" (1969): agreeing on a rare value counts for more than on a common one.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,9 @@ RULES = (
 # The share of people who are assumed to have a second id.
 DUPLICATE_RATE = 0.01
 
+# A block with more records than this is crowded.
+_SMALL_BLOCK = 32
+
 # Strangers' names are taken to be one typo apart this many times as often as they are equal.
 _TYPO_NEIGHBOURS = 3
 
@@ -69,7 +73,7 @@ def match_people(rows: DataFrame, min_probability: float = 0.5) -> DataFrame:
     with Scratch(rows.sparkSession) as scratch:
         records = scratch.keep(_records(rows))
         people = records.select("employeeid").distinct().count()
-        pairs = scratch.keep(link_to_least(scratch.keep(_block_members(records))))
+        pairs = scratch.keep(_candidates(records, scratch))
 
         paired = pairs.select(F.explode(F.array("low", "high")).alias("node")).distinct()
         profiles = scratch.keep(_with_bearers(records.join(paired, "node", "left_semi"), records))
@@ -116,13 +120,51 @@ def _records(rows: DataFrame) -> DataFrame:
     return versions.distinct().withColumn("node", node)
 
 
+def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct pairs of nodes, ``high`` and ``low``, that are worth scoring."""
+    names = [field.name for field in FIELDS]
+    comparable = records.where(reduce(or_, (_is_complete(*rule) for rule in RULES)))
+    firsts = comparable.groupBy(*names).agg(
+        F.min("employeeid").alias("employeeid"), F.min_by("node", "employeeid").alias("node"), F.count("*").alias("copies")
+    )
+    firsts = scratch.keep(firsts)
+    hubs = scratch.keep(firsts.where(F.col("copies") > 1).select(*names, F.col("node").alias("hub")))
+    pairs = [lookup(comparable, hubs, names, "inner", nulls_match=True).select("node", "hub")]
+
+    members = scratch.keep(_block_members(firsts))
+    while True:
+        sizes = members.groupBy("key").agg((F.count("*") > _SMALL_BLOCK).alias("crowded"), F.count("*").alias("size"))
+        sizes, found = scratch.keep_and_measure(sizes.where(F.col("size") > 1), crowded=F.count_if("crowded"))
+        sized = lookup(members, sizes, "key", "inner")
+        blocks = sized.where(~F.col("crowded")).groupBy("key").agg(F.collect_list("node").alias("nodes"))
+        pairs.append(blocks.withColumn("node", F.explode("nodes")).select("node", F.explode("nodes")))
+        if not found["crowded"]:
+            break
+        crowded = scratch.keep(sized.where("crowded"))
+        pairs.append(link_to_least(crowded))
+        split = crowded.select("node", "key", "further", F.posexplode("further")).where(F.col("col").isNotNull())
+        later = F.slice("further", F.col("pos") + 2, len(FIELDS))
+        members = scratch.keep(split.select("node", F.xxhash64("key", "col").alias("key"), later.alias("further")))
+
+    ends = reduce(DataFrame.union, pairs).toDF("one", "other").where(F.col("one") != F.col("other"))
+    return ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")).distinct()
+
+
+def _is_complete(exact: tuple[str, ...], near: str | None) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in (*exact, near) if name))
+
+
 def _block_members(records: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``key`` of every rule under which another id may agree with it."""
+    """Each ``node`` with the ``key`` of every rule under which another id may agree with it.
+
+    ``further`` has hashes of the fields that the rule leaves open, by which its block can be split.
+    """
 
     def entry(number: int, exact: tuple[str, ...], near: str | None) -> Column:
-        complete = reduce(and_, (F.col(name).isNotNull() for name in (*exact, near) if name))
-        block = F.when(complete, F.xxhash64(F.lit(number), *exact))
-        return F.struct(block.alias("block"), (F.col(near) if near else F.lit("")).alias("near"))
+        block = F.when(_is_complete(exact, near), F.xxhash64(F.lit(number), *exact))
+        open_fields = [field.name for field in FIELDS if field.name not in exact]
+        further = F.array(*(F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)) for name in open_fields))
+        return F.struct(block.alias("block"), (F.col(near) if near else F.lit("")).alias("near"), further.alias("further"))
 
     blocks = F.inline(F.array(*(entry(number, *rule) for number, rule in enumerate(RULES))))
     entries = records.select("employeeid", "node", blocks).where(F.col("block").isNotNull())
@@ -131,7 +173,7 @@ def _block_members(records: DataFrame) -> DataFrame:
     shared = entries.groupBy("block").agg(several_ids.alias("shared")).where("shared")
     contested = lookup(entries, settled(shared.select("block")), "block", "left_semi")
     key = F.xxhash64("block", "typo_key").alias("key")
-    return with_typo_keys(contested, "near").select("node", key)
+    return with_typo_keys(contested, "near").select("node", key, "further").distinct()
 
 
 def _with_bearers(wanted: DataFrame, records: DataFrame) -> DataFrame:
