@@ -9,7 +9,8 @@ from wagelake.functions import pay
 from wagelake.functions.dates import leading_date
 from wagelake.operators.columns import cast_columns
 from wagelake.operators.joins import lookup
-from wagelake.operators.skew import settled
+from wagelake.operators.skew import WEIGHT, is_small, settled
+from wagelake.scratch import materialize_for_step
 
 _PUBLISHED_TYPES = {
     "deptid": "string",
@@ -22,16 +23,16 @@ _PUBLISHED_TYPES = {
 }
 
 
-def with_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
+def with_department(rows: DataFrame, departments: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the department's name, pay band and budget; null if it is unknown."""
     wanted = ("deptid", "departmentname", "maxsalaryrange", "minsalaryrange", "budget")
-    return lookup(rows, departments.select(*wanted), "deptid")
+    return lookup(rows, departments.select(*wanted), "deptid", keys_from=keys_from)
 
 
-def with_manager(rows: DataFrame, managers: DataFrame) -> DataFrame:
+def with_manager(rows: DataFrame, managers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the manager's name, active flag and level; null if the manager is unknown."""
     wanted = ("managerid", "managername", "isactive", "level")
-    return lookup(rows, managers.select(*wanted), "managerid")
+    return lookup(rows, managers.select(*wanted), "managerid", keys_from=keys_from)
 
 
 def with_title_ceiling(rows: DataFrame, peers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +66,11 @@ def enrich(
     taken over ``peers`` (by default the rows themselves, rejected ones included), separately for
     each value of ``by``.
     """
-    rows = with_manager(with_department(employees, departments), managers)
-    rows = with_title_ceiling(rows, peers or employees, by)
+    if peers or is_small(employees):
+        rows = with_manager(with_department(employees, departments), managers)
+        rows = with_title_ceiling(rows, peers or employees, by)
+    else:
+        rows = _look_up_from_counts(employees, departments, managers, [*by, "jobtitle"])
     return cast_columns(rows, _PUBLISHED_TYPES).withColumns(
         {
             "hiredate": leading_date("hiredate"),
@@ -77,6 +81,24 @@ def enrich(
     )
 
 
+def _look_up_from_counts(
+    employees: DataFrame, departments: DataFrame, managers: DataFrame, title: list[str]
+) -> DataFrame:
+    """The three lookups for a large input. One earlier pass gives the ceilings and all the hot keys."""
+    keys = [*title, "deptid", "managerid"]
+    counts = employees.groupingSets([title, ["deptid"], ["managerid"]], *keys).agg(
+        F.count("*").alias(WEIGHT),
+        F.max("salary").alias("highesttitlesalary"),
+        *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys[-3:]),
+    )
+    counts = materialize_for_step(counts)
+    titles = counts.where("by_jobtitle")
+    ceilings = materialize_for_step(titles.select(*title, "highesttitlesalary"))
+    rows = with_department(employees, departments, counts.where("by_deptid"))
+    rows = with_manager(rows, managers, counts.where("by_managerid"))
+    return lookup(rows, ceilings, title, nulls_match=True, keys_from=titles)
+
+
 def accepted(enriched: DataFrame) -> DataFrame:
     """The enriched rows without a reject reason, by a filter that reaches the scan."""
     return enriched.where(pay.is_paid_employee() & pay.has_band()).drop("reason")

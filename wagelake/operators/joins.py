@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.operators.skew import hot_keys, is_small, shuffle_width, will_be_broadcast
+from wagelake.operators.skew import WEIGHT, hot_keys, is_small, shuffle_width, will_be_broadcast
 from wagelake.scratch import materialize_for_step
 
 _SALT = "_salt"
@@ -30,7 +30,8 @@ def lookup(
     leaves a join alone whose other side comes straight from an aggregation.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``keys_from`` names a cheaper
-    frame with the same keys as ``rows``, in which to look for the hot ones.
+    frame with the same keys as ``rows``, or with their counts as ``WEIGHT``, in which to look for the
+    hot ones.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -40,7 +41,7 @@ def lookup(
             raise ValueError(f"The two sides hold {key} in different types")
 
     hot = None
-    if not is_small(keys_from or rows):
+    if (keys_from and WEIGHT in keys_from.columns) or not is_small(keys_from or rows):
         if is_small(table) and not will_be_broadcast(table):
             # The planner multiplies the sizes of joined tables; once written, the real size counts.
             table = materialize_for_step(table)

@@ -15,6 +15,9 @@ from wagelake.scratch import materialize_for_step
 _UNKNOWN_SIZE = 2**63 - 1
 _SAMPLED_BYTES = 256 << 20
 
+# A frame with this column stands for a larger one: each of its rows for so many rows.
+WEIGHT = "_rows"
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything a frame reads, without running it. Huge if Spark does not know."""
@@ -69,14 +72,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The shares are estimated from a sample, and at most one key per task can pass. The test only
     chooses how rows are routed: results do not depend on which keys it finds.
     """
-    if is_small(rows):
+    if WEIGHT not in rows.columns and is_small(rows):
         return None
     width = shuffle_width(rows)
     size = input_bytes(rows)
     fraction = _SAMPLED_BYTES / size if _SAMPLED_BYTES < size < _UNKNOWN_SIZE else 1.0
     key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("key")).sample(fraction=fraction, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(width + 1))
+    if WEIGHT in rows.columns:
+        sample = rows.select(key_hash.alias("key"), WEIGHT)
+    else:
+        sample = rows.select(key_hash.alias("key"), F.lit(1).alias(WEIGHT)).sample(fraction=fraction, seed=0)
+    counted = sample.rollup("key").agg(F.sum(WEIGHT).alias("count"))
+    counts = dict(counted.orderBy(F.desc("count")).take(width + 1))
     total = counts.pop(None, 0)
     hot = [key for key, count in counts.items() if count > max(total / width, 1)]
     return key_hash.isin(hot) if hot else None
