@@ -63,15 +63,21 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """Sample tables with enough employees to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,9 +6,11 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from wagelake.sinks.table import PartitionedTable
+from wagelake.sinks.warehouse import Warehouse
 
 
 class Stopped(Exception):
@@ -30,3 +32,12 @@ def local_path(table: PartitionedTable) -> Path:
 def data_files(table: PartitionedTable, under: str = "") -> set[Path]:
     """The files below a table's folder, stages included. A rewritten file has a new name."""
     return set((local_path(table) / under).rglob("part-*"))
+
+
+@contextmanager
+def counting_writes(warehouse: Warehouse, counts: list[int]) -> Iterator[None]:
+    """Append the number of rows in the Parquet files that the block leaves in the warehouse."""
+    root = Path(urlparse(warehouse.root.path).path)
+    before = set(root.rglob("part-*.parquet"))
+    yield
+    counts.append(sum(pq.read_metadata(file).num_rows for file in set(root.rglob("part-*.parquet")) - before))

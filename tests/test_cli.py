@@ -1,14 +1,17 @@
 """The commands, run one after another on a warehouse as an operator would."""
 
+import json
 import uuid
 from datetime import datetime
 
 import pytest
 
+from tests.faults import data_files, stopping_at
 from tests.tables import DEPARTMENTS, HEADER, MANAGERS, add_file, employee, sha256, write_tables
 from wagelake import cli
 from wagelake.queries import QUERIES
 from wagelake.sinks.warehouse import Warehouse
+from wagelake.sources.bookmark import Bookmark
 
 EXPORT = [employee(1), employee(2, salary=120_000), employee(3, salary=None)]
 
@@ -116,3 +119,74 @@ def test_every_query_is_listed_and_a_usage_error_is_not_a_mismatch(capsys):
     assert cli.main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert cli.main(["reconcile"]) == 1
+
+
+def test_verification_from_a_later_session(spark, command, warehouse, data, tmp_path, capsys):
+    def verify(*words) -> int:
+        later = ["--warehouse", warehouse.root.path, "--database", f"later_{uuid.uuid4().hex}"]
+        return cli.run(spark, cli.build_parser().parse_args(list(map(str, ["verify", *words, *later]))))
+
+    assert verify() == 1
+    load = ["load", "--employees", data / "raw_employees.parquet", *lookups(data)]
+    assert command(*load, "--run", "first") == 0
+    view = f"{warehouse.database}.v_etl_reconciliation"
+    assert dict(spark.table(view).collect()) == {"raw_employees": 3, "employees_parquet": 2}
+    files = data_files(warehouse.lake) | data_files(warehouse.profiles)
+
+    assert verify("--output", tmp_path / "verdict") == 2
+    assert spark.read.parquet(str(tmp_path / "verdict")).collect() == [(3, 2, 1, 0, 2, 0, False)]
+    assert verify("--threshold", 0.5) == 0
+    for check, shown in {"view": "employees_parquet", "partitions": "2024", "masking": "email", "salaries": "true"}.items():
+        capsys.readouterr()
+        assert verify("--only", check) == 0 and shown in capsys.readouterr().out
+    assert data_files(warehouse.lake) | data_files(warehouse.profiles) == files
+
+    add_file(data, "raw_employees", [employee(1)])
+    assert command(*load, "--run", "refused") == 1
+    assert dict(spark.table(view).collect()) == {"raw_employees": 4, "employees_parquet": 2}
+    assert command("alarms") == 0 and "job_failed" in capsys.readouterr().out
+
+
+def test_files_corrected_in_place_are_reloaded_and_others_are_not(command, warehouse, data, tmp_path, capsys):
+    def land(name: str, *rows: dict) -> None:
+        lines = [HEADER, *(",".join("" if value is None else str(value) for value in row.values()) for row in rows)]
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        (tmp_path / "landing" / name).write_text("\n".join(lines))
+
+    def reload() -> str:
+        command("reload", "--folder", tmp_path / "landing", *lookups(data))
+        return capsys.readouterr().out.strip()
+
+    land("north [1].csv", employee(1), employee(2, salary=None))
+    land("south.csv", employee(3))
+    with stopping_at(Bookmark, "record"):
+        reload()
+    assert [reload(), reload()] == ["committed", "nothing_new"]
+    land("north [1].csv", employee(1), employee(2, salary=-5))
+    assert reload() == "refused"
+    land("north [1].csv", employee(1), employee(2, salary=500))
+    assert [reload(), reload()] == ["committed", "nothing_new"]
+
+    assert dict(warehouse.profiles.read().select("EmployeeID", "LastRun").collect()) == {1: 3, 2: 3, 3: 1}
+    assert dict(warehouse.lake.read().select("employeeid", "last_run").collect()) == {1: 3, 2: 3, 3: 1}
+    assert warehouse.quarantine.read().select("run", "employeeid").collect() == [("landing-1", 2)]
+
+
+def test_a_screened_source_is_monitored_run_by_run_and_only_once(spark, command, warehouse, data, tmp_path):
+    changes = [(1, employee(1)), (1, employee(3)), (2, employee(4, salary=-1)), (3, employee(5, salary=0))]
+    add_file(data, "employee_updates", [row | {"delivery": n, "line_id": line} for line, (n, row) in enumerate(changes)])
+    screening = ["screen", "--data-dir", str(data), "--release-to", str(tmp_path / "screened")]
+    assert cli.run(spark, cli.build_parser().parse_args(screening)) == 0
+    withheld = json.loads((tmp_path / "screened" / "withheld.json").read_text())
+    assert withheld == {"export": 1, "delivery-1": 1, "delivery-2": 0, "delivery-3": 0}
+
+    for attempt in ("first", "again"):
+        files = data_files(warehouse.metrics)
+        assert command("monitor", "--data-dir", tmp_path / "screened", "--output", tmp_path / attempt) == 0
+        assert spark.read.parquet(str(tmp_path / attempt)).orderBy("delivery").collect() == [
+            (None, "published", 1, 2, 1, False, True, True),
+            (1, "published", 0, 3, 2, False, False, True),
+            (2, "refused", 0, 4, 2, True, False, True),
+            (3, "empty", 1, 5, 2, True, True, True),
+        ]
+    assert data_files(warehouse.metrics) == files

@@ -66,7 +66,8 @@ def test_a_run_that_is_stopped_or_repeated_leaves_the_same_sinks(spark, warehous
         run_load(inputs(spark, EXPORT), warehouse, "first")
     run_load(inputs(spark, EXPORT), warehouse, "first")
     once = sinks(warehouse)
-    assert list(map(len, once)) == [3, 3, 3, 1]
+    assert list(map(len, once)) == [3, 3, 3, 2]
+    assert [row.run[:14] for row in once[3] if row.metric == "numFailedTasks"] == ["first-stopped-"]
     run_load(inputs(spark, EXPORT), warehouse, "first")
     assert sinks(warehouse) == once
 
@@ -79,10 +80,11 @@ def test_a_run_that_is_stopped_or_repeated_leaves_the_same_sinks(spark, warehous
         (EXPORT, [*DEPARTMENTS, DEPARTMENTS[0]], "unique_employeeid"),
     ],
 )
-def test_a_failed_gate_writes_nothing_but_its_outcomes(spark, warehouse, employees, departments, rule):
+def test_a_failed_gate_writes_only_its_outcomes_and_an_alarm(spark, warehouse, employees, departments, rule):
     with pytest.raises(GateError, match=rule):
         run_load(inputs(spark, employees, departments), warehouse, "bad")
-    assert sinks(warehouse) == [[], [], [], []]
+    assert sinks(warehouse)[:3] == [[], [], []]
+    assert breaches(alarm_windows(warehouse.metrics.read())).select("alarm").collect() == [("job_failed",)]
     assert warehouse.outcomes.read().where(F.col("outcome") == "Failed").first().rule == rule
 
 

@@ -28,6 +28,8 @@ GATED = (
     "incremental_profile_load",
     "incremental_lake_merge",
     "run_ledger",
+    "warehouse_verification",
+    "monitored_load",
 )
 
 

@@ -32,3 +32,9 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_scratch_warehouse_leaves_the_catalog_with_its_files(spark, warehouse):
+    assert warehouse.profiles.read().count() == 0
+    release_scratch(spark)
+    assert not spark.catalog.databaseExists(warehouse.database)

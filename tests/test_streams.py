@@ -6,13 +6,15 @@ import pytest
 
 from tests import tables
 from tests.comparison import assert_matches_sql
-from tests.faults import data_files, stopping_at
+from tests.faults import counting_writes, data_files, stopping_at
 from tests.statements import STATEMENTS
-from tests.tables import DEPARTMENTS, MANAGERS, add_file, employee, write_tables
+from tests.tables import DEPARTMENTS, MANAGERS, add_file, employee, frame, write_tables
+from wagelake import schemas
 from wagelake.scratch import Scratch
 from wagelake.sources.tables import read_table, stream_table
-from wagelake.streaming import deliveries
+from wagelake.streaming import deliveries, journal
 from wagelake.streaming.deliveries import load_new_deliveries
+from wagelake.streaming.journal import Journal, periods_of
 from wagelake.streaming.lookups import LookupResponder, LookupSessions
 from wagelake.streaming.metrics import AlarmEpisodes, MetricRollup, ReconciliationWatch
 from wagelake.streaming.notifications import AlarmNotifier
@@ -30,7 +32,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_restarts_and_repeated_batches_change_nothing(spark, warehouse, tmp_path, name):
+def test_restarts_and_repeated_batches_change_nothing(spark, warehouse, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(journal, "_FOLDED_AT_ONCE", 2)
     job_class, followed, looked_up = JOBS[name]
     contents = tables.odd_tables(repeated_ids=True)
     rows = contents.pop(followed)
@@ -76,23 +79,69 @@ def test_a_move_takes_back_its_contribution_and_spares_other_buckets(spark, ware
     assert len(files - data_files(job.subtotals)) == 1
 
 
-def test_a_breach_is_notified_once_and_not_after_its_hour_has_closed(spark, warehouse, tmp_path):
-    start = datetime(2026, 2, 1)
+def point(minute: int, value: int, metric: str = "numFailedTasks", **changes) -> dict:
+    at = datetime(2026, 2, 1) + timedelta(minutes=minute)
+    return {"metric": metric, "ts": at, "value": value, "received_at": at} | changes
 
-    def failed(minute: int, value: int) -> dict:
-        at = start + timedelta(minutes=minute)
-        return {"metric": "numFailedTasks", "ts": at, "value": value, "received_at": at}
 
+def test_a_breach_is_notified_once_and_a_wrong_clock_mutes_nothing(spark, warehouse, tmp_path):
+    year = 365 * 24 * 60
+    ahead = point(70, 9, received_at=datetime(2026, 2, 1))
     job = AlarmNotifier(warehouse)
     for arrivals in (
-        [failed(0, 2), failed(1, -1), failed(2, -5)],
-        [failed(0, 7), failed(1, 4), failed(2, 1), failed(150, 0)],
-        [failed(3, 1), failed(70, 6)],
+        [point(0, 2), point(1, -1), point(2, -5), point(year, 0), ahead],
+        [point(0, 7), point(1, 4), point(2, 1), point(150, 0)],
+        [point(3, 1), point(70, 6)],
     ):
         add_file(tmp_path, "metric_points", arrivals)
         job.catch_up(stream_table(spark, str(tmp_path), "metric_points"))
-    sent = [((row.window_start - start).seconds // 60, row.statistic) for row in job.result().collect()]
-    assert sorted(sent) == [(0, 2), (1, 3), (70, 6)]
+    sent = [(row.window_start.hour * 60 + row.window_start.minute, row.statistic) for row in job.result().collect()]
+    assert sorted(sent) == [(0, 2), (1, 3), (3, 1), (70, 6)]
+    assert [row.asDict() for row in warehouse.read("future_metric_points").select(*ahead).collect()] == [ahead]
+
+
+def test_late_points_join_and_split_episodes_in_their_table(spark, warehouse):
+    job, found = AlarmEpisodes(warehouse), []
+    for number, points in enumerate([[point(0, 1), point(1, 5), point(3, 2), point(900, 1)], [point(2, 1)], [point(1, -5)]]):
+        with Scratch(spark) as scratch:
+            job.apply(frame(spark, points, "metric_points"), number, scratch)
+        episodes = spark.table(f"{warehouse.database}.alarm_episodes").orderBy("started_at").collect()
+        found.append([(row.breaching_windows, row.peak) for row in episodes])
+    assert found == [[(2, 5), (1, 2), (1, 1)], [(4, 5), (1, 1)], [(1, 1), (2, 2), (1, 1)]]
+
+
+@pytest.mark.parametrize("job_class", [MetricRollup, AlarmEpisodes, AlarmNotifier, ReconciliationWatch, LookupSessions])
+def test_a_batch_late_in_the_day_writes_no_more_than_an_early_one(spark, warehouse, job_class):
+    def rows_of(minutes: range):
+        if job_class is LookupSessions:
+            requests = [
+                {"request_id": n, "requested_at": point(n, 0)["ts"], "caller": "tireless", "employee_id": str(n)}
+                for n in minutes
+            ]
+            return frame(spark, requests, "lookup_requests")
+        metrics = ("numFailedTasks", "QuarantinedRowCount", "ReconciliationMismatch")
+        return frame(spark, [point(n, n % 2, metric) for n in minutes for metric in metrics], "metric_points")
+
+    job, written = job_class(warehouse), []
+    for number, minutes in enumerate([range(60), range(60, 90), range(90, 1260), range(1260, 1290)]):
+        with counting_writes(warehouse, written), Scratch(spark) as scratch:
+            job.apply(rows_of(minutes), number, scratch)
+    assert 0 < written[3] <= written[1]
+
+
+def test_a_journal_reads_only_nearby_files_and_folds_its_folders(spark, warehouse):
+    log = Journal(warehouse, "sums", schemas.schema(ts=schemas.TIMESTAMP, value=schemas.LONG), "ts", {"value": "sum"})
+    for number in range(20):
+        entries = frame(spark, [point(60 * number + n, 1) for n in range(10)], "metric_points")
+        log.append(entries, number)
+    assert sorted(int(batch) for batch, _ in log.table.partitions()) == [15, 16, 17, 18, 19]
+    assert spark.table(f"{warehouse.database}.sums").groupBy().sum("value").first()[0] == 200
+
+    plain = Journal(warehouse, "sums_entries", schemas.schema(ts=schemas.TIMESTAMP), "ts")
+    nearby = plain.read(periods_of(entries, "ts"))
+    assert len(nearby.collect()) == 10
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() == 10
 
 
 def deliver(data_dir, delivery: int, *employees: dict) -> None:
@@ -149,3 +198,35 @@ def test_progress_is_committed_only_after_both_sinks(warehouse, data_dir):
     assert (warehouse.profiles.read().count(), warehouse.lake.read().count()) == (4, 0)
     load_new_deliveries(warehouse, str(data_dir))
     assert published(warehouse).keys() == {1, 2, 3, 4}
+
+
+def test_a_second_file_of_a_committed_run_loses_nothing_and_hides_no_repeat(warehouse, data_dir):
+    add_file(data_dir, "raw_employees", [employee(9, salary=None)])
+    deliver(data_dir, 1, employee(10), employee(11, salary=0))
+    deliver(data_dir, 2, employee(20), employee(21, salary=-1))
+    load_new_deliveries(warehouse, str(data_dir))
+    add_file(data_dir, "raw_employees", [employee(7), employee(8, salary=None)])
+    deliver(data_dir, 1, employee(10, salary=1), employee(12))
+    deliver(data_dir, 2, employee(22))
+    load_new_deliveries(warehouse, str(data_dir))
+
+    assert published(warehouse).keys() == {1, 2, 3, 4, 7, 10} and published(warehouse)[10][1] == 80_000
+    quarantined = warehouse.quarantine.read().select("employeeid", "run")
+    assert dict(quarantined.collect()) == {9: "export-0", 11: "updates-1", 8: "export-0-late-1"}
+    refused = {10: "updates-1-late-1", 12: "updates-1-late-1", 20: "updates-2", 21: "updates-2", 22: "updates-2-late-1"}
+    assert dict(warehouse.refused.read().select("employeeid", "run").collect()) == refused
+    assert dict(warehouse.outcomes.read().where("outcome = 'Failed'").select("run", "rule").collect()) == {
+        "updates-1-late-1": "unique_employeeid",
+        "updates-2": "no_negative_salary",
+        "updates-2-late-1": "no_negative_salary",
+    }
+    failures = warehouse.metrics.read().where("metric = 'numFailedTasks'")
+    assert {row.run for row in failures.collect()} == set(refused.values())
+
+
+def test_a_file_changed_after_it_was_taken_is_reported(warehouse, data_dir):
+    assert deliveries.ingest(warehouse, str(data_dir)) == []
+    file = data_dir / "raw_employees.parquet" / "part-000.parquet"
+    file.write_bytes(file.read_bytes())
+    (changed,) = deliveries.ingest(warehouse, str(data_dir))
+    assert changed.endswith("raw_employees.parquet/part-000.parquet")

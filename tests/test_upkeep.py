@@ -1,7 +1,11 @@
 """What erasure, repairs, compaction and retention do to the stored tables."""
 
+import shutil
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +14,10 @@ from tests.faults import data_files, local_path, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, employee, frame
 from wagelake.plans.loading.batch import Inputs, run_load
 from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
+from wagelake.plans.upkeep.strays import StrayDataError
 from wagelake.sinks.merge import upsert
+from wagelake.sinks.store import KeyedStore
+from wagelake.sinks.table import PartitionedTable
 from wagelake.sinks.warehouse import Warehouse
 
 EXPORT = [employee(1), employee(2), employee(3, deptid=2), employee(4, deptid=3), employee(5, salary=None)]
@@ -44,7 +51,7 @@ def test_erasure_survives_a_stop_and_leaves_no_row_on_disk(spark, loaded):
     filed = requests(spark, PENDING=[1, 3, 99], REJECTED=[2])
     untouched = data_files(loaded.lake, "year=2024/month=3/dept=3")
     erasure.file_requests(loaded, filed)
-    with stopping_at(erasure, "delete_keys"):
+    with stopping_at(KeyedStore, "delete"):
         erasure.erase(loaded)
     assert erasure.request_table(loaded).read().where(F.col("status") == "PENDING").count() == 3
 
@@ -60,6 +67,46 @@ def test_erasure_survives_a_stop_and_leaves_no_row_on_disk(spark, loaded):
     assert erasure.erase(loaded) == 0
 
 
+def ids_in_files(warehouse) -> set[int]:
+    """Who is in any file of the lake or the store, be it current, retired or staged."""
+    root = Path(urlparse(warehouse.root.path).path)
+    files = [file for table in ("employees*", "profiles") for file in root.glob(f"{table}/**/part-*")]
+    tables = (pq.ParquetFile(file).read() for file in files)
+    return {n for table in tables for name in table.column_names if name.lower() == "employeeid" for n in table[name].to_pylist()}
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_erasure_after_compaction_leaves_the_person_in_no_file(spark, loaded, stopped):
+    if stopped:
+        with stopping_at(Warehouse, "empty_retired"):
+            lake.compact(loaded)
+    else:
+        lake.compact(loaded)
+    loaded.profiles.put(frame(spark, [loaded.profiles.read().where("EmployeeID = 1").first().asDict()], loaded.profiles.layout.data_schema))
+    erasure.file_requests(loaded, requests(spark, PENDING=[1]))
+    assert erasure.erase(loaded) == 1
+    assert ids_in_files(loaded) == {2, 3, 4}
+
+
+def test_a_request_stays_pending_while_a_stopped_swap_holds_the_person(spark, loaded):
+    table = loaded.lake
+    with stopping_at(PartitionedTable, "_insert"):
+        table.replace(table.read().where("employeeid = 3").withColumn("lastname", F.lit("Clear")))
+    (stage,) = table.leftover_stages()
+    erasure.file_requests(loaded, requests(spark, PENDING=[1, 3]))
+
+    for job in (privacy.remask_warehouse, erasure.erase):
+        with pytest.raises(StrayDataError) as refusal:
+            job(loaded)
+        assert refusal.value.folders == [stage]
+    statuses = erasure.request_table(loaded).read().select("employeeid", "status")
+    assert dict(statuses.collect()) == {1: "COMPLETED", 3: "PENDING"}
+
+    shutil.rmtree(urlparse(stage).path)
+    assert erasure.erase(loaded) == 1 and ids_in_files(loaded) == {2, 4}
+    assert not privacy.remask_warehouse(loaded)
+
+
 def test_repairs_rewrite_only_damaged_partitions_and_only_once(spark, odd_dir):
     table = lake.working_copy(spark, odd_dir).lake
     sound = data_files(table, "year=2024/month=2/dept=2")
@@ -78,8 +125,10 @@ def test_repairs_rewrite_only_damaged_partitions_and_only_once(spark, odd_dir):
 def test_compaction_keeps_every_row_and_splits_only_large_partitions(spark, odd_dir):
     warehouse = lake.working_copy(spark, odd_dir)
     before = warehouse.lake.read().drop("dept")
+    expected, retired = before.collect(), warehouse.lake
     compacted = lake.compact(warehouse, ["year"], rows_per_file=60)
-    assert_same_rows(spark.table(compacted.name).select(*before.columns).collect(), before.collect())
+    assert_same_rows(spark.table(compacted.name).select(*before.columns).collect(), expected)
+    assert not data_files(retired)
     assert len(data_files(compacted, "year=2024")) == 1
     assert 1 < len(data_files(compacted, "year=2025")) <= 3
 

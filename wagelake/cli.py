@@ -1,6 +1,7 @@
 """The command line: ``python -m wagelake COMMAND``, or ``spark-submit`` with ``__main__.py``.
 
-The exit code is 0 on success, 1 if a job was refused or failed, and 2 on a reconciliation mismatch.
+The exit code is 0 on success, 1 if a job was refused or failed, and 2 if a reconciliation or a
+verification did not pass.
 """
 
 import argparse
@@ -16,12 +17,15 @@ from wagelake.functions.dates import utc_now
 from wagelake.operators.rules import GateError
 from wagelake.plans.loading.batch import MODES, REPLACE, Inputs, run_load
 from wagelake.plans.loading.landing import load_lines
+from wagelake.plans.loading.reload import REFUSED, load_changed_files
 from wagelake.plans.loading.replay import replay
 from wagelake.plans.monitoring.alarms import alarm_windows, breaches
-from wagelake.plans.quality import reconciliation
+from wagelake.plans.monitoring.runs import load_and_monitor
+from wagelake.plans.quality import reconciliation, verification
 from wagelake.plans.reports.headline import LAKE_REPORTS
 from wagelake.plans.serving.profiles import look_up
-from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
+from wagelake.plans.upkeep import erasure, lake, privacy, quarantine, suppression
+from wagelake.plans.upkeep.strays import StrayDataError
 from wagelake.queries import QUERIES
 from wagelake.scratch import release_scratch
 from wagelake.session import local_session, session_builder
@@ -36,13 +40,20 @@ from wagelake.sinks.warehouse import (
 )
 from wagelake.sources.landing import read_lines
 from wagelake.sources.tables import INPUT_FORMATS, read_input, read_table, stream_table
-from wagelake.streaming import lookups, metrics, notifications, payroll
-from wagelake.streaming.deliveries import load_new_deliveries
+from wagelake.streaming import deliveries, lookups, metrics, notifications, payroll
 
 log = logging.getLogger("wagelake")
 
 # Errors whose message says all that an operator needs, without a stack trace.
-_REFUSALS = (GateError, EmptyBatchError, StageError, FileNotFoundError, ValueError, AnalysisException)
+_REFUSALS = (
+    GateError,
+    EmptyBatchError,
+    StageError,
+    StrayDataError,
+    FileNotFoundError,
+    ValueError,
+    AnalysisException,
+)
 
 # Each streaming job, with the input table that it follows.
 STREAMS = {
@@ -78,9 +89,43 @@ def load_landing(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if "published" in outcomes else 1
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the deliveries that have not been committed yet."""
-    load_new_deliveries(_warehouse(spark, args), args.data_dir)
+def reload(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the CSV files of a folder that are new or have been corrected in place."""
+
+    def read_lookups() -> tuple[DataFrame, DataFrame]:
+        departments = read_input(spark, args.departments, schemas.DEPARTMENT, args.format)
+        return departments, read_input(spark, args.managers, schemas.MANAGER, args.format)
+
+    outcome = load_changed_files(_warehouse(spark, args), args.folder, read_lookups)
+    print(outcome)
+    return int(outcome == REFUSED)
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the deliveries that have not been committed yet, and report files that have changed."""
+    return 1 if deliveries.ingest(_warehouse(spark, args), args.data_dir) else 0
+
+
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the export and the deliveries one by one, and list each run's alarms."""
+    inputs, updates = Inputs.from_directory(spark, args.data_dir), read_table(spark, args.data_dir, "employee_updates")
+    _emit(load_and_monitor(inputs, updates, _warehouse(spark, args)).orderBy("delivery"), args)
+
+
+def verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the release checklist on a published warehouse, or one of its checks."""
+    warehouse = _warehouse(spark, args)
+    warehouse.read(LAKE_TABLE)
+    result = verification.CHECKS[args.only](warehouse) if args.only else verification.verify(warehouse, args.threshold)
+    _emit(result, args)
+    failed = "passed" in result.columns and not result.where("NOT passed").isEmpty()
+    return reconciliation.MISMATCH_EXIT_CODE if failed else 0
+
+
+def screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a data directory's source without the people who asked to be erased."""
+    print(suppression.screen_directory(spark, args.data_dir, args.release_to).withheld)
+    read_table(spark, args.data_dir, "raw_departments").write.parquet(f"{args.release_to}/raw_departments.parquet")
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -130,7 +175,7 @@ def deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def remask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Hash any clear-text names and addresses in the lake."""
-    print(f"Rewrote {len(privacy.remask(_warehouse(spark, args).lake))} partitions")
+    print(f"Rewrote {len(privacy.remask_warehouse(_warehouse(spark, args)))} partitions")
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +192,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = job_class(warehouse)
     job.start(stream_table(spark, args.data_dir, table), args.every).awaitTermination()
+    if args.output:
+        _emit(job.result(), args)
 
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -232,6 +279,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--partition-by": {"nargs": "+", "default": ["year", "dept"]},
         "--release-to": {"required": True, "help": "a new folder for the released rows"},
         "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "its parameters"},
+        "--only": {"choices": verification.CHECKS, "help": "show this check alone"},
         "--every": {"help": 'keep running, at an interval such as "1 minute"'},
     }
 
@@ -246,7 +294,11 @@ def build_parser() -> argparse.ArgumentParser:
     lookup_inputs = ("--departments", "--managers", "--format")
     add(load, *tables, "--run", "--mode", "--employees", *lookup_inputs)
     add(load_landing, *tables, "--run", "--mode", "--folder", *lookup_inputs, "--output")
+    add(reload, *tables, "--folder", *lookup_inputs)
     add(ingest, *tables, "--data-dir")
+    add(monitor, *tables, "--data-dir", "--output")
+    add(verify, *tables, "--only", "--threshold", "--output")
+    add(screen, "--data-dir", "--release-to")
     add(rebuild, *tables, "--run", "--data-dir")
     add(reconcile, *tables, "--run", "--employees", "--format", "--threshold")
     add(erase, *tables, "--requests", "--format")
@@ -255,7 +307,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(deduplicate, *tables)
     add(remask, *tables)
     add(compact, *tables, "--partition-by")
-    add(stream, *tables, "--data-dir", "--every").add_argument("job", choices=STREAMS)
+    add(stream, *tables, "--data-dir", "--every", "--output").add_argument("job", choices=STREAMS)
     add(lookup, *tables).add_argument("ids", nargs="+")
     add(alarms, *tables, "--output")
     add(report, *tables, "--output").add_argument("name", choices=LAKE_REPORTS)

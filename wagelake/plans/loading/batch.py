@@ -5,20 +5,22 @@ that are rejected later. The gate comes before every write, and only the lake is
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake import schemas
+from wagelake.functions.dates import utc_now
 from wagelake.operators import rules
 from wagelake.operators.columns import conform, drop_null_keys
 from wagelake.operators.enrich import accepted, enrich, rejected
 from wagelake.operators.profiles import PROFILE, as_items, as_profiles
 from wagelake.operators.versions import ARRIVAL, latest
 from wagelake.scratch import Scratch
-from wagelake.sinks import records
+from wagelake.sinks import records, sources
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
 from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import EmptyBatchError
@@ -28,7 +30,6 @@ from wagelake.sources.tables import read_input, read_table
 log = logging.getLogger(__name__)
 
 QUARANTINE, PROFILES, LAKE = ALL_SINKS = ("quarantine", "profiles", "lake")
-PROFILE_KEYS = ("PK", "SK")
 
 REPLACE, MERGE, REBUILD = MODES = ("replace", "merge", "rebuild")
 
@@ -75,12 +76,14 @@ def run_load(
     sinks: Collection[str] = ALL_SINKS,
     extra_rules: Sequence[rules.Rule] = (),
     drop_null_ids: bool = True,
+    number: int | None = None,
 ) -> LoadReport:
     """Load one export. Running it again, also after a stop, leaves the same sinks.
 
     Raises ``GateError`` before any sink is written if a rule fails, and ``EmptyBatchError`` after
     the quarantine is written if no row is left to publish. Without ``drop_null_ids``, rows lacking
-    an id count against the gate and are quarantined.
+    an id count against the gate and are quarantined. Any failure emits ``numFailedTasks``. Published
+    rows are stamped with ``number``.
 
     The ``mode`` says what becomes of employees whom the export lacks. With ``replace`` they leave
     the lake partitions that get rows, which suits a full export. With ``merge`` they stay, as a
@@ -90,12 +93,18 @@ def run_load(
         raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
     at = warehouse.started_at(run)
     employees = drop_null_keys(inputs.employees) if drop_null_ids else inputs.employees
-    with Scratch(warehouse.spark) as scratch:
+    stamps = {"run": F.lit(run), "last_run": F.lit(number), "LastRun": F.lit(number)}
+    with reporting_failure(warehouse, run), Scratch(warehouse.spark) as scratch:
+        # The store is opened before the gate, so that a refused first load leaves one to verify.
+        store = warehouse.profiles if PROFILES in sinks else None
+        if LAKE in sinks:
+            sources.record_source(warehouse, {run: inputs.employees.count()}, whole=mode != MERGE)
         enriched, counts = scratch.keep_and_measure(
-            enrich(employees, inputs.departments, inputs.managers).withColumn("run", F.lit(run)),
+            enrich(employees, inputs.departments, inputs.managers),
             rows=F.count("*"),
             rejected=F.count("reason"),
         )
+        enriched = enriched.withColumns(stamps)
         report = LoadReport(run, counts["rows"] - counts["rejected"], counts["rejected"])
 
         ruleset = [*rules.load_rules(), *extra_rules]
@@ -107,15 +116,15 @@ def run_load(
             quarantine_runs(warehouse, rejected(enriched), {run: report.quarantined})
         if not report.published and (PROFILES in sinks or LAKE in sinks):
             raise EmptyBatchError(f"Run {run} has no rows to publish")
-        if PROFILES in sinks:
+        if store:
             profiles = conform(as_profiles(accepted(enriched)), STORED_PROFILE)
-            store = warehouse.profiles
             if mode == REBUILD:
-                store.replace(profiles, within=store.partitions(), expected_rows=report.published)
+                store.reset(profiles, expected_rows=report.published)
             else:
-                upsert(store, profiles, PROFILE_KEYS)
+                store.put(profiles)
         if LAKE in sinks:
-            lake, rows = warehouse.lake, as_lake_rows(accepted(enriched), at)
+            lake = warehouse.lake
+            rows = as_lake_rows(accepted(enriched), at, lake.layout)
             if mode == MERGE:
                 upsert(lake, rows, ["employeeid"], rows_move=True)
             else:
@@ -124,6 +133,27 @@ def run_load(
     return report
 
 
+@contextmanager
+def reporting_failure(warehouse: Warehouse, run: str) -> Iterator[None]:
+    """Emit a failed task if the block raises.
+
+    A refusal is the run's outcome, and a repeat of it replaces the point. Any other error belongs to
+    one attempt, which a retry may make good, so its point is filed under a name of its own.
+    """
+    try:
+        yield
+    except (rules.GateError, EmptyBatchError):
+        records.write_metric(warehouse.metrics, records.FAILED_TASKS, {run: 1}, warehouse.started_at(run))
+        raise
+    except Exception:
+        now = utc_now()
+        try:
+            records.write_metric(warehouse.metrics, records.FAILED_TASKS, {f"{run}-stopped-{now:%Y%m%dT%H%M%S%f}": 1}, now)
+        except Exception:
+            log.exception("Could not record the failure of run %s", run)
+        raise
+
+
 def quarantine_runs(warehouse: Warehouse, rows: DataFrame, counts: dict[str, int]) -> None:
     """Quarantine the rejected rows of some runs, and emit the count of each run that has any."""
     if not counts:
@@ -159,7 +189,7 @@ def profile_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into the existing profile store and return all of its items."""
     inputs = Inputs.from_directory(spark, data_dir)
     warehouse = Warehouse.scratch(spark, inputs.employees)
-    warehouse.profiles.write(conform(read_table(spark, data_dir, "profile_items"), STORED_PROFILE))
+    warehouse.profiles.reset(conform(read_table(spark, data_dir, "profile_items"), STORED_PROFILE))
     passes_gate(inputs, warehouse, "export", sinks=[PROFILES])
     return warehouse.profiles.read().select(*PROFILE.names)
 
@@ -186,12 +216,13 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the unvalidated change log to the existing store; the last write of each key wins."""
     items = read_table(spark, data_dir, "profile_items")
     stored = schemas.schema(items.schema, last_line_id=schemas.LONG)
-    store = Warehouse.scratch(spark, items).import_keyed("items", conform(items, stored), "pk")
+    store = Warehouse.scratch(spark, items).store("items", stored, ["pk", "sk"])
+    store.reset(conform(items, stored))
 
     updates = drop_null_keys(read_table(spark, data_dir, "employee_updates"))
     last = latest(updates, ["employeeid"], ARRIVAL).withColumnRenamed("line_id", "last_line_id")
     with Scratch(spark) as scratch:
-        upsert(store, scratch.keep(conform(as_items(conform(last, stored)), stored)), ["pk", "sk"])
+        store.put(scratch.keep(conform(as_items(conform(last, stored)), stored)))
     return store.read().select(
         "pk", "sk", "employeeid", "lastname", "deptid", "jobtitle", "salary", "last_line_id"
     )

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.dates import period_start, seconds
-from wagelake.sinks.records import QUARANTINED_ROWS, RECONCILIATION_MISMATCH
+from wagelake.sinks.records import FAILED_TASKS, QUARANTINED_ROWS, RECONCILIATION_MISMATCH
 from wagelake.sources.tables import read_table
 
 SUCCEEDED_TASKS = "numSucceededTasks"
-FAILED_TASKS = "numFailedTasks"
 BYTES_SCANNED = "DataScannedInBytes"
 
 

@@ -7,7 +7,8 @@ daily sums, so their size is bounded by the calendar.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagelake.plans.monitoring.alarms import BYTES_SCANNED, FAILED_TASKS, SUCCEEDED_TASKS
+from wagelake.plans.monitoring.alarms import BYTES_SCANNED, SUCCEEDED_TASKS
+from wagelake.sinks.records import FAILED_TASKS
 from wagelake.sources.tables import read_table
 
 ROLLUP_PERIOD = "5 minutes"

@@ -1,5 +1,7 @@
 """What the monitoring queries return, in DuckDB SQL."""
 
+from wagelake.plans.sql import GATE
+
 METRIC_ALARMS = """
 WITH alarms(alarm, metric, period) AS (
     VALUES ('job_failed', 'numFailedTasks', INTERVAL 1 MINUTE),
@@ -43,3 +45,29 @@ SELECT *, bytes_scanned::DOUBLE * 5 / 1e12 AS cost_usd,
         * 5 / 1e12 AS month_to_date_usd
 FROM days
 """
+
+MONITORED_LOAD = f"""
+WITH source AS (
+    SELECT *, employeeid IS NOT NULL AND coalesce(salary > 0 AND maxsalaryrange <> 0, false) AS clean
+    FROM (
+        SELECT NULL::INT AS delivery, employeeid, salary, deptid, 1 AS sent FROM raw_employees
+        UNION ALL SELECT delivery, employeeid, salary, deptid, 1 FROM employee_updates
+        UNION ALL SELECT NULL, NULL, NULL, NULL, 0
+    ) LEFT JOIN raw_departments USING (deptid)
+), runs AS (
+    SELECT delivery, coalesce(delivery, -(2^40)) AS turn, sum(sent) AS sent, {GATE} AS passed,
+        CASE WHEN NOT passed THEN 'refused' WHEN bool_or(clean) THEN 'published' ELSE 'empty' END AS outcome,
+        if(passed, count(employeeid) FILTER (NOT clean), 0) AS quarantined
+    FROM source GROUP BY delivery
+), published AS (
+    SELECT min(turn) AS since FROM source s JOIN runs r ON s.delivery IS NOT DISTINCT FROM r.delivery
+    WHERE passed AND clean GROUP BY employeeid
+)
+SELECT *, outcome <> 'published' AS job_failed, quarantined > 0 AS quarantined_rows,
+    20 * (source_count - sink_count) > source_count AS reconciliation_mismatch
+FROM (
+    SELECT delivery, outcome, quarantined, (sum(sent) OVER (ORDER BY turn))::BIGINT AS source_count,
+        (SELECT count(*) FROM published WHERE since <= turn) AS sink_count
+    FROM runs
+)
+"""

@@ -123,8 +123,12 @@ def hire_date_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_salary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any profile with a salary of zero or less has reached the store."""
+    return audit_salaries(read_table(spark, data_dir, "profile_items"))
+
+
+def audit_salaries(items: DataFrame) -> DataFrame:
     non_positive = F.count_if(is_profile() & (F.col("salary") <= 0))
-    return read_table(spark, data_dir, "profile_items").agg(
+    return items.agg(
         F.count("*").alias("stored_items"),
         F.count_if(is_profile()).alias("profiles"),
         non_positive.alias("non_positive"),

@@ -12,12 +12,12 @@ from wagelake.operators.enrich import with_department
 from wagelake.operators.versions import occurring_once
 from wagelake.sinks import records
 from wagelake.sinks.lake import PARTITION_COLUMNS, with_partition_columns
+from wagelake.sinks.sources import RECONCILIATION_VIEW
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import read_table
 
 DEFAULT_THRESHOLD = 0.05
 MISMATCH_EXIT_CODE = 2
-RECONCILIATION_VIEW = "v_etl_reconciliation"
 
 
 def compare_counts(

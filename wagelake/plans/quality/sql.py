@@ -1,7 +1,7 @@
 """What the quality and reconciliation queries return, in DuckDB SQL."""
 
 from wagelake import schemas
-from wagelake.plans.sql import GATE, IDENTIFIED, LAKE, PROFILES, UNIQUE, enriched, leading_date
+from wagelake.plans.sql import CLEAN, GATE, IDENTIFIED, LAKE, PROFILES, UNIQUE, enriched, gate_passes, is_clear, leading_date
 
 RECONCILE_COUNTS = f"""
 SELECT *, source_count - sink_count AS gap, coalesce(gap / nullif(source_count, 0), 0) AS gap_pct,
@@ -185,3 +185,51 @@ SELECT pk, deptid,
     stratum_size / least(stratum_size, 25) AS weight
 FROM {PROFILES} QUALIFY draw_order <= 25
 """
+
+WAREHOUSE_VERIFICATION = f"""
+WITH batch AS (
+    SELECT employeeid, year(hired) AS year, month(hired) AS month, deptid::VARCHAR AS dept
+    FROM {CLEAN} WHERE {gate_passes(IDENTIFIED)}
+), lake AS (
+    SELECT year, month, dept, false AS clear FROM batch
+    UNION ALL
+    SELECT year, month, dept, {is_clear("lastname")} OR {is_clear("email")} FROM {LAKE} l ANTI JOIN batch b
+        ON l.year IS NOT DISTINCT FROM b.year AND l.month IS NOT DISTINCT FROM b.month AND l.dept = b.dept
+), store AS (
+    SELECT 1 AS salary FROM batch
+    UNION ALL SELECT salary FROM {PROFILES} p ANTI JOIN batch b ON p.pk = 'EMP#' || b.employeeid
+)
+SELECT *, clear_rows = 0 AND non_positive = 0 AND 20 * (source_rows - profiles) <= source_rows AS passed
+FROM (SELECT count(*) AS source_rows FROM raw_employees), (
+    SELECT count(*) AS lake_rows, count(DISTINCT (year, month, dept)) AS lake_partitions,
+        count(*) FILTER (clear) AS clear_rows
+    FROM lake
+), (SELECT count(*) AS profiles, count(*) FILTER (salary <= 0) AS non_positive FROM store)
+"""
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT delivery, side, '{name}' AS column_name, {name}::VARCHAR AS value FROM compared"
+    for name in schemas.EMPLOYEE.names[1:]
+)
+
+DELIVERY_DRIFT = f"""
+WITH sent AS (SELECT * FROM employee_updates WHERE employeeid IS NOT NULL),
+compared AS (
+    SELECT 'own' AS side, * FROM sent
+    UNION ALL BY NAME SELECT 'export' AS side, * FROM {IDENTIFIED}, (SELECT DISTINCT delivery FROM sent)
+), counts AS (
+    SELECT delivery, column_name, value, count_if(side = 'own') AS own, count_if(side = 'export') AS other
+    FROM ({_CELLS}) GROUP BY ALL
+), shares AS (
+    SELECT *, sum(own) OVER whole AS own_rows, nullif(sum(other) OVER whole, 0) AS other_rows,
+        if(column_name = 'salary', sum(own) OVER rising, own) AS a,
+        if(column_name = 'salary', sum(other) OVER rising, other) AS b
+    FROM counts
+    WINDOW whole AS (PARTITION BY delivery, column_name),
+        rising AS (whole ORDER BY try_cast(value AS BIGINT) NULLS FIRST)
+)
+SELECT delivery, column_name, sum(if(value IS NULL, own, 0)) / max(own_rows) AS null_share,
+    sum(if(value IS NULL, other, 0)) / max(other_rows) AS export_null_share,
+    max(abs(a * other_rows - b * own_rows) / (own_rows * other_rows)) AS distance, distance > 0.1 AS drifted
+FROM shares GROUP BY delivery, column_name
+"""

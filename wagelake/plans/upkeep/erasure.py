@@ -12,11 +12,12 @@ from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
 from wagelake.plans.upkeep.lake import working_copy
 from wagelake.plans.upkeep.privacy import masked_once
-from wagelake.schemas import LONG, TIMESTAMP
+from wagelake.plans.upkeep.strays import StrayDataError, stray_rows
+from wagelake.schemas import LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch, materialize_for_step
-from wagelake.sinks.merge import delete_keys, upsert
+from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import Layout, PartitionedTable
-from wagelake.sinks.warehouse import PROFILE_TABLE, Warehouse
+from wagelake.sinks.warehouse import LAKE_TABLE, PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
 PENDING, COMPLETED = "PENDING", "COMPLETED"
@@ -50,6 +51,9 @@ def erase(warehouse: Warehouse) -> int:
 
     Receipts are stored first and requests are closed last. A run that stops in between finds the
     same requests pending, finishes them, and keeps the counts of its first attempt.
+
+    Someone who is still in a folder that a stopped run has left keeps their request pending, and
+    ``StrayDataError`` names those folders once all else is done.
     """
     lake, store, requests = warehouse.lake, warehouse.profiles, request_table(warehouse)
     with Scratch(warehouse.spark) as scratch:
@@ -67,7 +71,7 @@ def erase(warehouse: Warehouse) -> int:
 
         in_lake = lookup(lake.read(), ids, "employeeid", "left_semi")
         traces = scratch.keep(in_lake.groupBy("employeeid", *lake.layout.partition_by).count())
-        items = lookup(store.read(store.partitions_of(keys)), keys, keys.columns, "left_semi")
+        items = lookup(store.read(keys), keys, keys.columns, "left_semi")
         _record_receipts(receipt_table(warehouse), people, traces, items)
 
         affected = lake.partitions_of(traces)
@@ -78,11 +82,32 @@ def erase(warehouse: Warehouse) -> int:
                 within=affected,
                 expected_rows=rows.count() - traces.agg(F.sum("count")).first()[0],
             )
-        delete_keys(store, keys)
+        store.delete(keys)
+
+        remains = _remains(warehouse, ids, scratch)
+        for remaining in remains.values():
+            pending = lookup(pending, remaining, "employeeid", "left_anti")
         upsert(requests, pending.withColumn("status", F.lit(COMPLETED)), REQUEST_KEYS)
+    if remains:
+        raise StrayDataError("Some erasure requests stay pending", list(remains))
     return found["people"]
 
 
+def _remains(warehouse: Warehouse, ids: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """Which of the people each stray folder holds. One that cannot be read may hold them all."""
+    places = [
+        (LAKE_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
+        (PROFILE_TABLE, schemas.schema(pk=TEXT), employee_id_in("pk")),
+    ]
+    remains = {}
+    for table, columns, key in places:
+        for folder, rows in stray_rows(warehouse, table, columns):
+            held = ids if rows is None else ids.join(rows.select(key.alias("employeeid")), "employeeid", "left_semi")
+            if not (held := scratch.keep(held)).isEmpty():
+                remains[folder] = held
+    return remains
+
+
 def _record_receipts(
     receipts: PartitionedTable, people: DataFrame, traces: DataFrame, items: DataFrame
 ) -> None:
@@ -100,7 +125,8 @@ def _record_receipts(
 def erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the pending requests on the lake and the store, and return the receipts."""
     warehouse = working_copy(spark, data_dir)
-    warehouse.import_keyed(PROFILE_TABLE, read_table(spark, data_dir, "profile_items"), "pk")
+    items = read_table(spark, data_dir, "profile_items")
+    warehouse.store(PROFILE_TABLE, items.schema, ["pk", "sk"]).reset(items)
     request_table(warehouse).write(read_table(spark, data_dir, "erasure_requests"))
     erase(warehouse)
     return receipt_table(warehouse).read().select("employeeid", *_COUNTS)

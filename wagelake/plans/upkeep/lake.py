@@ -71,7 +71,7 @@ def compact(
     """Rewrite the lake under other partition columns, with as few files as their sizes allow.
 
     The new layout is written beside the old one. Only if it holds the same rows, by count and
-    checksum, does the table's name move to it. The old folder remains until an operator retires it.
+    checksum, does the table's name move to it. The old layout's partitions are then dropped.
     """
     spark, old = warehouse.spark, warehouse.lake
     layout = replace(old.layout, partition_by=tuple(partition_by))
@@ -98,7 +98,7 @@ def compact(
         folder.remove()
         raise
 
-    log.warning("The lake has moved to %s; %s can be retired", folder.path, old.folder.path)
+    log.info("The lake moves from %s to %s", old.folder.path, folder.path)
     return warehouse.switch(LAKE_TABLE, folder.name, layout)
 
 
@@ -116,11 +116,14 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def partitions_in(lake_rows: DataFrame) -> DataFrame:
+    partitions = with_partition_columns(lake_rows).select(*PARTITION_COLUMNS).distinct()
+    return partitions.orderBy(*(F.asc_nulls_last(name) for name in PARTITION_COLUMNS))
+
+
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's partitions in time order, to judge what a broad query will cost."""
-    rows = with_partition_columns(read_table(spark, data_dir, "lake_employees"))
-    partitions = rows.select(*PARTITION_COLUMNS).distinct()
-    return partitions.orderBy(*(F.asc_nulls_last(name) for name in PARTITION_COLUMNS))
+    return partitions_in(read_table(spark, data_dir, "lake_employees"))
 
 
 def lake_scan(

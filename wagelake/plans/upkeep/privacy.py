@@ -7,13 +7,16 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelake import schemas
 from wagelake.functions.privacy import MASKED_COLUMNS, digest_once, is_clear
 from wagelake.operators.columns import pseudonymize
 from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
 from wagelake.plans.upkeep.lake import working_copy
+from wagelake.plans.upkeep.strays import StrayDataError, stray_rows
 from wagelake.sinks.lake import PARTITION_COLUMNS, with_partition_columns
 from wagelake.sinks.table import Partition, PartitionedTable
+from wagelake.sinks.warehouse import LAKE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
 
@@ -50,6 +53,16 @@ def remask(lake: PartitionedTable) -> set[Partition]:
     return affected
 
 
+def remask_warehouse(warehouse: Warehouse) -> set[Partition]:
+    """``remask`` the lake, and raise ``StrayDataError`` if stopped runs have left clear text beside it."""
+    rewritten, leaks = remask(warehouse.lake), reduce(or_, map(is_clear, MASKED_COLUMNS))
+    strays = stray_rows(warehouse, LAKE_TABLE, schemas.schema(**dict.fromkeys(MASKED_COLUMNS, schemas.TEXT)))
+    leaking = [folder for folder, rows in strays if rows is None or not rows.where(leaks).isEmpty()]
+    if leaking:
+        raise StrayDataError("The lake is masked, but clear text may remain", leaking)
+    return rewritten
+
+
 def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether clear-text last names or e-mail addresses survive in the lake."""
     return audit_masking(read_table(spark, data_dir, "lake_employees"))

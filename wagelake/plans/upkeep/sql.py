@@ -144,3 +144,37 @@ FROM (
 )
 GROUP BY run_name, reason
 """
+
+ERASURE_SUPPRESSION = """
+WITH source AS (
+    SELECT NULL::BIGINT AS line_id, * FROM raw_employees
+    UNION ALL BY NAME SELECT * FROM employee_updates
+), suppressed AS (SELECT employeeid FROM erasure_requests WHERE status IN ('PENDING', 'COMPLETED')),
+addresses AS (SELECT lower(trim(email, ' ')) AS address FROM source SEMI JOIN suppressed USING (employeeid)),
+managers AS (
+    SELECT *, EXISTS (FROM addresses WHERE address = lower(trim(manageremail, ' ')) AND address <> '') AS hidden
+    FROM raw_managers
+)
+SELECT line_id, employeeid, email, salary, managerid, if(hidden, NULL, manager) AS manager,
+    if(hidden, NULL, managername) AS managername, coalesce(hidden, false) AS manager_hidden
+FROM source ANTI JOIN suppressed USING (employeeid) LEFT JOIN managers USING (managerid)
+"""
+
+_TRAITS = ("city", "year", "jobtitle", "deptid")
+
+_RELEASE_LEVELS = ", ".join(
+    f"""level{hidden} AS (
+    SELECT * REPLACE (
+        count(DISTINCT employeeid) OVER (PARTITION BY {", ".join([*_TRAITS[hidden:], "people < 5"])}) AS people,
+        {hidden} AS hidden
+    ) FROM {f"level{hidden - 1}" if hidden else "lake"} WHERE people < 5
+)"""
+    for hidden in range(5)
+)
+
+K_ANONYMOUS_EXTRACT = f"""
+WITH lake AS (SELECT *, 0 AS people, 0 AS hidden FROM {LAKE}), {_RELEASE_LEVELS}
+SELECT hidden, {", ".join(f"if(hidden > {n}, NULL, {name}) AS {name}" for n, name in enumerate(_TRAITS))},
+    salary, people
+FROM ({" UNION ALL ".join(f"FROM level{hidden}" for hidden in range(5))}) WHERE people >= 5
+"""

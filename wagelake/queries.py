@@ -2,12 +2,12 @@
 
 from wagelake.plans.loading import batch, landing, replay
 from wagelake.plans.models import anomalies, imputation, salary
-from wagelake.plans.monitoring import alarms, dashboard
+from wagelake.plans.monitoring import alarms, dashboard, runs
 from wagelake.plans.people import duplicates, hierarchy, matching, titles
-from wagelake.plans.quality import audits, gates, reconciliation
+from wagelake.plans.quality import audits, drift, gates, reconciliation, verification
 from wagelake.plans.reports import departments, headline, history, peers
 from wagelake.plans.serving import profiles, usage
-from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
+from wagelake.plans.upkeep import anonymity, erasure, lake, privacy, quarantine, suppression
 from wagelake.streaming import deliveries, lookups, metrics, notifications, payroll
 
 _FUNCTIONS = (
@@ -38,6 +38,8 @@ _FUNCTIONS = (
     erasure.erasure_run,
     erasure.erasure_backlog,
     erasure.erasure_audit,
+    suppression.erasure_suppression,
+    anonymity.k_anonymous_extract,
     lake.list_partitions,
     lake.lake_scan,
     lake.lake_replace_partitions,
@@ -68,6 +70,8 @@ _FUNCTIONS = (
     reconciliation.reconcile_keys,
     reconciliation.profile_field_drift,
     reconciliation.lake_partition_check,
+    verification.warehouse_verification,
+    drift.delivery_drift,
     # Reports
     departments.pay_band_compliance,
     departments.budget_utilisation,
@@ -92,6 +96,7 @@ _FUNCTIONS = (
     peers.salary_outliers,
     # Monitoring
     alarms.metric_alarms,
+    runs.monitored_load,
     dashboard.metric_rollup,
     dashboard.job_health_daily,
     dashboard.scan_cost_report,

@@ -7,6 +7,7 @@ the planner the frame's real size, so that a later join is broadcast only if it
 import itertools
 import re
 import tempfile
+from collections.abc import Callable
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from wagelake.files import OwnFolder
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 _application_folders: dict[str, OwnFolder] = {}
+_on_release: dict[str, list[Callable[[], object]]] = {}
 _open_scratch: ContextVar["Scratch | None"] = ContextVar("open_scratch", default=None)
 
 
@@ -42,11 +44,19 @@ def release_scratch(spark: SparkSession) -> None:
 
     Scratch tables hold personal data, so call this once the results have been used or saved.
     """
-    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    application = spark.sparkContext.applicationId
+    for tidy in _on_release.pop(application, []):
+        tidy()
+    folder = _application_folders.pop(application, None)
     if folder:
         folder.remove()
 
 
+def on_release(spark: SparkSession, tidy: Callable[[], object]) -> None:
+    """Have ``release_scratch`` also undo something that refers to scratch data."""
+    _on_release.setdefault(spark.sparkContext.applicationId, []).append(tidy)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for output that must stay readable until ``release_scratch``."""
     return OwnFolder(spark, _application_folder(spark), label).path

@@ -57,7 +57,7 @@ def upsert(
 
 def delete_keys(table: PartitionedTable, keys: DataFrame) -> None:
     """Remove every row of a keyed table that matches one of the distinct ``keys``."""
-    candidates = table.read(table.partitions_of(keys))
+    candidates = table.layout.read(table.folder, keys.select(table.layout.bucket_by))
     touched = table.partitions_of(lookup(candidates, keys, keys.columns, "left_semi"))
     if touched:
         table.replace(lookup(table.read(touched), keys, keys.columns, "left_anti"), within=touched)

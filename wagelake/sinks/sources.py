@@ -1,0 +1,45 @@
+"""The warehouse's count of the source rows behind it, and the view that sets it against the lake."""
+
+import json
+
+from pyspark.sql import DataFrame
+
+from wagelake.sinks.lake import LAKE
+from wagelake.sinks.warehouse import LAKE_TABLE, Warehouse
+
+RECONCILIATION_VIEW = "v_etl_reconciliation"
+_NOTES = "_sources"
+
+
+def record_source(warehouse: Warehouse, rows_by_run: dict[str, int], *, whole: bool) -> None:
+    """Note how many rows some runs were sent, refused or not, and bring the view up to date.
+
+    A ``whole`` export takes the place of all that came before it; partial ones add to it.
+    """
+    notes = warehouse.root.child(_NOTES).create()
+    number = len([name for name in notes.names() if name.isdigit()])
+    sent = {} if whole else _rows_by_run(warehouse)
+    notes.write_text(f"{number:09}", json.dumps(sent | rows_by_run))
+    register_view(warehouse)
+
+
+def _rows_by_run(warehouse: Warehouse) -> dict[str, int]:
+    notes = warehouse.root.child(_NOTES)
+    numbers = [name for name in notes.names() if name.isdigit()]
+    return json.loads(notes.read_text(numbers[-1])) if numbers else {}
+
+
+def source_rows(warehouse: Warehouse) -> int:
+    return sum(_rows_by_run(warehouse).values())
+
+
+def register_view(warehouse: Warehouse) -> DataFrame:
+    """Make ``v_etl_reconciliation`` known to this session's catalog, and return its rows."""
+    lake = warehouse.table(LAKE_TABLE, LAKE, repair=False)
+    view = f"{warehouse.database}.{RECONCILIATION_VIEW}"
+    warehouse.spark.sql(
+        f"""CREATE OR REPLACE VIEW {view} AS
+        SELECT 'raw_employees' AS data_source, {source_rows(warehouse)}L AS row_count
+        UNION ALL SELECT 'employees_parquet', count(*) FROM {lake.name}"""
+    )
+    return warehouse.spark.table(view)

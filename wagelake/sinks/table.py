@@ -34,7 +34,7 @@ FORMAT_OPTIONS = {
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_FILE = "_layout.json"
-_STAGES = "_stages"
+STAGES = "_stages"
 _VERIFIED = "_verified.json"
 _FINISHED = "_finished"
 
@@ -56,6 +56,7 @@ class Layout:
     file_format: str = "parquet"
     bucket_by: str | None = None
     buckets: int = 0
+    unique_by: tuple[str, ...] = ()
 
     @classmethod
     def keyed(cls, schema: StructType, key: str, buckets: int) -> "Layout":
@@ -98,16 +99,18 @@ class Layout:
             return None
         saved = cls(**json.loads(text))
         schema = StructType.fromJson(saved.schema)
-        return replace(saved, schema=schema, partition_by=tuple(saved.partition_by))
+        keys = {"partition_by": tuple(saved.partition_by), "unique_by": tuple(saved.unique_by)}
+        return replace(saved, schema=schema, **keys)
 
 
 class PartitionedTable:
     """A folder of partitions, registered in the session's catalog under ``name``.
 
     ``layout`` is used if the table is new; an existing one keeps the layout that it was made with.
+    Only the writer may ``repair`` an interrupted swap.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout):
+    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout, repair: bool = True):
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, location).create()
@@ -116,7 +119,8 @@ class PartitionedTable:
         self._register()
         if not saved:
             layout.save(self.folder)
-        self._finish_interrupted_swaps()
+        if repair:
+            self._finish_interrupted_swaps()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
@@ -175,7 +179,7 @@ class PartitionedTable:
         """
         if self._interrupted_swaps():
             raise StageError(f"{self.name} is half swapped; open it again to finish that first")
-        stage = OwnFolder(self.spark, f"{self.folder.path}/{_STAGES}", "stage")
+        stage = OwnFolder(self.spark, f"{self.folder.path}/{STAGES}", "stage")
         try:
             filled = self._stage(rows, stage, expected_rows)
             if not filled and within is None:
@@ -193,32 +197,38 @@ class PartitionedTable:
         return filled
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows, then take them out of the catalog."""
-        dropped = set(partitions) & self.partitions() if partitions else ()
+        """Overwrite partitions with no rows, then take them out of the catalog.
+
+        Where all partitions with one value of the first key go, a single statement empties them.
+        """
+        known = self.partitions() if partitions else set()
+        dropped = known & set(partitions)
         if not dropped:
             return
-        keys = self.layout.partition_by
-        specs = [
-            f"PARTITION ({', '.join(f'`{k}` = {sql_text(v)}' for k, v in zip(keys, partition))})"
-            for partition in dropped
-        ]
+        keys, data = self.layout.partition_by, self.layout.data_schema
+
+        def spec(values: Partition) -> str:
+            given = [f"`{key}` = {sql_text(value)}" for key, value in zip(keys, values)]
+            return f"PARTITION ({', '.join([*given, *(f'`{key}`' for key in keys[len(values) :])])})"
+
+        in_use = {None} | {partition[0] for partition in known - dropped}
+        emptied = {partition if partition[0] in in_use else partition[:1] for partition in dropped}
         # Spark fails to overwrite a partition with nothing if a numeric key of it is null. So the
         # statements go to a passing second name for the table, under which all keys are text.
         alias = f"{self.name}_{uuid.uuid4().hex}"
-        data = self.layout.data_schema
-        self._create(alias, schemas.schema(data, **dict.fromkeys(keys, schemas.TEXT)))
+        self._create(alias, schemas.schema(data, **dict.fromkeys(keys, schemas.TEXT)), "static")
         try:
-            self.spark.sql(f"ALTER TABLE {alias} ADD {' '.join(specs)}")
-            nothing = f"SELECT {', '.join('NULL' for _ in data)} WHERE false"
-            for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {alias} {spec} {nothing}")
+            self.spark.sql(f"ALTER TABLE {alias} ADD {' '.join(map(spec, dropped))}")
+            for values in emptied:
+                nothing = ", ".join(["NULL"] * (len(data) + len(keys) - len(values)))
+                self.spark.sql(f"INSERT OVERWRITE {alias} {spec(values)} SELECT {nothing} WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE {alias}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(spec, dropped))}")
 
     def leftover_stages(self) -> list[str]:
         """Stage folders of runs that were stopped. They hold personal data; operators remove them."""
-        stages = self.folder.child(_STAGES)
+        stages = self.folder.child(STAGES)
         return [f"{stages.path}/{name}" for name in stages.names()]
 
     def _register(self) -> None:
@@ -237,9 +247,9 @@ class PartitionedTable:
         if not (same_place and dynamic):
             raise ValueError(f"The catalog holds a different table named {self.name}")
 
-    def _create(self, name: str, columns: StructType) -> None:
+    def _create(self, name: str, columns: StructType, overwrite_mode: str = "dynamic") -> None:
         """An external table: dropping it from the catalog leaves the files alone."""
-        options = FORMAT_OPTIONS[self.layout.file_format] | {"partitionOverwriteMode": "dynamic"}
+        options = FORMAT_OPTIONS[self.layout.file_format] | {"partitionOverwriteMode": overwrite_mode}
         self.spark.sql(
             f"CREATE TABLE {name} ({columns.toDDL()}) USING {self.layout.file_format}"
             f" OPTIONS ({', '.join(f'{key} {sql_text(value)}' for key, value in options.items())})"
@@ -286,7 +296,7 @@ class PartitionedTable:
     def _insert(self, rows: DataFrame) -> None:
         if self.layout.bucket_by:
             # With files in key order, Parquet's statistics let a reader skip to a key.
-            rows = rows.sortWithinPartitions("bucket", self.layout.bucket_by)
+            rows = rows.sortWithinPartitions(*self.layout.partition_by, self.layout.bucket_by)
         rows.write.insertInto(self.name, overwrite=True)
 
     def _publish(self, stage: Folder, emptied: Collection[Partition]) -> None:

@@ -2,24 +2,28 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wagelake import schemas
 from wagelake.files import Folder
 from wagelake.functions.dates import utc_now
 from wagelake.operators.profiles import PROFILE
 from wagelake.operators.skew import input_bytes
-from wagelake.scratch import new_folder
+from wagelake.scratch import new_folder, on_release
 from wagelake.sinks import lake, records
-from wagelake.sinks.table import Layout, PartitionedTable, sql_text
+from wagelake.sinks.store import KeyedStore, current_rows, store_layout
+from wagelake.sinks.table import STAGES, Layout, PartitionedTable, sql_text
 
 LAKE_TABLE = "employees"
 PROFILE_TABLE = "profiles"
 QUARANTINE_TABLE = "quarantine"
 METRIC_TABLE = "metrics"
+PROFILE_KEYS = ("PK", "SK")
 
 # ``LastRun`` is the number of the delivery that wrote an item, and null after a full load.
 STORED_PROFILE = schemas.schema(PROFILE, LastRun=schemas.INT)
@@ -56,15 +60,17 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, with buckets to suit some input."""
         wanted = 0 if sized_for is None else input_bytes(sized_for) // _BYTES_PER_BUCKET
         buckets = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
-        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}", buckets)
+        database = f"scratch_{uuid.uuid4().hex}"
+        on_release(spark, lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+        return cls(spark, new_folder(spark, "warehouse"), database, buckets)
 
     @property
     def lake(self) -> PartitionedTable:
         return self.table(LAKE_TABLE, lake.LAKE)
 
     @property
-    def profiles(self) -> PartitionedTable:
-        return self.table(PROFILE_TABLE, Layout.keyed(STORED_PROFILE, "PK", self.buckets))
+    def profiles(self) -> KeyedStore:
+        return self.store(PROFILE_TABLE, STORED_PROFILE, PROFILE_KEYS)
 
     @property
     def quarantine(self) -> PartitionedTable:
@@ -83,9 +89,14 @@ class Warehouse:
     def metrics(self) -> PartitionedTable:
         return self.table(METRIC_TABLE, records.METRICS)
 
-    def table(self, name: str, layout: Layout) -> PartitionedTable:
+    def table(self, name: str, layout: Layout, *, repair: bool = True) -> PartitionedTable:
         """Open a table, making it with ``layout`` if it is new."""
-        return PartitionedTable(self.spark, f"{self.database}.{name}", self._folder(name).path, layout)
+        return PartitionedTable(self.spark, f"{self.database}.{name}", self._folder(name).path, layout, repair)
+
+    def store(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedStore:
+        """Open a store that is unique on ``keys``, making it with these columns if it is new."""
+        layout = store_layout(columns, keys, self.buckets)
+        return KeyedStore(self.spark, f"{self.database}.{name}", self._folder(name).path, layout)
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """An existing table's rows as they are now. Nothing is made, registered or repaired.
@@ -96,7 +107,7 @@ class Warehouse:
         layout = Layout.load(folder)
         if layout is None:
             raise FileNotFoundError(f"{self.root.path} holds no table named {name}")
-        return layout.read(folder, keys)
+        return current_rows(layout, folder, keys) if layout.unique_by else layout.read(folder, keys)
 
     def import_lake(self, rows: DataFrame) -> PartitionedTable:
         """Make the lake out of existing lake rows, with whichever columns they have."""
@@ -111,10 +122,32 @@ class Warehouse:
         return table
 
     def switch(self, name: str, folder: str, layout: Layout) -> PartitionedTable:
-        """Let a table's name mean another folder of the warehouse. The old one is left as it is."""
+        """Let a table's name mean another folder of the warehouse, and empty the one before."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
         self.root.write_text(f"_{name}.move-{len(self._moves(name)):06}", folder)
-        return self.table(name, layout)
+        table = self.table(name, layout)
+        self.empty_retired(name)
+        return table
+
+    def empty_retired(self, name: str) -> None:
+        """Drop all partitions of the layouts that a table has been switched away from."""
+        earlier = [name, *map(self.root.read_text, self._moves(name))][:-1]
+        for folder in map(self.root.child, earlier):
+            layout = Layout.load(folder)
+            if layout and any("=" in entry for entry in folder.names()):
+                alias = f"{self.database}.retired_{uuid.uuid4().hex}"
+                retired = PartitionedTable(self.spark, alias, folder.path, layout, repair=False)
+                try:
+                    retired.drop_partitions(retired.partitions())
+                finally:
+                    self.spark.sql(f"DROP TABLE {alias}")
+
+    def stray_folders(self, name: str) -> list[Folder]:
+        """Where stopped runs may have left rows of a table: stages, and layouts that were never used."""
+        current = self._folder(name).name
+        layouts = [self.root.child(entry) for entry in self.root.names() if entry.partition("-")[0] == name]
+        stages = [layout.child(STAGES).child(entry) for layout in layouts for entry in layout.child(STAGES).names()]
+        return [layout for layout in layouts if layout.name != current] + stages
 
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"

@@ -1,5 +1,6 @@
 """Incremental loads: each start takes the deliveries that have not been committed yet."""
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,28 @@ from wagelake.plans.loading.batch import (
     ALL_SINKS,
     GATE_CONTEXT,
     LAKE,
-    PROFILE_KEYS,
     PROFILES,
     QUARANTINE,
     quarantine_runs,
+    reporting_failure,
 )
 from wagelake.scratch import Scratch
-from wagelake.sinks import records
+from wagelake.sinks import records, sources
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
 from wagelake.sinks.merge import upsert
+from wagelake.sinks.table import Layout
 from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
+from wagelake.sources.bookmark import Bookmark, list_files
 from wagelake.sources.tables import read_table, stream_table
 from wagelake.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
+_DELIVERED = Layout(
+    schemas.schema(employeeid=schemas.LONG, salary_negative=schemas.BOOLEAN, delivery=schemas.INT, batch_id=schemas.LONG),
+    ("delivery", "batch_id"),
+)
+
 
 class DeliveryLoader(StreamJob):
     """Loads a stream of employee rows that carry the number of their ``delivery``.
@@ -36,8 +46,11 @@ class DeliveryLoader(StreamJob):
     is set aside and does not hold up the others. All new deliveries are judged side by side and
     merged once, and a later one always wins, so the sinks end up as if they had run one by one.
 
-    A delivery must have landed completely before the start that takes it. ``read_lookups`` returns
-    the departments and managers; it is called anew for every micro-batch.
+    Rows of a delivery that an earlier micro-batch has begun are a run of their own, ``NAME-N-late-B``,
+    so they replace none of its records. They are refused if the delivery as a whole now repeats an id or
+    has a negative salary. What was published before stays, with the title ceilings of its own part.
+
+    ``read_lookups`` returns the departments and managers; it is called anew for every micro-batch.
     """
 
     def __init__(
@@ -53,28 +66,54 @@ class DeliveryLoader(StreamJob):
         self.sinks = sinks
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        run = F.concat(F.lit(f"{self.name}-"), F.col("delivery").cast("string"))
-        rows = scratch.keep(batch.select(*schemas.EMPLOYEE.names, "delivery", run.alias("run")))
+        with reporting_failure(self.warehouse, f"{self.name}-batch-{batch_id}"):
+            self._apply(batch, batch_id, scratch)
+
+    def _apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        warehouse = self.warehouse
+        delivered = warehouse.table(f"{self.name}_delivered_ids", _DELIVERED)
+        begun = {int(delivery) for delivery, earlier in delivered.partitions() if int(earlier) < batch_id}
+        late = F.col("delivery").isin(list(begun))
+        suffix = F.when(late, f"-late-{batch_id}").otherwise("")
+        run = F.concat(F.lit(f"{self.name}-"), F.col("delivery").cast("string"), suffix).alias("run")
+        rows, found = scratch.keep_and_measure(
+            batch.select(*schemas.EMPLOYEE.names, "delivery", run), late=F.collect_set(F.when(late, F.col("delivery")))
+        )
+        ids = rows.select("employeeid", (F.col("salary") < 0).alias("salary_negative"), "delivery")
+        delivered.write(ids.withColumn("batch_id", F.lit(batch_id)))
+        sent = dict(rows.groupBy("run").count().collect())
+        if not sent:
+            return
+        if LAKE in self.sinks:
+            sources.record_source(warehouse, sent, whole=False)
+
         enriched = scratch.keep(enrich(drop_null_keys(rows), *self.read_lookups(), by=["delivery"]))
+        judged = enriched.select("run", "employeeid", "salary")
+        if found["late"]:
+            earlier = delivered.read_where(F.col("delivery").isin(found["late"]) & (F.col("batch_id") < batch_id))
+            sign = F.when(F.col("salary_negative"), -1.0).alias("salary")
+            judged = judged.unionByName(drop_null_keys(earlier).select(run, "employeeid", sign))
+        passed, refused = self._judge(judged, list(sent))
 
-        passed, refused = self._judge(rows, enriched)
         if refused:
-            set_aside = rows.where(F.col("run").isin(refused))
-            self.warehouse.refused.write(conform(set_aside, records.REFUSED.schema))
+            warehouse.refused.write(conform(rows.where(F.col("run").isin(refused)), records.REFUSED.schema))
+        publishing = {row.run for row in accepted(enriched).select("run").distinct().collect()} & set(passed)
+        if failed := sorted(sent.keys() - publishing):
+            at = warehouse.started_at(failed[0])
+            records.write_metric(warehouse.metrics, records.FAILED_TASKS, dict.fromkeys(failed, 1), at)
         if passed:
             self._publish(enriched.where(F.col("run").isin(passed)), passed, scratch)
 
-    def _judge(self, rows: DataFrame, enriched: DataFrame) -> tuple[list[str], list[str]]:
+    def _judge(self, rows: DataFrame, runs: list[str]) -> tuple[list[str], list[str]]:
         """Record each run's gate outcome; return the runs that passed and those that did not."""
-        outcomes = rules.evaluate(enriched, rules.load_rules(), by=["run"])
-        has_ids = dict(rows.groupBy("run").agg(F.count("employeeid") > 0).collect())
-        for run in (run for run, any_id in has_ids.items() if not any_id):
-            of_nobody = rules.evaluate(enriched.limit(0), rules.load_rules())
+        outcomes = rules.evaluate(rows, rules.load_rules(), by=["run"])
+        with_ids = {row.run for row in rows.select("run").distinct().collect()}
+        for run in set(runs) - with_ids:
+            of_nobody = rules.evaluate(rows.limit(0), rules.load_rules())
             outcomes = outcomes.unionByName(of_nobody.withColumn("run", F.lit(run)))
 
         stored = records.write_outcomes(self.warehouse.outcomes, outcomes, GATE_CONTEXT)
-        current = stored.where(F.col("run").isin(list(has_ids)))
-        verdicts = dict(current.select("run", "gate_passed").collect())
+        verdicts = dict(stored.where(F.col("run").isin(runs)).select("run", "gate_passed").collect())
         passed = sorted(run for run, verdict in verdicts.items() if verdict)
         return passed, sorted(verdicts.keys() - set(passed))
 
@@ -89,8 +128,7 @@ class DeliveryLoader(StreamJob):
             newest = scratch.keep(latest(newest, ["employeeid"], ["last_run"]))
         if PROFILES in self.sinks:
             profiles = as_profiles(newest).withColumnRenamed("last_run", "LastRun")
-            profiles = conform(profiles, STORED_PROFILE)
-            upsert(warehouse.profiles, profiles, PROFILE_KEYS, version=["LastRun"])
+            warehouse.profiles.put(conform(profiles, STORED_PROFILE), version=["LastRun"])
         if LAKE in self.sinks:
             lake_rows = as_lake_rows(newest, warehouse.started_at(runs[0]))
             upsert(warehouse.lake, lake_rows, ["employeeid"], version=["last_run"], rows_move=True)
@@ -111,6 +149,24 @@ def load_new_deliveries(
     DeliveryLoader(warehouse, read_lookups, "updates", sinks).catch_up(updates)
 
 
+def ingest(warehouse: Warehouse, data_dir: str) -> list[str]:
+    """``load_new_deliveries``, and name the files that were changed after they had been taken.
+
+    A stream takes each path once, so such a change has not been loaded. It is reported at every start
+    until the file is put back; send corrections as a new delivery.
+    """
+    spark, bookmark = warehouse.spark, Bookmark(warehouse, "ingest")
+    with Scratch(spark) as scratch:
+        listed = list_files(spark, f"{data_dir}/{{raw_employees,employee_updates}}.parquet")
+        pending = scratch.keep(bookmark.pending(listed))
+        load_new_deliveries(warehouse, data_dir)
+        bookmark.record(pending.where(~F.col("changed")), bookmark.next_start(), committed=True)
+        changed = sorted(row.path for row in pending.where("changed").collect())
+    for path in changed:
+        log.warning("%s has changed since it was loaded, and the change has not been taken", path)
+    return changed
+
+
 def incremental_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export and then the deliveries into an empty profile store, and return the store."""
     warehouse = Warehouse.scratch(spark, read_table(spark, data_dir, "raw_employees"))

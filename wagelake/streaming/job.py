@@ -1,23 +1,16 @@
 """What the streaming jobs have in common.
 
-Most of them must count a row however late it comes, so no watermark could ever close a window, and
-Spark's state store would grow for ever. They keep their state in warehouse tables instead, and a
-micro-batch rewrites only the partitions that it touches. Spark commits a micro-batch after its
-writes and repeats it after a stop, so every write here can be repeated without harm.
+They must count a row however late it comes, so no watermark could ever close a window, and Spark's
+state store would grow for ever. They keep their state in warehouse tables instead (``journal``). Spark
+commits a micro-batch after its writes and repeats it after a stop, so every write can be repeated.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wagelake import schemas
-from wagelake.operators.joins import join_on
 from wagelake.scratch import Scratch
-from wagelake.sinks.table import Layout, Partition, PartitionedTable
 from wagelake.sinks.warehouse import Warehouse
 
 
@@ -52,59 +45,3 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Apply everything that is not yet committed, then stop."""
         self.start(stream).awaitTermination()
-
-
-def by_day(columns: StructType) -> Layout:
-    return Layout(schemas.schema(columns, day=schemas.DATE), ("day",))
-
-
-def running_by_day(columns: StructType) -> Layout:
-    """The layout of a table for ``accumulate``."""
-    return by_day(schemas.schema(columns, batch_id=schemas.LONG))
-
-
-def by_day_and_batch(columns: StructType) -> Layout:
-    """The layout of a log: a repeated micro-batch overwrites its own folders and no others."""
-    return Layout(schemas.schema(columns, day=schemas.DATE, batch_id=schemas.LONG), ("day", "batch_id"))
-
-
-def with_day(rows: DataFrame, timestamp: str) -> DataFrame:
-    return rows.withColumn("day", F.col(timestamp).cast("date"))
-
-
-def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-def accumulate(
-    table: PartitionedTable,
-    partials: DataFrame,
-    keys: Sequence[str],
-    merges: dict[str, Callable[[str], Column]],
-    batch_id: int,
-) -> set[Partition]:
-    """Merge a micro-batch's aggregates into running ones exactly once; return the days touched.
-
-    Each row remembers the last micro-batch that changed it, and ignores that one if it comes again.
-    """
-    keys = [*keys, "day"]
-    touched = table.partitions_of(partials)
-    if touched.isdisjoint(table.partitions()):
-        table.write(with_batch(partials, batch_id))
-    else:
-        stored = table.read(touched)
-        applied = stored.where(F.col("batch_id") >= batch_id).select(*keys)
-        fresh = with_batch(join_on(partials, applied, keys, "left_anti"), batch_id)
-        merged = [merge(name).alias(name) for name, merge in (merges | {"batch_id": F.max}).items()]
-        table.replace(stored.unionByName(fresh).groupBy(*keys).agg(*merged))
-    return touched
-
-
-def unlogged(rows: DataFrame, log: PartitionedTable, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """The rows whose ``keys`` no earlier micro-batch has logged.
-
-    Rows with the same keys must share their ``day``, as only this micro-batch's days are searched.
-    """
-    days = [row.day for row in rows.select("day").distinct().collect()]
-    earlier = log.read_where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-    return join_on(rows, earlier.select(*keys), keys, "left_anti")

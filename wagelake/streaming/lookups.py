@@ -13,12 +13,13 @@ from wagelake.functions.text import empty_as_null
 from wagelake.operators.joins import lookup
 from wagelake.operators.profiles import answer_lookups
 from wagelake.operators.skew import settled
-from wagelake.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP
+from wagelake.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch
 from wagelake.sinks.warehouse import PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table, stream_table
-from wagelake.streaming.job import StreamJob, by_day, by_day_and_batch, unlogged, with_batch, with_day
-from wagelake.streaming.spans import refresh_chains, with_chain_start
+from wagelake.streaming.job import StreamJob
+from wagelake.streaming.journal import Journal
+from wagelake.streaming.spans import with_chain_start
 
 SESSION_GAP_SECONDS = 30 * 60
 BULK_READ_IDS = 25
@@ -33,73 +34,66 @@ class LookupResponder(StreamJob):
 
     name = "lookup_responses"
     RESPONSES = schemas.schema(
-        request_id=LONG, status=INT, name=TEXT, jobtitle=TEXT, salary=DOUBLE, body=TEXT
+        request_id=LONG, status=INT, name=TEXT, jobtitle=TEXT, salary=DOUBLE, body=TEXT, requested_at=TIMESTAMP
     )
 
     def __init__(self, warehouse: Warehouse, read_items: Callable[[DataFrame], DataFrame] | None = None):
         super().__init__(warehouse)
         self.read_items = read_items or partial(warehouse.read, PROFILE_TABLE)
-        self.responses = warehouse.table("lookup_responses", by_day_and_batch(self.RESPONSES))
+        self.responses = Journal(warehouse, "lookup_responses", self.RESPONSES, "requested_at")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        requests = with_day(batch, "requested_at").select("request_id", "employee_id", "day")
-        distinct = scratch.keep(requests.distinct())
-        new = scratch.keep(unlogged(distinct, self.responses, ["request_id"], batch_id))
+        requests = scratch.keep(batch.select("request_id", "employee_id", "requested_at").distinct())
+        new = scratch.keep(self.responses.unseen(requests, ["request_id"], batch_id))
         items = self.read_items(new.select(employee_pk("employee_id")))
         responses = answer_lookups(new, items).select(
             "request_id",
             "status",
             *(F.col("profile")[field].alias(field.lower()) for field in ("Name", "JobTitle", "Salary")),
             "body",
-            "day",
+            "requested_at",
         )
-        self.responses.write(with_batch(responses, batch_id))
+        self.responses.append(responses, batch_id)
 
     def result(self) -> DataFrame:
-        return self.responses.read().select(*self.RESPONSES.names).drop("body")
+        return self.responses.read().drop("body", "requested_at")
 
 
 class LookupSessions(StreamJob):
-    """Each caller's sessions, which end after half an hour without a request."""
+    """Each caller's sessions, which end after half an hour without a request.
+
+    Requests in the same half hour of the clock always share a session. So the stream keeps one summary
+    per caller, half hour and requested id, and sessions are chained from those when they are read. A
+    late request then costs no more than any other, even of a caller who never pauses.
+    """
 
     name = "lookup_sessions"
-    SESSIONS = schemas.schema(
-        caller=TEXT,
-        started_at=TIMESTAMP,
-        ended_at=TIMESTAMP,
-        requests=LONG,
-        distinct_ids=LONG,
-        bulk_read=BOOLEAN,
+    SEEN = schemas.schema(request_id=LONG, requested_at=TIMESTAMP)
+    READS = schemas.schema(
+        caller=TEXT, slot=TIMESTAMP, employee_id=TEXT, requests=LONG, first=TIMESTAMP, last=TIMESTAMP
     )
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.log = warehouse.table("lookup_log", by_day_and_batch(schemas.TABLES["lookup_requests"]))
-        self.sessions = warehouse.table("lookup_sessions", by_day(self.SESSIONS))
+        self.seen = Journal(warehouse, "lookup_request_ids", self.SEEN, "requested_at")
+        merges = {"requests": "sum", "first": "min", "last": "max"}
+        self.reads = Journal(warehouse, "lookup_reads", self.READS, "slot", merges)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        requests = with_day(batch.where(F.col("caller").isNotNull()), "requested_at").distinct()
-        new = scratch.keep(unlogged(scratch.keep(requests), self.log, ["request_id"], batch_id))
-        self.log.write(with_batch(new, batch_id))
-        refresh_chains(
-            self.sessions, self.log, new, ["caller"], "requested_at", SESSION_GAP_SECONDS, self.build, scratch
-        )
-
-    @staticmethod
-    def build(requests: DataFrame) -> DataFrame:
-        """Sessions of distinct requests, without sorting any caller's requests.
-
-        Requests in the same half hour of the clock always share a session, so only each caller's
-        half hours are put in order, however busy the caller is.
-        """
+        requests = scratch.keep(batch.where(F.col("caller").isNotNull()).distinct())
+        new = scratch.keep(self.seen.unseen(requests, ["request_id"], batch_id))
+        self.seen.append(new, batch_id)
         slot = period_start("requested_at", SESSION_GAP_SECONDS).alias("slot")
-        reads = settled(
-            requests.groupBy("caller", slot, empty_as_null("employee_id").alias("employee_id")).agg(
-                F.count("*").alias("requests"),
-                F.min("requested_at").alias("first"),
-                F.max("requested_at").alias("last"),
-            )
+        reads = new.groupBy("caller", slot, empty_as_null("employee_id").alias("employee_id")).agg(
+            F.count("*").alias("requests"),
+            F.min("requested_at").alias("first"),
+            F.max("requested_at").alias("last"),
         )
+        self.reads.append(reads, batch_id)
+
+    def result(self) -> DataFrame:
+        """Only each caller's half hours are put in order, however busy the caller is."""
+        reads = settled(self.reads.read())
         slots = reads.groupBy("caller", "slot").agg(
             F.min("first").alias("first"), F.max("last").alias("last")
         )
@@ -116,9 +110,6 @@ class LookupSessions(StreamJob):
             )
         )
 
-    def result(self) -> DataFrame:
-        return self.sessions.read().select(*self.SESSIONS.names)
-
 
 def stream_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the stream of lookup requests from the existing profile store."""

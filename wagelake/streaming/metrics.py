@@ -1,34 +1,33 @@
 """Streams of monitoring points: five-minute sums, alarm episodes and the reconciliation watch."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake import schemas
 from wagelake.functions.dates import seconds
+from wagelake.operators.joins import lookup
 from wagelake.operators.ordered import with_next_event
-from wagelake.plans.monitoring.alarms import WINDOW_KEYS, alarm_windows, breaches
+from wagelake.plans.monitoring.alarms import alarm_windows, breaches
 from wagelake.plans.monitoring.dashboard import ROLLUP_PERIOD
 from wagelake.schemas import LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch
 from wagelake.sinks.records import QUARANTINED_ROWS, RECONCILIATION_MISMATCH
-from wagelake.sinks.table import Layout, Partition
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import stream_table
-from wagelake.streaming.job import (
-    StreamJob,
-    accumulate,
-    by_day,
-    running_by_day,
-    with_batch,
-    with_day,
-)
-from wagelake.streaming.spans import refresh_chains, with_chain_start
+from wagelake.streaming.job import StreamJob
+from wagelake.streaming.journal import Journal, RevisedJournal, epoch_second, periods_of, within
+from wagelake.streaming.spans import with_chain_start
 
 HOUR = 3600
+_END_OF_TIME = 253_402_300_799
+
+_TOTAL_AND_PEAK = {"total": "sum", "peak": "max"}
+
 
-_TOTAL_AND_PEAK = {"total": F.sum, "peak": F.max}
+def window_journal(warehouse: Warehouse, name: str) -> Journal:
+    """The running ``alarm_windows`` of a stream."""
+    columns = schemas.schema(alarm=TEXT, dimension=TEXT, window_start=TIMESTAMP, total=LONG, peak=LONG)
+    return Journal(warehouse, name, columns, "window_start", _TOTAL_AND_PEAK)
 
 
 class MetricRollup(StreamJob):
@@ -45,13 +44,13 @@ class MetricRollup(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.sums = warehouse.table("metric_sums", running_by_day(self.SUMS))
-        late_layout = Layout(schemas.schema(schemas.METRIC_POINT, batch_id=LONG), ("batch_id",))
-        self.late_points = warehouse.table("late_metric_points", late_layout)
+        merges = dict.fromkeys(("total", "points", "late_points"), "sum")
+        self.sums = Journal(warehouse, "metric_sums", self.SUMS, "window_start", merges)
+        self.late_points = Journal(warehouse, "late_metric_points", schemas.METRIC_POINT, "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         late = F.col("received_at") > F.col("ts") + seconds(HOUR)
-        self.late_points.write(with_batch(scratch.keep(batch.where(late)), batch_id))
+        self.late_points.append(scratch.keep(batch.where(late)), batch_id)
         partials = (
             batch.withColumn("window_start", F.window("ts", ROLLUP_PERIOD)["start"])
             .groupBy(*self.KEYS)
@@ -61,12 +60,10 @@ class MetricRollup(StreamJob):
                 F.count_if(late).alias("late_points"),
             )
         )
-        partials = scratch.keep(with_day(partials, "window_start"))
-        merges = dict.fromkeys(("total", "points", "late_points"), F.sum)
-        accumulate(self.sums, partials, self.KEYS, merges, batch_id)
+        self.sums.append(scratch.keep(partials), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sums.read().select(*self.SUMS.names)
+        return self.sums.read()
 
 
 class AlarmEpisodes(StreamJob):
@@ -74,7 +71,6 @@ class AlarmEpisodes(StreamJob):
 
     name = "alarm_episodes"
     KEYS = ("alarm", "dimension")
-    WINDOWS = schemas.schema(alarm=TEXT, dimension=TEXT, window_start=TIMESTAMP, total=LONG, peak=LONG)
     EPISODES = schemas.schema(
         alarm=TEXT,
         dimension=TEXT,
@@ -86,15 +82,32 @@ class AlarmEpisodes(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.windows = warehouse.table("alarm_windows", running_by_day(self.WINDOWS))
-        self.episodes = warehouse.table("alarm_episodes", by_day(self.EPISODES))
+        self.windows = window_journal(warehouse, "alarm_windows")
+        self.episodes = RevisedJournal(warehouse, "alarm_episodes", self.EPISODES, "ended_at")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        partials = scratch.keep(with_day(alarm_windows(batch), "window_start"))
-        accumulate(self.windows, partials, WINDOW_KEYS, _TOTAL_AND_PEAK, batch_id)
-        refresh_chains(
-            self.episodes, self.windows, partials, self.KEYS, "window_start", 0, self.build, scratch
+        """Rebuild the episodes that the new points touch, from those episodes' periods alone."""
+        # Most points are zeros, which change neither a sum nor the peak of a breaching period.
+        partials = scratch.keep(alarm_windows(batch).where((F.col("total") != 0) | (F.col("peak") > 0)))
+        self.windows.append(partials, batch_id)
+        reach = partials.groupBy(*self.KEYS).agg(
+            F.min("window_start").alias("since"), (F.max("window_start") + seconds(HOUR)).alias("until")
         )
+        reach, found = scratch.keep_and_measure(reach, since=F.min(epoch_second("since")))
+        onwards = [] if found["since"] is None else [(found["since"], _END_OF_TIME)]
+        stored = lookup(self.episodes.read(onwards, before_batch=batch_id), reach, self.KEYS, "inner", nulls_match=True)
+        touched = scratch.keep(stored.where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))))
+
+        stretches = reach.union(touched.select(*self.KEYS, "started_at", "ended_at")).groupBy(*self.KEYS)
+        stretches, found = scratch.keep_and_measure(
+            stretches.agg(F.min("since").alias("since"), F.max("until").alias("until")),
+            since=F.min(epoch_second("since")),
+            until=F.max(epoch_second("until")),
+        )
+        history = self.windows.read([(found["since"], found["until"])] if onwards else [])
+        history = lookup(history, stretches, self.KEYS, "inner", nulls_match=True)
+        rebuilt = self.build(history.where(F.col("window_start").between(F.col("since"), F.col("until"))))
+        self.episodes.append(scratch.keep(self.episodes.revision(touched, rebuilt)), batch_id)
 
     @classmethod
     def build(cls, windows: DataFrame) -> DataFrame:
@@ -124,8 +137,8 @@ class ReconciliationWatch(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.points = warehouse.table("watched_points", running_by_day(self.POINTS))
-        self.runs = warehouse.table("watched_runs", by_day(self.RUNS))
+        self.points = Journal(warehouse, "watched_points", self.POINTS, "ts", _TOTAL_AND_PEAK)
+        self.runs = RevisedJournal(warehouse, "watched_runs", self.RUNS, "ts")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         partials = (
@@ -133,13 +146,14 @@ class ReconciliationWatch(StreamJob):
             .groupBy(*self.KEYS)
             .agg(F.sum("value").alias("total"), F.max("value").alias("peak"))
         )
-        partials = scratch.keep(with_day(partials, "ts"))
-        touched = accumulate(self.points, partials, self.KEYS, _TOTAL_AND_PEAK, batch_id)
-        if touched:
-            # A check shortly after midnight can serve a run of the day before.
-            days = touched | _shifted(touched, -1)
-            runs = self.match(self.points.read(days | _shifted(days, 1)))
-            self.runs.write(with_day(runs, "ts").where(self.runs.lies_in(days)))
+        partials = scratch.keep(partials)
+        self.points.append(partials, batch_id)
+        # A new check can serve the runs of the hour before it, and a run needs the hour after it.
+        periods = periods_of(partials, "ts", before=HOUR)
+        points = scratch.keep(self.points.read([(first, last + HOUR) for first, last in periods]))
+        judged = self.match(points).where(within(periods, epoch_second("ts")))
+        stored = self.runs.read(periods, before_batch=batch_id)
+        self.runs.append(scratch.keep(self.runs.revision(stored, judged)), batch_id)
 
     @staticmethod
     def match(points: DataFrame) -> DataFrame:
@@ -162,10 +176,6 @@ class ReconciliationWatch(StreamJob):
         return self.runs.read().select(*self.RUNS.names)
 
 
-def _shifted(days: set[Partition], by: int) -> set[Partition]:
-    return {(str(date.fromisoformat(day) + timedelta(days=by)),) for (day,) in days}
-
-
 def stream_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric points into five-minute sums, counting late points apart."""
     job = MetricRollup(Warehouse.scratch(spark))

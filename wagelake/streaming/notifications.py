@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wagelake import schemas
-from wagelake.functions.dates import utc_instant
+from wagelake.functions.dates import seconds
+from wagelake.operators.joins import join_on
 from wagelake.plans.monitoring.alarms import WINDOW_KEYS, alarm_windows, breaches
 from wagelake.schemas import LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import stream_table
-from wagelake.streaming.job import StreamJob, by_day_and_batch, unlogged, with_batch, with_day
+from wagelake.streaming.job import StreamJob
+from wagelake.streaming.journal import Journal, periods_of
+from wagelake.streaming.metrics import window_journal
+
+CLOCK_SKEW_SECONDS = 300
 
 
 class AlarmNotifier(StreamJob):
     """Appends a notification when a period first breaches, with its statistic at that moment.
 
-    Open periods live in Spark's state store, so a micro-batch rewrites no table. Every period lies
-    within an hour of the clock and closes with it, once a point that is ``lateness`` newer has been
-    seen. Nobody should be woken for a closed period; ``AlarmEpisodes`` still counts its late points.
+    There is no watermark, so no point can close a period for others, and a late point still counts.
+    A point dated over five minutes after its own arrival has a wrong clock. It would use up the one
+    notification of a period that is still to come, so it goes to ``future_metric_points`` instead.
     """
 
     name = "alarm_notifications"
@@ -27,30 +31,28 @@ class AlarmNotifier(StreamJob):
         alarm=TEXT, dimension=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, statistic=LONG
     )
 
-    def __init__(self, warehouse: Warehouse, lateness: str = "1 hour"):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.lateness = lateness
-        self.sent = warehouse.table("alarm_notifications", by_day_and_batch(self.NOTIFICATIONS))
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        timed = stream.withColumn("instant", utc_instant("ts")).withWatermark("instant", self.lateness)
-        periods = alarm_windows(timed, also_by=[F.window("instant", "1 hour")])
-        return super().start(breaches(periods), every)
+        self.windows = window_journal(warehouse, "notified_windows")
+        self.sent = Journal(warehouse, "alarm_notifications", self.NOTIFICATIONS, "window_start")
+        self.set_aside = Journal(warehouse, "future_metric_points", schemas.METRIC_POINT, "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        breaching = scratch.keep(with_day(batch, "window_start"))
-        new = scratch.keep(unlogged(breaching, self.sent, WINDOW_KEYS, batch_id))
-        self.sent.write(with_batch(new, batch_id))
+        ahead = F.coalesce(F.col("ts") > F.col("received_at") + seconds(CLOCK_SKEW_SECONDS), F.lit(False))
+        self.set_aside.append(scratch.keep(batch.where(ahead)), batch_id)
+        partials = scratch.keep(alarm_windows(batch.where(~ahead)))
+        self.windows.append(partials, batch_id)
+
+        nearby = self.windows.read(periods_of(partials, "window_start"))
+        breaching = scratch.keep(join_on(breaches(nearby), partials.select(*WINDOW_KEYS), WINDOW_KEYS, "left_semi"))
+        self.sent.append(scratch.keep(self.sent.unseen(breaching, WINDOW_KEYS, batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sent.read().select(*self.NOTIFICATIONS.names)
+        return self.sent.read()
 
 
 def stream_alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the metric points and send one notification for each period that breaches an alarm.
-
-    A first start takes all points together, before there is a watermark, so none of them is late.
-    """
+    """Stream the metric points and send one notification for each period that breaches an alarm."""
     job = AlarmNotifier(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, data_dir, "metric_points"))
     return job.result()

@@ -10,7 +10,6 @@ from wagelake.functions import pay
 from wagelake.operators.versions import ARRIVAL, latest
 from wagelake.schemas import INT, LONG, TEXT
 from wagelake.scratch import Scratch
-from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import Layout
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import read_table, stream_table
@@ -22,7 +21,7 @@ class DepartmentPayroll(StreamJob):
 
     A maximum cannot be taken back by subtracting, so totals are derived from a narrow table of
     current rows. That also makes repeated and out-of-order changes harmless. Each of its buckets
-    keeps subtotals, so a micro-batch reads only the buckets that it has changes for.
+    keeps subtotals, so a micro-batch reads only the buckets that it has changes for, and appends to them.
     """
 
     name = "department_payroll"
@@ -33,8 +32,7 @@ class DepartmentPayroll(StreamJob):
     def __init__(self, warehouse: Warehouse, read_departments: Callable[[], DataFrame]):
         super().__init__(warehouse)
         self.read_departments = read_departments
-        current = Layout.keyed(self.CURRENT, "employeeid", warehouse.buckets)
-        self.current = warehouse.table("current_pay", current)
+        self.current = warehouse.store("current_pay", self.CURRENT, ["employeeid"])
         subtotals = Layout(schemas.schema(self.FIGURES, deptid=LONG, bucket=INT), ("bucket",))
         self.subtotals = warehouse.table("payroll_subtotals", subtotals)
         self.totals = warehouse.table("department_payroll", Layout.keyed(self.TOTALS, "deptid", 1))
@@ -42,9 +40,9 @@ class DepartmentPayroll(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         changes = batch.where(pay.is_paid_employee()).select(*self.CURRENT.names)
         newest = scratch.keep(latest(changes, ["employeeid"], ARRIVAL))
-        upsert(self.current, newest, ["employeeid"], version=ARRIVAL)
+        self.current.put(newest, version=ARRIVAL)
 
-        changed = self.current.read(self.current.partitions_of(newest))
+        changed = self.current.read(newest.select("employeeid"))
         self.subtotals.write(
             changed.groupBy("bucket", "deptid").agg(
                 F.count("*").alias("headcount"),

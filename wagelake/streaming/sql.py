@@ -32,7 +32,10 @@ SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, metric, dimension,
 FROM (SELECT *, received_at > ts + INTERVAL 1 HOUR AS late FROM metric_points) GROUP BY ALL
 """
 
-STREAM_ALARM_NOTIFICATIONS = METRIC_ALARMS
+STREAM_ALARM_NOTIFICATIONS = f"""
+WITH plausible AS (SELECT * FROM metric_points WHERE ts <= received_at + INTERVAL 5 MINUTE)
+SELECT * FROM (WITH metric_points AS (SELECT * FROM plausible) SELECT * FROM ({METRIC_ALARMS}))
+"""
 
 STREAM_ALARM_EPISODES = f"""
 WITH marked AS (
