@@ -29,11 +29,17 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t'sEΣ.1́ "))), max_size=5))
+@given(st.lists(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t'sEÞß×Éÿ,<Σ.1́ "))), max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoder, texts):
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
+def test_every_early_letter_is_encoded_alike_in_every_case_and_ending(encoder):
+    forms = ("{}", "a{}b,", "{}'s", "A{}!?'", "<|endoftext|>{}.", "{}<|endoftext|>", "{}<|ENDOFTEXT|>")
+    texts = [" ".join(form.format(chr(point)) for form in forms) for point in range(0x250)]
+    assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
+
+
 @pytest.mark.parametrize(("name", "wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_small_batches_and_a_full_word_table_change_no_id(monkeypatch, name, wordwise):
     monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 2_000)

@@ -6,6 +6,7 @@ Token ids travel through Spark as binary values of little-endian unsigned 32-bit
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -15,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from wagelake.llm.arrays import byte_lengths, expand_ranges, slices_by_weight, starts_of
+from wagelake.llm.arrays import binary_runs, byte_lengths, expand_ranges, joined_bytes, slices_by_weight, starts_of
 from wagelake.llm.inputs import share_import_path
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -25,8 +26,9 @@ END_ID = 1
 TOKEN = np.dtype("<u4")
 
 _BYTES_AT_ONCE = 6 << 20
+_EXPANDED_AT_ONCE = 1 << 18
 _WORDS_AT_ONCE = 1_000
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _LONGEST_REMEMBERED = 64
 
 # Steps of a tokenizer that treat each word alike whatever stands beyond the white space around it.
@@ -38,6 +40,12 @@ _SPLIT_WORDS = {
     "behavior": "Removed",
     "invert": True,
 }
+_TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+
+# The letters of ASCII and Latin-1. Composing leaves them alone, and lower-casing changes one byte.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_IS_PLAIN = np.isin(np.arange(256), list(_PLAIN_LETTERS.encode()))
+_LOWER_CASE = np.frombuffer(bytes.maketrans(_PLAIN_LETTERS.encode(), _PLAIN_LETTERS.lower().encode()), np.uint8)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -60,17 +68,22 @@ class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated.
 
     If the tokenizer drops white space and never looks across it, each distinct word is encoded once
-    and remembered, in a table of bounded size. Other tokenizers get whole texts.
+    and remembered, in a table of bounded size. If it also lower-cases and parts letters from
+    punctuation, ``Word``, ``word,`` and ``word.`` share one entry. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
+        steps = json.loads(definition) | {"model": None}
+        self.wordwise, self._stemwise = _encodes_words_alone(steps), _encodes_stems_alone(steps)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.wordwise = _encodes_words_alone(json.loads(definition))
+        # A lower-case run of plain letters needs neither normalising nor splitting.
+        self._for_stems = Tokenizer(self._tokenizer.model)
+        self._for_stems.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._words = pa.array([], pa.string())
         self._lengths = np.zeros(0, np.int32)
-        self._ids = np.zeros(0, TOKEN)
+        self._ids = np.zeros(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0)))
 
     def encode(self, texts: pa.Array, end_id: int | None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield ``(rows, ids, lengths)`` for runs of non-null texts, with ``end_id`` after each text."""
@@ -81,54 +94,79 @@ class Encoder:
             yield rows, ids, lengths
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-        lengths = np.fromiter(map(len, encoded), np.int64)
-        return np.concatenate([np.array(ids, TOKEN) for ids in encoded]), lengths
+        encoded = [np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN) for text in texts]
+        return np.concatenate(encoded), np.fromiter(map(len, encoded), np.int64)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        starts, lengths, ids = self._look_up(words.dictionary)
-        word = words.indices.to_numpy()
-        lengths = lengths[word]
+        parts = self._stems_and_endings(words.dictionary).dictionary_encode()
+        part_ids, part_lengths = _gather(*self._look_up(parts.dictionary), parts.indices.to_numpy())
+        ids, lengths = _gather(part_ids, part_lengths[::2] + part_lengths[1::2], words.indices.to_numpy())
         text_bounds = starts_of(lengths)[starts_of(pc.list_value_length(split).to_numpy())]
-        return ids[expand_ranges(starts[word], lengths)], np.diff(text_bounds)
-
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the ids of each distinct word start, how many there are, and the array they are in."""
+        return ids.astype(TOKEN), np.diff(text_bounds)
+
+    def _stems_and_endings(self, words: pa.Array) -> pa.Array:
+        """Two parts per word: its plain letters in lower case and the punctuation after them, or itself and ''."""
+        data, lengths = joined_bytes(words), byte_lengths(words)
+        stems = lengths
+        if self._stemwise:
+            trimmed = pc.ascii_rtrim(words, string.punctuation)
+            plain = _is_plain(trimmed)
+            data = np.where(np.repeat(plain, lengths), _LOWER_CASE[data], data)
+            stems = np.where(plain, byte_lengths(trimmed), lengths)
+        return binary_runs(data, np.column_stack([stems, lengths - stems]).ravel()).view(pa.string())
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some distinct words, one word after the other, and how many each has."""
         position = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         known = np.flatnonzero(position >= 0)
-        entry = np.full(len(words), -1)
-        entry[position[known]] = known
-        missing = np.flatnonzero(entry < 0)
-        entry[missing] = len(self._words) + np.arange(len(missing))
-
-        new_words = words.take(missing)
-        new_ids, new_lengths = self._encode_words(new_words)
-        lengths, ids = np.concatenate([self._lengths, new_lengths]), np.concatenate([self._ids, new_ids])
-        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            short = byte_lengths(new_words) <= _LONGEST_REMEMBERED
-            self._words = pa.concat_arrays([self._words, new_words.filter(short)])
-            self._lengths = np.concatenate([self._lengths, new_lengths[short]])
-            self._ids = np.concatenate([self._ids, new_ids[np.repeat(short, new_lengths)]])
-        return starts_of(lengths)[entry], lengths[entry], ids
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unknown = np.ones(len(words), bool)
+        unknown[position[known]] = False
+        plain = _is_plain(words) & self._stemwise
+        places, found = [position[known]], [_gather(self._ids, self._lengths, known)]
+        for tokenizer, chosen in ((self._for_stems, plain), (self._tokenizer, ~plain)):
+            places.append(np.flatnonzero(unknown & chosen))
+            found.append(self._learn(words.take(places[-1]), tokenizer))
+        return _gather(*map(np.concatenate, zip(*found)), np.argsort(np.concatenate(places)))
+
+    def _learn(self, words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [self._ids[:0]], [self._lengths[:0]]
         for start in range(0, len(words), _WORDS_AT_ONCE):
             some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN))
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self._ids.dtype))
             lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).astype(np.int32))
-        return np.concatenate(ids), np.concatenate(lengths)
+        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
+        if len(words) and self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            short = byte_lengths(words) <= _LONGEST_REMEMBERED
+            self._words = pa.concat_arrays([self._words, words.filter(short)])
+            self._lengths = np.concatenate([self._lengths, lengths[short]])
+            self._ids = np.concatenate([self._ids, ids[np.repeat(short, lengths)]])
+        return ids, lengths
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    def steps(stage: dict | None, members: str) -> list[dict]:
-        return [] if stage is None else stage.get(members, [stage])
+def _gather(ids: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the consecutive runs of ids, in the order in which they are chosen."""
+    starts = starts_of(lengths)
+    pieces = (chosen[first : first + _EXPANDED_AT_ONCE] for first in range(0, len(chosen), _EXPANDED_AT_ONCE))
+    return np.concatenate([ids[:0], *(ids[expand_ranges(starts[some], lengths[some])] for some in pieces)]), lengths[chosen]
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    bounds = starts_of(byte_lengths(words))
+    others = np.flatnonzero(~_IS_PLAIN[joined_bytes(words)])
+    return (np.diff(np.searchsorted(others, bounds)) == 0) & (np.diff(bounds) > 0)
+
+
+def _steps(definition: dict) -> tuple[list[dict], list[dict]]:
+    """The normalizers and the pre-tokenizers, each in their order."""
+    stages = ((definition.get("normalizer"), "normalizers"), (definition.get("pre_tokenizer"), "pretokenizers"))
+    return tuple([] if stage is None else stage.get(members, [stage]) for stage, members in stages)
 
-    normalizers = steps(definition.get("normalizer"), "normalizers")
-    splitters = steps(definition.get("pre_tokenizer"), "pretokenizers")
+
+def _encodes_words_alone(definition: dict) -> bool:
+    normalizers, splitters = _steps(definition)
     return (
         all(step["type"] in _WORDWISE_NORMALIZERS or step == _COLLAPSE_SPACE for step in normalizers)
         and bool(splitters)
@@ -136,3 +174,14 @@ def _encodes_words_alone(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(len(token["content"].split()) == 1 for token in definition.get("added_tokens", []))
     )
+
+
+def _encodes_stems_alone(definition: dict) -> bool:
+    normalizers, splitters = _steps(definition)
+    added = [token["content"] for token in definition.get("added_tokens", [])]
+    return (
+        normalizers == [{"type": "NFC"}, _COLLAPSE_SPACE, {"type": "Lowercase"}]
+        and splitters == [_SPLIT_WORDS, _TO_BYTES]
+        # Such a token cannot occur in letters that are followed by nothing but punctuation.
+        and all(token[0] in string.punctuation and token.strip(string.punctuation) for token in added)
+    )
