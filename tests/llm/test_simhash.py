@@ -85,7 +85,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_fingerprints_agree_with_sparks_own_hash(spark):
     rows = table(spark, [(1, "Just Three words")])
-    simhash.share_import_path(spark)
+    simhash.prepare_workers(spark)
     assert rows.select(simhash.simhash("text") == F.xxhash64(F.lower("text"))).first()[0]
 
 

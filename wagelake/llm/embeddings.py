@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wagelake.llm import graph
 from wagelake.llm.arrays import expand_ranges, slices_by_weight
-from wagelake.llm.inputs import share_import_path
+from wagelake.llm.inputs import prepare_workers
 from wagelake.llm.tiles import compare_in_tiles, sides
 from wagelake.operators.joins import lookup
 from wagelake.scratch import Scratch, materialize
@@ -62,7 +62,7 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     spark = vectors.sparkSession
-    share_import_path(spark)
+    prepare_workers(spark)
     rows = _keyed(vectors, id_column, vector_column, label_column)
     members = materialize(rows.select("id", "vector_key"))
     distinct, size = Scratch(spark).keep_and_measure(
@@ -127,7 +127,7 @@ def measure_recall(
     The true links come from comparing each query with every row of its label, in blocks. ``result``
     is that of ``near_duplicate_vectors``, on rows with unique ids. With no true link, recall is 1.
     """
-    share_import_path(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     rows = _keyed(vectors, id_column, vector_column, label_column, queries.alias("probing"))
     entries = rows.where(F.col("vector_key").isNotNull()).select(
         "label",

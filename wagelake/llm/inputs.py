@@ -16,6 +16,13 @@ SCHEMAS = {
 }
 
 _BYTES_PER_CORE = 3 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
+# One allocator for Arrow and numpy, which hands large blocks back as soon as they are freed.
+_WORKER_ALLOCATOR = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(8 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 << 20),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,13 +48,20 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if small and len(rows.inputFiles()) < cores else rows
 
 
-def share_import_path(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the application found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package, and keep their memory small.
+
+    A worker outlives its task, and would keep the peak of every allocator of every job that it has run.
+    Unless the session has settings of its own, it gets 12 MB batches and one allocator for its workers.
 
-    That is enough on one machine or with a shared installation. Other clusters need the package
-    installed on the executors, or given to ``spark-submit --py-files``.
+    Workers look for the package where the application found it. That is enough on one machine or with
+    a shared installation. Other clusters need it installed, or given to ``spark-submit --py-files``.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
+    for name, value in _WORKER_ALLOCATOR.items():
+        environment.setdefault(name, value)
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     root = str(Path(__file__).resolve().parents[2])
     if root not in folders:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.llm.arrays import byte_lengths, slices_by_weight, starts_of
-from wagelake.llm.inputs import on_all_cores, share_import_path, whole_text
+from wagelake.llm.inputs import on_all_cores, prepare_workers, whole_text
 from wagelake.llm.words import NGRAM_BITS, NGRAM_ORDERS, SCRIPTS, Words
 
 UNDETERMINED = "und"
@@ -28,7 +28,7 @@ _SCRIPT_SHARE = 0.01
 # The weight of the n-grams of all languages together in the model of each.
 _BACKGROUND = 0.02
 _WRONG_SCRIPT = 1000.0
-_CELLS_AT_ONCE = 12 << 20
+_CELLS_AT_ONCE = 6 << 20
 _RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -66,7 +66,7 @@ def train_language_model(
     labels are refused. Rows without a label, or labelled ``und``, teach nothing, and a language whose
     texts have no letter is not learnt. With no language at all, the model answers ``und``.
     """
-    share_import_path(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     label = F.col(label_column).cast("string")
     labelled = docs.where(label != UNDETERMINED).select(label.alias("label"), whole_text(text_column).alias("text"))
     sizes = dict(labelled.groupBy("label").count().orderBy("label").take(max_languages + 1))
@@ -141,7 +141,7 @@ def keep_languages(
 
 def _identify(docs: DataFrame, model: LanguageModel, penalty: float, text_column: str) -> Column:
     spark = docs.sparkSession
-    share_import_path(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(_RESULT)

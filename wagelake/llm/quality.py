@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wagelake.llm import byte_cnn
 from wagelake.llm.arrays import byte_lengths, joined_bytes, slices_by_weight
 from wagelake.llm.byte_cnn import ByteCnn, Chunks
-from wagelake.llm.inputs import share_import_path, whole_text
+from wagelake.llm.inputs import prepare_workers, whole_text
 
 THRESHOLD = 0.7
 _BYTES_AT_ONCE = 4 << 20
@@ -71,7 +71,7 @@ def keep_good_quality(
 
 
 def _score(docs: DataFrame, model: ByteCnn, text_column: str) -> Column:
-    share_import_path(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:

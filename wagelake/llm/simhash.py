@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wagelake.llm import graph, pigeonhole
 from wagelake.llm.arrays import expand_ranges, slices_by_weight, starts_of
-from wagelake.llm.inputs import on_all_cores, share_import_path
+from wagelake.llm.inputs import on_all_cores, prepare_workers
 from wagelake.llm.pigeonhole import BITS, CELL_BITS, PigeonholeIndex, bits_of
 from wagelake.llm.tiles import compare_in_tiles, sides
 from wagelake.operators.joins import lookup
@@ -83,7 +83,7 @@ def near_duplicates(
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
-    share_import_path(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = on_all_cores(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column)))
     prints = materialize(texts.select("id", simhash(text_column, shingle_words).alias("fingerprint")))
     return fingerprint_components(prints, max_distance).select(
@@ -136,7 +136,7 @@ def fingerprint_components(
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"The distance must be from 0 to {BITS // 2 - 1} bits")
     spark = prints.sparkSession
-    share_import_path(spark)
+    prepare_workers(spark)
     named = prints.where(F.col("id").isNotNull())
     distinct = materialize(
         named.groupBy("fingerprint").agg(F.min("id").alias("node"), (F.max("id") > F.min("id")).alias("shared"))

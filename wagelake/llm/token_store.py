@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wagelake.files import Folder
 from wagelake.llm import blobs
 from wagelake.llm.arrays import binary_runs, slices_by_weight, starts_of
-from wagelake.llm.inputs import share_import_path, whole_text
+from wagelake.llm.inputs import prepare_workers, whole_text
 from wagelake.llm.tokens import END_ID, encoder_for, share_tokenizer
 from wagelake.llm.wavelet import Shard, WaveletMatrix
 
@@ -88,7 +88,7 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, path: str):
         blobs.require_complete(spark, path)
-        share_import_path(spark)
+        prepare_workers(spark)
         self._spark, self._path = spark, path
         self._names = [name for name in Folder(spark, path).names() if name.endswith(_SUFFIX)]
         self._bounds = starts_of([int(name.removesuffix(_SUFFIX).split("-")[2]) for name in self._names])

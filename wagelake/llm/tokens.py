@@ -19,14 +19,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from wagelake.llm.arrays import binary_runs, byte_lengths, expand_ranges, joined_bytes, slices_by_weight, starts_of
-from wagelake.llm.inputs import share_import_path
+from wagelake.llm.inputs import prepare_workers
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 TOKEN = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 6 << 20
-_EXPANDED_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 4 << 20
+_EXPANDED_AT_ONCE = 1 << 16
 _WORDS_AT_ONCE = 1_000
 _REMEMBERED_BYTES = 32 << 20
 _LONGEST_REMEMBERED = 64
@@ -54,7 +54,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("Name a tokenizer file, or set TOKENIZER_DIR")
         path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    share_import_path(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
@@ -94,7 +94,8 @@ class Encoder:
             yield rows, ids, lengths
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN) for text in texts]
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        encoded = [np.array(encoding.ids, TOKEN) for encoding in encodings]
         return np.concatenate(encoded), np.fromiter(map(len, encoded), np.int64)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +151,8 @@ def _gather(ids: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[n
     """Some of the consecutive runs of ids, in the order in which they are chosen."""
     starts = starts_of(lengths)
     pieces = (chosen[first : first + _EXPANDED_AT_ONCE] for first in range(0, len(chosen), _EXPANDED_AT_ONCE))
-    return np.concatenate([ids[:0], *(ids[expand_ranges(starts[some], lengths[some])] for some in pieces)]), lengths[chosen]
+    gathered = [ids[expand_ranges(starts[some], lengths[some])] for some in pieces]
+    return np.concatenate([ids[:0], *gathered]), lengths[chosen]
 
 
 def _is_plain(words: pa.Array) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wagelake.files import OwnFolder
 from wagelake.llm import blobs
-from wagelake.llm.inputs import on_all_cores, share_import_path, whole_text
+from wagelake.llm.inputs import on_all_cores, prepare_workers, whole_text
 from wagelake.llm.warc_records import BLANK_LINE, Record, ending_in_zero, gzip_member, inflate_members, split_records
 from wagelake.operators.joins import lookup
 from wagelake.scratch import materialize, new_folder
@@ -137,7 +137,7 @@ def normalise(
     streamed by one task and may be of any size, and may already have several members. An empty source
     gives no file. A damaged one fails the job with its name, and nothing is published.
     """
-    share_import_path(spark)
+    prepare_workers(spark)
     # The text source inflates as it reads and passes bytes through, so it serves as a byte stream.
     pieces = spark.read.text(source, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True)
     pieces = pieces.select(F.col("_metadata.file_path").alias("source"), F.col("value").cast("binary").alias("piece"))
@@ -210,7 +210,7 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
     ``payload_digest`` (base-32 SHA-1) and ``payload_bytes`` are measured on the payload that was read.
     A revisit has a null payload, and takes them from its headers, which describe the full payload.
     """
-    share_import_path(spark)
+    prepare_workers(spark)
     files = blobs.read_files(spark, path, f"*{_ARCHIVE}").withColumn("offset", F.lit(0))
     return files.mapInArrow(partial(_read_members, payloads), _RECORD_SCHEMA)
 
@@ -218,7 +218,7 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
 def fetch_records(path: str, entries: DataFrame) -> DataFrame:
     """The records that some rows of ``read_index`` point to, once each, without inflating any others."""
     spark = entries.sparkSession
-    share_import_path(spark)
+    prepare_workers(spark)
     places = entries.groupBy(F.col("archive").alias("file")).agg(F.collect_set(F.struct("offset", "length")).alias("at"))
     files = blobs.read_files(spark, path, f"*{_ARCHIVE}").join(materialize(places), "file")
     members = F.transform(
