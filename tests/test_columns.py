@@ -95,3 +95,14 @@ def test_the_latest_row_is_taken_whole(spark):
     rows = frame(spark, [dict(zip(names, row)) for row in values], "employeeid int, at int, text string")
     assert set(latest(rows, ["employeeid"], ["at"]).collect()) == set(values[2:])
     assert occurring_once(rows).collect() == [(2, None, "only")]
+
+
+def test_typo_keys_are_equal_exactly_where_the_shortened_texts_are(spark):
+    texts = ["", "a", "aa", "ab", "ba", "abab", "aabb", "🙂b", "ab" * 600 + "c", "ab" * 300 + "b" + "ab" * 299 + "c"]
+    keyed = with_typo_keys(frame(spark, [{"text": text} for text in [*texts, None]], "text string"), "text").collect()
+    keys = {text: {row.typo_key for row in keyed if row.text == text} for text in texts}
+    shortened = {text: {text[:n] + text[n + 1 :] for n in range(len(text) + 1)} for text in texts}
+    assert len(keyed) == sum(len(text) + 1 for text in texts)
+    for one in texts:
+        for other in texts:
+            assert len(keys[one] & keys[other]) == len(shortened[one] & shortened[other])

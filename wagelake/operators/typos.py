@@ -9,11 +9,29 @@ def with_typo_keys(rows: DataFrame, text: str) -> DataFrame:
 
     Two texts that differ by one added, lost or changed character, or by two swapped neighbours,
     share a key. Near matches can thus be found by grouping instead of by comparing pairs.
+
+    A key is the XOR of a hash of each character with its place (Zobrist, 1970). Dropping the next
+    character instead changes two of those terms, so all keys of a text are one running XOR, and a
+    title of thousands of characters does not cost its length squared.
     """
-    kept = F.col("_kept")
-    shortened = F.concat(F.left(text, kept), F.substr(text, kept + 2))
-    variants = rows.withColumn("_kept", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return variants.withColumn("typo_key", F.xxhash64(shortened)).drop("_kept")
+    letters, keys = F.col("_letters"), F.col("_keys")
+
+    def term(letter: Column, place: Column) -> Column:
+        return F.when(letter.isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(letter, place))
+
+    def change(letter: Column, place: Column) -> Column:
+        return term(letter, place).bitwiseXOR(term(F.get(letters, place + 1), place))
+
+    def run_on(sums: Column, power: Column) -> Column:
+        stride = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda value, place: value.bitwiseXOR(F.zeroifnull(F.get(sums, place - stride))))
+
+    shifted = F.transform(letters, lambda _, place: term(F.get(letters, place + 1), place))
+    without_first = F.aggregate(shifted, F.lit(0).cast("long"), lambda key, value: key.bitwiseXOR(value))
+    changes = F.concat(F.array(without_first), F.transform(letters, change))
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(keys))).cast("int"))
+    split = rows.withColumn("_letters", F.array_remove(F.split(text, ""), "")).withColumn("_keys", changes)
+    return split.withColumn("typo_key", F.explode(F.aggregate(powers, keys, run_on))).drop("_letters", "_keys")
 
 
 def within_one_typo(one: Column, other: Column) -> Column:
