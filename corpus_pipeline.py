@@ -4,14 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 every stage's result as Parquet to the shared folder, so a lost executor repeats one stage at most.
 All stages but the last return rows of ``docs`` unchanged, extra columns included. An empty table
 passes through as an empty table. The operators' docstrings give the details of each case.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR NEW_OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.llm import language, mixing, packing, quality, simhash
 from wagelake.llm.inputs import on_all_cores, read_corpus_table
-from wagelake.scratch import materialize
+from wagelake.scratch import materialize, release_scratch
+from wagelake.session import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    spark = session_builder().getOrCreate()
+    try:
+        packing.assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
