@@ -136,7 +136,8 @@ def test_verification_from_a_later_session(spark, command, warehouse, data, tmp_
     assert verify("--output", tmp_path / "verdict") == 2
     assert spark.read.parquet(str(tmp_path / "verdict")).collect() == [(3, 2, 1, 0, 2, 0, False)]
     assert verify("--threshold", 0.5) == 0
-    for check, shown in {"view": "employees_parquet", "partitions": "2024", "masking": "email", "salaries": "true"}.items():
+    checks = {"view": "employees_parquet", "partitions": "2024", "masking": "email", "salaries": "true"}
+    for check, shown in checks.items():
         capsys.readouterr()
         assert verify("--only", check) == 0 and shown in capsys.readouterr().out
     assert data_files(warehouse.lake) | data_files(warehouse.profiles) == files
@@ -174,7 +175,8 @@ def test_files_corrected_in_place_are_reloaded_and_others_are_not(command, wareh
 
 def test_a_screened_source_is_monitored_run_by_run_and_only_once(spark, command, warehouse, data, tmp_path):
     changes = [(1, employee(1)), (1, employee(3)), (2, employee(4, salary=-1)), (3, employee(5, salary=0))]
-    add_file(data, "employee_updates", [row | {"delivery": n, "line_id": line} for line, (n, row) in enumerate(changes)])
+    updates = [row | {"delivery": delivery, "line_id": line} for line, (delivery, row) in enumerate(changes)]
+    add_file(data, "employee_updates", updates)
     screening = ["screen", "--data-dir", str(data), "--release-to", str(tmp_path / "screened")]
     assert cli.run(spark, cli.build_parser().parse_args(screening)) == 0
     withheld = json.loads((tmp_path / "screened" / "withheld.json").read_text())

@@ -102,7 +102,8 @@ def test_a_breach_is_notified_once_and_a_wrong_clock_mutes_nothing(spark, wareho
 
 def test_late_points_join_and_split_episodes_in_their_table(spark, warehouse):
     job, found = AlarmEpisodes(warehouse), []
-    for number, points in enumerate([[point(0, 1), point(1, 5), point(3, 2), point(900, 1)], [point(2, 1)], [point(1, -5)]]):
+    batches = [[point(0, 1), point(1, 5), point(3, 2), point(900, 1)], [point(2, 1)], [point(1, -5)]]
+    for number, points in enumerate(batches):
         with Scratch(spark) as scratch:
             job.apply(frame(spark, points, "metric_points"), number, scratch)
         episodes = spark.table(f"{warehouse.database}.alarm_episodes").orderBy("started_at").collect()

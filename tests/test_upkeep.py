@@ -72,7 +72,8 @@ def ids_in_files(warehouse) -> set[int]:
     root = Path(urlparse(warehouse.root.path).path)
     files = [file for table in ("employees*", "profiles") for file in root.glob(f"{table}/**/part-*")]
     tables = (pq.ParquetFile(file).read() for file in files)
-    return {n for table in tables for name in table.column_names if name.lower() == "employeeid" for n in table[name].to_pylist()}
+    columns = (table[name] for table in tables for name in table.column_names if name.lower() == "employeeid")
+    return {number for column in columns for number in column.to_pylist()}
 
 
 @pytest.mark.parametrize("stopped", [False, True])
@@ -82,7 +83,8 @@ def test_erasure_after_compaction_leaves_the_person_in_no_file(spark, loaded, st
             lake.compact(loaded)
     else:
         lake.compact(loaded)
-    loaded.profiles.put(frame(spark, [loaded.profiles.read().where("EmployeeID = 1").first().asDict()], loaded.profiles.layout.data_schema))
+    store = loaded.profiles
+    store.put(frame(spark, [store.read().where("EmployeeID = 1").first().asDict()], store.layout.data_schema))
     erasure.file_requests(loaded, requests(spark, PENDING=[1]))
     assert erasure.erase(loaded) == 1
     assert ids_in_files(loaded) == {2, 3, 4}

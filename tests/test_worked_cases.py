@@ -11,8 +11,8 @@ from wagelake.queries import QUERIES
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def query(name: str, *columns: str, options: dict = {}, **tables) -> list[tuple]:
-        result = QUERIES[name](spark, write_tables(tmp_path / "data", **tables), **options)
+    def query(name: str, *columns: str, options: dict | None = None, **tables) -> list[tuple]:
+        result = QUERIES[name](spark, write_tables(tmp_path / "data", **tables), **(options or {}))
         return sorted(map(tuple, result.select(*columns or result.columns).collect()), key=str)
 
     return query
@@ -23,7 +23,8 @@ def day(number: int) -> datetime:
 
 
 def update(delivery: int, line_id: int, exported: int | None, number: int = 1, **changes) -> dict:
-    return employee(number, **changes) | {"delivery": delivery, "line_id": line_id, "exported_at": exported and day(exported)}
+    arrival = {"delivery": delivery, "line_id": line_id, "exported_at": exported and day(exported)}
+    return employee(number, **changes) | arrival
 
 
 def in_lake(number: int, **changes) -> dict:
@@ -41,7 +42,8 @@ def test_an_outlier_is_over_five_deviations_from_its_titles_median(run):
 
 
 def test_recent_hires_start_on_new_years_day_and_overtake_strictly(run):
-    hires = [("2025-01-01", 100), ("2025-06-01 09:00", 140), ("2024-12-31", 120), ("2020-01-01", 119), ("2020-01-01", 41)]
+    hires = [("2025-01-01", 100), ("2025-06-01 09:00", 140)]
+    hires += [("2024-12-31", 120), ("2020-01-01", 119), ("2020-01-01", 41)]
     rows = [employee(n, hiredate=hired, salary=salary) for n, (hired, salary) in enumerate(hires)]
     rows += [employee(8, hiredate="2025-02-30", salary=1), employee(9, jobtitle="No newcomers")]
     assert run("pay_compression", raw_employees=rows) == [("Agent", 2, 3, 120.0, 119.0, 120 / 119, 2)]
@@ -150,9 +152,13 @@ def test_a_failed_lookup_gets_its_cause(run):
 
 
 def test_drift_must_be_strictly_above_a_tenth(run):
-    export = [employee(n, salary=10 * n + 10, city="Oakby" if n < 3 else "Elmford", state=str(n // 5)) for n in range(10)]
-    updates = [update(1, n, 1, salary=None if n < 2 else 100, city="Oakby" if n < 4 else "Elmford", state=None if n < 3 else "0") for n in range(10)]
-    found = run("delivery_drift", "column_name", "null_share", "distance", "drifted", raw_employees=export, employee_updates=updates)
+    def people(salaries: list, cities: list, states: list) -> list[dict]:
+        return [update(1, 1, 1, salary=a, city=b, state=c) for a, b, c in zip(salaries, cities, states, strict=True)]
+
+    export = people(list(range(10, 101, 10)), ["Oakby"] * 3 + ["Elmford"] * 7, ["QA"] * 5 + ["QB"] * 5)
+    updates = people([None] * 2 + [100] * 8, ["Oakby"] * 4 + ["Elmford"] * 6, [None] * 3 + ["QA"] * 7)
+    shown = ("column_name", "null_share", "distance", "drifted")
+    found = run("delivery_drift", *shown, raw_employees=export, employee_updates=updates)
     assert [row for row in found if row[0] in ("city", "jobtitle", "salary", "state")] == [
         ("city", 0.0, 0.1, False),
         ("jobtitle", 0.0, 0.0, False),
@@ -164,9 +170,10 @@ def test_drift_must_be_strictly_above_a_tenth(run):
 def test_an_erased_manager_is_hidden_on_the_rows_of_their_staff(run):
     managers = [MANAGERS[0] | {"manageremail": " PAT1@example.test"}, MANAGERS[1] | {"manageremail": ""}]
     export = [employee(1), employee(2, email=" "), employee(3), employee(None, managerid=11)]
-    requests = [{"employeeid": n, "status": status} for n, status in [(1, "COMPLETED"), (2, "PENDING"), (3, "REJECTED")]]
+    requests = [{"employeeid": n, "status": status} for n, status in enumerate(["COMPLETED", "PENDING", "REJECTED"], 1)]
     tables = {"raw_managers": managers, "erasure_requests": requests, "employee_updates": [update(1, 1, 1)]}
-    assert run("erasure_suppression", "employeeid", "manager", "managername", "manager_hidden", raw_employees=export, **tables) == [
+    shown = ("employeeid", "manager", "managername", "manager_hidden")
+    assert run("erasure_suppression", *shown, raw_employees=export, **tables) == [
         (3, None, None, True),
         (None, "Ada Quill", "Bo Marsh", False),
     ]

@@ -115,6 +115,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the release checklist on a published warehouse, or one of its checks."""
     warehouse = _warehouse(spark, args)
+    # This refuses a folder that holds no lake, before a check can make an empty one there.
     warehouse.read(LAKE_TABLE)
     result = verification.CHECKS[args.only](warehouse) if args.only else verification.verify(warehouse, args.threshold)
     _emit(result, args)

@@ -16,7 +16,7 @@ _UNKNOWN_SIZE = 2**63 - 1
 _SAMPLED_BYTES = 256 << 20
 
 # A frame with this column stands for a larger one: each of its rows for so many rows.
-WEIGHT = "_rows"
+WEIGHT = "_stands_for_rows"
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -147,8 +147,9 @@ def reporting_failure(warehouse: Warehouse, run: str) -> Iterator[None]:
         raise
     except Exception:
         now = utc_now()
+        attempt = f"{run}-stopped-{now:%Y%m%dT%H%M%S%f}"
         try:
-            records.write_metric(warehouse.metrics, records.FAILED_TASKS, {f"{run}-stopped-{now:%Y%m%dT%H%M%S%f}": 1}, now)
+            records.write_metric(warehouse.metrics, records.FAILED_TASKS, {attempt: 1}, now)
         except Exception:
             log.exception("Could not record the failure of run %s", run)
         raise

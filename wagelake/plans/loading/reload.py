@@ -21,7 +21,7 @@ def load_changed_files(
     warehouse: Warehouse,
     folder: str,
     read_lookups: Callable[[], tuple[DataFrame, DataFrame]],
-    csv_options: Mapping[str, str | bool] = {},
+    csv_options: Mapping[str, str | bool] | None = None,
 ) -> str:
     """Merge, whole, the headed CSV files that are new or have changed since they were committed.
 
@@ -39,7 +39,7 @@ def load_changed_files(
         start = bookmark.next_start()
         log.info("Start %d takes %d files", start, len(paths))
 
-        reader = spark.read.options(header=True, enforceSchema=False, **csv_options)
+        reader = spark.read.options(header=True, enforceSchema=False, **(csv_options or {}))
         landed = reader.csv(folder, schemas.EMPLOYEE, pathGlobFilter="*.csv", recursiveFileLookup=True)
         rows = scratch.keep(landed.where(F.col("_metadata.file_path").isin(paths)))
         passed = passes_gate(Inputs(rows, *read_lookups()), warehouse, f"landing-{start}", mode=MERGE, number=start)

@@ -125,7 +125,9 @@ def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
     names = [field.name for field in FIELDS]
     comparable = records.where(reduce(or_, (_is_complete(*rule) for rule in RULES)))
     firsts = comparable.groupBy(*names).agg(
-        F.min("employeeid").alias("employeeid"), F.min_by("node", "employeeid").alias("node"), F.count("*").alias("copies")
+        F.min("employeeid").alias("employeeid"),
+        F.min_by("node", "employeeid").alias("node"),
+        F.count("*").alias("copies"),
     )
     firsts = scratch.keep(firsts)
     hubs = scratch.keep(firsts.where(F.col("copies") > 1).select(*names, F.col("node").alias("hub")))
@@ -164,7 +166,8 @@ def _block_members(records: DataFrame) -> DataFrame:
         block = F.when(_is_complete(exact, near), F.xxhash64(F.lit(number), *exact))
         open_fields = [field.name for field in FIELDS if field.name not in exact]
         further = F.array(*(F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)) for name in open_fields))
-        return F.struct(block.alias("block"), (F.col(near) if near else F.lit("")).alias("near"), further.alias("further"))
+        text = F.col(near) if near else F.lit("")
+        return F.struct(block.alias("block"), text.alias("near"), further.alias("further"))
 
     blocks = F.inline(F.array(*(entry(number, *rule) for number, rule in enumerate(RULES))))
     entries = records.select("employeeid", "node", blocks).where(F.col("block").isNotNull())

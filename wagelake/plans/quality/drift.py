@@ -25,7 +25,8 @@ def measure_drift(export: DataFrame, updates: DataFrame, threshold: float = 0.1)
     with Scratch(export.sparkSession) as scratch:
         expected = scratch.keep(_value_counts(export).withColumnRenamed("count", "export_count"))
         found = scratch.keep(_value_counts(updates, "delivery"))
-        export_sizes = _sizes(expected, "export_count", "column_name").toDF("column_name", "export_rows", "export_nulls")
+        export_sizes = _sizes(expected, "export_count", "column_name")
+        export_sizes = export_sizes.withColumnsRenamed({"rows": "export_rows", "nulls": "export_nulls"})
         sizes = scratch.keep(lookup(_sizes(found, "count", *_RESULT), export_sizes, "column_name"))
 
         is_salary = F.col("column_name") == "salary"

@@ -1,7 +1,18 @@
 """What the quality and reconciliation queries return, in DuckDB SQL."""
 
 from wagelake import schemas
-from wagelake.plans.sql import CLEAN, GATE, IDENTIFIED, LAKE, PROFILES, UNIQUE, enriched, gate_passes, is_clear, leading_date
+from wagelake.plans.sql import (
+    CLEAN,
+    GATE,
+    IDENTIFIED,
+    LAKE,
+    PROFILES,
+    UNIQUE,
+    enriched,
+    gate_passes,
+    is_clear,
+    leading_date,
+)
 
 RECONCILE_COUNTS = f"""
 SELECT *, source_count - sink_count AS gap, coalesce(gap / nullif(source_count, 0), 0) AS gap_pct,

@@ -41,4 +41,5 @@ class Bookmark:
         return compared.where(differs).select("path", *_STAMP, F.col("taken").isNotNull().alias("changed"))
 
     def record(self, files: DataFrame, start: int, *, committed: bool) -> None:
-        self.table.write(files.select("path", *_STAMP).withColumns({"committed": F.lit(committed), "start": F.lit(start)}))
+        outcome = {"committed": F.lit(committed), "start": F.lit(start)}
+        self.table.write(files.select("path", *_STAMP).withColumns(outcome))

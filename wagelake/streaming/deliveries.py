@@ -21,6 +21,7 @@ from wagelake.plans.loading.batch import (
     quarantine_runs,
     reporting_failure,
 )
+from wagelake.schemas import BOOLEAN, INT, LONG
 from wagelake.scratch import Scratch
 from wagelake.sinks import records, sources
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
@@ -34,8 +35,7 @@ from wagelake.streaming.job import StreamJob
 log = logging.getLogger(__name__)
 
 _DELIVERED = Layout(
-    schemas.schema(employeeid=schemas.LONG, salary_negative=schemas.BOOLEAN, delivery=schemas.INT, batch_id=schemas.LONG),
-    ("delivery", "batch_id"),
+    schemas.schema(employeeid=LONG, salary_negative=BOOLEAN, delivery=INT, batch_id=LONG), ("delivery", "batch_id")
 )
 
 

@@ -65,10 +65,10 @@ class Journal:
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, columns: StructType, time: str, merges: Mapping[str, str] = {}
+        self, warehouse: Warehouse, name: str, columns: StructType, time: str, merges: Mapping[str, str] | None = None
     ):
-        self.columns, self.time, self.merges = columns.names, time, merges
-        self.keys = [column for column in columns.names if column not in merges]
+        self.columns, self.time, self.merges = columns.names, time, merges or {}
+        self.keys = [column for column in columns.names if column not in self.merges]
         stored = schemas.schema(columns, epoch_second=schemas.LONG, batch_id=schemas.LONG, day=schemas.DATE)
         self.table = warehouse.table(f"{name}_entries" if merges else name, Layout(stored, ("batch_id", "day")))
         if merges:

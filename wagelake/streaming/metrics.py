@@ -96,7 +96,8 @@ class AlarmEpisodes(StreamJob):
         reach, found = scratch.keep_and_measure(reach, since=F.min(epoch_second("since")))
         onwards = [] if found["since"] is None else [(found["since"], _END_OF_TIME)]
         stored = lookup(self.episodes.read(onwards, before_batch=batch_id), reach, self.KEYS, "inner", nulls_match=True)
-        touched = scratch.keep(stored.where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))))
+        reached = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        touched = scratch.keep(stored.where(reached))
 
         stretches = reach.union(touched.select(*self.KEYS, "started_at", "ended_at")).groupBy(*self.KEYS)
         stretches, found = scratch.keep_and_measure(
