@@ -1,8 +1,10 @@
 """Near-duplicate vectors by a pivot-permutation index (Chavez et al., 2008; Amato and Savino, 2008).
 
-A vector is described by its nearest pivots, in order, and is entered in the inverted list of each.
-Vectors that share enough pivots are candidates, and a candidate's cosine is computed exactly. So no
-link is false, but a few near the threshold may be missed; ``measure_recall`` says how many.
+A vector is described by its nearest pivots, in order, and is entered in the inverted lists of the first
+few. Vectors that meet in a list and share enough pivots are candidates, and a candidate's cosine is
+computed exactly. So no link is false, but a few near the threshold may be missed; ``measure_recall``
+says how many. Exact copies are collapsed first. A cluster of m distinct near copies takes m * m
+comparisons, which are spread over tiles and never listed.
 """
 
 import math
@@ -29,16 +31,17 @@ _FOUND_SCHEMA = "vector_key binary, partners long, high long, low long"
 
 @dataclass(frozen=True)
 class PivotSettings:
-    """``nearest`` pivots describe a vector, and candidates share at least ``min_shared`` of them.
+    """Of a vector's ``nearest`` pivots the first ``listed`` index it, and candidates share ``min_shared``.
 
-    There are ``nearest * sqrt(n)`` pivots for n distinct vectors, which balances finding them against
+    There are ``listed * sqrt(n)`` pivots for n distinct vectors, which balances finding them against
     searching their lists. They come from a sample of that size, which is never over ``max_pivots``.
     """
 
-    nearest: int = 10
-    min_shared: int = 2
+    nearest: int = 16
+    listed: int = 7
+    min_shared: int = 3
     max_pivots: int = 32_768
-    block_rows: int = 512
+    block_rows: int = 256
     links_per_task: int = graph.LINKS_PER_TASK
 
 
@@ -57,7 +60,8 @@ def near_duplicate_vectors(
     ``threshold``. Without a label column all rows are compared. The component is the least id that
     links lead to, and that row is kept. A row links with nothing if its id or label is null, or its
     vector is null, empty, zero or has a null or non-finite component. Repeated rows count as links of
-    each other, and rows with one id share a component. Other columns are ignored.
+    each other, and rows with one id share a component. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -85,8 +89,8 @@ def near_duplicate_vectors(
 
     described = materialize(distinct.withColumn("pivots", nearest_pivots("vector")))
     entries = described.withColumns({"length": F.size("vector"), "probing": F.lit(True), "indexed": F.lit(True)})
-    entries = entries.withColumn("pivot", F.explode("pivots"))
-    search = partial(_search_tiles, threshold, settings.min_shared)
+    entries = entries.withColumn("pivot", F.explode(F.slice("pivots", 1, settings.listed)))
+    search = partial(_search_tiles, threshold, settings)
     lists = ["label", "length", "pivot"]
     found = materialize(compare_in_tiles(entries, lists, search, _FOUND_SCHEMA, settings.block_rows))
 
@@ -185,7 +189,7 @@ def _choose_pivots(distinct: DataFrame, total: int, threshold: float, settings:
 
     Several pivots inside one cluster of near copies would give its members different permutations.
     """
-    count = min(settings.max_pivots, max(4 * settings.nearest, round(settings.nearest * math.sqrt(total))))
+    count = min(settings.max_pivots, max(4 * settings.nearest, round(settings.listed * math.sqrt(total))))
     sample = distinct.orderBy("vector_key").limit(count).select("vector").toArrow()["vector"].combine_chunks()
     width = int(np.median(pc.list_value_length(sample).to_numpy())) if len(sample) else 1
     pivots = _unit_rows(np.random.default_rng(0).standard_normal((count, width))).astype(np.float32)
@@ -222,26 +226,24 @@ def _cosines(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.nd
     return _as_matrix(rows["vector"].take(left), width) @ _as_matrix(rows["vector"].take(right), width).T
 
 
-def _candidates(left: np.ndarray, right: np.ndarray, own_pivot: int, min_shared: int) -> np.ndarray:
-    """Which pairs of permutations share enough pivots, ``own_pivot`` being the least of them.
+def _candidates(left: np.ndarray, right: np.ndarray, own_pivot: int, settings: PivotSettings) -> np.ndarray:
+    """Which pairs of permutations share enough pivots, and meet in no list before ``own_pivot``'s.
 
     The second condition gives each pair to exactly one of the lists in which it meets.
     """
-    nearest = left.shape[1]
-    order = right.ravel().argsort()
-    listed, members = right.ravel()[order], order // nearest
-    probes = left.ravel()
-    first = np.searchsorted(listed, probes)
-    counts = np.where(probes == own_pivot, 0, np.searchsorted(listed, probes, side="right") - first)
-    pairs = np.repeat(np.arange(len(probes)) // nearest * len(right), counts)
-    pairs += members[expand_ranges(first, counts)]
-    votes = np.repeat(np.where(probes < own_pivot, -nearest, 1), counts)
-    others = np.bincount(pairs, votes, len(left) * len(right))
-    return others.reshape(len(left), len(right)) >= min_shared - 1
+    nearest, order, probes = left.shape[1], right.ravel().argsort(), left.ravel()
+    held = right.ravel()[order]
+    first = np.searchsorted(held, probes)
+    counts = np.where(probes == own_pivot, 0, np.searchsorted(held, probes, side="right") - first)
+    one, other = np.repeat(np.arange(len(probes)), counts), order[expand_ranges(first, counts)]
+    met_before = (probes[one] < own_pivot) & (np.maximum(one % nearest, other % nearest) < settings.listed)
+    pairs = one // nearest * len(right) + other // nearest
+    further = np.bincount(pairs, np.where(met_before, -nearest, 1), len(left) * len(right))
+    return further.reshape(len(left), len(right)) >= settings.min_shared - 1
 
 
 def _search_tiles(
-    threshold: float, min_shared: int, rows: pa.RecordBatch, bounds: np.ndarray
+    threshold: float, settings: PivotSettings, rows: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Verify each tile's candidates. Emit each vector's number of partners, and a spanning forest."""
     nodes, copies, own = (rows[name].to_numpy() for name in ("node", "copies", "pivot"))
@@ -251,7 +253,7 @@ def _search_tiles(
     for left, right in _tiles(rows, bounds):
         if not len(left) or not len(right):
             continue
-        wanted = _candidates(permutations[left], permutations[right], own[left[0]], min_shared)
+        wanted = _candidates(permutations[left], permutations[right], own[left[0]], settings)
         wanted &= left[:, None] != right
         if not wanted.any():
             continue
