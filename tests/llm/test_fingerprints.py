@@ -59,7 +59,11 @@ def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
 
 
 def test_likeness_estimates_the_shared_paragraphs(spark):
-    pairs = [(lines(n, n + 40), lines(n + shift, n + shift + 40), 1 - shift / 40) for shift in (4, 20, 40) for n in range(0, 2_000, 100)]
+    pairs = [
+        (lines(first, first + 40), lines(first + shift, first + shift + 40), 1 - shift / 40)
+        for shift in (4, 20, 40)
+        for first in range(0, 2_000, 100)
+    ]
     pairs += [("", None, 1.0), ("a\nb", "b\na", 1.0), ("", "a", 0.0)]
     rows = table(spark, pairs, "one string, other string, shared double")
     rows = rows.select("shared", fingerprint("one").alias("one"), fingerprint("other").alias("other"))

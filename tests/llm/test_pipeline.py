@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = {number: ("south" if number % 5 == 0 else "north") for number in range(300)}
     texts = {number: prose(number, 80 + number, name) for number, name in clean.items()}
     bad = {number: junk(number, 150) for number in range(300, 390)}
-    digits = {number: prose(number, 100).translate(str.maketrans("thingerwouasly", "01234567890123")) for number in range(390, 420)}
+    as_digits = str.maketrans("thingerwouasly", "01234567890123")
+    digits = {number: prose(number, 100).translate(as_digits) for number in range(390, 420)}
     texts[299] = prose(299, 6_000)
     copies = {420: texts[1], 421: texts[1].replace(" ", "  "), 422: texts[299] + "ing"}
     rows = [(n, text, clean.get(n), "web", len(text)) for n, text in (texts | bad | digits | copies).items()]

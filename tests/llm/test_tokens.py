@@ -15,6 +15,7 @@ from wagelake.llm.token_store import TokenStore, write_token_store
 from wagelake.llm.tokens import Encoder
 from wagelake.llm.wavelet import Shard, WaveletMatrix
 
+CHARACTERS = st.characters(codec="utf-8") | st.sampled_from(" \n\t'sEÞß×Éÿ,<Σ.1́ ")
 TEXTS = [*ODD_TEXTS, *(prose(seed % 20, 5 + 30 * (seed % 20)) for seed in range(30)), prose(99, 20_000)]
 
 
@@ -29,7 +30,7 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t'sEÞß×Éÿ,<Σ.1́ "))), max_size=5))
+@given(st.lists(st.text(CHARACTERS), max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoder, texts):
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 

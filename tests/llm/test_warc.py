@@ -76,7 +76,12 @@ def test_pages_round_trip_and_copies_become_revisits(spark, tmp_path, both_plans
         return number, "response", None, len(payload), digest(payload), payload
 
     read = warc.read_records(spark, str(tmp_path)).select(
-        warc.page_id_of("record_id"), "record_type", warc.page_id_of("refers_to"), "payload_bytes", "payload_digest", "payload"
+        warc.page_id_of("record_id"),
+        "record_type",
+        warc.page_id_of("refers_to"),
+        "payload_bytes",
+        "payload_digest",
+        "payload",
     )
     wanted = [expected(number, (html or "").encode()) for number, _, html in rows]
     assert sorted(map(tuple, read.collect()), key=str) == sorted(wanted, key=str)
@@ -101,7 +106,12 @@ def test_records_are_found_wherever_the_stream_is_cut():
 # Each of these is corrupted on purpose.
 @pytest.mark.parametrize(
     "stream",
-    [b"<html>", record(0, b"abcdef")[:-7], record(0, b"abc").replace(b": 3", b": 2"), b"WARC/1.0\r\nA: b\r\n\r\n\r\n\r\n"],
+    [
+        b"<html>",
+        record(0, b"abcdef")[:-7],
+        record(0, b"abc").replace(b": 3", b": 2"),
+        b"WARC/1.0\r\nA: b\r\n\r\n\r\n\r\n",
+    ],
 )
 def test_damage_is_refused(stream):
     with pytest.raises(DamagedArchive):

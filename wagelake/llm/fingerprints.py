@@ -78,7 +78,11 @@ def from_hex(digits: Column) -> Column:
 
 
 def with_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add, or replace, the fingerprint of every row. Nothing is shuffled, and null counts as empty."""
+    """Add, or replace, the fingerprint of every row's whole text, without a shuffle.
+
+    Null counts as empty, and repeated rows get equal fingerprints. Other columns pass through, and an
+    empty table gives no rows.
+    """
     return docs.withColumn(name, fingerprint(text_column))
 
 

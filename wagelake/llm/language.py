@@ -119,6 +119,7 @@ def with_language(
     prediction is the language with the most letters, the first in name order on a tie. The score is
     its share of the letters, times the probability that its spans are in it; letters in a script of
     no known language lower it. A text that is null or has no letter is ``und``, with score 0 and no span.
+    A text of any length is labelled whole, other columns pass through, and an empty table gives no rows.
     """
     found = _identify(docs, model, switch_penalty, text_column)
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})

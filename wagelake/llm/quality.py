@@ -57,7 +57,8 @@ def with_quality(
 ) -> DataFrame:
     """Add, or replace, ``score`` (0 to 1) and ``predicted`` (1 if it reaches the threshold, else 0).
 
-    Every row is scored on its own, however long. Null scores as the empty text does.
+    Every row is scored on its own, however long, so equal texts get equal scores. Null scores as the
+    empty text does. Other columns pass through, and an empty table gives no rows.
     """
     scored = docs.withColumn("score", _score(docs, model, text_column))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

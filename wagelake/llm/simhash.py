@@ -79,7 +79,8 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
     component is the least id that links lead to. Null and empty texts share fingerprint zero and are
     linked like any others. Rows with the same id are one document, whose texts all link for it. A row
-    without an id links nothing and has a null component. Other columns are ignored.
+    without an id links nothing and has a null component. A text of any length is hashed whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")

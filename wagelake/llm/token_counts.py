@@ -42,7 +42,7 @@ def length_histogram(
 ) -> DataFrame:
     """One row per distinct encoded ``length``, as ``with_suffix_sums`` describes.
 
-    Every row counts, repeated or not. A null text is empty, an empty table gives no rows, and other
+    Every row counts, whole, repeated or not. A null text is empty, an empty table gives no rows, and other
     columns are ignored.
     """
     texts = on_all_cores(docs.select(F.col(text_column).alias("text")))

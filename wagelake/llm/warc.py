@@ -66,7 +66,8 @@ def write_pages(
     The payload is the html in UTF-8, and null is empty. Of equal payloads of ``min_revisit_bytes`` or
     more, the least id is the response and the other ids are revisits of it, which keep the HTTP header
     but not the body. Repeated rows are each written. A row without an id is always a response, a null
-    url becomes ``about:blank``, and control characters in a url become spaces. Other columns are ignored.
+    url becomes ``about:blank``, and control characters in a url become spaces. Other columns are ignored,
+    a long page is one record, and an empty table gives an archive without records.
     """
     rows = on_all_cores(pages).select(
         F.col(id_column).cast("long").alias("id"),
@@ -219,12 +220,18 @@ def fetch_records(path: str, entries: DataFrame) -> DataFrame:
     """The records that some rows of ``read_index`` point to, once each, without inflating any others."""
     spark = entries.sparkSession
     prepare_workers(spark)
-    places = entries.groupBy(F.col("archive").alias("file")).agg(F.collect_set(F.struct("offset", "length")).alias("at"))
-    files = blobs.read_files(spark, path, f"*{_ARCHIVE}").join(materialize(places), "file")
-    members = F.transform(
-        "at", lambda at: F.struct(at.offset.alias("offset"), F.substring("content", at.offset + 1, at.length).alias("content"))
-    )
-    return files.select("file", F.inline(members)).mapInArrow(partial(_read_members, True), _RECORD_SCHEMA)
+    by_file = entries.groupBy(F.col("archive").alias("file"))
+    places = materialize(by_file.agg(F.collect_set(F.struct("offset", "length")).alias("places")))
+    # Spark lists the files of a scan in any case, and opens only those that this filter names.
+    names = [row.file for row in places.select("file").collect()]
+    files = blobs.read_files(spark, path, f"*{_ARCHIVE}").where(F.col("file").isin(names)).join(places, "file")
+
+    def member(place: Column) -> Column:
+        content = F.substring("content", place.offset + 1, place.length)
+        return F.struct(place.offset.alias("offset"), content.alias("content"))
+
+    members = files.select("file", F.inline(F.transform("places", member)))
+    return members.mapInArrow(partial(_read_members, True), _RECORD_SCHEMA)
 
 
 def _read_members(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,5 +252,5 @@ def _describe(record: Record, with_payload: bool) -> dict:
     if row["record_type"] == "revisit":
         declared = http.get("content-length", "")
         return {**row, "payload_bytes": int(declared) if declared.isdecimal() else None}
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    return {**row, "payload_digest": digest, "payload_bytes": len(payload), "payload": payload if with_payload else None}
+    row["payload_digest"] = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    return {**row, "payload_bytes": len(payload), "payload": payload if with_payload else None}
