@@ -41,6 +41,26 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def sample_by_label(
+    docs: DataFrame, label_column: str, text_column: str, per_label: int, max_labels: int
+) -> tuple[dict[str, int], DataFrame]:
+    """How many rows each label has, in name order, and about ``per_label`` distinct whole texts of each.
+
+    The sample has the columns ``label``, a position in that order, and ``text``. A hash of the text
+    draws it, so copies are drawn together. They then count once: a text that fills a third of the
+    table neither breaks the bound nor drowns the others. Rows without a label are left out.
+    """
+    name = F.col(label_column).cast("string")
+    rows = docs.where(name.isNotNull()).select(name.alias("name"), whole_text(text_column).alias("text"))
+    sizes = dict(rows.groupBy("name").count().orderBy("name").take(max_labels + 1))
+    if len(sizes) > max_labels:
+        raise ValueError(f"{label_column} has more than {max_labels} values")
+    label = (F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("name")) - 1).cast("int")
+    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), label)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), size) < per_label)
+    return sizes, drawn.select(label.alias("label"), "text").distinct()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that lies in so few small files that most cores would get no part of it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

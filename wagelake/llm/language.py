@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.llm.arrays import byte_lengths, slices_by_weight, starts_of
-from wagelake.llm.inputs import on_all_cores, prepare_workers, whole_text
+from wagelake.llm.inputs import prepare_workers, sample_by_label, whole_text
 from wagelake.llm.words import NGRAM_BITS, NGRAM_ORDERS, SCRIPTS, Words
 
 UNDETERMINED = "und"
@@ -61,24 +61,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams and scripts of each language, in a sample of whole labelled texts.
 
-    A hash of the text draws about ``documents_per_language`` of each, or all of a rarer one. Executors
-    do the counting, and only a fixed-size table per language is collected. More than ``max_languages``
-    labels are refused. Rows without a label, or labelled ``und``, teach nothing, and a language whose
-    texts have no letter is not learnt. With no language at all, the model answers ``und``.
+    A hash of the text draws about ``documents_per_language`` of each, or all of a rarer one, and copies
+    count once. Executors do the counting, and only a fixed-size table per language is collected. More
+    than ``max_languages`` labels are refused. Rows without a label, or labelled ``und``, teach nothing,
+    and a language whose texts have no letter is not learnt. With no language at all, the model answers
+    ``und``.
     """
     prepare_workers(docs.sparkSession)
-    label = F.col(label_column).cast("string")
-    labelled = docs.where(label != UNDETERMINED).select(label.alias("label"), whole_text(text_column).alias("text"))
-    sizes = dict(labelled.groupBy("label").count().orderBy("label").take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"{label_column} has more than {max_languages} values")
+    labelled = docs.where(F.col(label_column).cast("string") != UNDETERMINED)
+    sizes, sample = sample_by_label(labelled, label_column, text_column, documents_per_language, max_languages)
 
     counts = np.zeros((len(sizes), _SLOTS))
     if sizes:
-        number = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int")
-        drawn = F.pmod(F.xxhash64("text"), F.element_at(F.lit(list(sizes.values())), number))
-        sample = labelled.where(drawn < documents_per_language).select((number - 1).alias("language"), "text")
-        partial_counts = on_all_cores(sample).mapInArrow(_count_ngrams, "slot long, amount double")
+        partial_counts = sample.mapInArrow(_count_ngrams, "slot long, amount double")
         found = partial_counts.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
         counts.flat[found["slot"].to_numpy()] = found["amount"].to_numpy()
 
@@ -95,7 +90,7 @@ def train_language_model(
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        languages = batch["language"].to_numpy()
+        languages = batch["label"].to_numpy()
         for language in np.unique(languages).tolist():
             texts = batch["text"].filter(languages == language)
             total = totals.setdefault(language, np.zeros(_SLOTS))

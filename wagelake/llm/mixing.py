@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm.inputs import on_all_cores, whole_text
+from wagelake.llm.inputs import on_all_cores, sample_by_label, whole_text
 from wagelake.scratch import materialize
 
 _SMOOTHING = 0.5
@@ -64,30 +64,25 @@ def train_domain_model(
 ) -> DomainModel:
     """Count hashed words by domain, in about ``documents_per_domain`` whole texts of each.
 
-    A hash of the text draws the sample. Rows without a domain are left out, a null text is empty,
-    and more than ``max_domains`` domains are refused. An empty table gives a model with no domain.
+    A hash of the text draws the sample, in which copies count once; the priors count every row. Rows
+    without a domain are left out, a null text is empty, and more than ``max_domains`` domains are
+    refused. An empty table gives a model with no domain.
     """
-    domain = F.col(domain_column).cast("string")
-    rows = labelled.where(domain.isNotNull()).select(domain.alias("domain"), whole_text(text_column).alias("text"))
-    sizes = dict(rows.groupBy("domain").count().orderBy("domain").take(max_domains + 1))
-    if len(sizes) > max_domains:
-        raise ValueError(f"{domain_column} has more than {max_domains} values")
+    sizes, sample = sample_by_label(labelled, domain_column, text_column, documents_per_domain, max_domains)
     if not sizes:
         return DomainModel([], [], [])
 
     buckets = 1 << bucket_bits
-    size = F.element_at(F.lit(list(sizes.values())), F.array_position(F.lit(list(sizes)), F.col("domain")).cast("int"))
-    sample = on_all_cores(rows.where(F.pmod(F.xxhash64("text"), size) < documents_per_domain))
-    words = sample.select("domain", F.explode(_word_buckets("text", buckets)).alias("bucket"))
-    counts = {name: [_SMOOTHING] * buckets for name in sizes}
-    for name, bucket, count in words.groupBy("domain", "bucket").count().collect():
-        counts[name][bucket] += count
+    words = sample.select("label", F.explode(_word_buckets("text", buckets)).alias("bucket"))
+    counts = [[_SMOOTHING] * buckets for _ in sizes]
+    for label, bucket, count in words.groupBy("label", "bucket").count().collect():
+        counts[label][bucket] += count
 
     def logs(amounts: list[float]) -> list[float]:
         total = sum(amounts)
         return [math.log(amount / total) for amount in amounts]
 
-    return DomainModel(list(sizes), logs(list(sizes.values())), [logs(counts[name]) for name in sizes])
+    return DomainModel(list(sizes), logs(list(sizes.values())), list(map(logs, counts)))
 
 
 def with_posteriors(docs: DataFrame, model: DomainModel, text_column: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from wagelake.llm import byte_cnn
 from wagelake.llm.arrays import byte_lengths, joined_bytes, slices_by_weight
 from wagelake.llm.byte_cnn import ByteCnn, Chunks
 from wagelake.llm.inputs import prepare_workers, whole_text
+from wagelake.scratch import Scratch
 
 THRESHOLD = 0.7
 _BYTES_AT_ONCE = 4 << 20
@@ -42,16 +43,29 @@ def train_quality_model(
 
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     texts = texts.where(F.octet_length("text") <= max_bytes).join(F.broadcast(chosen), "id")
-    order = [F.xxhash64("id"), F.xxhash64("text")]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The second limit matters only where ids repeat.
-    sample = texts.orderBy(*order).limit(max_documents).withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-    sample = sample.where(F.col("bytes") <= max_bytes).select("text", "label").toArrow()
+    sample = _first_that_fit(texts, max_documents, max_bytes)
 
     texts = sample["text"].combine_chunks()
     return byte_cnn.train(Chunks(joined_bytes(texts), byte_lengths(texts)), sample["label"].to_numpy(), steps)
 
 
+def _first_that_fit(texts: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """Collect rows, in the order of their hashes, up to both bounds.
+
+    The choice is made on lengths alone, so no task gathers texts that then turn out not to fit.
+    """
+    order = {"id_hash": F.xxhash64("id"), "text_hash": F.xxhash64("text")}
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with Scratch(texts.sparkSession) as scratch:
+        measured = {"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}
+        texts = scratch.keep(texts.withColumns(order | measured))
+        # The limit matters only where ids repeat.
+        sizes = texts.select(*order, *measured).orderBy(*order).limit(max_documents)
+        fitting = sizes.withColumn("bytes", F.sum("bytes").over(so_far)).where(F.col("bytes") <= max_bytes)
+        sample = texts.join(F.broadcast(fitting.select("row")), "row", "left_semi").toArrow()
+    return sample.sort_by([(name, "ascending") for name in order])
+
+
 def with_quality(
     docs: DataFrame, model: ByteCnn, *, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
