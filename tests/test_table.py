@@ -64,6 +64,19 @@ def test_a_partition_left_without_rows_is_dropped_whatever_its_name(spark, table
     assert (None, dept) not in table.partitions()
 
 
+def test_a_whole_folder_is_emptied_at_any_depth_and_its_neighbours_stay(spark, warehouse):
+    table = warehouse.table("deep", Layout(COLUMNS, ("year", "version", "dept")))
+    kept = [(1, 1, 2024, "a"), (2, None, 2024, "a")]
+    gone = [(3, 1, 2024, "b"), (4, 2, 2024, "a"), (5, 2, 2024, None), (6, 1, 2025, "a"), (7, None, 2024, "b")]
+    table.write(rows(spark, *kept, *gone))
+    before = table.revision()
+    assert table.revision() == before
+
+    table.drop_partitions(table.partitions_of(rows(spark, *gone)))
+    assert contents(table) == kept and len(data_files(table)) == 2
+    assert table.revision() != before
+
+
 @pytest.mark.parametrize("step", ["_insert", "drop_partitions"])
 def test_an_interrupted_swap_is_finished_on_opening(spark, warehouse, table, step):
     rewritten = table.read().where(F.col("id") != 2).withColumn("version", F.lit(2))
@@ -111,7 +124,7 @@ def test_an_upsert_moves_rows_and_keeps_the_others(spark, table, both_plans):
     batch = rows(spark, (2, 2, 2024, "a"), (4, 2, 2024, "a"))
     untouched = data_files(table, "year=__HIVE_DEFAULT_PARTITION__")
     for _ in range(2):
-        upsert(table, batch, ["id"], rows_move=True)
+        upsert(table, batch, ["id"], found_in=table.read())
         assert contents(table) == [STORED[0], (2, 2, 2024, "a"), STORED[2], (4, 2, 2024, "a")]
     assert data_files(table, "year=__HIVE_DEFAULT_PARTITION__") == untouched
     assert not list((local_path(table) / "year=2024/dept=b").glob("part-*"))
@@ -119,7 +132,7 @@ def test_an_upsert_moves_rows_and_keeps_the_others(spark, table, both_plans):
 
 def test_an_older_version_gives_way_to_the_stored_one(spark, table):
     batch = rows(spark, (1, 0, 2020, "z"), (2, 5, 2024, "b"))
-    upsert(table, batch, ["id"], version=["version"], rows_move=True)
+    upsert(table, batch, ["id"], version=["version"], found_in=table.read())
     assert contents(table) == [STORED[0], (2, 5, 2024, "b"), STORED[2]]
 
 

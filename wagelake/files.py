@@ -70,6 +70,20 @@ class Folder:
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}")
 
 
+class Notes(Folder):
+    """A text that changes. No file is ever replaced, so each new value is the next numbered one."""
+
+    def last(self) -> str | None:
+        numbers = self._numbers()
+        return self.read_text(numbers[-1]) if numbers else None
+
+    def add(self, text: str) -> None:
+        self.create().write_text(f"{len(self._numbers()):08}", text)
+
+    def _numbers(self) -> list[str]:
+        return [name for name in self.names() if name.isdigit()]
+
+
 class OwnFolder(Folder):
     """A uniquely named folder that this run makes. No other kind of folder can be removed."""
 

@@ -22,7 +22,6 @@ from wagelake.operators.versions import ARRIVAL, latest
 from wagelake.scratch import Scratch
 from wagelake.sinks import records, sources
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
-from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import EmptyBatchError
 from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
 from wagelake.sources.tables import read_input, read_table
@@ -126,7 +125,7 @@ def run_load(
             lake = warehouse.lake
             rows = as_lake_rows(accepted(enriched), at, lake.layout)
             if mode == MERGE:
-                upsert(lake, rows, ["employeeid"], rows_move=True)
+                warehouse.lake_index.merge(rows)
             else:
                 within = lake.partitions() if mode == REBUILD else None
                 lake.replace(rows, within=within, expected_rows=report.published)

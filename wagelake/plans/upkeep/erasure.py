@@ -17,7 +17,7 @@ from wagelake.schemas import LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch, materialize_for_step
 from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import Layout, PartitionedTable
-from wagelake.sinks.warehouse import LAKE_TABLE, PROFILE_TABLE, Warehouse
+from wagelake.sinks.warehouse import LAKE_INDEX_TABLE, LAKE_TABLE, PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
 PENDING, COMPLETED = "PENDING", "COMPLETED"
@@ -47,7 +47,7 @@ def file_requests(warehouse: Warehouse, requests: DataFrame) -> None:
 
 
 def erase(warehouse: Warehouse) -> int:
-    """Remove everyone with a pending request from the lake and the profile store; say how many.
+    """Remove everyone with a pending request from the lake, its index and the profile store; say how many.
 
     Receipts are stored first and requests are closed last. A run that stops in between finds the
     same requests pending, finishes them, and keeps the counts of its first attempt.
@@ -82,6 +82,8 @@ def erase(warehouse: Warehouse) -> int:
                 within=affected,
                 expected_rows=rows.count() - traces.agg(F.sum("count")).first()[0],
             )
+        if warehouse.has(LAKE_INDEX_TABLE):
+            warehouse.lake_index.store.delete(ids)
         store.delete(keys)
 
         remains = _remains(warehouse, ids, scratch)
@@ -97,6 +99,7 @@ def _remains(warehouse: Warehouse, ids: DataFrame, scratch: Scratch) -> dict[str
     """Which of the people each stray folder holds. One that cannot be read may hold them all."""
     places = [
         (LAKE_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
+        (LAKE_INDEX_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
         (PROFILE_TABLE, schemas.schema(pk=TEXT), employee_id_in("pk")),
     ]
     remains = {}

@@ -19,23 +19,24 @@ def upsert(
     keys: Sequence[str],
     *,
     version: Sequence[str] = (),
-    rows_move: bool = False,
+    found_in: DataFrame | None = None,
 ) -> None:
     """Put whole rows, which must be unique on ``keys``. Keys that the batch lacks survive.
 
     With ``version``, a row gives way to a stored one that sorts later on those columns, so batches
-    may arrive in any order. Set ``rows_move`` if a key's partition can change: the table's keys are
-    then searched, and a moved row is taken out of its old partition.
+    may arrive in any order. If a key's partition can change, pass ``found_in``: the keys, partition
+    columns and versions of at least those stored rows that the batch has keys of. That is the table
+    itself, or an index of it. A moved row is then taken out of its old partition.
     """
     if not table.partitions():
         table.write(rows)
         return
 
-    incoming = table.layout.placed(rows)
+    incoming, rows_move = table.layout.placed(rows), found_in is not None
     touched = table.partitions_of(incoming)
     with Scratch(table.spark) as scratch:
         if touched and (version or rows_move):
-            stored = table.read() if rows_move else table.read(touched)
+            stored = found_in if rows_move else table.read(touched)
             age = F.struct(*version) if version else F.lit(0)
             places = stored.select(*keys, *table.layout.partition_by, age.alias("_stored"))
             outdates = F.col("_stored") > F.col("_incoming")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelake import schemas
-from wagelake.files import Folder, OwnFolder
+from wagelake.files import Folder, Notes, OwnFolder
 from wagelake.operators.columns import conform
 from wagelake.operators.skew import is_small
 
@@ -34,6 +34,7 @@ FORMAT_OPTIONS = {
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_FILE = "_layout.json"
+_REVISIONS = "_revisions"
 STAGES = "_stages"
 _VERIFIED = "_verified.json"
 _FINISHED = "_finished"
@@ -146,6 +147,17 @@ class PartitionedTable:
         counts = self.layout.placed(rows).groupBy(*map(F.expr, self._partition_values())).count()
         return {tuple(row[:-1]): row[-1] for row in counts.collect()}
 
+    def partition_of(self) -> Column:
+        """A row's partition, as an array of texts."""
+        return F.expr(f"array({', '.join(self._partition_values())})")
+
+    def revision(self) -> str:
+        """A name for the present contents. From the first call on, every change of them gets a new one."""
+        revisions = Notes(self.spark, f"{self.folder.path}/{_REVISIONS}")
+        if revisions.last() is None:
+            revisions.add(uuid.uuid4().hex)
+        return revisions.last()
+
     def lies_in(self, partitions: Iterable[Partition]) -> Column:
         """Whether a row belongs to one of the partitions. Spark prunes folders by this test."""
         labels = [
@@ -199,7 +211,7 @@ class PartitionedTable:
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, then take them out of the catalog.
 
-        Where all partitions with one value of the first key go, a single statement empties them.
+        Where all partitions below one folder go, such as a year or a month, a single statement empties them.
         """
         known = self.partitions() if partitions else set()
         dropped = known & set(partitions)
@@ -211,8 +223,15 @@ class PartitionedTable:
             given = [f"`{key}` = {sql_text(value)}" for key, value in zip(keys, values)]
             return f"PARTITION ({', '.join([*given, *(f'`{key}`' for key in keys[len(values) :])])})"
 
-        in_use = {None} | {partition[0] for partition in known - dropped}
-        emptied = {partition if partition[0] in in_use else partition[:1] for partition in dropped}
+        depths = range(1, len(keys))
+        in_use = {partition[:depth] for partition in known - dropped for depth in depths}
+
+        def widest_folder(partition: Partition) -> Partition:
+            above = (partition[:depth] for depth in depths)
+            return next((folder for folder in above if None not in folder and folder not in in_use), partition)
+
+        emptied = set(map(widest_folder, dropped))
+        self._begin_revision()
         # Spark fails to overwrite a partition with nothing if a numeric key of it is null. So the
         # statements go to a passing second name for the table, under which all keys are text.
         alias = f"{self.name}_{uuid.uuid4().hex}"
@@ -293,7 +312,13 @@ class PartitionedTable:
     def _staged(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self.layout.stored_schema).parquet(f"{stage.path}/rows")
 
+    def _begin_revision(self) -> None:
+        """This comes before a change, so that one which stops half way has ended the old revision too."""
+        if self.folder.holds(_REVISIONS):
+            Notes(self.spark, f"{self.folder.path}/{_REVISIONS}").add(uuid.uuid4().hex)
+
     def _insert(self, rows: DataFrame) -> None:
+        self._begin_revision()
         if self.layout.bucket_by:
             # With files in key order, Parquet's statistics let a reader skip to a key.
             rows = rows.sortWithinPartitions(*self.layout.partition_by, self.layout.bucket_by)

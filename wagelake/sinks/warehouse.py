@@ -15,11 +15,12 @@ from wagelake.functions.dates import utc_now
 from wagelake.operators.profiles import PROFILE
 from wagelake.operators.skew import input_bytes
 from wagelake.scratch import new_folder, on_release
-from wagelake.sinks import lake, records
+from wagelake.sinks import index, lake, records
 from wagelake.sinks.store import KeyedStore, current_rows, store_layout
 from wagelake.sinks.table import STAGES, Layout, PartitionedTable, sql_text
 
 LAKE_TABLE = "employees"
+LAKE_INDEX_TABLE = "employee_places"
 PROFILE_TABLE = "profiles"
 QUARANTINE_TABLE = "quarantine"
 METRIC_TABLE = "metrics"
@@ -68,6 +69,10 @@ class Warehouse:
     def lake(self) -> PartitionedTable:
         return self.table(LAKE_TABLE, lake.LAKE)
 
+    @property
+    def lake_index(self) -> index.LakeIndex:
+        return index.LakeIndex(self.lake, self.store(LAKE_INDEX_TABLE, index.ENTRY, [index.KEY]))
+
     @property
     def profiles(self) -> KeyedStore:
         return self.store(PROFILE_TABLE, STORED_PROFILE, PROFILE_KEYS)
@@ -98,6 +103,9 @@ class Warehouse:
         layout = store_layout(columns, keys, self.buckets)
         return KeyedStore(self.spark, f"{self.database}.{name}", self._folder(name).path, layout)
 
+    def has(self, name: str) -> bool:
+        return Layout.load(self._folder(name)) is not None
+
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """An existing table's rows as they are now. Nothing is made, registered or repaired.
 

@@ -25,7 +25,6 @@ from wagelake.schemas import BOOLEAN, INT, LONG
 from wagelake.scratch import Scratch
 from wagelake.sinks import records, sources
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
-from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import Layout
 from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
 from wagelake.sources.bookmark import Bookmark, list_files
@@ -130,8 +129,7 @@ class DeliveryLoader(StreamJob):
             profiles = as_profiles(newest).withColumnRenamed("last_run", "LastRun")
             warehouse.profiles.put(conform(profiles, STORED_PROFILE), version=["LastRun"])
         if LAKE in self.sinks:
-            lake_rows = as_lake_rows(newest, warehouse.started_at(runs[0]))
-            upsert(warehouse.lake, lake_rows, ["employeeid"], version=["last_run"], rows_move=True)
+            warehouse.lake_index.merge(as_lake_rows(newest, warehouse.started_at(runs[0])), newer_wins=True)
 
 
 def load_new_deliveries(
@@ -181,7 +179,7 @@ def incremental_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_lake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export and then the deliveries into an empty lake, and return the lake."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, read_table(spark, data_dir, "raw_employees"))
     load_new_deliveries(warehouse, data_dir, [QUARANTINE, LAKE])
     return warehouse.lake.read().select(
         "employeeid", "last_run", *PARTITION_COLUMNS, "salary", "managername", "lastname"
