@@ -65,6 +65,26 @@ def test_the_search_loses_no_link(spark, distance, block_rows, links_per_task):
     assert dict(found.select("id", "component_id").collect()) == dict(zip(ids, expected))
 
 
+def test_copies_stay_out_of_the_graph_unless_an_id_bridges_two_groups(spark, both_plans, monkeypatch):
+    far, farther = 0xFF00, 0xFF0000
+    # Id 50 has three texts, and is the least id of none of them.
+    rows = [(1, 0), (2, far), (3, farther), (4, farther | 1), (5, -1), (50, 0), (50, far), (50, farther | 1), (None, 0)]
+    rows += [(number, -1) for number in range(100, 400)]
+    searched, search = [], graph.components
+
+    def watched(links, links_per_task):
+        searched.extend(map(tuple, links.distinct().collect()))
+        return search(links, links_per_task)
+
+    monkeypatch.setattr(graph, "components", watched)
+    found = simhash.fingerprint_components(table(spark, rows, "id long, fingerprint long"), 2).collect()
+    assert sorted(searched) == [(2, 1), (4, 1), (4, 3)]
+    assert len(found) == len(rows)
+    assert {(row.id, row.component_id) for row in found} == {
+        (number, number and (5 if value == -1 else 1)) for number, value in rows
+    }
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, both_plans):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(5, first), (2, first), (2, first), (9, second), (9, third), (11, third), (None, first), (7, None), (8, "")]

@@ -99,19 +99,15 @@ def near_duplicate_vectors(
     linked = materialize(
         counted.unionByName(own, allowMissingColumns=True)
         .groupBy("vector_key")
-        .agg(F.sum("partners").alias("n_links"), F.min("node").alias("low"))
+        .agg(F.sum("partners").alias("n_links"), F.min("node").alias("node"))
     )
-    members = lookup(members, linked, "vector_key")
-    copies = members.where(F.col("id") > F.col("low")).select(F.col("id").alias("high"), "low")
-    links = materialize(found.where(F.col("high").isNotNull()).select("high", "low").unionByName(copies))
-    labels = graph.components(links, settings.links_per_task).withColumnRenamed("node", "id")
-
-    component = F.coalesce("component", "id")
-    return lookup(members, labels, "id").select(
+    members = lookup(members, linked, "vector_key").select("id", "n_links", F.coalesce("node", "id").alias("node"))
+    links = found.where(F.col("high").isNotNull()).select("high", "low")
+    return graph.with_component(materialize(members), links, settings.links_per_task).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+        "component_id",
+        F.col("component_id").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 

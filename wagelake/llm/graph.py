@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.operators.components import connected_components
+from wagelake.operators.joins import lookup
 from wagelake.scratch import materialize
 
 LINK_SCHEMA = "high long, low long"
@@ -30,6 +31,21 @@ def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes[linked], nodes[least[linked]]
 
 
+def with_component(members: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Add ``component_id`` to stored rows of ``id`` and ``node``, given the ``links`` between nodes.
+
+    A node is the least id among a row's exact copies, and null for a row without an id. Copies stay out
+    of the graph and take their node's component by one join, so the search does not grow with them.
+    Only an id whose rows have different nodes adds links, which make those one component.
+    """
+    ends = members.groupBy("id").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    split = materialize(ends.where(F.col("low") < F.col("high")).select("id", "low"))
+    bridges = lookup(members, split, "id", "inner").where(F.col("node") > F.col("low"))
+    links = links.unionByName(bridges.select(F.col("node").alias("high"), "low").distinct())
+    labelled = lookup(members, components(materialize(links), links_per_task), "node")
+    return labelled.select(*members.columns, F.coalesce("component", "node").alias("component_id"))
+
+
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label the nodes of stored links ``(high, low)`` with the least ``component`` node they reach.
 

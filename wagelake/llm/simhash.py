@@ -147,13 +147,10 @@ def fingerprint_components(
     verify = partial(_verify, max_distance)
     links = compare_in_tiles(entries, ["signature"], verify, graph.LINK_SCHEMA, block_rows)
 
-    # Copies join their fingerprint's least id. Only ids with several texts can bridge two groups.
-    owners = distinct.where("shared").select("fingerprint", F.col("node").alias("low"))
-    copies = lookup(named, materialize(owners), "fingerprint", "inner").where(F.col("id") > F.col("low"))
-    links = materialize(links.unionByName(copies.select(F.col("id").alias("high"), "low")))
-    labels = graph.components(links, links_per_task).withColumnRenamed("node", "id")
-    labelled = lookup(prints, labels, "id")
-    return labelled.select("id", "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    owners = materialize(distinct.where("shared").select("fingerprint", "node"))
+    node = F.when(F.col("id").isNotNull(), F.coalesce("node", "id"))
+    members = materialize(lookup(prints, owners, "fingerprint").withColumn("node", node))
+    return graph.with_component(members, links, links_per_task).drop("node")
 
 
 def _fit_index(distinct: DataFrame, distance: int) -> PigeonholeIndex:
