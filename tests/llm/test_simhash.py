@@ -68,8 +68,8 @@ def test_the_search_loses_no_link(spark, distance, block_rows, links_per_task):
 def test_copies_stay_out_of_the_graph_unless_an_id_bridges_two_groups(spark, both_plans, monkeypatch):
     far, farther = 0xFF00, 0xFF0000
     # Id 50 has three texts, and is the least id of none of them.
-    rows = [(1, 0), (2, far), (3, farther), (4, farther | 1), (5, -1), (50, 0), (50, far), (50, farther | 1), (None, 0)]
-    rows += [(number, -1) for number in range(100, 400)]
+    rows = [(1, 0), (2, far), (3, farther), (4, farther | 1), (50, 0), (50, far), (50, farther | 1), (None, 0)]
+    rows += [(number, -1) for number in (5, *range(100, 400))]
     searched, search = [], graph.components
 
     def watched(links, links_per_task):
@@ -99,6 +99,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, both_plans):
     ]
 
 
+def test_columns_named_like_those_of_the_joins_pass_through(spark, large_input_plans):
+    names = ["id", "row", "copy", "_salt", "_right_doc_id", "_stands_for_rows"]
+    rows = [(number, prose(number // 2, 50), *names) for number in range(4)]
+    columns = ", ".join(["doc_id long, text string", *(f"{name} string" for name in names)])
+    assert sorted(simhash.drop_near_duplicates(table(spark, rows, columns)).collect()) == rows[::2]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(table(spark, [])).collect() == []
 

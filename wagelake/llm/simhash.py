@@ -104,7 +104,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each group of near-duplicates.
 
-    Of rows with the same id, the one with the least text stays. Rows without an id all stay.
+    Of rows with the same id, the one with the least text stays. Rows without an id all stay. Other
+    columns pass through, whatever their names.
     """
     groups = near_duplicates(
         docs,
@@ -113,7 +114,7 @@ def drop_near_duplicates(
         id_column=id_column,
         text_column=text_column,
     )
-    key = F.col(id_column).cast(docs.schema[id_column].dataType).alias(id_column)
+    key = F.col(id_column).cast(docs.schema[id_column].dataType).alias("id")
     verdicts = groups.groupBy(key).agg(
         F.bool_or(F.col("component_id") != F.col(id_column)).alias("copy"),
         (F.count("component_id") > 1).alias("repeated"),
@@ -121,13 +122,13 @@ def drop_near_duplicates(
     flagged, found = Scratch(docs.sparkSession).keep_and_measure(
         verdicts.where(F.col("copy") | F.col("repeated")), repeated=F.count_if("repeated")
     )
-    kept = lookup(docs, flagged.select(id_column), id_column, "left_anti")
-    if not found["repeated"]:
-        return kept
-    repeated = lookup(docs, flagged.where(~F.col("copy")).select(id_column), id_column, "left_semi")
-    rank = F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
-    first = repeated.select(F.struct("*").alias("row"), rank.alias("rank")).where(F.col("rank") == 1)
-    return kept.unionByName(first.select("row.*"))
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    kept = lookup(rows, flagged.select("id"), "id", "left_anti")
+    if found["repeated"]:
+        repeated = lookup(rows, flagged.where(~F.col("copy")).select("id"), "id", "left_semi")
+        rank = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_column]))
+        kept = kept.unionByName(repeated.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank"))
+    return kept.select("row.*")
 
 
 def fingerprint_components(
