@@ -1,5 +1,6 @@
 """Reports on a few made-up rows, with results worked out by hand at each boundary."""
 
+import hashlib
 import json
 from datetime import date, datetime
 
@@ -177,3 +178,20 @@ def test_an_erased_manager_is_hidden_on_the_rows_of_their_staff(run):
         (3, None, None, True),
         (None, "Ada Quill", "Bo Marsh", False),
     ]
+
+
+def test_a_large_audit_sample_is_the_head_of_each_department_by_hash(run, both_plans):
+    keys = {"7": [f"EMP#{n}" for n in range(3_000)], None: ["EMP#a", "EMP#b"], "": ["EMP#c"]}
+    items = [{"pk": key, "sk": "PROFILE", "deptid": dept} for dept, members in keys.items() for key in members]
+    items.append({"pk": "EMP#0", "sk": "NOTE", "deptid": "7"})
+
+    def ticket(key: str) -> str:
+        return hashlib.sha256(f"audit-1:{key}".encode()).hexdigest()
+
+    weights = {"7": 2.5, None: 1.0, "": 1.0}
+    expected = [
+        (key, dept, place, len(members), weights[dept])
+        for dept, members in keys.items()
+        for place, key in enumerate(sorted(members, key=ticket)[:1_200], 1)
+    ]
+    assert run("stratified_audit_sample", options={"size": 1_200}, profile_items=items) == sorted(expected, key=str)

@@ -10,9 +10,13 @@ from wagelake.functions.privacy import digest
 from wagelake.functions.text import is_blank, null_as_empty
 from wagelake.operators.columns import drop_null_keys, literal_rows
 from wagelake.operators.enrich import with_department, with_manager
-from wagelake.operators.joins import join_on
+from wagelake.operators.joins import lookup
+from wagelake.operators.ordered import with_running_total
+from wagelake.operators.skew import settled
 from wagelake.sources.tables import read_table
 
+_RANGE_DIGITS = 4
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Gaps, exact distinct count, longest value and commonest value of every column, as text."""
@@ -148,13 +152,24 @@ def stratified_audit_sample(
 ) -> DataFrame:
     """The same number of profiles from each department, with weights that undo the stratification.
 
-    Profiles are drawn in the order of a seeded hash of their key, so the draw is repeatable. Spark
-    applies the limit in every input task before the shuffle, so no department is sorted whole.
+    Profiles are drawn in the order of a seeded hash of their key, so the draw is repeatable. The hashes
+    are counted by their first digits, and only the ranges that reach into the sample are sorted, each on
+    its own. So no task gets a whole department, however large it or the sample is.
     """
     profiles = read_table(spark, data_dir, "profile_items").where(is_profile())
     tickets = profiles.select("pk", "deptid", digest("pk", seed).alias("ticket"))
-    order = F.row_number().over(Window.partitionBy("deptid").orderBy("ticket"))
-    drawn = tickets.withColumn("draw_order", order).where(F.col("draw_order") <= size)
-    strata = profiles.groupBy("deptid").agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return join_on(drawn.drop("ticket"), strata, ["deptid"]).withColumn("weight", weight)
+    tickets, keys = tickets.withColumn("range", F.substring("ticket", 1, _RANGE_DIGITS)), ["deptid", "range"]
+    counts = settled(tickets.groupBy(*keys).agg(F.count("*").alias("profiles")))
+    ranges = with_running_total(counts, ["deptid"], ["range"], F.col("profiles"))
+    ranges = settled(ranges.where(F.col("before") < size))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("ticket"))
+    ranked = lookup(tickets, ranges, keys, "inner", nulls_match=True).withColumn("rank", rank)
+    # Spark applies a limit on the rank itself in every task before the shuffle.
+    ranked = ranked.where(F.col("rank") <= size).withColumn("draw_order", F.col("before") + F.col("rank"))
+    return ranked.where(F.col("draw_order") <= size).select(
+        "pk",
+        "deptid",
+        F.col("draw_order").cast("int"),
+        F.col("total").alias("stratum_size"),
+        (F.col("total") / F.least("total", F.lit(size))).alias("weight"),
+    )
