@@ -1,12 +1,15 @@
 """Partition swaps and upserts: what they replace, what they keep, and how they recover."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.faults import data_files, local_path, stopping_at
+from tests.faults import Stopped, data_files, local_path, stopping_at
 from tests.tables import frame
 from wagelake import schemas
+from wagelake.files import Folder
 from wagelake.schemas import INT, TEXT
 from wagelake.sinks.merge import delete_keys, upsert
 from wagelake.sinks.table import EmptyBatchError, Layout, PartitionedTable, StageError
@@ -91,6 +94,34 @@ def test_an_interrupted_swap_is_finished_on_opening(spark, warehouse, table, ste
     assert contents(warehouse.table("staff", LAYOUT))[0] == (1, 3, 2024, "a")
 
 
+def test_a_first_batch_is_verified_and_published_without_a_second_write(spark, warehouse):
+    table = warehouse.table("staff", Layout(COLUMNS, ("dept", "year")))
+    with pytest.raises(StageError):
+        table.replace(rows(spark, *STORED), expected_rows=2)
+    assert not data_files(table)
+
+    batch = [*STORED, *((n, 1, 2025, dept) for n, dept in enumerate(["007", "a/b=c:d", "100% É", None], 4))]
+    with mock.patch.object(PartitionedTable, "_insert", side_effect=Stopped):
+        filled = table.replace(rows(spark, *batch), expected_rows=len(batch))
+    assert contents(table) == batch and table.partitions() == filled and table.leftover_stages() == []
+
+
+def test_a_first_batch_that_stops_half_moved_is_finished_on_opening(spark, warehouse):
+    table, move = warehouse.table("staff", LAYOUT), Folder.move
+
+    def move_once(source, name, target, new_name):
+        move(source, name, target, new_name)
+        raise Stopped
+
+    with mock.patch.object(Folder, "move", move_once), pytest.raises(Stopped):
+        table.replace(rows(spark, *STORED))
+    assert table.read().count() == 2
+
+    table = warehouse.table("staff", LAYOUT)
+    assert contents(table) == STORED and len(data_files(table)) == 3
+    assert not data_files(table, "_stages")
+
+
 def test_a_partition_lost_in_a_swap_comes_back_from_the_stage(warehouse, table):
     files = data_files(table)
     with stopping_at(PartitionedTable, "_insert"):

@@ -1,9 +1,12 @@
 """Partitioned file tables whose partitions are replaced safely.
 
-All changes are made by Spark's own ``INSERT OVERWRITE``. That is not atomic across partitions, and
-a rewrite reads the very files that it replaces. So new contents are first staged and verified, and
+Stored rows are changed only by Spark's own ``INSERT OVERWRITE``. That is not atomic across partitions,
+and a rewrite reads the very files that it replaces. So new contents are first staged and verified, and
 the stage is kept until they are published. A job that stops in between loses nothing: opening the
 table again finishes the swap. There must be only one writer at a time.
+
+A table without partitions has nothing to overwrite. Its stage is laid out like the table and is moved
+into place, so a first load, which is usually the largest, encodes its rows once.
 """
 
 import json
@@ -192,17 +195,18 @@ class PartitionedTable:
         if self._interrupted_swaps():
             raise StageError(f"{self.name} is half swapped; open it again to finish that first")
         stage = OwnFolder(self.spark, f"{self.folder.path}/{STAGES}", "stage")
+        laid_out = self.layout.file_format == "parquet" and not _partition_folders(self.folder)
         try:
-            filled = self._stage(rows, stage, expected_rows)
+            filled = self._stage(rows, stage, expected_rows, laid_out)
             if not filled and within is None:
                 raise EmptyBatchError(f"Refusing to publish an empty batch to {self.name}")
         except Exception:
             stage.remove()
             raise
 
-        emptied = set(within or ()) - filled
-        stage.write_text(_VERIFIED, json.dumps({"emptied": list(emptied)}))
-        self._publish(stage, emptied)
+        swap = {"emptied": list(set(within or ()) - filled), "laid_out": laid_out}
+        stage.write_text(_VERIFIED, json.dumps(swap))
+        self._publish(stage, **swap)
         # The marker goes first: a half removed stage must never look ready to publish.
         stage.remove_file(_VERIFIED)
         stage.remove()
@@ -254,7 +258,7 @@ class PartitionedTable:
         """Make the table queryable by name, or check that the name already means this table."""
         if not self.spark.catalog.tableExists(self.name):
             self._create(self.name, self.layout.stored_schema)
-            if any("=" in name for name in self.folder.names()):
+            if _partition_folders(self.folder):
                 self.spark.catalog.recoverPartitions(self.name)
             return
 
@@ -292,15 +296,15 @@ class PartitionedTable:
         # Rebalancing splits a partition that is too large for one task.
         return rows.hint("rebalance", *keys)
 
-    def _stage(self, rows: DataFrame, stage: Folder, expected_rows: int | None) -> set[Partition]:
+    def _stage(self, rows: DataFrame, stage: Folder, expected_rows: int | None, laid_out: bool) -> set[Partition]:
         """Write the rows in partition order, and check that all of them can be read back.
 
         The order lets the stage be published without a second shuffle.
         """
-        written = Observation()
-        ordered = self._clustered(rows).sortWithinPartitions(*self.layout.partition_by)
-        observed = ordered.observe(written, F.count("*").alias("rows"))
-        observed.write.parquet(f"{stage.path}/rows", compression="snappy")
+        written, keys = Observation(), self.layout.partition_by
+        observed = self._clustered(rows).observe(written, F.count("*").alias("rows"))
+        ordered = observed.sortWithinPartitions(*keys, *filter(None, [self.layout.bucket_by]))
+        ordered.write.parquet(f"{stage.path}/rows", partitionBy=keys if laid_out else None, compression="snappy")
 
         counts = self.count_by_partition(self._staged(stage))
         found = sum(counts.values())
@@ -324,9 +328,19 @@ class PartitionedTable:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, self.layout.bucket_by)
         rows.write.insertInto(self.name, overwrite=True)
 
-    def _publish(self, stage: Folder, emptied: Collection[Partition]) -> None:
-        self._insert(self._staged(stage))
-        self.drop_partitions(emptied)
+    def _move_in(self, staged: Folder) -> None:
+        """After a stop, this goes on with the folders that are still in the stage."""
+        self._begin_revision()
+        for name in _partition_folders(staged):
+            staged.move(name, self.folder, name)
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def _publish(self, stage: Folder, emptied: Collection[Partition], laid_out: bool = False) -> None:
+        if laid_out:
+            self._move_in(stage.child("rows"))
+        else:
+            self._insert(self._staged(stage))
+        self.drop_partitions(list(map(tuple, emptied)))
 
     def _interrupted_swaps(self) -> list[Folder]:
         """Stages that were verified but may not have been published in full."""
@@ -335,12 +349,15 @@ class PartitionedTable:
 
     def _finish_interrupted_swaps(self) -> None:
         for stage in self._interrupted_swaps():
-            emptied = json.loads(stage.read_text(_VERIFIED))["emptied"]
-            self._publish(stage, list(map(tuple, emptied)))
+            self._publish(stage, **json.loads(stage.read_text(_VERIFIED)))
             stage.write_text(_FINISHED, "")
             log.warning("Finished an interrupted swap of %s from %s", self.name, stage.path)
 
 
+def _partition_folders(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if "=" in name]
+
+
 def sql_text(value: str | None) -> str:
     """A SQL literal, for the places in a statement that accept no parameter."""
     if value is None:
