@@ -5,6 +5,8 @@ import string
 from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
+
 from tests.tables import employee, frame
 from wagelake.plans.people.matching import RULES, match_people
 from wagelake.plans.people.titles import standardise_titles
@@ -86,6 +88,20 @@ def test_a_true_pair_is_found_whichever_strangers_share_its_blocks(spark):
     assert pairs(spark, people + twins).keys() == {(n, 7000 + n) for n in range(0, 300, 30)}
 
 
+@pytest.mark.parametrize(("shared", "mistyped"), [("firstname", "lastname"), ("lastname", "firstname")])
+def test_a_mistyped_name_is_enough_to_meet_in_a_crowded_block(spark, shared, mistyped):
+    people = strangers(10_000)
+    for row in people[:34]:
+        row.update({shared: "Ann", "email": "desk@example.test"})
+    # Only a rare name is evidence enough when it is mistyped.
+    people[5][mistyped], people[25][mistyped] = "Quillon", "Marwick"
+    twins = [
+        people[n] | {"employeeid": 20_000 + n, mistyped: people[n][mistyped] + "x", "city": None, "hiredate": None}
+        for n in (5, 25)
+    ]
+    assert pairs(spark, people + twins).keys() == {(5, 20_005), (25, 20_025)}
+
+
 def test_blocking_finds_the_same_pairs_as_comparing_all(spark):
     rng = random.Random(17)
     # For each field, its spellings with the form in which they are compared.

@@ -44,10 +44,13 @@ FIELDS = (
     Field("hiredate", same=0.6),
 )
 
-# The fields that must agree exactly, and the one, if any, that may differ by a typo.
+# The fields that must agree exactly, and the one, if any, that may differ by a typo. A name that one rule
+# leaves open is that one in another, so a typo in it brings two records of a crowded block together too.
 RULES = (
     (("email", "firstname"), None),
     (("email", "lastname"), None),
+    (("email", "firstname"), "lastname"),
+    (("email", "lastname"), "firstname"),
     (("city", "hiredate", "firstname"), "lastname"),
     (("city", "hiredate", "lastname"), "firstname"),
     (("city", "hiredate", "firstname"), None),
