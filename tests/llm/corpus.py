@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from wagelake.llm.inputs import SCHEMAS
+
 SYLLABLES = {
     "north": ["th", "ing", "er", "wh", "ou", "ea", "st", "ly"],
     "south": ["ción", "ado", "ll", "ña", "que", "os", "rr", "ía"],
@@ -49,6 +51,12 @@ def table(spark: SparkSession, rows: Sequence[tuple], columns: str = "doc_id lon
     return frame.repartition(3)
 
 
+def write_table(spark: SparkSession, folder: os.PathLike, name: str, rows: Sequence[tuple]) -> str:
+    """Put one corpus table into a data directory, and return that."""
+    table(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

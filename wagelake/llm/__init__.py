@@ -1,6 +1,7 @@
 """Preparation of text corpora for language-model training.
 
 Filtering (``quality``, ``language``), deduplication (``simhash``, ``embeddings``, ``fingerprints``),
-tokens (``token_counts``, ``token_store``, ``packing``), ``mixing`` and web archives (``warc``).
+tokens (``token_counts``, ``token_store``, ``packing``), ``mixing``, ``sharding``, web archives (``warc``),
+``whitening`` of embeddings and an audit of sources (``divergence``).
 Nothing else in the library depends on this package.
 """

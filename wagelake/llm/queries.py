@@ -1,11 +1,24 @@
 """The corpus operators with their production settings, each over a whole table of a data directory."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.llm import embeddings, language, mixing, packing, quality, simhash, token_counts, token_store, warc
+from wagelake.llm import (
+    divergence,
+    embeddings,
+    language,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    token_store,
+    warc,
+    whitening,
+)
 from wagelake.llm.inputs import fold, on_all_cores, read_corpus_table
-from wagelake.scratch import new_folder
+from wagelake.scratch import materialize, new_folder
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +95,66 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out))
     labelled = language.with_language(on_all_cores(docs.select("doc_id", "text")), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector, in whole 256ths, on the four leading components of the distinct ones.
+
+    ``deviation`` is the squared distance from the mean times n squared, which is a whole number. It is
+    null if a long cannot hold it. A vector of another length than most has null there and in ``whitened``.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_finite("embedding"))
+    rows = finite.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 256)).alias("x"))
+    distinct = materialize(rows.select("x").distinct())
+    model = whitening.fit_whitening(distinct, vector_column="x", components=4)
+
+    measured = whitening.with_whitened(rows, model, "x").withColumn("deviation", _deviation(distinct, model))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return measured.select("vec_id", "deviation", "whitened", F.posexplode(shares).alias("place", "explained")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.get("whitened", "place").alias("whitened"),
+        "explained",
+        F.lit(whitening.identity_error(distinct, model, "x")).alias("identity_error"),
+    )
+
+
+def _deviation(fitted: DataFrame, model: whitening.Whitening) -> Column:
+    """The sum of (n x - S)^2. With S as n whole + rest, no step overflows unless the result does."""
+    fits = F.size("x") == model.dimensions
+    sums = fitted.where(fits).select(F.posexplode("x")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)")))
+    parts = [divmod(int(total), model.n) for _, total in sorted(sums.collect())]
+    whole, rest = (F.lit([part[side] for part in parts]).cast("array<long>") for side in (0, 1))
+
+    def offset(x: Column, place: Column) -> Column:
+        scaled = F.try_multiply(F.try_subtract(x, F.get(whole, place)), F.lit(model.n))
+        return F.try_subtract(scaled, F.get(rest, place))
+
+    def add_square(total: Column, value: Column) -> Column:
+        return F.try_add(total, F.try_multiply(value, value))
+
+    return F.when(fits, F.aggregate(F.transform("x", offset), F.lit(0).cast("long"), add_square))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the 200 terms that it overuses most."""
+    return divergence.audit_sources(read_corpus_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 16 shards in two regions, and its shard once a 17th opens a third region.
+
+    Its id alone decides, which ``law`` calls ``key``. A null text has no bytes.
+    """
+    tree = sharding.ShardTree.regular(16)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    digests = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    assigned = sharding.assign_shards(materialize(digests), tree)
+    return assigned.withColumn("grown_shard", tree.with_shard("region-2", "rack-0").shard_of(F.col("doc_id")))
