@@ -21,11 +21,12 @@ from wagelake.llm.sql import SOURCE_DIVERGENCE
 COLUMNS = "text string, lang string, source string"
 
 
+def terms_of(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.encode().lower().decode())
+
+
 def brute_force(rows: list[tuple], min_documents: int = 3, top_terms: int = 200) -> list[tuple]:
-    docs = [
-        (lang or "", source or "", re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
-        for text, lang, source, *_ in rows
-    ]
+    docs = [(lang or "", source or "", terms_of(text or "")) for text, lang, source in rows]
 
     def frequencies(lang: str, source: str | None) -> tuple[Counter, dict[str, int]]:
         spread = Counter(term for own, _, terms in docs if own == lang for term in set(terms))

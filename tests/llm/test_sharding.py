@@ -40,7 +40,8 @@ def moves(spark, before: ShardTree, after: ShardTree) -> dict[tuple[int, int], i
 
 
 def shares(spark, tree: ShardTree) -> dict[int, float]:
-    return {shard: rows / ROWS for shard, rows in spark.range(ROWS).groupBy(tree.shard_of(F.col("id"))).count().collect()}
+    counts = spark.range(ROWS).groupBy(tree.shard_of(F.col("id"))).count()
+    return {shard: rows / ROWS for shard, rows in counts.collect()}
 
 
 @pytest.mark.parametrize("tree", [TREE, UNEVEN, UNEVEN.with_shard("west", "b", 0.5)])
@@ -58,7 +59,11 @@ def test_shares_follow_the_weights_and_not_the_order_of_the_shards(spark):
 
 @pytest.mark.parametrize(
     ("region", "rack", "relieved", "share"),
-    [("new", "rack-0", range(24), 1 / 25), ("region-1", "new", range(8, 16), 1 / 27), ("region-0", "rack-1", range(4, 8), 1 / 30)],
+    [
+        ("new", "rack-0", range(24), 1 / 25),
+        ("region-1", "new", range(8, 16), 1 / 27),
+        ("region-0", "rack-1", range(4, 8), 1 / 30),
+    ],
 )
 def test_a_new_shard_takes_rows_only_into_itself(spark, region, rack, relieved, share):
     grown = TREE.with_shard(region, rack)
