@@ -2,17 +2,21 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.faults import counting_writes, data_files, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, employee, frame
+from wagelake.metering import metered
 from wagelake.operators.enrich import enrich
 from wagelake.plans.upkeep import erasure
 from wagelake.plans.upkeep.lake import compact
 from wagelake.scratch import materialize
+from wagelake.sinks import index
 from wagelake.sinks.lake import as_lake_rows
 from wagelake.sinks.store import KeyedStore
+from wagelake.sinks.table import PartitionedTable
 
 
 def lake_rows(spark, run: int, *employees: dict):
@@ -76,3 +80,41 @@ def test_erasure_leaves_no_entry_in_the_index(spark, merged):
     assert erasure.erase(merged) == 1
     on_disk = spark.read.parquet(*map(str, data_files(merged.lake_index.store)))
     assert [row.employeeid for row in on_disk.collect()] == [1]
+
+
+def test_a_scattered_batch_rewrites_only_the_files_of_its_employees_and_those_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(index, "_ROWS_PER_SEGMENT", 200)
+    staff = [employee(number, deptid=1 + number % 3) for number in range(6_000)]
+    warehouse.lake_index.merge(lake_rows(spark, 1, *staff))
+    held = {file: set(pq.ParquetFile(file).read()["employeeid"].to_pylist()) for file in data_files(warehouse.lake)}
+    assert len(held) == 30
+
+    for run, changed in ((2, {0, 1, 2}), (3, {1, 3_000})):
+        batch = lake_rows(spark, run, *(staff[number] for number in changed))
+        before = data_files(warehouse.lake)
+        with metered(spark) as usage:
+            warehouse.lake_index.merge(batch)
+        rewritten = {file for file, ids in held.items() if ids & changed}
+        assert {file.parent for file in before ^ data_files(warehouse.lake)} == {file.parent for file in rewritten}
+        # Besides the files' rows, only a few rows of the index and of scratch tables for each change.
+        assert 0 < usage.rows_written - sum(len(held[file]) for file in rewritten) <= 5 * len(changed)
+    assert places(warehouse)[:4] == [(0, "1", 2), (1, "2", 3), (2, "3", 2), (3, "1", 1)]
+    assert len(places(warehouse)) == spark.table(warehouse.lake.name).count() == 6_000
+
+
+def test_a_newcomer_rewrites_no_file_and_a_removal_drops_an_emptied_partition(spark, merged):
+    files = data_files(merged.lake, "year=2024")
+    merged.lake_index.merge(lake_rows(spark, 2, employee(3)), removed=frame(spark, [employee(2)], "employeeid long"))
+    assert places(merged) == [(1, "1", 1), (3, "1", 2)] and files < data_files(merged.lake)
+    assert merged.lake.partitions() == {("2024", "3", "1")}
+    assert sorted(row.employeeid for row in merged.lake_index.store.read().collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("step", ["_move_in", "drop_partitions"])
+def test_a_merge_that_stops_in_mid_swap_loses_and_doubles_nobody(spark, merged, step):
+    batch = lake_rows(spark, 2, employee(1), employee(2), employee(3))
+    with stopping_at(PartitionedTable, step):
+        merged.lake_index.merge(batch)
+    merged.lake_index.merge(batch)
+    assert places(merged) == [(1, "1", 2), (2, "1", 2), (3, "1", 2)]
+    assert spark.table(merged.lake.name).count() == 3

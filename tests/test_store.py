@@ -2,14 +2,19 @@
 
 import random
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.faults import counting_writes, data_files, stopping_at
 from tests.tables import frame
 from wagelake import schemas
-from wagelake.schemas import INT
+from wagelake.metering import metered
+from wagelake.schemas import INT, TEXT
+from wagelake.sinks import keyed
 from wagelake.sinks import store as store_module
 from wagelake.sinks.table import PartitionedTable
+from wagelake.sinks.warehouse import Warehouse
 
 COLUMNS = schemas.schema(id=INT, version=INT)
 
@@ -67,3 +72,54 @@ def test_a_stopped_rewrite_is_finished_and_deleting_removes_every_version(spark,
     store.put(rows(spark, {7: 3}))
     store.delete(frame(spark, [{"id": 7}], "id int"))
     assert store.versions.read().where("id = 7").count() == 0 and len(contents(warehouse)) == 999
+
+
+ITEMS = schemas.schema(PK=TEXT, SK=TEXT, version=INT)
+
+
+def items(spark, count: int, version: int, kind: str = "PROFILE"):
+    key = F.concat(F.lit("EMP#"), "id").alias("PK")
+    return spark.range(count).select(key, F.lit(kind).alias("SK"), F.lit(version).alias("version"))
+
+
+def test_base_and_deltas_are_merged_without_an_exchange(spark, warehouse, large_input_plans):
+    store = warehouse.store("items", ITEMS, ["PK", "SK"])
+    store.put(items(spark, 1_000, 0).union(items(spark, 50, 0, "NOTE")))
+    store.put(items(spark, 200, 1))
+    store.put(items(spark, 100, 2))
+    for current in (store.read(), warehouse.read("items"), spark.table(store.name)):
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and plan.count("Bucketed: true") == 3
+        assert dict(current.groupBy("version").count().collect()) == {0: 850, 1: 100, 2: 100}
+
+
+def test_a_reader_with_a_catalog_of_its_own_sees_later_writes(spark, warehouse, store):
+    reader = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_reader")
+    for version, size in ((1, 10), (2, 20), (3, 900)):
+        store.put(rows(spark, dict.fromkeys(range(size), version)))
+        assert dict(reader.read("items").groupBy("version").count().collect()) == {0: 1_000 - size, version: size}
+
+
+def test_bloom_filters_answer_for_absent_keys_without_reading_a_row(spark, warehouse):
+    store = warehouse.store("items", ITEMS, ["PK", "SK"])
+    store.put(items(spark, 20_000, 0))
+    for file in data_files(store):
+        filtered = duckdb.sql(f"SELECT path_in_schema FROM parquet_metadata('{file}') WHERE bloom_filter_length > 0")
+        assert filtered.fetchall() == [("PK",)]
+    absent = store.read(items(spark, 20, 0).select(F.concat("PK", F.lit("x"))))
+    with metered(spark) as usage:
+        assert absent.collect() == []
+    assert usage.rows_read == 0
+
+
+@pytest.mark.parametrize("most_pushed", [2, 1_000])
+def test_pushed_keys_and_joined_keys_find_the_same_rows(spark, warehouse, monkeypatch, most_pushed):
+    monkeypatch.setattr(keyed, "MOST_PUSHED_KEYS", most_pushed)
+    awkward = ["", " ", "it's \\ 100%", "${x}", "É\n", "9" * 5_000]
+    store = warehouse.store("items", ITEMS, ["PK", "SK"])
+    store.put(items(spark, 100, 0))
+    store.put(frame(spark, [{"PK": key, "SK": "PROFILE", "version": 1} for key in (*awkward, "EMP#7")], ITEMS))
+    keys = frame(spark, [{"PK": key} for key in (*awkward, None, "EMP#7", "EMP#7", "EMP#8", "nobody")], "PK string")
+    for found in (store.read(keys), warehouse.read("items", keys)):
+        found = found.join(keys, "PK", "left_semi").select("PK", "version")
+        assert sorted(found.collect()) == sorted([*((key, 1) for key in awkward), ("EMP#7", 1), ("EMP#8", 0)])

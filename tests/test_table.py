@@ -1,5 +1,6 @@
 """Partition swaps and upserts: what they replace, what they keep, and how they recover."""
 
+import re
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -10,9 +11,11 @@ from tests.faults import Stopped, data_files, local_path, stopping_at
 from tests.tables import frame
 from wagelake import schemas
 from wagelake.files import Folder
+from wagelake.metering import metered
 from wagelake.schemas import INT, TEXT
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.merge import delete_keys, upsert
-from wagelake.sinks.table import EmptyBatchError, Layout, PartitionedTable, StageError
+from wagelake.sinks.table import EmptyBatchError, PartitionedTable, StageError
 from wagelake.sinks.warehouse import Warehouse
 
 COLUMNS = schemas.schema(id=INT, version=INT, year=INT, dept=TEXT)
@@ -80,7 +83,7 @@ def test_a_whole_folder_is_emptied_at_any_depth_and_its_neighbours_stay(spark, w
     assert table.revision() != before
 
 
-@pytest.mark.parametrize("step", ["_insert", "drop_partitions"])
+@pytest.mark.parametrize("step", ["_empty", "_move_in", "drop_partitions"])
 def test_an_interrupted_swap_is_finished_on_opening(spark, warehouse, table, step):
     rewritten = table.read().where(F.col("id") != 2).withColumn("version", F.lit(2))
     with stopping_at(PartitionedTable, step):
@@ -94,16 +97,18 @@ def test_an_interrupted_swap_is_finished_on_opening(spark, warehouse, table, ste
     assert contents(warehouse.table("staff", LAYOUT))[0] == (1, 3, 2024, "a")
 
 
-def test_a_first_batch_is_verified_and_published_without_a_second_write(spark, warehouse):
+def test_a_batch_is_verified_and_published_without_a_second_write(spark, warehouse):
     table = warehouse.table("staff", Layout(COLUMNS, ("dept", "year")))
     with pytest.raises(StageError):
         table.replace(rows(spark, *STORED), expected_rows=2)
     assert not data_files(table)
 
     batch = [*STORED, *((n, 1, 2025, dept) for n, dept in enumerate(["007", "a/b=c:d", "100% É", None], 4))]
-    with mock.patch.object(PartitionedTable, "_insert", side_effect=Stopped):
-        filled = table.replace(rows(spark, *batch), expected_rows=len(batch))
-    assert contents(table) == batch and table.partitions() == filled and table.leftover_stages() == []
+    for _ in ("into an empty table", "over stored rows"):
+        with metered(spark) as usage:
+            filled = table.replace(rows(spark, *batch), expected_rows=len(batch))
+        assert usage.rows_written == len(batch)
+        assert contents(table) == batch and table.partitions() == filled and table.leftover_stages() == []
 
 
 def test_a_first_batch_that_stops_half_moved_is_finished_on_opening(spark, warehouse):
@@ -124,7 +129,7 @@ def test_a_first_batch_that_stops_half_moved_is_finished_on_opening(spark, wareh
 
 def test_a_partition_lost_in_a_swap_comes_back_from_the_stage(warehouse, table):
     files = data_files(table)
-    with stopping_at(PartitionedTable, "_insert"):
+    with stopping_at(PartitionedTable, "_empty"):
         table.replace(table.read())
     for file in files:
         file.unlink()
@@ -132,7 +137,7 @@ def test_a_partition_lost_in_a_swap_comes_back_from_the_stage(warehouse, table):
 
 
 def test_a_reader_leaves_a_swap_in_progress_to_the_writer(spark, warehouse, table):
-    with stopping_at(PartitionedTable, "_insert"):
+    with stopping_at(PartitionedTable, "_empty"):
         table.replace(rows(spark, (4, 1, 2024, "a")))
     files = data_files(table)
     assert sorted(row.id for row in warehouse.read("staff").collect()) == [1, 2, 3]
@@ -180,3 +185,50 @@ def test_a_keyed_table_touches_only_the_buckets_of_its_keys(spark, warehouse):
 
     delete_keys(table, frame(spark, [{"id": 8}, {"id": 99}], "id int"))
     assert {row[0]: row[1] for row in contents(table)} == {n: 1 for n in range(50) if n != 8} | {7: 2}
+
+
+def test_changing_three_of_ten_thousand_partitions_lists_no_others(spark, warehouse, table):
+    (sample,) = data_files(table, "year=2024/dept=a")
+    for year in range(100):
+        for dept in range(100):
+            folder = local_path(table) / f"year={year}" / f"dept={dept}"
+            folder.mkdir(parents=True)
+            (folder / sample.name).hardlink_to(sample)
+    spark.catalog.recoverPartitions(table.name)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before, statements = listed.getCount(), mock.patch.object(spark, "sql", wraps=spark.sql)
+
+    with statements as sql, mock.patch.object(type(spark.catalog), "recoverPartitions", side_effect=Stopped):
+        table = warehouse.table("staff", LAYOUT)
+        upsert(table, rows(spark, (7, 1, 5, "5"), (8, 1, 6, "new")), ["id"])
+        table.drop_partitions([("9", "9")])
+    assert listed.getCount() - before < 10
+    assert not any(re.match(rf"SHOW|INSERT OVERWRITE {table.name}\b", call.args[0]) for call in sql.call_args_list)
+    changed = table.read_where(table.lies_in([("5", "5"), ("6", "new"), ("9", "9")]))
+    assert sorted(changed.collect()) == [(1, 1, 5, "5"), (7, 1, 5, "5"), (8, 1, 6, "new")]
+    assert len(table.partitions()) == 10_003
+
+
+def test_a_metastore_can_evaluate_the_test_for_partitions(spark, table):
+    wanted = table.read_where(table.lies_in([("2024", "a"), ("2024", "b"), ("2025", "c")]))
+    filters = wanted._jdf.queryExecution().sparkPlan().collectLeaves().apply(0).partitionFilters()
+    # This is Spark's translation of partition filters for Hive. It needs no metastore to run.
+    hive = spark._jvm.org.apache.hadoop.hive
+    described = hive.ql.metadata.Table("default", "staff")
+    described.setPartCols([hive.metastore.api.FieldSchema(*key, "") for key in (("year", "int"), ("dept", "string"))])
+    sent = spark._jvm.org.apache.spark.sql.hive.client.Shim_v2_3().convertFilters(described, filters)
+    assert sent == '((year = 2024 and (dept = "a" or dept = "b")) or (year = 2025 and dept = "c"))'
+
+    for partitions, expected in (([], []), ([(None, "a")], [3]), ([("2024", None), ("2024", "b")], [2])):
+        marks = table.read().select("id", table.lies_in(partitions))
+        assert dict(marks.collect()) == {number: number in expected for number in (1, 2, 3)}
+
+
+def test_added_columns_are_null_in_stored_rows_and_known_to_every_catalog(spark, warehouse, table):
+    other = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_again")
+    other.table("staff", LAYOUT)
+    files = data_files(table)
+    table.add_columns(schemas.schema(VERSION=TEXT, note=TEXT))
+    for opened in (table, other.table("staff", LAYOUT)):
+        assert spark.table(opened.name).select("version", "note").collect() == [(1, None)] * 3
+    assert data_files(table) == files

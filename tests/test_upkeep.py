@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.faults import data_files, local_path, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, employee, frame
+from wagelake.files import OwnFolder
 from wagelake.plans.loading.batch import Inputs, run_load
 from wagelake.plans.upkeep import erasure, lake, privacy, quarantine
 from wagelake.plans.upkeep.strays import StrayDataError
 from wagelake.sinks.merge import upsert
 from wagelake.sinks.store import KeyedStore
-from wagelake.sinks.table import PartitionedTable
 from wagelake.sinks.warehouse import Warehouse
 
 EXPORT = [employee(1), employee(2), employee(3, deptid=2), employee(4, deptid=3), employee(5, salary=None)]
@@ -92,7 +92,7 @@ def test_erasure_after_compaction_leaves_the_person_in_no_file(spark, loaded, st
 
 def test_a_request_stays_pending_while_a_stopped_swap_holds_the_person(spark, loaded):
     table = loaded.lake
-    with stopping_at(PartitionedTable, "_insert"):
+    with stopping_at(OwnFolder, "write_text"):
         table.replace(table.read().where("employeeid = 3").withColumn("lastname", F.lit("Clear")))
     (stage,) = table.leftover_stages()
     erasure.file_requests(loaded, requests(spark, PENDING=[1, 3]))

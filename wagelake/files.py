@@ -27,17 +27,15 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._location)
-
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of what lies directly in the folder."""
-        if not self.exists():
+    def names(self, within: str | None = None) -> list[str]:
+        """The sorted names of what lies directly in the folder, or in one ``within`` it."""
+        location = self._entry(within) if within else self._location
+        if not self._fs.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
     def read_text(self, name: str) -> str | None:
         """A small file's text, or None if there is no such file."""

@@ -13,8 +13,9 @@ from wagelake.plans.monitoring.alarms import ALARMS
 from wagelake.plans.quality.reconciliation import reconcile
 from wagelake.schemas import INT, LONG, TEXT
 from wagelake.scratch import Scratch
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.records import QUARANTINED_ROWS
-from wagelake.sinks.table import EmptyBatchError, Layout
+from wagelake.sinks.table import EmptyBatchError
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import read_table
 

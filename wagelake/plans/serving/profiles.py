@@ -13,7 +13,7 @@ from wagelake.operators.skew import settled
 from wagelake.operators.versions import occurring_once
 from wagelake.plans.loading.batch import Inputs
 from wagelake.scratch import materialize, new_folder
-from wagelake.sinks.table import FORMAT_OPTIONS
+from wagelake.sinks.layout import FORMAT_OPTIONS
 from wagelake.sinks.warehouse import PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 

@@ -15,8 +15,9 @@ from wagelake.plans.upkeep.privacy import masked_once
 from wagelake.plans.upkeep.strays import StrayDataError, stray_rows
 from wagelake.schemas import LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch, materialize_for_step
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.merge import upsert
-from wagelake.sinks.table import Layout, PartitionedTable
+from wagelake.sinks.table import PartitionedTable
 from wagelake.sinks.warehouse import LAKE_INDEX_TABLE, LAKE_TABLE, PROFILE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 

@@ -19,7 +19,8 @@ from wagelake.operators.versions import latest
 from wagelake.plans.loading.batch import Inputs
 from wagelake.scratch import Scratch, materialize
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows, with_partition_columns
-from wagelake.sinks.table import EmptyBatchError, Partition, PartitionedTable, StageError
+from wagelake.sinks.layout import SEGMENT, Partition
+from wagelake.sinks.table import EmptyBatchError, PartitionedTable, StageError, new_segment
 from wagelake.sinks.warehouse import LAKE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
@@ -83,13 +84,14 @@ def compact(
     file_number = F.pmod(F.xxhash64("employeeid", F.spark_partition_id()), F.col("_files"))
     numbered = lookup(rows, files, partition_by, nulls_match=True).withColumn("_file", file_number)
     tasks = max(shuffle_width(rows), (expected[0] or 0) // rows_per_file)
-    packed = numbered.repartition(tasks, *partition_by, "_file").drop("_files", "_file")
+    packed = numbered.repartition(tasks, *partition_by, "_file").drop("_files")
+    packed = packed.withColumn(SEGMENT, new_segment(F.col("_file"))).drop("_file")
 
     folder = OwnFolder(spark, warehouse.root.path, LAKE_TABLE)
     try:
-        writer = packed.write.option("maxRecordsPerFile", 0).partitionBy(*partition_by)
+        writer = packed.write.option("maxRecordsPerFile", 0).partitionBy(*layout.folder_by)
         writer.parquet(folder.path, mode="append", compression="snappy")
-        written = spark.read.schema(layout.stored_schema).parquet(folder.path)
+        written = layout.read(folder).drop(SEGMENT)
         found = written.groupBy(*partition_by).agg(*_fingerprint(written))
         if found.agg(F.sum("rows"), F.sum("checksum")).first() != expected:
             raise StageError("The compacted lake does not hold the same rows")

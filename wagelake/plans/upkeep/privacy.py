@@ -15,7 +15,8 @@ from wagelake.operators.skew import settled
 from wagelake.plans.upkeep.lake import working_copy
 from wagelake.plans.upkeep.strays import StrayDataError, stray_rows
 from wagelake.sinks.lake import PARTITION_COLUMNS, with_partition_columns
-from wagelake.sinks.table import Partition, PartitionedTable
+from wagelake.sinks.layout import Partition
+from wagelake.sinks.table import PartitionedTable
 from wagelake.sinks.warehouse import LAKE_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 

@@ -1,7 +1,8 @@
-"""Where each employee lies in the lake, so that a merge opens only the partitions that it changes.
+"""In which file each employee lies in the lake, so that a merge rewrites only the files that it changes.
 
 The lake is partitioned by hire date and department, and both can be corrected. Without an index, finding
-an employee's old row means opening every file of the lake.
+an employee's old row means opening every file of the lake. Each file is a segment of its partition, and the
+index names it. A segment keeps its name when it is rewritten, so the entries of its other rows stay true.
 
 The index is derived data, and vouches for one revision of the lake. If another job has written since, or
 a merge has stopped half way, the next merge builds it anew from the lake's keys.
@@ -14,14 +15,19 @@ from pyspark.sql.types import ArrayType
 from wagelake import schemas
 from wagelake.files import Notes
 from wagelake.operators.columns import conform
-from wagelake.sinks.merge import upsert
+from wagelake.operators.joins import lookup
+from wagelake.operators.skew import settled
+from wagelake.scratch import Scratch
+from wagelake.sinks.layout import SEGMENT, folder_values
 from wagelake.sinks.store import KeyedStore
-from wagelake.sinks.table import PartitionedTable
+from wagelake.sinks.table import PartitionedTable, new_segment
 
 KEY = "employeeid"
 _VERSIONED = schemas.schema(employeeid=schemas.LONG, last_run=schemas.INT)
 # Loads that replace partitions can leave an employee in several.
-ENTRY = schemas.schema(_VERSIONED, partitions=ArrayType(ArrayType(schemas.TEXT)))
+ENTRY = schemas.schema(_VERSIONED, segments=ArrayType(ArrayType(schemas.TEXT)))
+
+_ROWS_PER_SEGMENT = 250_000
 
 
 class LakeIndex:
@@ -31,33 +37,58 @@ class LakeIndex:
         self.lake, self.store = lake, store
         self._indexed_revision = Notes(lake.spark, f"{store.folder.path}/_indexed_revision")
 
-    def merge(self, rows: DataFrame, newer_wins: bool = False) -> None:
-        """Put whole lake rows, one per employee, and take movers out of their old partitions.
+    def merge(self, rows: DataFrame, newer_wins: bool = False, removed: DataFrame | None = None) -> None:
+        """Put whole lake rows, one per employee, and take out the other employees whom ``removed`` names.
 
-        With ``newer_wins``, a row gives way to a stored one with a higher ``last_run``. The rows are read
-        more than once.
+        A row that stays in its partition takes the place of its old version. Movers and newcomers go into
+        new files, and files without a changed employee are not opened. With ``newer_wins``, a row gives
+        way to a stored one with a higher ``last_run``. The frames are read more than once.
         """
-        version = ["last_run"] if newer_wins else []
         if self._indexed_revision.last() != self.lake.revision():
-            self.store.reset(self._entries(self.lake.read()))
-        upsert(self.lake, rows, [KEY], version=version, found_in=self._places(rows.select(KEY)))
-        self.store.put(self._entries(rows), version)
+            self.store.reset(self._entries(self.lake.read_segments()))
+        with Scratch(self.lake.spark) as scratch:
+            changed = rows.select(KEY) if removed is None else rows.select(KEY).union(removed.select(KEY))
+            old = scratch.keep(self._places(changed))
+            if newer_wins:
+                rows, old = self._without_outdated(rows, old, scratch)
+            touched, placed = self.lake.segments_of(old), self._with_segment(rows, old)
+            kept = lookup(self.lake.read_segments(touched), old.select(KEY), KEY, "left_anti")
+            self.lake.replace_segments(kept.unionByName(placed), within=touched)
+            self.store.put(scratch.keep(self._entries(placed)))
+            if removed is not None:
+                self.store.delete(removed.select(KEY))
         self._indexed_revision.add(self.lake.revision())
 
+    def _without_outdated(self, rows: DataFrame, old: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        compared = old.join(rows.select(KEY, F.struct("last_run").alias("incoming")), KEY)
+        outdated = scratch.keep(compared.where(F.struct("last_run") > F.col("incoming")).select(KEY))
+        return rows.join(outdated, KEY, "left_anti"), old.join(outdated, KEY, "left_anti")
+
+    def _with_segment(self, rows: DataFrame, old: DataFrame) -> DataFrame:
+        """Give each row the segment of its old version in the same partition, or else one of the new ones."""
+        partition = list(self.lake.layout.partition_by)
+        homes = settled(old.groupBy(KEY, *partition).agg(F.min(SEGMENT).alias(SEGMENT)))
+        pieces = settled(rows.groupBy(*partition).agg(F.ceil(F.count("*") / _ROWS_PER_SEGMENT).alias("_pieces")))
+        housed = lookup(rows, homes, [KEY, *partition], nulls_match=True)
+        sized = lookup(housed, pieces, partition, nulls_match=True, keys_from=rows)
+        fresh = new_segment(F.pmod(F.xxhash64(KEY), F.col("_pieces")))
+        return sized.withColumn(SEGMENT, F.coalesce(SEGMENT, fresh)).drop("_pieces")
+
     def _entries(self, rows: DataFrame) -> DataFrame:
-        placed = rows.where(F.col(KEY).isNotNull()).withColumn("partitions", self.lake.partition_of())
+        segment = F.array(*folder_values(self.lake.layout.folder_by))
+        placed = rows.where(F.col(KEY).isNotNull()).withColumn("segments", segment)
         return (
-            conform(placed, schemas.schema(_VERSIONED, partitions=ArrayType(schemas.TEXT)))
+            conform(placed, schemas.schema(_VERSIONED, segments=ArrayType(schemas.TEXT)))
             .groupBy(KEY)
-            .agg(F.max("last_run").alias("last_run"), F.collect_set("partitions").alias("partitions"))
+            .agg(F.max("last_run").alias("last_run"), F.collect_set("segments").alias("segments"))
         )
 
     def _places(self, keys: DataFrame) -> DataFrame:
-        """Employee, version and partition columns, from the buckets that can hold the keys."""
-        layout = self.lake.layout
-        places = self.store.read(keys).select(*_VERSIONED.names, F.explode("partitions").alias("partition"))
+        """The version, partition and segment of every stored row of some employees."""
+        layout, entries = self.lake.layout, self.store.read(keys).join(keys, KEY, "left_semi")
+        places = entries.select(*_VERSIONED.names, F.explode("segments").alias("folder"))
         values = {
-            name: F.col("partition")[position].cast(layout.schema[name].dataType)
-            for position, name in enumerate(layout.partition_by)
+            name: F.col("folder")[position].cast(layout.stored_schema[name].dataType)
+            for position, name in enumerate(layout.folder_by)
         }
-        return places.withColumns(values).drop("partition")
+        return places.withColumns(values).drop("folder")

@@ -9,14 +9,14 @@ from pyspark.sql.types import StructType
 from wagelake import schemas
 from wagelake.functions.dates import moment
 from wagelake.operators.columns import conform, pseudonymize
-from wagelake.sinks.table import Layout
+from wagelake.sinks.layout import Layout
 
 PARTITION_COLUMNS = ("year", "month", "dept")
 
 
 def lake_layout(columns: StructType) -> Layout:
     keys = {"year": schemas.INT, "month": schemas.INT, "dept": schemas.TEXT}
-    return Layout(schemas.schema(columns, **keys), PARTITION_COLUMNS)
+    return Layout(schemas.schema(columns, **keys), PARTITION_COLUMNS, segmented=True)
 
 
 # ``last_run`` is the number of the delivery that wrote a row, and null after a full load.

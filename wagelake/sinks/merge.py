@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wagelake.operators.joins import lookup
 from wagelake.scratch import Scratch
+from wagelake.sinks.keyed import rows_near
 from wagelake.sinks.table import PartitionedTable
 
 
@@ -28,10 +29,6 @@ def upsert(
     columns and versions of at least those stored rows that the batch has keys of. That is the table
     itself, or an index of it. A moved row is then taken out of its old partition.
     """
-    if not table.partitions():
-        table.write(rows)
-        return
-
     incoming, rows_move = table.layout.placed(rows), found_in is not None
     touched = table.partitions_of(incoming)
     with Scratch(table.spark) as scratch:
@@ -58,7 +55,7 @@ def upsert(
 
 def delete_keys(table: PartitionedTable, keys: DataFrame) -> None:
     """Remove every row of a keyed table that matches one of the distinct ``keys``."""
-    candidates = table.layout.read(table.folder, keys.select(table.layout.bucket_by))
+    candidates = rows_near(table.layout, table.folder, keys.select(table.layout.bucket_by))
     touched = table.partitions_of(lookup(candidates, keys, keys.columns, "left_semi"))
     if touched:
         table.replace(lookup(table.read(touched), keys, keys.columns, "left_anti"), within=touched)

@@ -14,7 +14,8 @@ from wagelake import schemas
 from wagelake.functions.dates import moment
 from wagelake.operators.columns import conform, literal_rows
 from wagelake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP
-from wagelake.sinks.table import Layout, PartitionedTable
+from wagelake.sinks.layout import Layout
+from wagelake.sinks.table import PartitionedTable
 
 FAILED_TASKS = "numFailedTasks"
 QUARANTINED_ROWS = "QuarantinedRowCount"

@@ -3,6 +3,9 @@
 A put appends the batch as a numbered delta. Readers take each key's row from the newest delta that has
 it, or else from the base, which is delta 0. The store is rewritten only once its deltas have grown to
 half of the base, so a row is written a bounded number of times on average.
+
+Base and deltas are partitions of one bucketed table. The planner therefore merges them bucket by bucket,
+and shuffles or broadcasts neither, whatever their sizes.
 """
 
 from collections.abc import Sequence
@@ -14,62 +17,80 @@ from pyspark.sql.types import StructType
 
 from wagelake import schemas
 from wagelake.files import Folder
+from wagelake.functions.statements import sql_names
 from wagelake.operators.joins import lookup
 from wagelake.operators.versions import latest
 from wagelake.scratch import Scratch
+from wagelake.sinks import keyed
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.merge import delete_keys
-from wagelake.sinks.table import Layout, PartitionedTable
+from wagelake.sinks.table import PartitionedTable
 
 _REWRITE_SHARE = 0.5
 _MOST_DELTAS = 16
 
 
 def store_layout(columns: StructType, keys: Sequence[str], buckets: int) -> Layout:
-    """Folders by delta, and within those by a hash of the first key."""
-    keyed = Layout.keyed(schemas.schema(columns, delta=schemas.INT), keys[0], buckets)
-    return replace(keyed, partition_by=("delta", "bucket"), unique_by=tuple(keys))
+    """Folders by delta, and within those by the bucket of the first key."""
+    layout = Layout.keyed(schemas.schema(columns, delta=schemas.INT), keys[0], buckets, within=["delta"])
+    return replace(layout, unique_by=tuple(keys))
+
 
+def fetch_current(layout: Layout, folder: Folder, keys: DataFrame) -> DataFrame | None:
+    """A store's rows for a few first keys, without the catalog; None if they are too many for that."""
+    versions = keyed.fetch(layout, folder, keys)
+    return versions and latest(versions, layout.unique_by, ["delta"]).drop("delta")
 
-def current_rows(layout: Layout, folder: Folder, keys: DataFrame | None = None) -> DataFrame:
-    """A store's rows, or those of the buckets that can hold a column of ``keys``."""
-    versions = layout.read(folder, keys)
-    if not any(name.startswith("delta=") and name != "delta=0" for name in folder.names()):
-        return versions.drop("delta")
-    return _overlay(versions.where(F.col("delta") == 0), versions.where(F.col("delta") > 0), layout)
 
+def _overlay(layout: Layout, base: str, deltas: str) -> str:
+    """A query for the current rows of two relations.
 
-def _overlay(base: DataFrame, deltas: DataFrame, layout: Layout) -> DataFrame:
-    """While the deltas' keys are small enough to broadcast, the base is not shuffled."""
-    keys = list(layout.unique_by)
-    kept = base.join(deltas.select(*keys), keys, "left_anti").select(*base.columns)
-    return kept.unionByName(latest(deltas, keys, ["delta"])).drop("delta")
+    Spark keeps the buckets only for a join on their column alone. So the other keys are compared as
+    ranges of one value, which makes them a filter within the join.
+    """
+    first, *others = (sql_names([key]) for key in layout.unique_by)
+    same = [f"old.{first} = new.{first}", *(f"old.{key} BETWEEN new.{key} AND new.{key}" for key in others)]
+    columns, keys = sql_names([*layout.data_schema.names, "bucket"]), sql_names(layout.unique_by)
+    return f"""
+        SELECT /*+ SHUFFLE_HASH(new) */ {columns} FROM {base} old ANTI JOIN {deltas} new ON {" AND ".join(same)}
+        UNION ALL
+        SELECT {columns} FROM (
+            SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY delta DESC) AS _age FROM {deltas}
+        ) WHERE _age = 1"""
 
 
 class KeyedStore:
     """The catalog has the current rows as the view ``name``, and all files as ``name_versions``.
 
     Rows passed in must be unique on the keys, which are never null. They are read more than once.
+    Only the writer may ``repair`` an interrupted write.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout):
-        self.name = name
-        self.versions = PartitionedTable(spark, f"{name}_versions", location, layout)
-        self.folder, self.layout = self.versions.folder, self.versions.layout
+    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout, repair: bool = True):
+        self.spark, self.name = spark, name
+        self.versions = PartitionedTable(spark, f"{name}_versions", location, layout, repair)
+        self.folder = self.versions.folder
         if not self.layout.unique_by:
             raise ValueError(f"{location} holds a plain table and not a keyed store")
         if not spark.catalog.tableExists(name):
-            self._create_view(spark)
+            self._create_view()
+
+    @property
+    def layout(self) -> Layout:
+        return self.versions.layout
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        return current_rows(self.layout, self.folder, keys)
+        """The current rows, or at least those whose first key is in a column of ``keys``."""
+        if keys is not None:
+            fetched = fetch_current(self.layout, self.folder, keys)
+            return fetched or self.read().where(keyed.in_buckets_of(self.layout, keys))
+        if self._deltas() <= {0}:
+            return self.spark.table(self.versions.name).drop("delta")
+        return self.spark.sql(self._current())
 
     def reset(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make these rows the whole store."""
-        stored = self.versions.partitions()
-        if stored:
-            self.versions.replace(_as_delta(rows, 0), within=stored, expected_rows=expected_rows)
-        else:
-            self.versions.write(_as_delta(rows, 0))
+        self.versions.replace(_as_delta(rows, 0), within=self.layout.below(self.folder), expected_rows=expected_rows)
 
     def put(self, rows: DataFrame, version: Sequence[str] = ()) -> None:
         """Put whole rows; keys that the batch lacks survive. Repeating a put changes nothing.
@@ -77,14 +98,14 @@ class KeyedStore:
         With ``version``, a row gives way to a stored one that sorts later on those columns, so batches
         may arrive in any order.
         """
-        if not self.versions.partitions():
+        if not self._deltas():
             self.reset(rows)
             return
-        with Scratch(self.versions.spark) as scratch:
+        with Scratch(self.spark) as scratch:
             if version:
                 rows = self._not_outdated(rows, version, scratch)
             # Counting reads nothing but the files' footers.
-            stored = self.versions.read()
+            stored = self.spark.table(self.versions.name)
             sizes = dict(stored.groupBy("delta").count().collect())
             base, incoming = sizes.pop(0, 0), rows.count()
             if not incoming:
@@ -92,17 +113,26 @@ class KeyedStore:
             new = self.layout.placed(_as_delta(rows, max(sizes, default=0) + 1))
             deltas = stored.where(F.col("delta") > 0).unionByName(new)
             if sum(sizes.values()) + incoming > _REWRITE_SHARE * base:
-                self.reset(_overlay(stored.where(F.col("delta") == 0), deltas, self.layout))
+                merging = _overlay(self.layout, "{base}", "{deltas}")
+                self.reset(self.spark.sql(merging, base=stored.where(F.col("delta") == 0), deltas=deltas))
             elif len(sizes) >= _MOST_DELTAS:
                 merged = _as_delta(latest(deltas, self.layout.unique_by, ["delta"]), 1)
-                self.versions.replace(merged, within={p for p in self.versions.partitions() if p[0] != "0"})
+                self.versions.replace(merged, within=[(str(delta),) for delta in sizes])
             else:
-                self.versions.write(new)
+                self.versions.replace(new, expected_rows=incoming)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove from the files every version that matches one of the distinct ``keys``."""
         delete_keys(self.versions, keys)
 
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of the columns that the store lacks. Stored rows read as null in them."""
+        self.versions.add_columns(columns)
+        self._create_view()
+
+    def _deltas(self) -> set[int]:
+        return {int(delta) for (delta,) in self.layout.below(self.folder)}
+
     def _not_outdated(self, rows: DataFrame, version: Sequence[str], scratch: Scratch) -> DataFrame:
         # Parquet's statistics skip every file whose versions are all older than the batch.
         recent = F.col(version[0]) >= rows.agg(F.min(version[0])).first()[0]
@@ -113,19 +143,13 @@ class KeyedStore:
         compared = lookup(rows, scratch.keep(stored.join(rows.select(*keys), keys, "left_semi")), keys)
         return scratch.keep(compared.where(~F.coalesce(F.col("_stored") > age, F.lit(False))).drop("_stored"))
 
-    def _create_view(self, spark: SparkSession) -> None:
-        keys = ", ".join(f"`{key}`" for key in self.layout.unique_by)
-        columns = ", ".join(f"`{name}`" for name in self.layout.data_schema.names)
-        deltas = f"{self.versions.name} WHERE delta > 0"
-        spark.sql(
-            f"""CREATE VIEW {self.name} AS
-            SELECT {columns} FROM (SELECT * FROM {self.versions.name} WHERE delta = 0)
-            ANTI JOIN (SELECT {keys} FROM {deltas}) USING ({keys})
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY delta DESC) AS _age FROM {deltas}
-            ) WHERE _age = 1"""
-        )
+    def _current(self) -> str:
+        base, deltas = (f"(SELECT * FROM {self.versions.name} WHERE delta {test} 0)" for test in "=>")
+        return _overlay(self.layout, base, deltas)
+
+    def _create_view(self) -> None:
+        columns = sql_names(self.layout.data_schema.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM ({self._current()})")
 
 
 def _as_delta(rows: DataFrame, number: int) -> DataFrame:

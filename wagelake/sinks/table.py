@@ -1,20 +1,19 @@
 """Partitioned file tables whose partitions are replaced safely.
 
-Stored rows are changed only by Spark's own ``INSERT OVERWRITE``. That is not atomic across partitions,
-and a rewrite reads the very files that it replaces. So new contents are first staged and verified, and
-the stage is kept until they are published. A job that stops in between loses nothing: opening the
-table again finishes the swap. There must be only one writer at a time.
+New contents are encoded once, into a stage that is laid out like the table, and verified there. Spark's own
+``INSERT OVERWRITE`` then empties the partitions that they replace, and the staged folders are moved into
+place. That is not atomic across partitions, but a folder stays in the stage until it is in the table. So a
+job that stops in between loses nothing: opening the table again finishes the swap. There must be only one
+writer at a time.
 
-A table without partitions has nothing to overwrite. Its stage is laid out like the table and is moved
-into place, so a first load, which is usually the largest, encodes its rows once.
+A swap names its partitions to the storage and to the catalog, and asks neither for a list of the others.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +21,13 @@ from pyspark.sql.types import StructType
 
 from wagelake import schemas
 from wagelake.files import Folder, Notes, OwnFolder
+from wagelake.functions.statements import sql_names, sql_options, sql_text
 from wagelake.operators.columns import conform
 from wagelake.operators.skew import is_small
+from wagelake.sinks.layout import SEGMENT, Layout, Partition, folder_values, parse_path
 
 log = logging.getLogger(__name__)
 
-# A partition's values as text. Folder names cannot tell null from '', so None stands for both.
-Partition = tuple[str | None, ...]
-
-FORMAT_OPTIONS = {
-    "parquet": {"compression": "snappy"},
-    "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-}
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_LAYOUT_FILE = "_layout.json"
 _REVISIONS = "_revisions"
 STAGES = "_stages"
 _VERIFIED = "_verified.json"
@@ -51,62 +42,6 @@ class StageError(RuntimeError):
     """What was staged is not what should have been. The table has not been touched."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and folders. It is saved with the table when that is first made."""
-
-    schema: StructType
-    partition_by: tuple[str, ...]
-    file_format: str = "parquet"
-    bucket_by: str | None = None
-    buckets: int = 0
-    unique_by: tuple[str, ...] = ()
-
-    @classmethod
-    def keyed(cls, schema: StructType, key: str, buckets: int) -> "Layout":
-        """Folders by a hash of the key, so that a key is always found in the same one."""
-        return cls(schemas.schema(schema, bucket=schemas.INT), ("bucket",), "parquet", key, buckets)
-
-    @property
-    def data_schema(self) -> StructType:
-        return StructType([field for field in self.schema if field.name not in self.partition_by])
-
-    @property
-    def stored_schema(self) -> StructType:
-        """The schema with the partition columns last, as Spark reads and inserts them."""
-        keys = {name: self.schema[name].dataType for name in self.partition_by}
-        return schemas.schema(self.data_schema, **keys)
-
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """For a keyed table, add the bucket that each row's key belongs in."""
-        if self.bucket_by not in rows.columns:
-            return rows
-        key_hash = F.xxhash64(F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType))
-        return rows.withColumn("bucket", F.pmod(key_hash, F.lit(self.buckets)).cast("int"))
-
-    def read(self, folder: Folder, keys: DataFrame | None = None) -> DataFrame:
-        """The rows in a folder, or in those of its buckets that can hold a column of ``keys``."""
-        reader = folder.spark.read.schema(self.stored_schema).format(self.file_format)
-        rows = reader.options(**FORMAT_OPTIONS[self.file_format]).load(folder.path)
-        if keys is None:
-            return rows
-        buckets = self.placed(keys.toDF(self.bucket_by)).select("bucket").distinct()
-        return rows.where(F.col("bucket").isin([row.bucket for row in buckets.collect()]))
-
-    def save(self, folder: Folder) -> None:
-        folder.write_text(_LAYOUT_FILE, json.dumps(vars(self) | {"schema": self.schema.jsonValue()}))
-
-    @classmethod
-    def load(cls, folder: Folder) -> "Layout | None":
-        text = folder.read_text(_LAYOUT_FILE)
-        if text is None:
-            return None
-        saved = cls(**json.loads(text))
-        schema = StructType.fromJson(saved.schema)
-        keys = {"partition_by": tuple(saved.partition_by), "unique_by": tuple(saved.unique_by)}
-        return replace(saved, schema=schema, **keys)
-
-
 class PartitionedTable:
     """A folder of partitions, registered in the session's catalog under ``name``.
 
@@ -128,31 +63,34 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
-        if partitions is None:
-            return self.layout.read(self.folder)
-        return self.read_where(self.lies_in(partitions))
+        return self._without_segment(self.read_segments(partitions))
+
+    def read_segments(self, segments: Iterable[Partition] | None = None) -> DataFrame:
+        """Like ``read``, and in a segmented table each row names its ``segment``."""
+        return self.layout.read(self.folder, segments)
 
     def read_where(self, condition: Column) -> DataFrame:
         """Read through the catalog, which skips the partitions that the condition rules out."""
-        return self.spark.table(self.name).where(condition)
+        return self._without_segment(self.spark.table(self.name).where(condition))
 
     def partitions(self) -> set[Partition]:
-        """The partitions that the catalog knows."""
+        """All partitions that the catalog knows."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        names = ([part.split("=", 1)[1] for part in row[0].split("/")] for row in listed)
-        return {tuple(None if n == _NULL_FOLDER else unquote(n) for n in name) for name in names}
+        return {parse_path(row[0])[: len(self.layout.partition_by)] for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong to."""
         return set(self.count_by_partition(rows))
 
+    def segments_of(self, rows: DataFrame) -> set[Partition]:
+        return set(_count_by(rows, self.layout.folder_by))
+
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
-        counts = self.layout.placed(rows).groupBy(*map(F.expr, self._partition_values())).count()
-        return {tuple(row[:-1]): row[-1] for row in counts.collect()}
+        return _count_by(self.layout.placed(rows), self.layout.partition_by)
 
-    def partition_of(self) -> Column:
-        """A row's partition, as an array of texts."""
-        return F.expr(f"array({', '.join(self._partition_values())})")
+    def lies_in(self, partitions: Iterable[Partition]) -> Column:
+        """Whether a row belongs to one of the partitions. The catalog prunes by this test."""
+        return self.layout.lies_in(partitions)
 
     def revision(self) -> str:
         """A name for the present contents. From the first call on, every change of them gets a new one."""
@@ -161,24 +99,16 @@ class PartitionedTable:
             revisions.add(uuid.uuid4().hex)
         return revisions.last()
 
-    def lies_in(self, partitions: Iterable[Partition]) -> Column:
-        """Whether a row belongs to one of the partitions. Spark prunes folders by this test."""
-        labels = [
-            "/".join("-" if value is None else value.encode().hex().upper() for value in partition)
-            for partition in partitions
-        ]
-        if not labels:
-            return F.lit(False)
-        # One SQL expression, because building thousands of literal columns one by one is slow.
-        label = ", ".join(f"coalesce(hex({value}), '-')" for value in self._partition_values())
-        return F.expr(f"concat_ws('/', {label}) IN ({', '.join(map(sql_text, labels))})")
-
     def write(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows belong to, without a stage.
+        """Overwrite the partitions that the rows belong to, if any. Plain tables need no stage for that.
 
         This is for rows that a retry can compute again because they do not come from this table.
         """
-        self._insert(self._clustered(rows))
+        if self.layout.segmented or self.layout.bucket_by:
+            self.replace(rows, within=())
+        else:
+            self._begin_revision()
+            self._clustered(rows).write.insertInto(self.name, overwrite=True)
 
     def replace(
         self,
@@ -192,73 +122,46 @@ class PartitionedTable:
         Partitions named in ``within`` are dropped if they get no rows; without it, an empty batch
         is refused. All other partitions keep their files. Returns the partitions that got rows.
         """
-        if self._interrupted_swaps():
-            raise StageError(f"{self.name} is half swapped; open it again to finish that first")
-        stage = OwnFolder(self.spark, f"{self.folder.path}/{STAGES}", "stage")
-        laid_out = self.layout.file_format == "parquet" and not _partition_folders(self.folder)
-        try:
-            filled = self._stage(rows, stage, expected_rows, laid_out)
-            if not filled and within is None:
-                raise EmptyBatchError(f"Refusing to publish an empty batch to {self.name}")
-        except Exception:
-            stage.remove()
-            raise
-
-        swap = {"emptied": list(set(within or ()) - filled), "laid_out": laid_out}
-        stage.write_text(_VERIFIED, json.dumps(swap))
-        self._publish(stage, **swap)
-        # The marker goes first: a half removed stage must never look ready to publish.
-        stage.remove_file(_VERIFIED)
-        stage.remove()
-        return filled
-
-    def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows, then take them out of the catalog.
-
-        Where all partitions below one folder go, such as a year or a month, a single statement empties them.
-        """
-        known = self.partitions() if partitions else set()
-        dropped = known & set(partitions)
+        clustered = self._clustered(rows)
+        if self.layout.segmented:
+            clustered = clustered.withColumn(SEGMENT, new_segment(F.spark_partition_id()))
+        return self._swap(clustered, len(self.layout.partition_by), within, expected_rows)
+
+    def replace_segments(self, rows: DataFrame, within: Iterable[Partition]) -> None:
+        """Like ``replace``, for rows that name their ``segment``. A partition's other segments stay."""
+        self._swap(self._clustered(rows, [SEGMENT]), len(self.layout.folder_by), within, None)
+
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Overwrite partitions, or whole folders of them, with no rows, then take them out of the catalog."""
+        dropped = self._innermost(partitions)
         if not dropped:
             return
-        keys, data = self.layout.partition_by, self.layout.data_schema
-
-        def spec(values: Partition) -> str:
-            given = [f"`{key}` = {sql_text(value)}" for key, value in zip(keys, values)]
-            return f"PARTITION ({', '.join([*given, *(f'`{key}`' for key in keys[len(values) :])])})"
-
-        depths = range(1, len(keys))
-        in_use = {partition[:depth] for partition in known - dropped for depth in depths}
-
-        def widest_folder(partition: Partition) -> Partition:
-            above = (partition[:depth] for depth in depths)
-            return next((folder for folder in above if None not in folder and folder not in in_use), partition)
-
-        emptied = set(map(widest_folder, dropped))
-        self._begin_revision()
-        # Spark fails to overwrite a partition with nothing if a numeric key of it is null. So the
-        # statements go to a passing second name for the table, under which all keys are text.
-        alias = f"{self.name}_{uuid.uuid4().hex}"
-        self._create(alias, schemas.schema(data, **dict.fromkeys(keys, schemas.TEXT)), "static")
-        try:
-            self.spark.sql(f"ALTER TABLE {alias} ADD {' '.join(map(spec, dropped))}")
-            for values in emptied:
-                nothing = ", ".join(["NULL"] * (len(data) + len(keys) - len(values)))
-                self.spark.sql(f"INSERT OVERWRITE {alias} {spec(values)} SELECT {nothing} WHERE false")
-        finally:
-            self.spark.sql(f"DROP TABLE {alias}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(spec, dropped))}")
+        # A folder that would be left with nothing in it goes as a whole.
+        emptied = set(dropped)
+        for depth in range(len(self.layout.folder_by) - 1, 0, -1):
+            for parent in {folder[:depth] for folder in emptied if len(folder) == depth + 1}:
+                if (inside := self.layout.below(self.folder, parent)) <= emptied:
+                    emptied -= inside
+                    emptied.add(parent)
+        self._empty(emptied)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, dropped))}")
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of the columns that the table lacks. No file is rewritten; stored rows read as null."""
+        if missing := _missing(columns, self.layout.schema.names):
+            self.layout = replace(self.layout, schema=schemas.schema(self.layout.schema, missing))
+            self.layout.save(self.folder)
+            self._register()
 
     def leftover_stages(self) -> list[str]:
-        """Stage folders of runs that were stopped. They hold personal data; operators remove them."""
-        stages = self.folder.child(STAGES)
-        return [f"{stages.path}/{name}" for name in stages.names()]
+        """Stage folders of runs that were stopped. They may hold personal data; operators remove them."""
+        return [f"{self.folder.path}/{STAGES}/{name}" for name in self.folder.names(STAGES)]
 
     def _register(self) -> None:
         """Make the table queryable by name, or check that the name already means this table."""
         if not self.spark.catalog.tableExists(self.name):
-            self._create(self.name, self.layout.stored_schema)
-            if _partition_folders(self.folder):
+            _create_external(self.name, self.folder, self.layout, "dynamic")
+            if self.layout.below(self.folder):
                 self.spark.catalog.recoverPartitions(self.name)
             return
 
@@ -269,78 +172,132 @@ class PartitionedTable:
         dynamic = "partitionoverwritemode=dynamic" in details.get("Storage Properties", "").lower()
         if not (same_place and dynamic):
             raise ValueError(f"The catalog holds a different table named {self.name}")
+        if missing := _missing(self.layout.data_schema, details):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+
+    def _without_segment(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(SEGMENT) if self.layout.segmented else rows
+
+    def _spec(self, partition: Partition) -> str:
+        values = (f"`{key}` = {sql_text(value)}" for key, value in zip(self.layout.folder_by, partition))
+        return f"PARTITION ({', '.join(values)})"
+
+    def _innermost(self, folders: Iterable[Partition]) -> set[Partition]:
+        """The folders that the catalog knows, at or below the given ones."""
+        found = set()
+        for folder in folders:
+            whole = len(folder) == len(self.layout.folder_by)
+            found |= {tuple(folder)} if whole else self._innermost(self.layout.below(self.folder, folder))
+        return found
 
-    def _create(self, name: str, columns: StructType, overwrite_mode: str = "dynamic") -> None:
-        """An external table: dropping it from the catalog leaves the files alone."""
-        options = FORMAT_OPTIONS[self.layout.file_format] | {"partitionOverwriteMode": overwrite_mode}
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns.toDDL()}) USING {self.layout.file_format}"
-            f" OPTIONS ({', '.join(f'{key} {sql_text(value)}' for key, value in options.items())})"
-            f" PARTITIONED BY ({', '.join(f'`{key}`' for key in self.layout.partition_by)})"
-            f" LOCATION {sql_text(self.folder.path)}"
-        )
-
-    def _partition_values(self) -> list[str]:
-        keys = self.layout.partition_by
-        return [f"nullif(nullif(string(`{key}`), ''), '{_NULL_FOLDER}')" for key in keys]
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files of a good size."""
-        rows = self.layout.placed(rows)
-        if sorted(rows.columns) != sorted(self.layout.schema.names):
-            raise ValueError(f"{self.name} has columns {self.layout.schema.names}, not {rows.columns}")
-        rows, keys = conform(rows, self.layout.stored_schema), self.layout.partition_by
+        rows, wanted = self.layout.placed(rows), [*self.layout.schema.names, *also_by]
+        if sorted(rows.columns) != sorted(wanted):
+            raise ValueError(f"{self.name} has columns {wanted}, not {rows.columns}")
+        rows, keys = conform(rows, self.layout.stored_schema), [*self.layout.partition_by, *also_by]
         if is_small(rows):
             # Opening files is the cost here, so use all cores however few the bytes are.
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
         # Rebalancing splits a partition that is too large for one task.
         return rows.hint("rebalance", *keys)
 
-    def _stage(self, rows: DataFrame, stage: Folder, expected_rows: int | None, laid_out: bool) -> set[Partition]:
-        """Write the rows in partition order, and check that all of them can be read back.
+    def _swap(
+        self, rows: DataFrame, depth: int, within: Iterable[Partition] | None, expected_rows: int | None
+    ) -> set[Partition]:
+        """Replace, as wholes, the folders at one ``depth`` that get rows or are named."""
+        if self._interrupted_swaps():
+            raise StageError(f"{self.name} is half swapped; open it again to finish that first")
+        stage = OwnFolder(self.spark, f"{self.folder.path}/{STAGES}", "stage")
+        try:
+            filled = self._stage(rows, stage.child("rows"), expected_rows)
+            if not filled and within is None:
+                raise EmptyBatchError(f"Refusing to publish an empty batch to {self.name}")
+            replaced = {folder[:depth] for folder in filled}
+            swap = {"filled": list(filled), "emptied": list(self._innermost({*replaced, *(within or ())}) - filled)}
+        except Exception:
+            stage.remove()
+            raise
 
-        The order lets the stage be published without a second shuffle.
-        """
-        written, keys = Observation(), self.layout.partition_by
-        observed = self._clustered(rows).observe(written, F.count("*").alias("rows"))
-        ordered = observed.sortWithinPartitions(*keys, *filter(None, [self.layout.bucket_by]))
-        ordered.write.parquet(f"{stage.path}/rows", partitionBy=keys if laid_out else None, compression="snappy")
+        stage.write_text(_VERIFIED, json.dumps(swap))
+        self._publish(stage, **swap)
+        # The marker goes first: a half removed stage must never look ready to publish.
+        stage.remove_file(_VERIFIED)
+        stage.remove()
+        return replaced
+
+    def _stage(self, rows: DataFrame, staged: Folder, expected_rows: int | None) -> set[Partition]:
+        """Write the rows into folders like the table's, and check that all of them can be read back."""
+        layout, written = self.layout, Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.format(layout.file_format)
+        writer = writer.options(**layout.options).partitionBy(*layout.folder_by)
+        if layout.bucket_by:
+            # Spark writes buckets only for a table, so the stage is one for a moment.
+            alias = f"{self.name}_{uuid.uuid4().hex}"
+            writer = writer.bucketBy(layout.buckets, layout.bucket_by).sortBy(layout.bucket_by)
+            writer.saveAsTable(alias, path=staged.path)
+            self.spark.sql(f"DROP TABLE {alias}")
+        else:
+            writer.save(staged.path)
 
-        counts = self.count_by_partition(self._staged(stage))
+        counts = _count_by(layout.read(staged), layout.folder_by)
         found = sum(counts.values())
         for expected in (written.get["rows"], expected_rows):
             if expected is not None and found != expected:
                 raise StageError(f"Staged {found} rows for {self.name} instead of {expected}")
         return set(counts)
 
-    def _staged(self, stage: Folder) -> DataFrame:
-        return self.spark.read.schema(self.layout.stored_schema).parquet(f"{stage.path}/rows")
-
     def _begin_revision(self) -> None:
         """This comes before a change, so that one which stops half way has ended the old revision too."""
         if self.folder.holds(_REVISIONS):
             Notes(self.spark, f"{self.folder.path}/{_REVISIONS}").add(uuid.uuid4().hex)
 
-    def _insert(self, rows: DataFrame) -> None:
-        self._begin_revision()
-        if self.layout.bucket_by:
-            # With files in key order, Parquet's statistics let a reader skip to a key.
-            rows = rows.sortWithinPartitions(*self.layout.partition_by, self.layout.bucket_by)
-        rows.write.insertInto(self.name, overwrite=True)
-
-    def _move_in(self, staged: Folder) -> None:
+    def _publish(self, stage: Folder, filled: Collection[Partition], emptied: Collection[Partition]) -> None:
         """After a stop, this goes on with the folders that are still in the stage."""
+        staged = stage.child("rows")
+        waiting = {tuple(folder) for folder in filled if staged.holds(self.layout.path_of(folder))}
+        if waiting:
+            self._empty(waiting)
+            self._move_in(staged, waiting)
+        if filled:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._spec, filled))}")
+        self.drop_partitions(emptied)
+
+    def _move_in(self, staged: Folder, waiting: set[Partition]) -> None:
+        """Move the outermost folders that the table lacks, so that a first load moves whole years."""
+        for depth in range(1, len(self.layout.folder_by) + 1):
+            paths = {folder[:depth]: self.layout.path_of(folder[:depth]) for folder in waiting}
+            absent = {outer for outer, path in paths.items() if not self.folder.holds(path)}
+            for path in sorted(map(paths.get, absent)):
+                staged.move(path, self.folder, path)
+            waiting = {folder for folder in waiting if folder[:depth] not in absent}
+        if waiting:
+            raise OSError(f"{len(waiting)} partitions of {self.name} could not be emptied for their new rows")
+
+    def _empty(self, folders: Collection[Partition]) -> None:
+        """Overwrite any number of the table's partitions with no rows, in one statement for each depth.
+
+        A statement can name only one partition. So it goes to a passing second name for the table, which
+        has just these partitions.
+        """
         self._begin_revision()
-        for name in _partition_folders(staged):
-            staged.move(name, self.folder, name)
-        self.spark.catalog.recoverPartitions(self.name)
-
-    def _publish(self, stage: Folder, emptied: Collection[Partition], laid_out: bool = False) -> None:
-        if laid_out:
-            self._move_in(stage.child("rows"))
-        else:
-            self._insert(self._staged(stage))
-        self.drop_partitions(list(map(tuple, emptied)))
+        paths = {folder: path for folder in folders if self.folder.holds(path := self.layout.path_of(folder))}
+        for depth in set(map(len, paths)):
+            keys = self.layout.folder_by[:depth]
+            columns = schemas.schema(self.layout.data_schema, **dict.fromkeys(keys, schemas.TEXT))
+            places = (
+                f"{self._spec(folder)} LOCATION {sql_text(f'{self.folder.path}/{path}')}"
+                for folder, path in paths.items()
+                if len(folder) == depth
+            )
+            alias, home = f"{self.name}_{uuid.uuid4().hex}", OwnFolder(self.spark, self.folder.path, "_alias")
+            try:
+                _create_external(alias, home, Layout(columns, keys), "static")
+                self.spark.sql(f"ALTER TABLE {alias} ADD {' '.join(places)}")
+                self.spark.sql(f"INSERT OVERWRITE {alias} SELECT {', '.join(['NULL'] * len(columns))} WHERE false")
+            finally:
+                self.spark.sql(f"DROP TABLE IF EXISTS {alias}")
+                home.remove()
 
     def _interrupted_swaps(self) -> list[Folder]:
         """Stages that were verified but may not have been published in full."""
@@ -354,12 +311,26 @@ class PartitionedTable:
             log.warning("Finished an interrupted swap of %s from %s", self.name, stage.path)
 
 
-def _partition_folders(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if "=" in name]
+def new_segment(number: Column) -> Column:
+    """Names that no earlier write has used, one for each number."""
+    return F.concat(F.lit(f"{uuid.uuid4().hex[:16]}-"), number.cast("string"))
+
+
+def _count_by(rows: DataFrame, keys: Sequence[str]) -> dict[Partition, int]:
+    return {tuple(row[:-1]): row[-1] for row in rows.groupBy(*folder_values(keys)).count().collect()}
+
+
+def _missing(columns: StructType, present: Iterable[str]) -> StructType:
+    known = {name.lower() for name in present}
+    return StructType([field for field in columns if field.name.lower() not in known])
 
 
-def sql_text(value: str | None) -> str:
-    """A SQL literal, for the places in a statement that accept no parameter."""
-    if value is None:
-        return "null"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+def _create_external(name: str, folder: Folder, layout: Layout, overwrite_mode: str) -> None:
+    """Dropping an external table from the catalog leaves its files alone."""
+    key = sql_names([layout.bucket_by or ""])
+    buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS" if layout.bucket_by else ""
+    folder.spark.sql(
+        f"CREATE TABLE {name} ({layout.stored_schema.toDDL()}) USING {layout.file_format}"
+        f" OPTIONS ({sql_options(layout.options | {'partitionOverwriteMode': overwrite_mode})})"
+        f" PARTITIONED BY ({sql_names(layout.folder_by)}) {buckets} LOCATION {sql_text(folder.path)}"
+    )

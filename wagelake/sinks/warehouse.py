@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from wagelake import schemas
 from wagelake.files import Folder
 from wagelake.functions.dates import utc_now
+from wagelake.functions.statements import sql_text
 from wagelake.operators.profiles import PROFILE
 from wagelake.operators.skew import input_bytes
 from wagelake.scratch import new_folder, on_release
-from wagelake.sinks import index, lake, records
-from wagelake.sinks.store import KeyedStore, current_rows, store_layout
-from wagelake.sinks.table import STAGES, Layout, PartitionedTable, sql_text
+from wagelake.sinks import index, keyed, lake, records
+from wagelake.sinks.layout import SEGMENT, Layout
+from wagelake.sinks.store import KeyedStore, fetch_current, store_layout
+from wagelake.sinks.table import STAGES, PartitionedTable
 
 LAKE_TABLE = "employees"
 LAKE_INDEX_TABLE = "employee_places"
@@ -106,16 +108,27 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return Layout.load(self._folder(name)) is not None
 
+    def existing(self, name: str, *, repair: bool = True) -> PartitionedTable:
+        """Open a table that must be there already."""
+        return self.table(name, self._layout(name), repair=repair)
+
+    def existing_store(self, name: str, *, repair: bool = True) -> KeyedStore:
+        return KeyedStore(self.spark, f"{self.database}.{name}", self._folder(name).path, self._layout(name), repair)
+
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """An existing table's rows as they are now. Nothing is made, registered or repaired.
+        """An existing table's rows as they are now. No file is made or repaired.
 
-        Given a column of ``keys``, only those buckets of a keyed table are read that can hold them.
+        Given a column of ``keys``, a keyed table gives at least their rows, and reads little besides.
         """
-        folder = self._folder(name)
-        layout = Layout.load(folder)
-        if layout is None:
-            raise FileNotFoundError(f"{self.root.path} holds no table named {name}")
-        return current_rows(layout, folder, keys) if layout.unique_by else layout.read(folder, keys)
+        folder, layout = self._folder(name), self._layout(name)
+        if not layout.unique_by:
+            return layout.read(folder).drop(SEGMENT) if keys is None else keyed.rows_near(layout, folder, keys)
+        if keys is not None:
+            return fetch_current(layout, folder, keys) or self.read(name).where(keyed.in_buckets_of(layout, keys))
+        store = self.existing_store(name, repair=False)
+        # Only the catalog knows of buckets, and the writer may have added deltas through another one.
+        self.spark.catalog.recoverPartitions(store.versions.name)
+        return store.read()
 
     def import_lake(self, rows: DataFrame) -> PartitionedTable:
         """Make the lake out of existing lake rows, with whichever columns they have."""
@@ -142,7 +155,7 @@ class Warehouse:
         earlier = [name, *map(self.root.read_text, self._moves(name))][:-1]
         for folder in map(self.root.child, earlier):
             layout = Layout.load(folder)
-            if layout and any("=" in entry for entry in folder.names()):
+            if layout and layout.below(folder):
                 alias = f"{self.database}.retired_{uuid.uuid4().hex}"
                 retired = PartitionedTable(self.spark, alias, folder.path, layout, repair=False)
                 try:
@@ -167,6 +180,12 @@ class Warehouse:
             runs.write_text(name, utc_now().isoformat())
         return datetime.fromisoformat(runs.read_text(name))
 
+    def _layout(self, name: str) -> Layout:
+        layout = Layout.load(self._folder(name))
+        if layout is None:
+            raise FileNotFoundError(f"{self.root.path} holds no table named {name}")
+        return layout
+
     def _folder(self, name: str) -> Folder:
         moves = self._moves(name)
         return self.root.child(self.root.read_text(moves[-1]) if moves else name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagelake import schemas
 from wagelake.operators.versions import latest
 from wagelake.schemas import BOOLEAN, INT, LONG, TEXT
-from wagelake.sinks.table import Layout
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.warehouse import Warehouse
 
 _STAMP = ["size", "modified"]

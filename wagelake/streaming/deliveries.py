@@ -25,7 +25,7 @@ from wagelake.schemas import BOOLEAN, INT, LONG
 from wagelake.scratch import Scratch
 from wagelake.sinks import records, sources
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
-from wagelake.sinks.table import Layout
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
 from wagelake.sources.bookmark import Bookmark, list_files
 from wagelake.sources.tables import read_table, stream_table

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from wagelake import schemas
 from wagelake.functions.dates import moment
 from wagelake.operators.joins import join_on
-from wagelake.sinks.table import Layout
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.warehouse import Warehouse
 
 # A stretch of time, in seconds since 1970, with both ends included.

@@ -10,7 +10,7 @@ from wagelake.functions import pay
 from wagelake.operators.versions import ARRIVAL, latest
 from wagelake.schemas import INT, LONG, TEXT
 from wagelake.scratch import Scratch
-from wagelake.sinks.table import Layout
+from wagelake.sinks.layout import Layout
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import read_table, stream_table
 from wagelake.streaming.job import StreamJob
