@@ -77,12 +77,28 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
-def add_file(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
+def add_file(data_dir: Path, name: str, rows: Iterable[dict]) -> Path:
     """Add one more file to an input table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(_arrow(rows, schemas.TABLES[name]), folder / f"part-{number:03}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
+    pq.write_table(_arrow(rows, schemas.TABLES[name]), file)
+    return file
+
+
+def deliver(data_dir: Path, delivery: int, *employees: dict) -> Path:
+    rows = [row | {"delivery": delivery, "line_id": delivery * 100 + n} for n, row in enumerate(employees)]
+    return add_file(data_dir, "employee_updates", rows)
+
+
+def csv_line(row: dict) -> str:
+    return ",".join("" if value is None else str(value) for value in row.values())
+
+
+def land_csv(file: Path, *rows: dict) -> None:
+    """Write, or rewrite, an unquoted file under the first row's names."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join([",".join(rows[0]), *map(csv_line, rows)]))
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:

@@ -33,8 +33,10 @@ def inputs(spark, employees, departments=DEPARTMENTS) -> Inputs:
 
 
 def sinks(warehouse) -> list[list]:
-    tables = (warehouse.lake, warehouse.profiles, warehouse.quarantine, warehouse.metrics)
-    return [sorted(table.read().collect(), key=str) for table in tables]
+    """The rows of the three sinks, and all metrics but the number of tasks, which varies from run to run."""
+    rows = [table.read() for table in (warehouse.lake, warehouse.profiles, warehouse.quarantine)]
+    rows.append(warehouse.metrics.read().where("metric <> 'numSucceededTasks'"))
+    return [sorted(table.collect(), key=str) for table in rows]
 
 
 def ids(table) -> list[int]:
@@ -101,7 +103,8 @@ def test_a_rule_of_ones_own_can_refuse_a_run(spark, warehouse):
 
 def test_a_run_without_clean_rows_quarantines_them_and_leaves_the_lake(spark, warehouse):
     run_load(inputs(spark, EXPORT[:2]), warehouse, "first")
-    assert warehouse.quarantine.partitions() == warehouse.metrics.partitions() == set()
+    assert warehouse.quarantine.partitions() == set()
+    assert warehouse.metrics.partitions() == {("numSucceededTasks", "first")}
     files = data_files(warehouse.lake)
     with pytest.raises(EmptyBatchError):
         run_load(inputs(spark, [employee(1, salary=None)]), warehouse, "second")

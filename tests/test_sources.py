@@ -3,17 +3,13 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.tables import BOM, HEADER, employee, frame
+from tests.tables import BOM, HEADER, csv_line, employee, frame
 from wagelake import schemas
 from wagelake.plans.loading.landing import count_data_rows
 from wagelake.sources.landing import parse_lines, read_lines
 from wagelake.sources.tables import read_input
 
 
-def csv_line(row: dict) -> str:
-    return ",".join(map(str, row.values()))
-
-
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "700")
     configure("spark.sql.files.openCostInBytes", "0")

@@ -4,4 +4,4 @@ Employee exports are enriched, checked by a quality gate and published to a keye
 and a pseudonymised Parquet lake. Reports, audits, streams and models build on the same pieces.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

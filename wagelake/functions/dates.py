@@ -25,12 +25,6 @@ def moment(value: datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def utc_instant(timestamp: Column | str) -> Column:
-    """The zoned timestamp, to the second, that one without a zone means. Watermarks need these."""
-    parts = (F.year, F.month, F.day, F.hour, F.minute, F.second)
-    return F.make_timestamp(*(part(timestamp) for part in parts), F.lit("UTC"))
-
-
 def seconds(amount: Column | int) -> Column:
     """An interval of so many seconds."""
     return F.make_dt_interval(secs=F.lit(amount))

@@ -38,14 +38,17 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
     """Select the columns of ``target`` in its order and types; absent ones are null."""
-    present = {name.lower() for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({f'`{field.name}`' if field.name.lower() in present else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in target
-        )
-    )
+    return rows.selectExpr(*casts_to(target, rows.columns))
+
+
+def casts_to(target: StructType, columns: Iterable[str], cast: str = "CAST") -> list[str]:
+    """The select list of ``conform`` as SQL, for a relation that has these ``columns``."""
+    present = {name.lower() for name in columns}
+    return [
+        f"{cast}({f'`{field.name}`' if field.name.lower() in present else 'NULL'} "
+        f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field in target
+    ]
 
 
 def fill_nulls_by_type(rows: DataFrame) -> DataFrame:

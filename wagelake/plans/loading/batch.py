@@ -8,23 +8,25 @@ import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake import schemas
-from wagelake.functions.dates import utc_now
+from wagelake.functions.dates import moment, utc_now
+from wagelake.metering import metered
 from wagelake.operators import rules
 from wagelake.operators.columns import conform, drop_null_keys
 from wagelake.operators.enrich import accepted, enrich, rejected
 from wagelake.operators.profiles import PROFILE, as_items, as_profiles
 from wagelake.operators.versions import ARRIVAL, latest
 from wagelake.scratch import Scratch
-from wagelake.sinks import records, sources
+from wagelake.sinks import catalog, records
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
 from wagelake.sinks.table import EmptyBatchError
-from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
-from wagelake.sources.tables import read_input, read_table
+from wagelake.sinks.warehouse import STORED_PROFILE, VERSION_TABLE, Warehouse
+from wagelake.sources.tables import FILE, UNREADABLE, Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -35,28 +37,34 @@ REPLACE, MERGE, REBUILD = MODES = ("replace", "merge", "rebuild")
 # The context under which loads store their gate's outcomes.
 GATE_CONTEXT = "employee_load"
 
+_EXPORTS = ("raw_employees", "raw_departments", "raw_managers")
+
 
 @dataclass(frozen=True)
 class Inputs:
+    """The three exports of a load. ``sources`` says where they lie, if they are to be in the catalog."""
+
     employees: DataFrame
     departments: DataFrame
     managers: DataFrame
+    sources: Sequence[Source] = ()
+
+    @classmethod
+    def of(cls, spark: SparkSession, employees: Source, departments: Source, managers: Source) -> "Inputs":
+        frames = employees.scan(spark), departments.read(spark), managers.read(spark)
+        return cls(*frames, (employees, departments, managers))
 
     @classmethod
     def read(
         cls, spark: SparkSession, employees: str, departments: str, managers: str, input_format: str
     ) -> "Inputs":
         """The three exports from their locations, with their declared schemas."""
-        return cls(
-            read_input(spark, employees, schemas.EMPLOYEE, input_format),
-            read_input(spark, departments, schemas.DEPARTMENT, input_format),
-            read_input(spark, managers, schemas.MANAGER, input_format),
-        )
+        places = zip(_EXPORTS, (employees, departments, managers))
+        return cls.of(spark, *(Source(name, location, input_format) for name, location in places))
 
     @classmethod
     def from_directory(cls, spark: SparkSession, data_dir: str) -> "Inputs":
-        names = ("raw_employees", "raw_departments", "raw_managers")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls.of(spark, *(Source.in_directory(data_dir, name) for name in _EXPORTS))
 
 
 @dataclass(frozen=True)
@@ -64,6 +72,7 @@ class LoadReport:
     run: str
     published: int
     quarantined: int
+    unreadable: int = 0
 
 
 def run_load(
@@ -81,30 +90,38 @@ def run_load(
 
     Raises ``GateError`` before any sink is written if a rule fails, and ``EmptyBatchError`` after
     the quarantine is written if no row is left to publish. Without ``drop_null_ids``, rows lacking
-    an id count against the gate and are quarantined. Any failure emits ``numFailedTasks``. Published
-    rows are stamped with ``number``.
+    an id count against the gate and are quarantined. Every run emits ``numSucceededTasks``, and any
+    failure ``numFailedTasks``. Published rows are stamped with ``number``. A CSV line that does not fit
+    the columns is kept and counted, whatever the gate says, and its readable fields go on as a row.
 
     The ``mode`` says what becomes of employees whom the export lacks. With ``replace`` they leave
     the lake partitions that get rows, which suits a full export. With ``merge`` they stay, as a
-    partial one needs. With ``rebuild`` they leave the whole lake and the profile store too.
+    partial one needs. With ``rebuild`` they leave the whole lake and the profile store too. The inputs
+    become the sources in the catalog, unless a merge finds some there already.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
     at = warehouse.started_at(run)
-    employees = drop_null_keys(inputs.employees) if drop_null_ids else inputs.employees
     stamps = {"run": F.lit(run), "last_run": F.lit(number), "LastRun": F.lit(number)}
-    with reporting_failure(warehouse, run), Scratch(warehouse.spark) as scratch:
+    with monitored(warehouse, run), Scratch(warehouse.spark) as scratch:
         # The store is opened before the gate, so that a refused first load leaves one to verify.
         store = warehouse.profiles if PROFILES in sinks else None
-        if LAKE in sinks:
-            sources.record_source(warehouse, {run: inputs.employees.count()}, whole=mode != MERGE)
+        if LAKE in sinks and (mode != MERGE or not catalog.known_sources(warehouse)):
+            catalog.publish_sources(warehouse, inputs.sources)
+        employees, unreadable = inputs.employees, 0
+        if UNREADABLE in employees.columns:
+            scanned, found = scratch.keep_and_measure(employees, lines=F.count(UNREADABLE))
+            employees, unreadable = scanned.select(*schemas.EMPLOYEE.names), found["lines"]
+            keep_unreadable(warehouse, scanned, run, unreadable)
+        if drop_null_ids:
+            employees = drop_null_keys(employees)
         enriched, counts = scratch.keep_and_measure(
             enrich(employees, inputs.departments, inputs.managers),
             rows=F.count("*"),
             rejected=F.count("reason"),
         )
         enriched = enriched.withColumns(stamps)
-        report = LoadReport(run, counts["rows"] - counts["rejected"], counts["rejected"])
+        report = LoadReport(run, counts["rows"] - counts["rejected"], counts["rejected"], unreadable)
 
         ruleset = [*rules.load_rules(), *extra_rules]
         outcomes = rules.evaluate(enriched, ruleset).withColumn("run", F.lit(run))
@@ -112,7 +129,7 @@ def run_load(
         rules.enforce(stored.where(F.col("run") == run))
 
         if QUARANTINE in sinks:
-            quarantine_runs(warehouse, rejected(enriched), {run: report.quarantined})
+            quarantine_runs(warehouse, rejected(enriched), {run: report.quarantined}, at)
         if not report.published and (PROFILES in sinks or LAKE in sinks):
             raise EmptyBatchError(f"Run {run} has no rows to publish")
         if store:
@@ -129,42 +146,64 @@ def run_load(
             else:
                 within = lake.partitions() if mode == REBUILD else None
                 lake.replace(rows, within=within, expected_rows=report.published)
+        if mode == REBUILD and warehouse.has(VERSION_TABLE):
+            # The sinks no longer come from those deliveries, so none may be withdrawn into them.
+            warehouse.history.drop_fallen([])
     return report
 
 
 @contextmanager
-def reporting_failure(warehouse: Warehouse, run: str) -> Iterator[None]:
-    """Emit a failed task if the block raises.
+def monitored(warehouse: Warehouse, run: str, count_tasks: bool = True) -> Iterator[None]:
+    """Emit how many of the block's tasks succeeded, and a failed task if it raises.
 
-    A refusal is the run's outcome, and a repeat of it replaces the point. Any other error belongs to
-    one attempt, which a retry may make good, so its point is filed under a name of its own.
+    A refusal is the run's outcome, and a repeat of it replaces the points. Any other error belongs to
+    one attempt, which a retry may make good, so its points are filed under a name of their own.
     """
+
+    def emit(name: str, at: datetime, failed: bool) -> None:
+        points = [(records.SUCCEEDED_TASKS, name, usage.succeeded_tasks), (records.FAILED_TASKS, name, 1)]
+        records.write_points(warehouse.metrics, points if failed else points[:1], at)
+
     try:
-        yield
+        with metered(warehouse.spark) as usage:
+            yield
     except (rules.GateError, EmptyBatchError):
-        records.write_metric(warehouse.metrics, records.FAILED_TASKS, {run: 1}, warehouse.started_at(run))
+        emit(run, warehouse.started_at(run), failed=True)
         raise
     except Exception:
         now = utc_now()
-        attempt = f"{run}-stopped-{now:%Y%m%dT%H%M%S%f}"
         try:
-            records.write_metric(warehouse.metrics, records.FAILED_TASKS, {attempt: 1}, now)
+            emit(f"{run}-stopped-{now:%Y%m%dT%H%M%S%f}", now, failed=True)
         except Exception:
             log.exception("Could not record the failure of run %s", run)
         raise
+    if count_tasks:
+        emit(run, warehouse.started_at(run), failed=False)
 
 
-def quarantine_runs(warehouse: Warehouse, rows: DataFrame, counts: dict[str, int]) -> None:
+def quarantine_runs(warehouse: Warehouse, rows: DataFrame, counts: dict[str, int], at: datetime) -> None:
     """Quarantine the rejected rows of some runs, and emit the count of each run that has any."""
-    if not counts:
-        return
-    at = warehouse.started_at(min(counts))
     records.write_quarantine(warehouse.quarantine, rows, counts, at)
-    nonzero = {run: count for run, count in counts.items() if count}
-    if nonzero:
+    if nonzero := {run: count for run, count in counts.items() if count}:
         records.write_metric(warehouse.metrics, records.QUARANTINED_ROWS, nonzero, at)
 
 
+def keep_unreadable(warehouse: Warehouse, scanned: DataFrame, run: str, count: int) -> None:
+    """File the lines of a scan that did not fit. Those without a readable id reach no other table."""
+    reason = F.when(F.col("employeeid").isNull(), "unreadable_id").otherwise("malformed")
+    lines = scanned.where(F.col(UNREADABLE).isNotNull()).withColumn("reason", reason)
+    file_unreadable(warehouse, lines.withColumnsRenamed({FILE: "file_name", UNREADABLE: "line"}), run, count)
+
+
+def file_unreadable(warehouse: Warehouse, lines: DataFrame, run: str, count: int) -> None:
+    """Keep a run's ``count`` lines, each with its ``file_name`` and ``reason``, and emit a count above 0."""
+    at = warehouse.started_at(run)
+    stamped = lines.withColumns({"kept_at": moment(at), "run": F.lit(run)})
+    records.write_runs(warehouse.unreadable, stamped, {run: count})
+    if count:
+        records.write_metric(warehouse.metrics, records.UNREADABLE_LINES, {run: count}, at)
+
+
 def passes_gate(inputs: Inputs, warehouse: Warehouse, run: str, **options) -> bool:
     """``run_load`` for callers that report on a refused or empty export instead of failing."""
     try:

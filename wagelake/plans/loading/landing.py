@@ -14,9 +14,10 @@ from wagelake.operators.joins import lookup
 from wagelake.operators.rules import outcome
 from wagelake.operators.skew import settled
 from wagelake.plans.loading.batch import REPLACE, Inputs, passes_gate
+from wagelake.sinks import catalog
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources import landing
-from wagelake.sources.tables import read_table
+from wagelake.sources.tables import FILE, LINES, Source, read_table, scan_lines
 
 # From the narrowest type to the widest; a column takes the widest that any of its values needs.
 _INFERRED_TYPES = ("int", "double", "string")
@@ -31,14 +32,13 @@ def load_lines(
     mode: str = REPLACE,
 ) -> DataFrame:
     """Load landed lines as one export, and say what became of each of them."""
-    parsed = settled(landing.parse_lines(lines))
-    employees = parsed.select(*schemas.EMPLOYEE.names)
-    passed = passes_gate(Inputs(employees, departments, managers), warehouse, run, mode=mode)
+    parsed = scan_lines(lines)
+    passed = passes_gate(Inputs(parsed, departments, managers), warehouse, run, mode=mode)
 
     verdict = F.coalesce(pay.reject_reason(), F.lit("published")) if passed else F.lit("blocked")
     fate = F.when(F.col("employeeid").isNull(), "dropped").otherwise(verdict)
     return with_department(parsed, departments).select(
-        "file_name",
+        F.col(FILE).alias("file_name"),
         "line_no",
         "employeeid",
         "deptid",
@@ -48,6 +48,16 @@ def load_lines(
     )
 
 
+def load_folder(
+    folder: str, departments: Source, managers: Source, warehouse: Warehouse, run: str, mode: str = REPLACE
+) -> DataFrame:
+    """Make a landing folder the warehouse's source, and ``load_lines`` of all its files."""
+    spark = warehouse.spark
+    catalog.publish_sources(warehouse, [Source(catalog.EXPORT, folder, LINES), departments, managers])
+    lines = landing.read_lines(spark, folder)
+    return load_lines(lines, departments.read(spark), managers.read(spark), warehouse, run, mode)
+
+
 def count_data_rows(lines: DataFrame) -> DataFrame:
     """Each file's data lines and their total. Fails if there is no file, which is not zero rows."""
     files = landing.csv_files(lines)

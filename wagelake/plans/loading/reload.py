@@ -1,47 +1,38 @@
 """Loading a landing folder whose files may be corrected in place."""
 
 import logging
-from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake import schemas
 from wagelake.plans.loading.batch import MERGE, Inputs, passes_gate
 from wagelake.scratch import Scratch
+from wagelake.sinks import catalog
 from wagelake.sinks.warehouse import Warehouse
-from wagelake.sources.bookmark import Bookmark, list_files
+from wagelake.sources.bookmark import Bookmark
+from wagelake.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
 NOTHING_NEW, COMMITTED, REFUSED = "nothing_new", "committed", "refused"
 
 
-def load_changed_files(
-    warehouse: Warehouse,
-    folder: str,
-    read_lookups: Callable[[], tuple[DataFrame, DataFrame]],
-    csv_options: Mapping[str, str | bool] | None = None,
-) -> str:
-    """Merge, whole, the headed CSV files that are new or have changed since they were committed.
+def load_changed_files(warehouse: Warehouse, employees: Source, departments: Source, managers: Source) -> str:
+    """Merge, whole, the files of ``employees`` that are new or have changed since they were committed.
 
-    Each start that finds such files is a run, ``landing-N``, with its own gate and quarantine, and
-    stamps its rows with N. The bookmark moves only after both sinks are written. A refused start
+    Each start that finds such files is a run, ``landing-N``, with its own gate, quarantine and unreadable
+    lines, and stamps its rows with N. The bookmark moves only after both sinks are written. A refused start
     commits nothing, so the next one takes its files again. A file must not change while it is read.
     """
     spark, bookmark = warehouse.spark, Bookmark(warehouse, "landing")
     with Scratch(spark) as scratch:
-        files = scratch.keep(bookmark.pending(list_files(spark, folder, "*.csv")))
-        # Spark plans a scan from a list of its files, so this list is no larger than what it holds anyway.
-        paths = [row.path for row in files.select("path").collect()]
-        if not paths:
+        files, found = scratch.keep_and_measure(bookmark.pending(employees.files(spark)), files=F.count("*"))
+        if not found["files"]:
             return NOTHING_NEW
         start = bookmark.next_start()
-        log.info("Start %d takes %d files", start, len(paths))
+        log.info("Start %d takes %d files", start, found["files"])
 
-        reader = spark.read.options(header=True, enforceSchema=False, **(csv_options or {}))
-        landed = reader.csv(folder, schemas.EMPLOYEE, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        rows = scratch.keep(landed.where(F.col("_metadata.file_path").isin(paths)))
-        passed = passes_gate(Inputs(rows, *read_lookups()), warehouse, f"landing-{start}", mode=MERGE, number=start)
+        catalog.publish_sources(warehouse, [employees, departments, managers])
+        inputs = Inputs(employees.scan_files(files), departments.read(spark), managers.read(spark))
+        passed = passes_gate(inputs, warehouse, f"landing-{start}", mode=MERGE, number=start)
         bookmark.record(files, start, committed=passed)
     return COMMITTED if passed else REFUSED

@@ -6,6 +6,7 @@ from wagelake.plans.sql import (
     CORRECTED_SOURCE,
     IDENTIFIED,
     LAST_UPDATES,
+    accepted_by_runs,
     enriched,
     gate_passes,
     leading_date,
@@ -78,6 +79,26 @@ SELECT employeeid, deptid::VARCHAR AS deptid, jobtitle, salary::DOUBLE AS salary
 FROM {enriched(CORRECTED_SOURCE)} WHERE reason IS NULL AND {gate_passes(CORRECTED_SOURCE)}
 """
 
+INCREMENTAL_PROFILE_LOAD = f"""
+SELECT employeeid, coalesce(delivery, 0) AS last_run, coalesce(jobtitle, '') AS jobtitle, salary::DOUBLE AS salary,
+    comparatio, highesttitlesalary, requiresreview
+FROM {accepted_by_runs()} WHERE age = 1
+"""
+
+INCREMENTAL_LAKE_MERGE = f"""
+SELECT employeeid, coalesce(delivery, 0) AS last_run, year(hired)::INT AS year, month(hired)::INT AS month,
+    deptid::VARCHAR AS dept, salary::DOUBLE AS salary, managername, sha256(lastname) AS lastname
+FROM {accepted_by_runs()} WHERE age = 1
+"""
+
+DELIVERY_ROLLBACK = f"""
+SELECT employeeid,
+    CASE WHEN delivery > 2 THEN 'superseded' WHEN age = 1 THEN 'restored' ELSE 'removed' END AS action,
+    delivery, salary::DOUBLE AS salary, deptid::VARCHAR AS dept, year(hired)::INT AS year, month(hired)::INT AS month
+FROM (SELECT employeeid FROM {accepted_by_runs()} WHERE delivery = 2)
+LEFT JOIN (FROM {accepted_by_runs("(FROM employee_updates WHERE delivery <> 2)")} WHERE age = 1) USING (employeeid)
+"""
+
 _LINES = r"""(
     SELECT *, string_split(line, ',') AS f, line_no <> 1 AND regexp_matches(line, '[^ \t]') AS is_data,
         regexp_replace(line, '^\x{FEFF}', '') AS unmarked
@@ -182,3 +203,24 @@ SELECT file_name, column_name, count(*) FILTER (counts) AS checked,
     count(*) FILTER (counts AND NOT fits) AS bad, if(bad = 0, 'Passed', 'Failed') AS outcome
 FROM judged GROUP BY file_name, column_name
 """
+
+_NUMBERS = ("employeeid", "deptid", "salary", "managerid")
+_BY_NAME = ", ".join(f"nullif(f[list_position(names, '{name}')], '') AS {name}" for name in schemas.EMPLOYEE.names)
+_IF_CONFORMED = ", ".join(
+    f"if(outcome = 'conformed', {f'try_cast({name} AS BIGINT)' if name in _NUMBERS else name}, NULL) AS {name}"
+    for name in schemas.EMPLOYEE.names
+)
+
+CSV_CONFORM = rf"""
+WITH bound AS (
+    SELECT file_name, line_no, line, header, f, names, {_BY_NAME}
+    FROM {_LINES} LEFT JOIN {_HEADERS} USING (file_name) WHERE is_data
+), judged AS (
+    SELECT *, CASE WHEN NOT coalesce(list_contains(names, 'employeeid'), false) THEN 'no_id_column'
+        WHEN line = header THEN 'repeated_header' WHEN len(f) <> len(names) THEN 'ragged'
+        WHEN len([n FOR n IN [{", ".join(_NUMBERS)}] IF NOT regexp_full_match(n, '-?[0-9]{{1,18}}(\.0+)?')]) > 0
+            THEN 'bad_number' ELSE 'conformed' END AS outcome
+    FROM bound
+)
+SELECT file_name, line_no, outcome, {_IF_CONFORMED} FROM judged
+"""

@@ -1 +1 @@
-"""Models of pay and department membership, trained with Spark ML."""
+"""Models of pay and department membership, fitted by aggregations and kept as tables."""

@@ -10,9 +10,6 @@ from wagelake.functions.dates import period_start, seconds
 from wagelake.sinks.records import FAILED_TASKS, QUARANTINED_ROWS, RECONCILIATION_MISMATCH
 from wagelake.sources.tables import read_table
 
-SUCCEEDED_TASKS = "numSucceededTasks"
-BYTES_SCANNED = "DataScannedInBytes"
-
 
 @dataclass(frozen=True)
 class Alarm:

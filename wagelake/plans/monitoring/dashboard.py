@@ -7,8 +7,7 @@ daily sums, so their size is bounded by the calendar.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagelake.plans.monitoring.alarms import BYTES_SCANNED, SUCCEEDED_TASKS
-from wagelake.sinks.records import FAILED_TASKS
+from wagelake.sinks.records import BYTES_SCANNED, FAILED_TASKS, SUCCEEDED_TASKS
 from wagelake.sources.tables import read_table
 
 ROLLUP_PERIOD = "5 minutes"
@@ -16,16 +15,21 @@ SCAN_CAP_BYTES = 100 * 1024 * 1024
 USD_PER_TERABYTE = 5
 
 
-def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute sums of succeeded tasks, failed tasks and scanned bytes."""
+def roll_up(points: DataFrame) -> DataFrame:
+    """The dashboard's sums over any points, such as those in a warehouse's metric table."""
     return (
-        _points(spark, data_dir, SUCCEEDED_TASKS, FAILED_TASKS, BYTES_SCANNED)
+        points.where(F.col("metric").isin(SUCCEEDED_TASKS, FAILED_TASKS, BYTES_SCANNED))
         .withColumn("window_start", F.window("ts", ROLLUP_PERIOD)["start"])
         .groupBy("window_start", "metric", "dimension")
         .agg(F.sum("value").alias("total"), F.count("*").alias("points"))
     )
 
 
+def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute sums of succeeded tasks, failed tasks and scanned bytes."""
+    return roll_up(read_table(spark, data_dir, "metric_points"))
+
+
 def job_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's tasks per day. An ``idle`` job ran but did nothing, which raises no alarm."""
 

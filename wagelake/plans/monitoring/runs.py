@@ -30,20 +30,20 @@ def load_and_monitor(inputs: Inputs, updates: DataFrame, warehouse: Warehouse) -
     """
     ledger = warehouse.table("monitored_runs", _RUNS)
     finished = ledger.partitions()
-    deliveries = sorted(row.delivery for row in updates.select("delivery").dropna().distinct().collect())
-    for delivery in [None, *deliveries]:
+    sizes = sorted(updates.select("delivery").dropna().groupBy("delivery").count().collect())
+    sent = 0
+    for delivery, size in [(None, inputs.employees.count()), *sizes]:
         run = "export" if delivery is None else f"delivery-{delivery}"
+        sent += size
         if (run,) in finished:
             continue
-        source = inputs.employees.select(F.lit(1))
         with Scratch(warehouse.spark) as scratch:
             if delivery is None:
                 outcome = _outcome(inputs, warehouse, run, delivery)
             else:
                 rows = scratch.keep(updates.where(F.col("delivery") == delivery).select(*schemas.EMPLOYEE.names))
                 outcome = _outcome(replace(inputs, employees=rows), warehouse, run, delivery)
-                source = source.union(updates.where(F.col("delivery") <= delivery).select(F.lit(1)))
-        counts = reconcile(source, warehouse.profiles.read(), warehouse, run).first()
+        counts = reconcile(sent, warehouse.profiles.read(), warehouse, run).first()
         entry = (delivery, outcome, counts.source_count, counts.sink_count, run)
         ledger.write(literal_rows(warehouse.spark, _RUNS.schema.toDDL(), [entry]))
 

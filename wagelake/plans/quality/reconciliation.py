@@ -11,8 +11,8 @@ from wagelake.operators.columns import drop_null_keys, literal_rows
 from wagelake.operators.enrich import with_department
 from wagelake.operators.versions import occurring_once
 from wagelake.sinks import records
+from wagelake.sinks.catalog import RECONCILIATION_VIEW
 from wagelake.sinks.lake import PARTITION_COLUMNS, with_partition_columns
-from wagelake.sinks.sources import RECONCILIATION_VIEW
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import read_table
 
@@ -32,6 +32,10 @@ def compare_counts(
     counts = both.agg(
         F.count_if("sent").alias("source_count"), F.count_if(~F.col("sent")).alias("sink_count")
     )
+    return _with_gap(counts, threshold)
+
+
+def _with_gap(counts: DataFrame, threshold: float) -> DataFrame:
     gap = F.col("source_count") - F.col("sink_count")
     share = F.coalesce(F.try_divide(gap, "source_count"), F.lit(0.0))
     mismatch = (share > threshold).cast("int")
@@ -46,14 +50,21 @@ def compare_counts(
 
 
 def reconcile(
-    source: DataFrame,
+    source: DataFrame | int,
     items: DataFrame,
     warehouse: Warehouse,
     run: str,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Compare the counts and emit the mismatch metric, also when it is 0, so silence stands out."""
-    comparison = compare_counts(source, items, threshold)
+    """Compare the counts and emit the mismatch metric, also when it is 0, so silence stands out.
+
+    ``source`` is the rows that were sent, or their number where that is known.
+    """
+    if isinstance(source, int):
+        sent = F.lit(source).cast("long").alias("source_count")
+        comparison = _with_gap(items.agg(sent, F.count_if(is_profile()).alias("sink_count")), threshold)
+    else:
+        comparison = compare_counts(source, items, threshold)
     result = comparison.first()
     at = warehouse.started_at(run)
     records.write_metric(

@@ -15,13 +15,13 @@ from wagelake.plans.quality.audits import audit_salaries
 from wagelake.plans.quality.reconciliation import DEFAULT_THRESHOLD
 from wagelake.plans.upkeep.lake import partitions_in, working_copy
 from wagelake.plans.upkeep.privacy import audit_masking
-from wagelake.sinks import records, sources
+from wagelake.sinks import catalog, records
 from wagelake.sinks.lake import PARTITION_COLUMNS, with_partition_columns
 from wagelake.sinks.warehouse import LAKE_TABLE, PROFILE_TABLE, STORED_PROFILE, Warehouse
 from wagelake.sources.tables import read_table
 
 CHECKS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "view": sources.register_view,
+    "view": catalog.open_catalog,
     "partitions": lambda warehouse: partitions_in(warehouse.read(LAKE_TABLE)),
     "masking": lambda warehouse: audit_masking(warehouse.read(LAKE_TABLE)),
     "salaries": lambda warehouse: audit_salaries(warehouse.read(PROFILE_TABLE)),
@@ -37,7 +37,7 @@ def verify(warehouse: Warehouse, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     """One row with the figures of all checks, and whether they ``passed``. Emits the mismatch metric.
 
     A warehouse passes if its lake holds no clear text, no profile has a salary of zero or less, and the
-    store lacks at most ``threshold`` of the source's rows.
+    store lacks at most ``threshold`` of the rows that the source holds now.
     """
     leaks = reduce(or_, map(is_clear, MASKED_COLUMNS))
     partitions = with_partition_columns(warehouse.read(LAKE_TABLE)).groupBy(*PARTITION_COLUMNS)
@@ -46,7 +46,7 @@ def verify(warehouse: Warehouse, threshold: float = DEFAULT_THRESHOLD) -> DataFr
         F.zeroifnull(F.sum("rows")), F.count("*"), F.zeroifnull(F.sum("clear"))
     ).first()
     store = CHECKS["salaries"](warehouse).first()
-    sent = sources.source_rows(warehouse)
+    sent = catalog.source_rows(warehouse)
 
     mismatch = bool(sent) and (sent - store.profiles) / sent > threshold
     at = utc_now()

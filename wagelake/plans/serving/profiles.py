@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.functions.keys import PK_PREFIX, employee_pk
+from wagelake.functions.keys import employee_pk
 from wagelake.operators.columns import drop_null_keys, literal_rows
 from wagelake.operators.enrich import accepted, enrich
 from wagelake.operators.profiles import answer_lookups, as_profiles, payload
@@ -19,11 +19,10 @@ from wagelake.sources.tables import read_table
 
 
 def look_up(warehouse: Warehouse, employee_ids: Sequence[str]) -> DataFrame:
-    """Answer a few ids from the published store, reading only the parts that can hold them."""
+    """Answer a few ids from the published store, reading only the pages that can hold them."""
     requests = literal_rows(warehouse.spark, "employee_id string", [(text,) for text in employee_ids])
     items = warehouse.read(PROFILE_TABLE, requests.select(employee_pk("employee_id")))
-    wanted = items.where(F.col("PK").isin([PK_PREFIX + text for text in employee_ids]))
-    return answer_lookups(requests, wanted).select("employee_id", "status", "body")
+    return answer_lookups(requests, items).select("employee_id", "status", "body")
 
 
 def export_payloads(profiles: DataFrame, path: str) -> DataFrame:

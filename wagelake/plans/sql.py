@@ -49,6 +49,19 @@ def gate_passes(rows: str) -> str:
     return f"(SELECT {GATE} FROM {rows})"
 
 
+def accepted_by_runs(updates: str = "employee_updates") -> str:
+    """The rows that the export, whose delivery is null, and each delivery publish. ``age`` 1 is the latest."""
+    runs = f"""(
+        SELECT *, count(*) OVER (PARTITION BY delivery, employeeid) > 1 OR coalesce(salary < 0, false) AS breaks
+        FROM (FROM raw_employees UNION ALL BY NAME FROM {updates}) WHERE employeeid IS NOT NULL
+    )"""
+    passed = f"(SELECT * FROM {runs} QUALIFY NOT bool_or(breaks) OVER (PARTITION BY delivery))"
+    return f"""(
+    SELECT *, row_number() OVER (PARTITION BY employeeid ORDER BY delivery DESC NULLS LAST) AS age
+    FROM {enriched(passed, peers="delivery, jobtitle")} WHERE reason IS NULL
+)"""
+
+
 GATE = """(count(employeeid) = count(DISTINCT employeeid)
     AND count(employeeid) FILTER (salary < 0) = 0)"""
 

@@ -18,7 +18,7 @@ from wagelake.scratch import Scratch, materialize_for_step
 from wagelake.sinks.layout import Layout
 from wagelake.sinks.merge import upsert
 from wagelake.sinks.table import PartitionedTable
-from wagelake.sinks.warehouse import LAKE_INDEX_TABLE, LAKE_TABLE, PROFILE_TABLE, Warehouse
+from wagelake.sinks.warehouse import LAKE_INDEX_TABLE, LAKE_TABLE, PROFILE_TABLE, VERSION_TABLE, Warehouse
 from wagelake.sources.tables import read_table
 
 PENDING, COMPLETED = "PENDING", "COMPLETED"
@@ -33,6 +33,12 @@ def request_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.table("erasure_requests", layout)
 
 
+def erased_people(warehouse: Warehouse) -> DataFrame:
+    """The distinct ids of those whose erasure is pending or completed."""
+    requests = request_table(warehouse).read().where(F.col("status").isin(PENDING, COMPLETED))
+    return settled(requests.select("employeeid").distinct())
+
+
 def receipt_table(warehouse: Warehouse) -> PartitionedTable:
     """What was removed for each person, under the time of their latest request."""
     layout = Layout.keyed(_RECEIPT, "employeeid", warehouse.buckets)
@@ -48,7 +54,7 @@ def file_requests(warehouse: Warehouse, requests: DataFrame) -> None:
 
 
 def erase(warehouse: Warehouse) -> int:
-    """Remove everyone with a pending request from the lake, its index and the profile store; say how many.
+    """Remove everyone with a pending request from both sinks, the index and the history; say how many.
 
     Receipts are stored first and requests are closed last. A run that stops in between finds the
     same requests pending, finishes them, and keeps the counts of its first attempt.
@@ -85,6 +91,8 @@ def erase(warehouse: Warehouse) -> int:
             )
         if warehouse.has(LAKE_INDEX_TABLE):
             warehouse.lake_index.store.delete(ids)
+        if warehouse.has(VERSION_TABLE):
+            warehouse.history.erase(ids)
         store.delete(keys)
 
         remains = _remains(warehouse, ids, scratch)
@@ -101,6 +109,7 @@ def _remains(warehouse: Warehouse, ids: DataFrame, scratch: Scratch) -> dict[str
     places = [
         (LAKE_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
         (LAKE_INDEX_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
+        (VERSION_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
         (PROFILE_TABLE, schemas.schema(pk=TEXT), employee_id_in("pk")),
     ]
     remains = {}

@@ -32,7 +32,7 @@ def with_partition_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def as_lake_rows(enriched: DataFrame, written_at: datetime, layout: Layout = LAKE) -> DataFrame:
-    """Mask the personal columns and add those that place and date a row in the lake."""
-    stamped = pseudonymize(enriched).withColumn("written_at", moment(written_at))
-    return conform(with_partition_columns(stamped), layout.schema)
+def as_lake_rows(enriched: DataFrame, written_at: datetime | None, layout: Layout = LAKE) -> DataFrame:
+    """Mask the personal columns and add those that place and date a row. Without a time, rows keep their own."""
+    stamped = enriched.withColumn("written_at", moment(written_at)) if written_at else enriched
+    return conform(with_partition_columns(pseudonymize(stamped)), layout.schema)

@@ -1,9 +1,10 @@
-"""What a run leaves besides published rows: rejected rows, rule outcomes and metrics.
+"""What a run leaves besides published rows: rejected rows, unreadable lines, rule outcomes and metrics.
 
-All of these are filed by run, so that repeating a run replaces its own records and no others.
+All of these are filed by run, so that repeating a run replaces its own records and no others. Whatever
+holds personal data also says when it was written, so that it can expire.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,11 @@ from wagelake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP
 from wagelake.sinks.layout import Layout
 from wagelake.sinks.table import PartitionedTable
 
+SUCCEEDED_TASKS = "numSucceededTasks"
 FAILED_TASKS = "numFailedTasks"
+BYTES_SCANNED = "DataScannedInBytes"
 QUARANTINED_ROWS = "QuarantinedRowCount"
+UNREADABLE_LINES = "UnreadableLineCount"
 RECONCILIATION_MISMATCH = "ReconciliationMismatch"
 
 # The dimension of the metrics that loads emit.
@@ -34,7 +38,10 @@ QUARANTINE = quarantine_layout(
         schemas.ENRICHED, hiredate=TEXT, _quarantine_reason=TEXT, quarantined_at=TIMESTAMP
     )
 )
-REFUSED = Layout(schemas.schema(schemas.EMPLOYEE, run=TEXT), ("run",))
+REFUSED = Layout(schemas.schema(schemas.EMPLOYEE, refused_at=TIMESTAMP, run=TEXT), ("run",))
+UNREADABLE = Layout(
+    schemas.schema(file_name=TEXT, line_no=LONG, line=TEXT, reason=TEXT, kept_at=TIMESTAMP, run=TEXT), ("run",)
+)
 METRICS = Layout(schemas.schema(schemas.METRIC_POINT, run=TEXT), ("metric", "run"))
 OUTCOMES = Layout(
     schemas.schema(
@@ -50,17 +57,19 @@ OUTCOMES = Layout(
 )
 
 
+def write_runs(table: PartitionedTable, rows: DataFrame, counts: Mapping[str, int]) -> None:
+    """File rows under their ``run``. ``counts`` has each run's number of them; one without any has no folder."""
+    if any(counts.values()):
+        table.write(conform(rows, table.layout.schema))
+    table.drop_partitions([(run,) for run, count in counts.items() if not count])
+
+
 def write_quarantine(
     quarantine: PartitionedTable, rejected: DataFrame, counts: Mapping[str, int], at: datetime
 ) -> None:
-    """File rejected rows, unmasked and with their ``reason``, under their ``run``.
-
-    ``counts`` has the number of rejected rows of each run. A run without any gets no folder.
-    """
-    if any(counts.values()):
-        stamps = {"_quarantine_reason": F.col("reason"), "quarantined_at": moment(at)}
-        quarantine.write(conform(rejected.withColumns(stamps), QUARANTINE.schema))
-    quarantine.drop_partitions([(run,) for run, count in counts.items() if not count])
+    """File rejected rows, unmasked and with their ``reason``, as ``write_runs`` does."""
+    stamps = {"_quarantine_reason": F.col("reason"), "quarantined_at": moment(at)}
+    write_runs(quarantine, rejected.withColumns(stamps), counts)
 
 
 def write_outcomes(table: PartitionedTable, outcomes: DataFrame, context: str) -> DataFrame:
@@ -73,5 +82,13 @@ def write_metric(
     metrics: PartitionedTable, metric: str, values: Mapping[str, int], at: datetime
 ) -> None:
     """Emit one point for each run in ``values``, in the shape that the alarms read."""
-    points = [(metric, JOB_NAME, str(at), value, str(at), run) for run, value in values.items()]
-    metrics.write(literal_rows(metrics.spark, METRICS.schema.toDDL(), points))
+    write_points(metrics, [(metric, run, value) for run, value in values.items()], at)
+
+
+def write_points(
+    metrics: PartitionedTable, points: Iterable[tuple[str, str, int]], at: datetime, dimension: str = JOB_NAME
+) -> None:
+    """Emit points, each a metric, a run and a value."""
+    rows = [(metric, dimension, str(at), value, str(at), run) for metric, run, value in points]
+    if rows:
+        metrics.write(literal_rows(metrics.spark, METRICS.schema.toDDL(), rows))

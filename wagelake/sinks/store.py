@@ -8,6 +8,7 @@ Base and deltas are partitions of one bucketed table. The planner therefore merg
 and shuffles or broadcasts neither, whatever their sizes.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelake import schemas
-from wagelake.files import Folder
+from wagelake.files import Folder, Notes
 from wagelake.functions.statements import sql_names
 from wagelake.operators.joins import lookup
 from wagelake.operators.versions import latest
@@ -70,6 +71,8 @@ class KeyedStore:
         self.spark, self.name = spark, name
         self.versions = PartitionedTable(spark, f"{name}_versions", location, layout, repair)
         self.folder = self.versions.folder
+        # The rows of the base, and those put since. They only time the next rewrite.
+        self._sizes = Notes(spark, f"{self.folder.path}/_sizes")
         if not self.layout.unique_by:
             raise ValueError(f"{location} holds a plain table and not a keyed store")
         if not spark.catalog.tableExists(name):
@@ -91,6 +94,8 @@ class KeyedStore:
     def reset(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make these rows the whole store."""
         self.versions.replace(_as_delta(rows, 0), within=self.layout.below(self.folder), expected_rows=expected_rows)
+        # Counting reads nothing but the files' footers.
+        self._sizes.add(json.dumps([self.versions.read().count(), 0]))
 
     def put(self, rows: DataFrame, version: Sequence[str] = ()) -> None:
         """Put whole rows; keys that the batch lacks survive. Repeating a put changes nothing.
@@ -104,20 +109,21 @@ class KeyedStore:
         with Scratch(self.spark) as scratch:
             if version:
                 rows = self._not_outdated(rows, version, scratch)
-            # Counting reads nothing but the files' footers.
-            stored = self.spark.table(self.versions.name)
-            sizes = dict(stored.groupBy("delta").count().collect())
-            base, incoming = sizes.pop(0, 0), rows.count()
+            incoming = rows.count()
             if not incoming:
                 return
-            new = self.layout.placed(_as_delta(rows, max(sizes, default=0) + 1))
+            stored, numbers = self.spark.table(self.versions.name), self._deltas() - {0}
+            base, added = json.loads(self._sizes.last() or "[0, 0]")
+            new = self.layout.placed(_as_delta(rows, max(numbers, default=0) + 1))
             deltas = stored.where(F.col("delta") > 0).unionByName(new)
-            if sum(sizes.values()) + incoming > _REWRITE_SHARE * base:
+            if added + incoming > _REWRITE_SHARE * base:
                 merging = _overlay(self.layout, "{base}", "{deltas}")
                 self.reset(self.spark.sql(merging, base=stored.where(F.col("delta") == 0), deltas=deltas))
-            elif len(sizes) >= _MOST_DELTAS:
+                return
+            self._sizes.add(json.dumps([base, added + incoming]))
+            if len(numbers) >= _MOST_DELTAS:
                 merged = _as_delta(latest(deltas, self.layout.unique_by, ["delta"]), 1)
-                self.versions.replace(merged, within=[(str(delta),) for delta in sizes])
+                self.versions.replace(merged, within=[(str(delta),) for delta in numbers])
             else:
                 self.versions.replace(new, expected_rows=incoming)
 

@@ -17,6 +17,7 @@ from wagelake.operators.profiles import PROFILE
 from wagelake.operators.skew import input_bytes
 from wagelake.scratch import new_folder, on_release
 from wagelake.sinks import index, keyed, lake, records
+from wagelake.sinks.history import LEDGER, History, versions_layout
 from wagelake.sinks.layout import SEGMENT, Layout
 from wagelake.sinks.store import KeyedStore, fetch_current, store_layout
 from wagelake.sinks.table import STAGES, PartitionedTable
@@ -25,6 +26,10 @@ LAKE_TABLE = "employees"
 LAKE_INDEX_TABLE = "employee_places"
 PROFILE_TABLE = "profiles"
 QUARANTINE_TABLE = "quarantine"
+REFUSED_TABLE = "refused_deliveries"
+UNREADABLE_TABLE = "unreadable_lines"
+LEDGER_TABLE = "delivery_ledger"
+VERSION_TABLE = "delivery_versions"
 METRIC_TABLE = "metrics"
 PROFILE_KEYS = ("PK", "SK")
 
@@ -86,7 +91,16 @@ class Warehouse:
     @property
     def refused(self) -> PartitionedTable:
         """Whole deliveries that failed the gate."""
-        return self.table("refused_deliveries", records.REFUSED)
+        return self.table(REFUSED_TABLE, records.REFUSED)
+
+    @property
+    def unreadable(self) -> PartitionedTable:
+        """Lines of CSV files that did not fit the declared columns."""
+        return self.table(UNREADABLE_TABLE, records.UNREADABLE)
+
+    @property
+    def history(self) -> History:
+        return History(self.table(LEDGER_TABLE, LEDGER), self.table(VERSION_TABLE, versions_layout(self.buckets)))
 
     @property
     def outcomes(self) -> PartitionedTable:
@@ -110,17 +124,17 @@ class Warehouse:
 
     def existing(self, name: str, *, repair: bool = True) -> PartitionedTable:
         """Open a table that must be there already."""
-        return self.table(name, self._layout(name), repair=repair)
+        return self.table(name, self.layout(name), repair=repair)
 
     def existing_store(self, name: str, *, repair: bool = True) -> KeyedStore:
-        return KeyedStore(self.spark, f"{self.database}.{name}", self._folder(name).path, self._layout(name), repair)
+        return KeyedStore(self.spark, f"{self.database}.{name}", self._folder(name).path, self.layout(name), repair)
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """An existing table's rows as they are now. No file is made or repaired.
 
         Given a column of ``keys``, a keyed table gives at least their rows, and reads little besides.
         """
-        folder, layout = self._folder(name), self._layout(name)
+        folder, layout = self._folder(name), self.layout(name)
         if not layout.unique_by:
             return layout.read(folder).drop(SEGMENT) if keys is None else keyed.rows_near(layout, folder, keys)
         if keys is not None:
@@ -156,7 +170,7 @@ class Warehouse:
         for folder in map(self.root.child, earlier):
             layout = Layout.load(folder)
             if layout and layout.below(folder):
-                alias = f"{self.database}.retired_{uuid.uuid4().hex}"
+                alias = self.passing_name()
                 retired = PartitionedTable(self.spark, alias, folder.path, layout, repair=False)
                 try:
                     retired.drop_partitions(retired.partitions())
@@ -170,6 +184,10 @@ class Warehouse:
         stages = [layout.child(STAGES).child(entry) for layout in layouts for entry in layout.child(STAGES).names()]
         return [layout for layout in layouts if layout.name != current] + stages
 
+    def passing_name(self) -> str:
+        """An unused name, for a table that a job registers only while it works on it."""
+        return f"{self.database}.passing_{uuid.uuid4().hex}"
+
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"
 
@@ -180,7 +198,8 @@ class Warehouse:
             runs.write_text(name, utc_now().isoformat())
         return datetime.fromisoformat(runs.read_text(name))
 
-    def _layout(self, name: str) -> Layout:
+    def layout(self, name: str) -> Layout:
+        """The layout of a table that must be there already."""
         layout = Layout.load(self._folder(name))
         if layout is None:
             raise FileNotFoundError(f"{self.root.path} holds no table named {name}")

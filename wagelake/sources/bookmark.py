@@ -1,45 +1,41 @@
 """Remembering which landed files have been taken, so that new and corrected ones can be told apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wagelake import schemas
+from wagelake.operators.columns import conform
 from wagelake.operators.versions import latest
 from wagelake.schemas import BOOLEAN, INT, LONG, TEXT
 from wagelake.sinks.layout import Layout
 from wagelake.sinks.warehouse import Warehouse
 
 _STAMP = ["size", "modified"]
-_LAYOUT = Layout(schemas.schema(path=TEXT, size=LONG, modified=LONG, committed=BOOLEAN, start=INT), ("start",))
-
-
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``path``, ``size`` and ``modified`` time of the files under a folder. None is opened."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("length").alias("size"),
-        F.unix_micros("modificationTime").alias("modified"),
-    )
 
 
 class Bookmark:
-    """The files of each numbered start of a job, and whether that start was committed."""
+    """The files of each numbered start of a job, and whether that start was committed.
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(f"{name}_bookmark", _LAYOUT)
+    ``notes`` are further columns that the job keeps about a file.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, **notes: DataType):
+        columns = schemas.schema(path=TEXT, size=LONG, modified=LONG, **notes, committed=BOOLEAN, start=INT)
+        self.table = warehouse.table(f"{name}_bookmark", Layout(columns, ("start",)))
 
     def next_start(self) -> int:
         """A start that was stopped has left no record, so its retry gets the same number."""
         return max((int(start) for (start,) in self.table.partitions()), default=0) + 1
 
+    def taken(self) -> DataFrame:
+        """Each file as it was when it was last committed."""
+        return latest(self.table.read().where("committed"), ["path"], ["start"]).drop("committed", "start")
+
     def pending(self, files: DataFrame) -> DataFrame:
-        """The files that were never committed, or have ``changed`` in size or time since."""
-        taken = latest(self.table.read().where("committed"), ["path"], ["start"])
-        compared = files.join(taken.select("path", F.struct(*_STAMP).alias("taken")), "path", "left")
-        differs = ~F.col("taken").eqNullSafe(F.struct(*_STAMP))
-        return compared.where(differs).select("path", *_STAMP, F.col("taken").isNotNull().alias("changed"))
+        """The files that were never committed, or have changed in size or time since."""
+        return files.join(self.taken(), ["path", *_STAMP], "left_anti")
 
     def record(self, files: DataFrame, start: int, *, committed: bool) -> None:
         outcome = {"committed": F.lit(committed), "start": F.lit(start)}
-        self.table.write(files.select("path", *_STAMP).withColumns(outcome))
+        self.table.write(conform(files.withColumns(outcome), self.table.layout.schema))

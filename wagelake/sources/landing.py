@@ -10,7 +10,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from wagelake import schemas
 from wagelake.files import Folder
-from wagelake.functions.text import empty_as_null, is_blank, whole_number
+from wagelake.functions.statements import sql_text
+from wagelake.functions.text import WHOLE_NUMBER, empty_as_null, is_blank, whole_number
 from wagelake.operators.joins import lookup
 from wagelake.scratch import materialize
 
@@ -67,7 +68,7 @@ def header_names() -> Column:
     return F.split(F.lower(header_text()), ",")
 
 
-def parse_lines(lines: DataFrame, schema: StructType = schemas.EMPLOYEE) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType = schemas.EMPLOYEE, keep_line: bool = False) -> DataFrame:
     """Bind each data line's fields to the schema by position, whatever its header says.
 
     Empty and missing fields are null, and so are integers that do not parse; these are read as
@@ -82,4 +83,16 @@ def parse_lines(lines: DataFrame, schema: StructType = schemas.EMPLOYEE) -> Data
             value = whole_number(text)
             malformed |= text.isNotNull() & value.isNull()
         columns.append(value.alias(field.name))
-    return split.select("file_name", "line_no", *columns, malformed.alias("malformed"))
+    parsed = split.select("file_name", "line_no", *columns, malformed.alias("malformed"), "line")
+    return parsed if keep_line else parsed.drop("line")
+
+
+def parsing_query(relation: str, schema: StructType) -> str:
+    """The columns of ``parse_lines`` as SQL over a relation of data lines, for a view to hold."""
+    columns, number = [], sql_text(rf"\A{WHOLE_NUMBER}\z")
+    for position, field in enumerate(schema):
+        value = f"nullif(get(fields, {position}), '')"
+        if isinstance(field.dataType, IntegralType):
+            value = f"TRY_CAST(regexp_substr({value}, {number}) AS bigint)"
+        columns.append(f"{value} AS `{field.name}`")
+    return f"SELECT {', '.join(columns)} FROM (SELECT split(line, ',') AS fields FROM {relation})"

@@ -1,12 +1,99 @@
-"""Input tables, read whole or as streams, always with their declared schema."""
+"""Input tables, read whole, by file or as streams, always with their declared schema."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelake import schemas
-from wagelake.operators.columns import conform, lowercase_columns, require_columns
+from wagelake.functions.statements import sql_names, sql_options
+from wagelake.operators.columns import casts_to, conform, lowercase_columns, require_columns
+from wagelake.operators.joins import lookup
+from wagelake.sources import landing
+
+FILE_FORMATS = ("parquet", "csv")
+INPUT_FORMATS = (*FILE_FORMATS, "table")
+# Raw site exports: unquoted CSV whose fields bind by position, whatever the header says.
+LINES = "lines"
+
+# What a scan adds to the declared columns: a row's file, and its line if that does not fit them.
+FILE, UNREADABLE = "_file", "_unreadable"
+
+_CSV_FILES = {"header": True, "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_MOST_NAMED_FILES = 10_000
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where one of the input tables lies, and in which form. ``options`` go to Spark's CSV reader."""
+
+    table: str
+    location: str
+    format: str = "parquet"
+    options: Mapping[str, str | bool] = field(default_factory=dict)
+
+    @classmethod
+    def in_directory(cls, data_dir: str, table: str, file_format: str = "parquet") -> "Source":
+        """``<table>.parquet`` or ``<table>.csv`` of a data directory, be it a file or a folder."""
+        return cls(table, f"{data_dir}/{table}.{file_format}", file_format)
+
+    @property
+    def schema(self) -> StructType:
+        return schemas.TABLES[self.table]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.scan(spark).select(*self.schema.names)
 
-INPUT_FORMATS = ("parquet", "csv", "table")
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The declared columns, followed for text files by ``FILE`` and ``UNREADABLE``."""
+        if self.format == LINES:
+            return scan_lines(landing.read_lines(spark, self.location), self.schema)
+        if self.format == "csv":
+            return _scan_csv(spark, self.location, self.schema, self.options)
+        return read_input(spark, self.location, self.schema, self.format)
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``path``, ``size`` and ``modified`` time of its files. None is opened."""
+        if self.format not in FILE_FORMATS:
+            raise ValueError(f"Only {FILE_FORMATS} sources are taken file by file, not {self.format!r}")
+        pattern = "*.csv" if self.format == "csv" else "*"
+        files = spark.read.format("binaryFile").load(self.location, pathGlobFilter=pattern, recursiveFileLookup=True)
+        return files.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("length").alias("size"),
+            F.unix_micros("modificationTime").alias("modified"),
+        )
+
+    def scan_files(self, files: DataFrame) -> DataFrame:
+        """The rows of some of its ``files``, with ``FILE`` and ``UNREADABLE``.
+
+        A short list goes into the scan. Of a long one only the earliest time does, and a join does the rest.
+        """
+        rows = self.scan(files.sparkSession)
+        if self.format == "parquet":
+            rows = rows.withColumns({FILE: F.col("_metadata.file_path"), UNREADABLE: F.lit(None).cast("string")})
+        paths = [row.path for row in files.take(_MOST_NAMED_FILES + 1)]
+        if len(paths) <= _MOST_NAMED_FILES:
+            return rows.where(F.col(FILE).isin(paths))
+        earliest = F.timestamp_micros(F.lit(files.agg(F.min("modified")).first()[0]))
+        recent = rows.where(F.col("_metadata.file_modification_time") >= earliest)
+        return lookup(recent, files.select(F.col("path").alias(FILE)), FILE, "left_semi")
+
+    def query(self, spark: SparkSession) -> str:
+        """SQL for the declared columns that lists the files anew whenever it is run."""
+        place = sql_names([self.location])
+        if self.format == LINES:
+            whole_lines = sql_options(_CSV_FILES | {"sep": "\x1e", "quote": ""})
+            return landing.parsing_query(f"csv.{place} WITH ({whole_lines}) AS files(line)", self.schema)
+        if self.format == "csv":
+            present = self.schema.names
+            rows = f"csv.{place} WITH ({sql_options(_CSV_FILES | dict(self.options))}) AS files({sql_names(present)})"
+        else:
+            rows = self.location if self.format == "table" else f"parquet.{place}"
+            present = spark.table(rows).columns
+        return f"SELECT {', '.join(casts_to(self.schema, present, 'TRY_CAST'))} FROM {rows}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,19 +123,25 @@ def read_input(
     if input_format == "parquet":
         return spark.read.schema(schema).parquet(location)
     if input_format == "csv":
-        rows = spark.read.csv(
-            location,
-            schema,
-            header=True,
-            enforceSchema=False,
-            pathGlobFilter="*.csv",
-            recursiveFileLookup=True,
-        )
-        if not rows.inputFiles():
-            raise FileNotFoundError(f"{location} holds no .csv file")
-        return rows
+        return _scan_csv(spark, location, schema, {}).select(*schema.names)
     if input_format == "table":
         table = lowercase_columns(spark.table(location))
         require_columns(table, schema.names)
         return conform(table, schema)
     raise ValueError(f"Unknown input format {input_format!r}; choose from {INPUT_FORMATS}")
+
+
+def scan_lines(lines: DataFrame, schema: StructType = schemas.EMPLOYEE) -> DataFrame:
+    """Numbered lines in the shape of a scan. They also keep their ``line_no``."""
+    parsed = landing.parse_lines(lines, schema, keep_line=True)
+    unreadable = F.when(F.col("malformed"), F.col("line"))
+    return parsed.select(*schema.names, F.col("file_name").alias(FILE), unreadable.alias(UNREADABLE), "line_no")
+
+
+def _scan_csv(spark: SparkSession, location: str, schema: StructType, options: Mapping[str, str | bool]) -> DataFrame:
+    """Spark judges a line only by the columns that are read, so write out all of them before filtering."""
+    reader = spark.read.options(**_CSV_FILES | dict(options), enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE)
+    rows = reader.csv(location, schemas.schema(schema, **{UNREADABLE: schemas.TEXT}))
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"{location} holds no .csv file")
+    return rows.select(*schema.names, F.col("_metadata.file_path").alias(FILE), UNREADABLE)

@@ -1,29 +1,7 @@
 """What the streaming jobs have produced once all input has arrived, in DuckDB SQL."""
 
 from wagelake.plans.monitoring.sql import METRIC_ALARMS
-from wagelake.plans.sql import FULL_NAME, GATE, PROFILES, enriched
-
-_LAST_ACCEPTED = f"""
-WITH runs AS (
-    SELECT * FROM (SELECT 0 AS delivery, * FROM raw_employees UNION ALL BY NAME FROM employee_updates)
-    WHERE employeeid IS NOT NULL
-), accepted AS (
-    SELECT * FROM {enriched("runs", peers="delivery, jobtitle")}
-    WHERE reason IS NULL AND delivery IN (SELECT delivery FROM runs GROUP BY delivery HAVING {GATE})
-    QUALIFY delivery = max(delivery) OVER (PARTITION BY employeeid)
-)"""
-
-INCREMENTAL_PROFILE_LOAD = f"""{_LAST_ACCEPTED}
-SELECT employeeid, delivery AS last_run, coalesce(jobtitle, '') AS jobtitle, salary::DOUBLE AS salary,
-    comparatio, highesttitlesalary, requiresreview
-FROM accepted
-"""
-
-INCREMENTAL_LAKE_MERGE = f"""{_LAST_ACCEPTED}
-SELECT employeeid, delivery AS last_run, year(hired)::INT AS year, month(hired)::INT AS month,
-    deptid::VARCHAR AS dept, salary::DOUBLE AS salary, managername, sha256(lastname) AS lastname
-FROM accepted
-"""
+from wagelake.plans.sql import FULL_NAME, PROFILES
 
 STREAM_METRIC_ROLLUP = """
 SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, metric, dimension,
