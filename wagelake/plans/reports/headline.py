@@ -1,4 +1,4 @@
-"""The four standard reports.
+"""The five standard reports.
 
 Each is a function of published rows, so it runs on the lake's table as it is. The queries here
 compute the rows that a load of the export would publish and apply the same functions.
@@ -12,6 +12,7 @@ from wagelake.functions.dates import leading_date
 from wagelake.operators.columns import drop_null_keys, pseudonymize
 from wagelake.operators.enrich import clean_rows, with_manager, with_title_ceiling
 from wagelake.operators.ordered import in_order
+from wagelake.sinks.lake import PARTITION_COLUMNS
 from wagelake.sources.tables import read_table
 
 
@@ -45,11 +46,17 @@ def hires_by_year(published: DataFrame) -> DataFrame:
     return hires.orderBy(F.desc_nulls_last("year"), F.desc("hires"))
 
 
+def partitions_by_time(published: DataFrame) -> DataFrame:
+    partitions = published.select(*PARTITION_COLUMNS).distinct()
+    return partitions.orderBy(*(F.asc_nulls_last(name) for name in PARTITION_COLUMNS))
+
+
 LAKE_REPORTS = {
     "review_queue": flagged_employees,
     "department_summary": summarise_departments,
     "top_earners": closest_to_ceiling,
     "hiring_trend": hires_by_year,
+    "list_partitions": partitions_by_time,
 }
 
 

@@ -17,6 +17,7 @@ from wagelake.operators.joins import lookup
 from wagelake.operators.skew import shuffle_width
 from wagelake.operators.versions import latest
 from wagelake.plans.loading.batch import Inputs
+from wagelake.plans.reports.headline import partitions_by_time
 from wagelake.scratch import Scratch, materialize
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows, with_partition_columns
 from wagelake.sinks.layout import SEGMENT, Partition
@@ -119,8 +120,7 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def partitions_in(lake_rows: DataFrame) -> DataFrame:
-    partitions = with_partition_columns(lake_rows).select(*PARTITION_COLUMNS).distinct()
-    return partitions.orderBy(*(F.asc_nulls_last(name) for name in PARTITION_COLUMNS))
+    return partitions_by_time(with_partition_columns(lake_rows))
 
 
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
