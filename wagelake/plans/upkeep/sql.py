@@ -1,6 +1,16 @@
 """What the upkeep queries return, in DuckDB SQL."""
 
-from wagelake.plans.sql import CLEAN, CORRECTED_SOURCE, LAKE, is_clear, ratio, reject_reason
+from wagelake.plans.sql import (
+    CLEAN,
+    CORRECTED_SOURCE,
+    GATE,
+    LAKE,
+    PROFILES,
+    is_clear,
+    leading_date,
+    ratio,
+    reject_reason,
+)
 
 LIST_PARTITIONS = f"""
 SELECT DISTINCT year, month, dept FROM {LAKE} ORDER BY year NULLS LAST, month NULLS LAST, dept
@@ -178,3 +188,60 @@ SELECT hidden, {", ".join(f"if(hidden > {n}, NULL, {name}) AS {name}" for n, nam
     salary, people
 FROM ({" UNION ALL ".join(f"FROM level{hidden}" for hidden in range(5))}) WHERE people >= 5
 """
+
+_ASKED_FOR_ERASURE = "(SELECT employeeid FROM erasure_requests WHERE status IN ('PENDING', 'COMPLETED'))"
+
+REJECTED_DATA_EXPIRY = f"""
+WITH refused AS (
+    SELECT delivery, coalesce(max(exported_at), TIMESTAMP '2026-05-01') AS written
+    FROM employee_updates GROUP BY delivery HAVING NOT {GATE}
+), held AS (
+    SELECT 'quarantine' AS store, run_name, employeeid, quarantined_at AS written FROM quarantine_records
+    UNION ALL
+    SELECT 'refused', delivery::VARCHAR, employeeid, written FROM employee_updates JOIN refused USING (delivery)
+)
+SELECT store, run_name, count(*) FILTER (NOT kept) AS rows_expired, count(*) FILTER (kept) AS rows_kept,
+    count(*) FILTER (kept AND employeeid IN {_ASKED_FOR_ERASURE}) AS erasure_rows,
+    max(expiry) FILTER (kept) AS empty_at
+FROM (SELECT *, written + INTERVAL 90 DAY AS expiry, expiry > TIMESTAMP '2026-05-01' AS kept FROM held)
+GROUP BY store, run_name
+"""
+
+DIMENSION_REFRESH = f"""
+WITH published AS (
+    SELECT 'lake' AS sink, employeeid, deptid, managerid, salary FROM lake_employees
+    UNION ALL SELECT 'store', employeeid, deptid, managerid, salary FROM {PROFILES}
+), today AS (
+    SELECT p.*, d.* EXCLUDE (deptid), managername, isactive, level,
+        round((salary / nullif(maxsalaryrange, 0))::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS ratio,
+        if(sink = 'store', '', NULL) AS no_text, if(sink = 'store', 0::DOUBLE, NULL) AS no_number
+    FROM published p
+    LEFT JOIN raw_departments d ON p.deptid = d.deptid::VARCHAR
+    LEFT JOIN raw_managers m ON p.managerid = m.managerid::VARCHAR
+)
+SELECT sink, employeeid, deptid, managerid, salary, coalesce(departmentname, no_text) AS departmentname,
+    coalesce(maxsalaryrange, no_number) AS maxsalaryrange, coalesce(minsalaryrange, no_number) AS minsalaryrange,
+    budget, coalesce(managername, no_text) AS managername, coalesce(isactive, no_text) AS isactive,
+    coalesce(level, no_text) AS level, coalesce(ratio, no_number) AS comparatio,
+    ratio > 1 OR coalesce(today.isactive, 'False') = 'False' AS requiresreview
+FROM today
+"""
+
+LAKE_PARTITION_REPAIR = f"""
+WITH profiles AS (
+    SELECT employeeid, year({leading_date("hiredate")})::INT AS year, month({leading_date("hiredate")})::INT AS month,
+        deptid AS dept, salary, sha256(nullif(lastname, '')) AS lastname, sha256(nullif(email, '')) AS email
+    FROM {PROFILES} ANTI JOIN {_ASKED_FOR_ERASURE} USING (employeeid)
+    WHERE employeeid IS NOT NULL AND deptid <> '' AND salary > 0
+), repaired AS (
+    SELECT employeeid, year, month, dept, salary, lastname, email, false AS restored FROM {LAKE}
+    UNION ALL
+    SELECT p.*, true FROM profiles p ANTI JOIN {LAKE} l ON p.employeeid = l.employeeid AND p.dept = l.dept
+        AND p.year IS NOT DISTINCT FROM l.year AND p.month IS NOT DISTINCT FROM l.month
+)
+SELECT * REPLACE (
+    if(rewritten AND {is_clear("lastname")}, sha256(lastname), lastname) AS lastname,
+    if(rewritten AND {is_clear("email")}, sha256(email), email) AS email
+)
+FROM (SELECT *, bool_or(restored) OVER (PARTITION BY year, month, dept) AS rewritten FROM repaired)
+"""
