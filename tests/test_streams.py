@@ -3,17 +3,22 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import tables
 from tests.comparison import assert_matches_sql
-from tests.faults import counting_writes, data_files, stopping_at
+from tests.faults import counting_writes, stopping_at
 from tests.statements import STATEMENTS
-from tests.tables import DEPARTMENTS, MANAGERS, add_file, employee, frame, write_tables
+from tests.tables import DEPARTMENTS, add_file, deliver, employee, frame, write_tables
 from wagelake import schemas
+from wagelake.metering import metered
+from wagelake.operators.columns import conform
+from wagelake.operators.profiles import as_items
 from wagelake.scratch import Scratch
+from wagelake.sinks.store import KeyedStore
+from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
 from wagelake.sources.tables import read_table, stream_table
-from wagelake.streaming import deliveries, journal
-from wagelake.streaming.deliveries import load_new_deliveries
+from wagelake.streaming import journal
 from wagelake.streaming.journal import Journal, periods_of
 from wagelake.streaming.lookups import LookupResponder, LookupSessions
 from wagelake.streaming.metrics import AlarmEpisodes, MetricRollup, ReconciliationWatch
@@ -67,16 +72,26 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, warehouse, tmp
     assert sizes == [[1, 1, 1], [1, 3]]
 
 
-def test_a_move_takes_back_its_contribution_and_spares_other_buckets(spark, warehouse, data_dir):
-    job = DepartmentPayroll(warehouse, lambda: read_table(spark, str(data_dir), "raw_departments"))
-    deliver(data_dir, 1, *map(employee, range(40)), employee(40, deptid=2, salary=99_000))
-    job.catch_up(stream_table(spark, str(data_dir), "employee_updates"))
-    files = data_files(job.subtotals)
+def test_a_move_takes_back_its_contribution_and_reads_few_other_employees(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, raw_departments=DEPARTMENTS)
 
-    deliver(data_dir, 2, employee(40, salary=1))
-    job.catch_up(stream_table(spark, str(data_dir), "employee_updates"))
-    assert job.result().collect() == [(1, "Sales", 41, 40 * 80_000 + 1, 80_000)]
-    assert len(files - data_files(job.subtotals)) == 1
+    def catch_up() -> list:
+        job = DepartmentPayroll(warehouse, lambda: read_table(spark, data_dir, "raw_departments"))
+        job.catch_up(stream_table(spark, data_dir, "employee_updates"))
+        return job.result().collect()
+
+    deliver(tmp_path, 1, *map(employee, range(20_000)), employee(-1, deptid=2, salary=99_000))
+    catch_up()
+    deliver(tmp_path, 2, employee(-1, salary=1))
+    with stopping_at(KeyedStore, "put"):
+        catch_up()
+    assert catch_up() == [(1, "Sales", 20_001, 20_000 * 80_000 + 1, 80_000)]
+
+    job = DepartmentPayroll(warehouse, lambda: read_table(spark, data_dir, "raw_departments"))
+    changes = [employee(n * 1_999, salary=90_000) | {"delivery": 3, "line_id": n} for n in range(10)]
+    with metered(spark) as usage, Scratch(spark) as scratch:
+        job.apply(frame(spark, changes, "employee_updates"), 2, scratch)
+    assert job.result().first().highest_salary == 90_000 and usage.rows_read < 5_000
 
 
 def point(minute: int, value: int, metric: str = "numFailedTasks", **changes) -> dict:
@@ -145,89 +160,16 @@ def test_a_journal_reads_only_nearby_files_and_folds_its_folders(spark, warehous
     assert scan.metrics().apply("numOutputRows").value() == 10
 
 
-def deliver(data_dir, delivery: int, *employees: dict) -> None:
-    rows = [row | {"delivery": delivery, "line_id": delivery * 100 + n} for n, row in enumerate(employees)]
-    add_file(data_dir, "employee_updates", rows)
-
-
-@pytest.fixture
-def data_dir(tmp_path):
-    export = [employee(1), employee(2), employee(3, deptid=2, salary=50_000), employee(4, hiredate=None)]
-    write_tables(tmp_path, raw_employees=export, raw_departments=DEPARTMENTS, raw_managers=MANAGERS)
-    return tmp_path
-
-
-def published(warehouse) -> dict[int, tuple]:
-    """Each employee's department, salary and delivery, which both sinks must agree on."""
-    lake = sorted(warehouse.lake.read().select("employeeid", "dept", "salary", "last_run").collect())
-    store = warehouse.profiles.read().select("EmployeeID", "DeptID", "Salary", "LastRun")
-    assert lake == sorted(store.collect())
-    return {row[0]: tuple(row[1:]) for row in lake}
-
-
-def test_deliveries_merge_and_a_refused_one_holds_up_no_other(warehouse, data_dir):
-    load_new_deliveries(warehouse, str(data_dir))
-    undated = data_files(warehouse.lake, "year=__HIVE_DEFAULT_PARTITION__")
-
-    deliver(data_dir, 2, employee(3, salary=55_000), employee(5), employee(2, salary=None))
-    deliver(data_dir, 3, employee(1, salary=1), employee(6, salary=-1))
-    load_new_deliveries(warehouse, str(data_dir))
-    deliver(data_dir, 1, employee(3, deptid=3), employee(7))
-    load_new_deliveries(warehouse, str(data_dir))
-
-    assert published(warehouse) == {
-        1: ("1", 80_000, 0),
-        2: ("1", 80_000, 0),
-        3: ("1", 55_000, 2),
-        4: ("1", 80_000, 0),
-        5: ("1", 80_000, 2),
-        7: ("1", 80_000, 1),
-    }
-    assert warehouse.lake.partitions() == {("2024", "3", "1"), (None, None, "1")}
-    assert data_files(warehouse.lake, "year=__HIVE_DEFAULT_PARTITION__") == undated
-    assert warehouse.quarantine.read().select("run", "employeeid").collect() == [("updates-2", 2)]
-    assert warehouse.refused.partitions() == {("updates-3",)}
-
-    files = data_files(warehouse.lake) | data_files(warehouse.profiles)
-    load_new_deliveries(warehouse, str(data_dir))
-    assert data_files(warehouse.lake) | data_files(warehouse.profiles) == files
-
-
-def test_progress_is_committed_only_after_both_sinks(warehouse, data_dir):
-    with stopping_at(deliveries, "as_lake_rows"):
-        load_new_deliveries(warehouse, str(data_dir))
-    assert (warehouse.profiles.read().count(), warehouse.lake.read().count()) == (4, 0)
-    load_new_deliveries(warehouse, str(data_dir))
-    assert published(warehouse).keys() == {1, 2, 3, 4}
-
-
-def test_a_second_file_of_a_committed_run_loses_nothing_and_hides_no_repeat(warehouse, data_dir):
-    add_file(data_dir, "raw_employees", [employee(9, salary=None)])
-    deliver(data_dir, 1, employee(10), employee(11, salary=0))
-    deliver(data_dir, 2, employee(20), employee(21, salary=-1))
-    load_new_deliveries(warehouse, str(data_dir))
-    add_file(data_dir, "raw_employees", [employee(7), employee(8, salary=None)])
-    deliver(data_dir, 1, employee(10, salary=1), employee(12))
-    deliver(data_dir, 2, employee(22))
-    load_new_deliveries(warehouse, str(data_dir))
-
-    assert published(warehouse).keys() == {1, 2, 3, 4, 7, 10} and published(warehouse)[10][1] == 80_000
-    quarantined = warehouse.quarantine.read().select("employeeid", "run")
-    assert dict(quarantined.collect()) == {9: "export-0", 11: "updates-1", 8: "export-0-late-1"}
-    refused = {10: "updates-1-late-1", 12: "updates-1-late-1", 20: "updates-2", 21: "updates-2", 22: "updates-2-late-1"}
-    assert dict(warehouse.refused.read().select("employeeid", "run").collect()) == refused
-    assert dict(warehouse.outcomes.read().where("outcome = 'Failed'").select("run", "rule").collect()) == {
-        "updates-1-late-1": "unique_employeeid",
-        "updates-2": "no_negative_salary",
-        "updates-2-late-1": "no_negative_salary",
-    }
-    failures = warehouse.metrics.read().where("metric = 'numFailedTasks'")
-    assert {row.run for row in failures.collect()} == set(refused.values())
-
-
-def test_a_file_changed_after_it_was_taken_is_reported(warehouse, data_dir):
-    assert deliveries.ingest(warehouse, str(data_dir)) == []
-    file = data_dir / "raw_employees.parquet" / "part-000.parquet"
-    file.write_bytes(file.read_bytes())
-    (changed,) = deliveries.ingest(warehouse, str(data_dir))
-    assert changed.endswith("raw_employees.parquet/part-000.parquet")
+def test_a_hundred_requests_read_about_as_much_from_a_store_ten_times_the_size(spark):
+    asked = [{"request_id": n, "requested_at": datetime(2026, 2, 1), "employee_id": str(n * 499)} for n in range(100)]
+    read = []
+    for size in (50_000, 500_000):
+        warehouse = Warehouse.scratch(spark)
+        staff = spark.range(size).select(F.col("id").alias("employeeid"), F.lit("Agent").alias("jobtitle"))
+        warehouse.profiles.reset(conform(as_items(staff), STORED_PROFILE))
+        job = LookupResponder(warehouse)
+        with metered(spark) as usage, Scratch(spark) as scratch:
+            job.apply(frame(spark, asked, "lookup_requests"), 0, scratch)
+        assert job.result().groupBy("status", "jobtitle").count().collect() == [(200, "Agent", 100)]
+        read.append(usage.rows_read)
+    assert read[1] < 1.5 * read[0] < 50_000

@@ -29,7 +29,7 @@ class LookupResponder(StreamJob):
     """Appends one response for each request, however often or late the request arrives.
 
     ``read_items`` is given every micro-batch's keys and returns at least their items, so answers
-    follow changes to the store. By default it reads their buckets of the warehouse's profiles.
+    follow changes to the store. By default it fetches them from the warehouse's profiles (``sinks.keyed``).
     """
 
     name = "lookup_responses"
@@ -114,7 +114,9 @@ class LookupSessions(StreamJob):
 def stream_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the stream of lookup requests from the existing profile store."""
     items = read_table(spark, data_dir, "profile_items")
-    job = LookupResponder(Warehouse.scratch(spark), lambda keys: items)
+    warehouse = Warehouse.scratch(spark, items)
+    warehouse.store(PROFILE_TABLE, items.schema, ["pk", "sk"]).reset(items)
+    job = LookupResponder(warehouse)
     job.catch_up(stream_table(spark, data_dir, "lookup_requests"))
     return job.result()
 

@@ -19,45 +19,46 @@ from wagelake.streaming.job import StreamJob
 class DepartmentPayroll(StreamJob):
     """Head count, payroll and highest salary of each department, over each employee's last row.
 
-    A maximum cannot be taken back by subtracting, so totals are derived from a narrow table of
-    current rows. That also makes repeated and out-of-order changes harmless. Each of its buckets
-    keeps subtotals, so a micro-batch reads only the buckets that it has changes for, and appends to them.
+    A maximum cannot be taken back by subtracting, so the job keeps how many people each department has at
+    each salary. A change counts +1 at its own and -1 at that of the row that it supersedes, which is fetched
+    by key. A micro-batch thus reads its own employees and those counts, however many employees there are.
     """
 
     name = "department_payroll"
     CURRENT = schemas.schema(employeeid=LONG, deptid=LONG, salary=INT, delivery=INT, line_id=LONG)
-    FIGURES = schemas.schema(headcount=LONG, payroll=LONG, highest_salary=INT)
-    TOTALS = schemas.schema(schemas.schema(deptid=LONG, departmentname=TEXT), FIGURES)
+    COUNTS = schemas.schema(deptid=LONG, salary=INT, people=LONG, batch_id=LONG)
+    TOTALS = schemas.schema(deptid=LONG, departmentname=TEXT, headcount=LONG, payroll=LONG, highest_salary=INT)
 
     def __init__(self, warehouse: Warehouse, read_departments: Callable[[], DataFrame]):
         super().__init__(warehouse)
         self.read_departments = read_departments
         self.current = warehouse.store("current_pay", self.CURRENT, ["employeeid"])
-        subtotals = Layout(schemas.schema(self.FIGURES, deptid=LONG, bucket=INT), ("bucket",))
-        self.subtotals = warehouse.table("payroll_subtotals", subtotals)
+        self.counts = warehouse.table("salary_counts", Layout(self.COUNTS, ("batch_id",)))
         self.totals = warehouse.table("department_payroll", Layout.keyed(self.TOTALS, "deptid", 1))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        changes = batch.where(pay.is_paid_employee()).select(*self.CURRENT.names)
-        newest = scratch.keep(latest(changes, ["employeeid"], ARRIVAL))
-        self.current.put(newest, version=ARRIVAL)
+        paid = batch.where(pay.is_paid_employee()).select(*self.CURRENT.names)
+        newest = scratch.keep(latest(paid, ["employeeid"], ARRIVAL))
+        stored = self.current.read(newest.select("employeeid")).join(newest, "employeeid", "left_semi")
+        before = stored.select("employeeid", F.struct(*ARRIVAL).alias("age"), F.struct("deptid", "salary").alias("old"))
+        is_news = F.coalesce(F.struct(*ARRIVAL) > F.col("age"), F.lit(True))
+        changes = scratch.keep(newest.join(before, "employeeid", "left").where(is_news))
 
-        changed = self.current.read(newest.select("employeeid"))
-        self.subtotals.write(
-            changed.groupBy("bucket", "deptid").agg(
-                F.count("*").alias("headcount"),
-                F.sum("salary").alias("payroll"),
-                F.max("salary").alias("highest_salary"),
-            )
-        )
-        totals = (
-            self.subtotals.read()
-            .groupBy("deptid")
-            .agg(
-                F.sum("headcount").alias("headcount"),
-                F.sum("payroll").alias("payroll"),
-                F.max("highest_salary").alias("highest_salary"),
-            )
+        # The counts move before the rows do, and name their micro-batch, so a repeat counts nothing twice.
+        counted = self.counts.partitions()
+        if (str(batch_id),) not in counted:
+            added = changes.select("deptid", "salary", F.lit(1))
+            withdrawn = changes.where(F.col("old").isNotNull()).select("old.*", F.lit(-1))
+            entries = self.counts.read().drop("batch_id").union(added).union(withdrawn)
+            counts = entries.groupBy("deptid", "salary").agg(F.sum("people").alias("people")).where("people > 0")
+            self.counts.replace(counts.withColumn("batch_id", F.lit(batch_id)), within=counted)
+        self.current.put(changes.select(*self.CURRENT.names))
+
+        departments = self.counts.read().groupBy("deptid")
+        totals = departments.agg(
+            F.sum("people").alias("headcount"),
+            F.sum(F.col("people") * F.col("salary")).alias("payroll"),
+            F.max("salary").alias("highest_salary"),
         )
         names = self.read_departments().select("deptid", "departmentname")
         self.totals.write(totals.join(names, "deptid", "left"))
