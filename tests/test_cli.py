@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tests.faults import data_files, stopping_at
-from tests.tables import DEPARTMENTS, HEADER, MANAGERS, add_file, employee, sha256, write_tables
+from tests.tables import DEPARTMENTS, HEADER, MANAGERS, add_file, deliver, employee, land_csv, sha256, write_tables
 from wagelake import cli
 from wagelake.queries import QUERIES
 from wagelake.sinks.warehouse import Warehouse
@@ -192,3 +192,31 @@ def test_a_screened_source_is_monitored_run_by_run_and_only_once(spark, command,
             (3, "empty", 1, 5, 2, True, True, True),
         ]
     assert data_files(warehouse.metrics) == files
+
+
+def test_a_published_warehouse_is_looked_after_from_later_sessions(spark, command, warehouse, data, tmp_path, capsys):
+    def later(*words) -> str:
+        session = ["--warehouse", warehouse.root.path, "--database", f"later_{uuid.uuid4().hex}"]
+        assert cli.run(spark, cli.build_parser().parse_args(list(map(str, [*words, *session])))) == 0
+        return capsys.readouterr().out
+
+    deliver(data, 1, employee(2, salary=1), employee(4))
+    assert command("ingest", "--data-dir", data) == 0 and command("withdraw", 9) == 1
+    assert "restored" in later("withdraw", 1)
+    assert "RefreshReport(lake_partitions=0, profiles=0)" in later("refresh", *lookups(data))
+    assert "Restored 0 rows" in later("repair")
+    assert "'source_count': 5, 'sink_count': 2" in later("reconcile", "--run", "check", "--threshold", 0.9)
+    later("reports", "--output", tmp_path / "reports", "--workgroup", "finance")
+    assert spark.read.parquet(str(tmp_path / "reports" / "review_queue")).first().salary == 120_000
+    assert all(word in later("dashboard") for word in ("finance", "numSucceededTasks"))
+
+
+def test_raw_files_are_published_and_conformed_without_a_load(command, warehouse, data, tmp_path, capsys):
+    land_csv(tmp_path / "landing" / "site.csv", employee(1, salary="5.0"), employee(2, salary=77))
+    total = ["--sql", f"SELECT sum(salary) FROM {warehouse.database}.raw_employees"]
+    assert command("catalog") == 1
+    assert command("catalog", "--folder", tmp_path / "landing", *lookups(data), *total) == 0
+    assert " 77|" in capsys.readouterr().out
+    assert command("conform", "--run", "sites", "--folder", tmp_path / "landing", "--release-to", tmp_path / "out") == 0
+    assert command("catalog", "--employees", tmp_path / "out", "--format", "csv", *total) == 0
+    assert " 82|" in capsys.readouterr().out

@@ -6,13 +6,14 @@ from tests.comparison import assert_matches_sql
 from tests.statements import STATEMENTS
 from wagelake.queries import QUERIES
 
-# These are estimates, models and scores; other test modules measure them.
+# These are estimates, models, scores and measurements; other test modules measure them.
 WITHOUT_STATEMENT = {
     "approx_distinct_lookups",
     "approx_salary_percentiles",
     "department_imputation",
     "fuzzy_person_matching",
     "job_title_standardisation",
+    "metered_reports",
     "pay_anomaly_scores",
     "pay_band_model",
     "salary_model",
@@ -30,6 +31,7 @@ GATED = (
     "run_ledger",
     "warehouse_verification",
     "monitored_load",
+    "delivery_rollback",
 )
 
 
@@ -61,6 +63,8 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name == "source_row_count":
         with pytest.raises(FileNotFoundError):
             QUERIES[name](spark, empty_dir)
+    elif name == "metered_reports":
+        assert [row.result_rows for row in QUERIES[name](spark, empty_dir).collect()] == [0] * 6
     elif name in STATEMENTS:
         assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
     else:

@@ -15,20 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelake import schemas
 from wagelake.functions.dates import utc_now
 from wagelake.operators.rules import GateError
+from wagelake.plans.loading import conforming, deliveries
 from wagelake.plans.loading.batch import MODES, REPLACE, Inputs, run_load
-from wagelake.plans.loading.landing import load_lines
+from wagelake.plans.loading.landing import load_folder
 from wagelake.plans.loading.reload import REFUSED, load_changed_files
 from wagelake.plans.loading.replay import replay
 from wagelake.plans.monitoring.alarms import alarm_windows, breaches
+from wagelake.plans.monitoring.dashboard import roll_up
 from wagelake.plans.monitoring.runs import load_and_monitor
 from wagelake.plans.quality import reconciliation, verification
+from wagelake.plans.reports import metered
 from wagelake.plans.reports.headline import LAKE_REPORTS
 from wagelake.plans.serving.profiles import look_up
-from wagelake.plans.upkeep import erasure, lake, privacy, quarantine, suppression
+from wagelake.plans.upkeep import erasure, expiry, lake, privacy, quarantine, suppression
+from wagelake.plans.upkeep.refresh import refresh_dimensions
+from wagelake.plans.upkeep.repair import absent_profiles, repair_lake
 from wagelake.plans.upkeep.strays import StrayDataError
 from wagelake.queries import QUERIES
 from wagelake.scratch import release_scratch
 from wagelake.session import local_session, session_builder
+from wagelake.sinks.catalog import EXPORT, UPDATES, open_catalog, publish_sources, source_rows
 from wagelake.sinks.table import EmptyBatchError, StageError
 from wagelake.sinks.warehouse import (
     DEFAULT_BUCKETS,
@@ -38,9 +44,10 @@ from wagelake.sinks.warehouse import (
     QUARANTINE_TABLE,
     Warehouse,
 )
+from wagelake.sources.arrivals import run_name
 from wagelake.sources.landing import read_lines
-from wagelake.sources.tables import INPUT_FORMATS, read_input, read_table, stream_table
-from wagelake.streaming import deliveries, lookups, metrics, notifications, payroll
+from wagelake.sources.tables import FILE_FORMATS, INPUT_FORMATS, LINES, Source, read_input, read_table, stream_table
+from wagelake.streaming import lookups, metrics, notifications, payroll
 
 log = logging.getLogger("wagelake")
 
@@ -78,10 +85,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_landing(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a folder of raw CSV files, and account for every line."""
-    departments = read_input(spark, args.departments, schemas.DEPARTMENT, args.format)
-    managers = read_input(spark, args.managers, schemas.MANAGER, args.format)
-    lines = read_lines(spark, args.folder)
-    ledger = load_lines(lines, departments, managers, _warehouse(spark, args), args.run, args.mode)
+    ledger = load_folder(args.folder, *_lookups(args), _warehouse(spark, args), args.run, args.mode)
     if args.output:
         ledger.write.parquet(args.output)
     outcomes = _count_outcomes(ledger)
@@ -89,27 +93,48 @@ def load_landing(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if "published" in outcomes else 1
 
 
-def reload(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Merge the CSV files of a folder that are new or have been corrected in place."""
+def conform(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite drifted CSV files into the declared layout, and keep the lines that cannot be read."""
+    lines = read_lines(spark, args.folder)
+    judged = conforming.conform_files(lines, _warehouse(spark, args), args.run, args.release_to)
+    _emit(conforming.outcomes_by_file(judged), args)
 
-    def read_lookups() -> tuple[DataFrame, DataFrame]:
-        departments = read_input(spark, args.departments, schemas.DEPARTMENT, args.format)
-        return departments, read_input(spark, args.managers, schemas.MANAGER, args.format)
 
-    outcome = load_changed_files(_warehouse(spark, args), args.folder, read_lookups)
+def reload(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the CSV files of a folder that are new or have been corrected in place."""
+    outcome = load_changed_files(_warehouse(spark, args), Source(EXPORT, args.folder, "csv"), *_lookups(args))
     print(outcome)
     return int(outcome == REFUSED)
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the deliveries that have not been committed yet, and report files that have changed."""
-    return 1 if deliveries.ingest(_warehouse(spark, args), args.data_dir) else 0
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the deliveries that are new or have been modified, each as a whole."""
+    print(deliveries.load_new_deliveries(_warehouse(spark, args), args.data_dir, file_format=args.file_format))
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a published delivery back out of both sinks."""
+    warehouse = _warehouse(spark, args)
+    if run_name(args.delivery) not in warehouse.history.entries():
+        raise ValueError(f"{warehouse.root.path} has never taken a delivery {args.delivery}")
+    _emit(deliveries.withdraw(warehouse, args.delivery), args)
+
+
+def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Offer the sources, the sinks and the reconciliation view by name, without loading."""
+    warehouse = _warehouse(spark, args)
+    employees = Source(EXPORT, args.folder, LINES) if args.folder else Source(EXPORT, args.employees, args.format)
+    publish_sources(warehouse, [source for source in (employees, *_lookups(args)) if source.location])
+    view = open_catalog(warehouse)
+    _emit(spark.sql(args.sql) if args.sql else view, args)
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the export and the deliveries one by one, and list each run's alarms."""
     inputs, updates = Inputs.from_directory(spark, args.data_dir), read_table(spark, args.data_dir, "employee_updates")
-    _emit(load_and_monitor(inputs, updates, _warehouse(spark, args)).orderBy("delivery"), args)
+    warehouse = _warehouse(spark, args)
+    publish_sources(warehouse, [*inputs.sources, Source.in_directory(args.data_dir, UPDATES)])
+    _emit(load_and_monitor(inputs, updates, warehouse).orderBy("delivery"), args)
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -139,10 +164,10 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Compare an export's row count with the profile store's."""
-    source = read_input(spark, args.employees, schemas.EMPLOYEE, args.format)
+    """Compare the row count of the warehouse's source, or of another export, with the profile store's."""
     warehouse = _warehouse(spark, args)
     items = warehouse.read(PROFILE_TABLE)
+    source = Source(EXPORT, args.employees, args.format).read(spark) if args.employees else source_rows(warehouse)
     result = reconciliation.reconcile(source, items, warehouse, args.run, args.threshold).first()
     print(result.asDict())
     return result.exit_code
@@ -158,9 +183,23 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Remove quarantined records that are past their retention."""
-    table = _warehouse(spark, args).quarantine
-    print(f"Removed {quarantine.expire(table, args.as_of or utc_now(), args.days)} records")
+    """Remove quarantined rows, refused deliveries and unreadable lines that are past their retention."""
+    report = expiry.expire_rejected(_warehouse(spark, args), args.as_of or utc_now(), args.days)
+    _emit(report.orderBy("store", "run_name"), args)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring both sinks up to date with today's pay bands and manager statuses."""
+    print(refresh_dimensions(_warehouse(spark, args), *(source.read(spark) for source in _lookups(args))))
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore from the profile store the rows that the lake has lost."""
+    warehouse = _warehouse(spark, args)
+    report = repair_lake(warehouse)
+    print(f"Restored {report.restored} rows to {len(report.partitions)} partitions; absent: {report.still_absent}")
+    if args.output:
+        _emit(absent_profiles(warehouse).select("PK", "employeeid", "reason"), args)
 
 
 def remediate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -213,6 +252,16 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(LAKE_REPORTS[args.name](_warehouse(spark, args).read(LAKE_TABLE)), args)
 
 
+def reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save all standard reports on the published lake, and record the bytes that each scanned."""
+    metered.run_reports(_warehouse(spark, args), args.output, args.workgroup).show()
+
+
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sum the warehouse's succeeded tasks, failed tasks and scanned bytes by five minutes."""
+    _emit(roll_up(_warehouse(spark, args).read(METRIC_TABLE)).orderBy("window_start", "metric", "dimension"), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a data directory."""
     function = QUERIES[args.name]
@@ -239,6 +288,10 @@ def _count_outcomes(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("outcome").count().orderBy("outcome").collect())
 
 
+def _lookups(args: argparse.Namespace) -> tuple[Source, Source]:
+    return Source("raw_departments", args.departments, args.format), Source("raw_managers", args.managers, args.format)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.buckets)
 
@@ -281,14 +334,19 @@ def build_parser() -> argparse.ArgumentParser:
         "--release-to": {"required": True, "help": "a new folder for the released rows"},
         "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "its parameters"},
         "--only": {"choices": verification.CHECKS, "help": "show this check alone"},
+        "--file-format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of the export and the updates"},
+        "--sql": {"help": "a query to run once the tables are there"},
+        "--workgroup": {"default": metered.DEFAULT_WORKGROUP, "help": "whom the scanned bytes are charged to"},
         "--every": {"help": 'keep running, at an interval such as "1 minute"'},
     }
 
-    def add(action, *flags: str) -> argparse.ArgumentParser:
+    def add(action, *flags: str, **required: bool) -> argparse.ArgumentParser:
+        """``required`` overrides that setting of some of the flags."""
         command = commands.add_parser(action.__name__.replace("_", "-"), help=_summary(action))
         command.set_defaults(action=action)
         for flag in flags:
-            command.add_argument(flag, **options[flag])
+            argument = command.add_argument(flag, **options[flag])
+            argument.required = required.get(argument.dest, argument.required)
         return command
 
     tables = ("--warehouse", "--database", "--buckets")
@@ -296,14 +354,20 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, *tables, "--run", "--mode", "--employees", *lookup_inputs)
     add(load_landing, *tables, "--run", "--mode", "--folder", *lookup_inputs, "--output")
     add(reload, *tables, "--folder", *lookup_inputs)
-    add(ingest, *tables, "--data-dir")
+    add(conform, *tables, "--run", "--folder", "--release-to", "--output")
+    add(ingest, *tables, "--data-dir", "--file-format")
+    add(withdraw, *tables, "--output").add_argument("delivery", type=int)
+    optional = dict.fromkeys(("employees", "folder", "departments", "managers"), False)
+    add(catalog, *tables, "--employees", "--folder", *lookup_inputs, "--sql", "--output", **optional)
     add(monitor, *tables, "--data-dir", "--output")
     add(verify, *tables, "--only", "--threshold", "--output")
     add(screen, "--data-dir", "--release-to")
     add(rebuild, *tables, "--run", "--data-dir")
-    add(reconcile, *tables, "--run", "--employees", "--format", "--threshold")
+    add(reconcile, *tables, "--run", "--employees", "--format", "--threshold", employees=False)
     add(erase, *tables, "--requests", "--format")
-    add(expire, *tables, "--as-of", "--days")
+    add(expire, *tables, "--as-of", "--days", "--output")
+    add(refresh, *tables, *lookup_inputs)
+    add(repair, *tables, "--output")
     add(remediate, *tables, "--data-dir", "--release-to")
     add(deduplicate, *tables)
     add(remask, *tables)
@@ -312,6 +376,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(lookup, *tables).add_argument("ids", nargs="+")
     add(alarms, *tables, "--output")
     add(report, *tables, "--output").add_argument("name", choices=LAKE_REPORTS)
+    add(reports, *tables, "--output", "--workgroup", output=True)
+    add(dashboard, *tables, "--output")
     add(query, "--data-dir", "--output", "--set").add_argument("name", choices=QUERIES, metavar="NAME")
     return parser
 

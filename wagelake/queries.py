@@ -1,14 +1,14 @@
 """Every query over a data directory, by name."""
 
-from wagelake.plans.loading import batch, landing, replay
+from wagelake.plans.loading import batch, conforming, deliveries, landing, replay
 from wagelake.plans.models import anomalies, imputation, salary
 from wagelake.plans.monitoring import alarms, dashboard, runs
 from wagelake.plans.people import duplicates, hierarchy, matching, titles
 from wagelake.plans.quality import audits, drift, gates, reconciliation, verification
-from wagelake.plans.reports import departments, headline, history, peers
+from wagelake.plans.reports import departments, headline, history, metered, peers
 from wagelake.plans.serving import profiles, usage
-from wagelake.plans.upkeep import anonymity, erasure, lake, privacy, quarantine, suppression
-from wagelake.streaming import deliveries, lookups, metrics, notifications, payroll
+from wagelake.plans.upkeep import anonymity, erasure, expiry, lake, privacy, quarantine, refresh, repair, suppression
+from wagelake.streaming import lookups, metrics, notifications, payroll
 
 _FUNCTIONS = (
     # Loads and landed files
@@ -23,10 +23,12 @@ _FUNCTIONS = (
     landing.csv_infer_schema,
     landing.csv_header_drift,
     landing.dq_column_types,
+    conforming.csv_conform,
     replay.full_replay,
     # Incremental loads and streams
     deliveries.incremental_profile_load,
     deliveries.incremental_lake_merge,
+    deliveries.delivery_rollback,
     lookups.stream_profile_lookup,
     lookups.stream_lookup_sessions,
     metrics.stream_metric_rollup,
@@ -45,6 +47,8 @@ _FUNCTIONS = (
     lake.lake_replace_partitions,
     lake.lake_deduplicate,
     lake.lake_compact,
+    repair.lake_partition_repair,
+    refresh.dimension_refresh,
     privacy.masking_audit,
     privacy.lake_remask,
     privacy.pseudonymize_export,
@@ -52,6 +56,7 @@ _FUNCTIONS = (
     quarantine.quarantine_retention,
     quarantine.quarantine_remediation,
     quarantine.quarantine_triage,
+    expiry.rejected_data_expiry,
     # Quality and reconciliation
     audits.column_profile,
     audits.orphan_references,
@@ -85,6 +90,7 @@ _FUNCTIONS = (
     headline.department_summary,
     headline.top_earners,
     headline.hiring_trend,
+    metered.metered_reports,
     history.employee_history,
     history.employee_snapshot_as_of,
     history.salary_changes,
