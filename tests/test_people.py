@@ -1,14 +1,17 @@
 """Finding one person under two ids, and one job under many titles. All people are made up."""
 
+import math
 import random
 import string
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
 
 from tests.tables import employee, frame
-from wagelake.plans.people.matching import RULES, match_people
+from wagelake.plans.people import matching
+from wagelake.plans.people.matching import DUPLICATE_RATE, FIELDS, RULES, match_people
 from wagelake.plans.people.titles import standardise_titles
 
 
@@ -102,6 +105,31 @@ def test_a_mistyped_name_is_enough_to_meet_in_a_crowded_block(spark, shared, mis
     assert pairs(spark, people + twins).keys() == {(5, 20_005), (25, 20_025)}
 
 
+def test_blocks_of_any_size_give_the_links_that_scoring_all_pairs_gives(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_TILE_RECORDS", 8)
+    people = strangers(20_000)
+    blocks = {"Quillon": people[:32], "Marwick": people[32:65], "Fenwick": people[65:1_065]}
+    for name, block in blocks.items():
+        for place, row in enumerate(block):
+            hired = date(2019, 1, 1) + timedelta(days=math.isqrt(place * 9))
+            row.update(firstname=name, lastname=name, city=name, hiredate=str(hired))
+    bearers = Counter((field.name, row[field.name]) for row in people for field in FIELDS)
+
+    def odds(one: dict, other: dict) -> float:
+        found = DUPLICATE_RATE / len(people)
+        for field in FIELDS:
+            by_chance = max(bearers[field.name, one[field.name]] - 1, 1) / (len(people) - 1)
+            found *= field.same / by_chance if one[field.name] == other[field.name] else 1 - field.same - field.typo
+        return found
+
+    links = [
+        {(one["employeeid"], other["employeeid"]) for one, other in combinations(block, 2) if odds(one, other) >= 1}
+        for block in blocks.values()
+    ]
+    assert (len(links[0]), len(links[1])) == (496, 528) and 100 < len(links[2]) < 10_000
+    assert pairs(spark, people).keys() == set.union(*links)
+
+
 def test_blocking_finds_the_same_pairs_as_comparing_all(spark):
     rng = random.Random(17)
     # For each field, its spellings with the form in which they are compared.

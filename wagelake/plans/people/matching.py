@@ -1,15 +1,19 @@
 """Scoring employee ids that probably belong to the same person, despite typos and changed details.
 
-Candidates are records that agree under one of a few rules. All pairs of a small block are scored. A
-crowded block is split by each further field in turn until its parts are small, and its members are also
-paired with one of them, so the work stays linear however large a block is. Records that are equal in
-every field are paired with their least id only. Pairs are weighed as by Fellegi and Sunter, "A Theory
-for Record Linkage" (1969): agreeing on a rare value counts for more than on a common one.
+Pairs are weighed as by Fellegi and Sunter, "A Theory for Record Linkage" (1969): agreeing on a rare value
+counts for more than on a common one. The result is that of scoring all pairs that agree under one of a few
+rules, however many records share a value.
+
+A record's own values bound the weight of any pair that it is in. So it is only entered into the blocks of
+those patterns of agreement that could reach the threshold, and a common value gets no block until further
+fields make it rare. Every block is then scored whole, in tiles. Records that are equal in every field are one
+class: the others are paired with its least id, which stands for them against all other classes.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +22,11 @@ from pyspark.sql import functions as F
 from wagelake.functions.dates import leading_date
 from wagelake.functions.text import empty_as_null, fold, match_key, null_as_empty
 from wagelake.operators.columns import drop_null_keys
-from wagelake.operators.components import link_to_least
 from wagelake.operators.joins import lookup
-from wagelake.operators.skew import settled
+from wagelake.operators.skew import settled, shuffle_width
 from wagelake.operators.typos import with_typo_keys, within_one_typo
 from wagelake.operators.versions import latest
-from wagelake.scratch import Scratch, materialize
+from wagelake.scratch import Scratch, materialize, materialize_for_step
 from wagelake.sources.tables import read_table
 
 
@@ -44,16 +47,14 @@ FIELDS = (
     Field("hiredate", same=0.6),
 )
 
-# The fields that must agree exactly, and the one, if any, that may differ by a typo. A name that one rule
-# leaves open is that one in another, so a typo in it brings two records of a crowded block together too.
-RULES = (
+# The fields that must agree exactly, and the one, if any, that may differ by a typo.
+Pattern = tuple[tuple[str, ...], str | None]
+
+RULES: tuple[Pattern, ...] = (
     (("email", "firstname"), None),
     (("email", "lastname"), None),
-    (("email", "firstname"), "lastname"),
-    (("email", "lastname"), "firstname"),
-    (("city", "hiredate", "firstname"), "lastname"),
-    (("city", "hiredate", "lastname"), "firstname"),
     (("city", "hiredate", "firstname"), None),
+    (("city", "hiredate", "lastname"), "firstname"),
     (("firstname", "lastname", "hiredate"), None),
     (("firstname", "lastname", "city"), None),
 )
@@ -61,8 +62,8 @@ RULES = (
 # The share of people who are assumed to have a second id.
 DUPLICATE_RATE = 0.01
 
-# A block with more records than this is crowded.
-_SMALL_BLOCK = 32
+# A tile pairs two slices of a block, each of about this many records.
+_TILE_RECORDS = 256
 
 # Strangers' names are taken to be one typo apart this many times as often as they are equal.
 _TYPO_NEIGHBOURS = 3
@@ -76,10 +77,9 @@ def match_people(rows: DataFrame, min_probability: float = 0.5) -> DataFrame:
     with Scratch(rows.sparkSession) as scratch:
         records = scratch.keep(_records(rows))
         people = records.select("employeeid").distinct().count()
-        pairs = scratch.keep(_candidates(records, scratch))
-
-        paired = pairs.select(F.explode(F.array("low", "high")).alias("node")).distinct()
-        profiles = scratch.keep(_with_bearers(records.join(paired, "node", "left_semi"), records))
+        prior = math.log2(DUPLICATE_RATE / max(people, 1))
+        profiles = scratch.keep(_with_bearers(_contested(records), records))
+        pairs = scratch.keep(_candidates(profiles, people, _least_odds(min_probability) - prior, scratch))
         for end in ("low", "high"):
             sides = profiles.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_side"))
             pairs = lookup(pairs, sides, end, "inner")
@@ -87,7 +87,6 @@ def match_people(rows: DataFrame, min_probability: float = 0.5) -> DataFrame:
         one, other = F.col("low_side"), F.col("high_side")
         findings = [_agreement(field, one, other).alias(field.name) for field in FIELDS]
         weight = sum(_bits(field, one, other, people) for field in FIELDS)
-        prior = math.log2(DUPLICATE_RATE / max(people, 1))
         evidence = (F.concat(F.lit(f"{field.name} "), field.name) for field in FIELDS)
         scored = (
             pairs.where(one.employeeid != other.employeeid)
@@ -123,63 +122,93 @@ def _records(rows: DataFrame) -> DataFrame:
     return versions.distinct().withColumn("node", node)
 
 
-def _candidates(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """The distinct pairs of nodes, ``high`` and ``low``, that are worth scoring."""
+def _least_odds(probability: float) -> float:
+    """The binary log of the odds below which a probability cannot be rounded up to this one."""
+    least = min(probability, 1) - 1e-4
+    return math.log2(least / (1 - least)) if least > 0 else -math.inf
+
+
+def _contested(records: DataFrame) -> DataFrame:
+    """The records that share some rule's exact fields with another id. Most share none."""
+
+    def block(number: int, exact: tuple[str, ...]) -> Column:
+        return F.when(reduce(and_, (F.col(name).isNotNull() for name in exact)), F.xxhash64(F.lit(number), *exact))
+
+    blocks = F.array_compact(F.array(*(block(number, exact) for number, (exact, _) in enumerate(RULES))))
+    entries = records.select("employeeid", "node", F.explode(blocks).alias("block"))
+    shared = entries.groupBy("block").agg((F.min("employeeid") < F.max("employeeid")).alias("shared")).where("shared")
+    nodes = lookup(entries, settled(shared.select("block")), "block", "left_semi").select("node")
+    return records.join(settled(nodes.distinct()), "node", "left_semi")
+
+
+def _candidates(profiles: DataFrame, people: int, least_weight: float, scratch: Scratch) -> DataFrame:
+    """The distinct pairs of nodes, ``high`` and ``low``, that may reach the weight."""
     names = [field.name for field in FIELDS]
-    comparable = records.where(reduce(or_, (_is_complete(*rule) for rule in RULES)))
-    firsts = comparable.groupBy(*names).agg(
-        F.min("employeeid").alias("employeeid"),
-        F.min_by("node", "employeeid").alias("node"),
-        F.count("*").alias("copies"),
-    )
-    firsts = scratch.keep(firsts)
+    firsts = profiles.groupBy(*names, *(f"{name}_bearers" for name in names))
+    firsts = scratch.keep(firsts.agg(F.min_by("node", "employeeid").alias("node"), F.count("*").alias("copies")))
     hubs = scratch.keep(firsts.where(F.col("copies") > 1).select(*names, F.col("node").alias("hub")))
-    pairs = [lookup(comparable, hubs, names, "inner", nulls_match=True).select("node", "hub")]
-
-    members = scratch.keep(_block_members(firsts))
-    while True:
-        sizes = members.groupBy("key").agg((F.count("*") > _SMALL_BLOCK).alias("crowded"), F.count("*").alias("size"))
-        sizes, found = scratch.keep_and_measure(sizes.where(F.col("size") > 1), crowded=F.count_if("crowded"))
-        sized = lookup(members, sizes, "key", "inner")
-        blocks = sized.where(~F.col("crowded")).groupBy("key").agg(F.collect_list("node").alias("nodes"))
-        pairs.append(blocks.withColumn("node", F.explode("nodes")).select("node", F.explode("nodes")))
-        if not found["crowded"]:
-            break
-        crowded = scratch.keep(sized.where("crowded"))
-        pairs.append(link_to_least(crowded))
-        split = crowded.select("node", "key", "further", F.posexplode("further")).where(F.col("col").isNotNull())
-        later = F.slice("further", F.col("pos") + 2, len(FIELDS))
-        members = scratch.keep(split.select("node", F.xxhash64("key", "col").alias("key"), later.alias("further")))
-
-    ends = reduce(DataFrame.union, pairs).toDF("one", "other").where(F.col("one") != F.col("other"))
+    copies = lookup(profiles, hubs, names, "inner", nulls_match=True).select("node", "hub")
+
+    pairs = copies.union(_pairs_in_tiles(scratch.keep(_block_members(firsts, people, least_weight))))
+    ends = pairs.toDF("one", "other").where(F.col("one") != F.col("other"))
     return ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")).distinct()
 
 
-def _is_complete(exact: tuple[str, ...], near: str | None) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in (*exact, near) if name))
+def _patterns() -> list[Pattern]:
+    """Every way to agree that meets a rule."""
+    names = [field.name for field in FIELDS]
+    return [
+        (exact, near)
+        for size in range(1, len(names) + 1)
+        for exact in combinations(names, size)
+        for near in (None, *(field.name for field in FIELDS if field.typo and field.name not in exact))
+        if any(set(needed) <= set(exact) and loose in (None, near, *exact) for needed, loose in RULES)
+    ]
 
 
-def _block_members(records: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``key`` of every rule under which another id may agree with it.
+def _block_members(records: DataFrame, people: int, least_weight: float) -> DataFrame:
+    """Each ``node`` with the ``key`` of every block in which a pair of it could reach the weight.
 
-    ``further`` has hashes of the fields that the rule leaves open, by which its block can be split.
+    A field that differs or is missing adds nothing to a weight, so a pattern's own fields bound it.
     """
+    patterns = _patterns()
+    odds = {field.name: _odds(field, F.col(f"{field.name}_bearers"), people) for field in FIELDS}
+    records = records.withColumns({f"{name}_{how}": F.log2(odds[name][how]) for name in odds for how in odds[name]})
+
+    def bound(exact: tuple[str, ...], near: str | None) -> Column:
+        return sum((F.col(f"{name}_same") for name in exact), F.col(f"{near}_typo") if near else 0)
 
     def entry(number: int, exact: tuple[str, ...], near: str | None) -> Column:
-        block = F.when(_is_complete(exact, near), F.xxhash64(F.lit(number), *exact))
-        open_fields = [field.name for field in FIELDS if field.name not in exact]
-        further = F.array(*(F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)) for name in open_fields))
-        text = F.col(near) if near else F.lit("")
-        return F.struct(block.alias("block"), text.alias("near"), further.alias("further"))
-
-    blocks = F.inline(F.array(*(entry(number, *rule) for number, rule in enumerate(RULES))))
-    entries = records.select("employeeid", "node", blocks).where(F.col("block").isNotNull())
-    # Most records are alone in their block, and need no typo keys.
-    several_ids = F.min("employeeid") < F.max("employeeid")
-    shared = entries.groupBy("block").agg(several_ids.alias("shared")).where("shared")
-    contested = lookup(entries, settled(shared.select("block")), "block", "left_semi")
-    key = F.xxhash64("block", "typo_key").alias("key")
-    return with_typo_keys(contested, "near").select("node", key, "further").distinct()
+        # Where fewer exact fields are enough for one record, they are for its partner too, and both meet there.
+        wider = [n for n, other in enumerate(patterns) if n != number and not other[1] and set(other[0]) <= set(exact)]
+        needed = F.col("enough")[number] & ~reduce(or_, (F.col("enough")[n] for n in wider), F.lit(False))
+        block = F.when(needed, F.xxhash64(F.lit(number), *exact))
+        return F.struct(block.alias("block"), (F.col(near) if near else F.lit("")).alias("near"))
+
+    enough = F.array(*(F.coalesce(bound(*pattern) >= least_weight, F.lit(False)) for pattern in patterns))
+    blocks = F.inline(F.array(*(entry(number, *pattern) for number, pattern in enumerate(patterns))))
+    entries = records.withColumn("enough", enough).select("node", blocks).where(F.col("block").isNotNull())
+    entries = materialize_for_step(entries)
+    edited = with_typo_keys(entries, "near").select("node", F.xxhash64("block", "typo_key").alias("key"))
+    letters = F.sort_array(F.split("near", ""))
+    reordered = entries.where(F.col("near") != "").select("node", F.xxhash64("block", letters))
+    return edited.union(reordered).distinct()
+
+
+def _pairs_in_tiles(members: DataFrame) -> DataFrame:
+    """The pairs of each block. A large one is cut into slices, and each two of those meet in their own task."""
+    sizes = members.groupBy("key").count().where(F.col("count") > 1)
+    sizes = settled(sizes.select("key", F.ceil(F.col("count") / _TILE_RECORDS).alias("slices")))
+    sliced = lookup(members, sizes, "key", "inner").withColumn("own", F.pmod("node", "slices"))
+    own, other = F.col("own"), F.col("other")
+    tiled = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    tiled = tiled.withColumn("tile", F.least(own, other) * F.col("slices") + F.greatest(own, other))
+    tiles = tiled.repartition(shuffle_width(members), "key", "tile").groupBy("key", "tile")
+    sides = tiles.agg(
+        F.collect_list(F.when(own <= other, F.col("node"))).alias("left"),
+        F.collect_list(F.when(own >= other, F.col("node"))).alias("right"),
+    )
+    return sides.withColumn("node", F.explode("left")).select("node", F.explode("right"))
 
 
 def _with_bearers(wanted: DataFrame, records: DataFrame) -> DataFrame:
@@ -198,18 +227,24 @@ def _agreement(field: Field, one: Column, other: Column) -> Column:
     return F.when(one == other, "same").when(near, "typo").when(one != other, "differs")
 
 
+def _odds(field: Field, bearers: Column, people: int) -> dict[str, Column]:
+    """How much likelier each kind of agreement is for one person than for two. Null without bearers."""
+    by_chance = F.when(bearers > 2, bearers - 1).when(bearers > 0, 1) / max(people - 1, 1)
+    nearly = F.when(by_chance * _TYPO_NEIGHBOURS > 1, 1.0).otherwise(by_chance * _TYPO_NEIGHBOURS)
+    return {"same": field.same / by_chance, "typo": field.typo / nearly}
+
+
 def _bits(field: Field, one: Column, other: Column, people: int) -> Column:
-    """How much likelier the field's agreement is for one person than for two, as a binary log."""
+    """The odds of the field's agreement, as a binary log."""
     # Of two spellings, the commoner one says how easily strangers would come this close.
-    bearers = F.greatest(one[f"{field.name}_bearers"], other[f"{field.name}_bearers"])
-    by_chance = F.greatest(bearers - 1, F.lit(1)) / max(people - 1, 1)
+    odds = _odds(field, F.greatest(one[f"{field.name}_bearers"], other[f"{field.name}_bearers"]), people)
     agreement = F.col(field.name)
-    odds = (
-        F.when(agreement == "same", field.same / by_chance)
-        .when(agreement == "typo", field.typo / F.least(by_chance * _TYPO_NEIGHBOURS, F.lit(1.0)))
+    found = (
+        F.when(agreement == "same", odds["same"])
+        .when(agreement == "typo", odds["typo"])
         .when(agreement == "differs", 1 - field.same - field.typo)
     )
-    return F.zeroifnull(F.log2(odds))
+    return F.zeroifnull(F.log2(found))
 
 
 def fuzzy_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:
