@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table
 from wagelake.llm import byte_cnn, language, mixing, quality
@@ -50,3 +51,13 @@ def test_repeated_rows_break_neither_bound_of_the_quality_sample(
     monkeypatch.setattr(byte_cnn, "train", lambda chunks, marks, steps: marks)
     marks = quality.train_quality_model(table(spark, docs), labels, max_documents=max_documents, max_bytes=max_bytes)
     assert len(marks) == expected
+
+
+def test_a_language_of_few_texts_is_learnt_however_often_one_of_them_is_copied(spark, rows):
+    east = [(seed, prose(seed, 12, "east"), "east") for seed in range(21)]
+    flood = spark.range(300_000).select("id", F.lit(east[0][1]), F.lit("east"))
+    docs = table(spark, rows + east, COLUMNS).union(flood)
+    sizes, sample = sample_by_label(docs, "lang", "text", 100, 3)
+    assert sizes["east"] == 300_021 and sample.where("label = 0").count() == 21
+    unseen = table(spark, [(0, prose(50, 30, "east"))])
+    assert language.with_language(unseen, language.train_language_model(docs)).first().lang_pred == "east"

@@ -47,18 +47,24 @@ def sample_by_label(
     """How many rows each label has, in name order, and about ``per_label`` distinct whole texts of each.
 
     The sample has the columns ``label``, a position in that order, and ``text``. A hash of the text
-    draws it, so copies are drawn together. They then count once: a text that fills a third of the
-    table neither breaks the bound nor drowns the others. Rows without a label are left out.
+    draws it, at a rate set by the label's distinct texts. So copies count once: a text that fills a third
+    of the table neither breaks the bound nor crowds out the others. Rows without a label are left out.
     """
     name = F.col(label_column).cast("string")
     rows = docs.where(name.isNotNull()).select(name.alias("name"), whole_text(text_column).alias("text"))
-    sizes = dict(rows.groupBy("name").count().orderBy("name").take(max_labels + 1))
-    if len(sizes) > max_labels:
+    counted = rows.groupBy("name").agg(F.count("*"), F.approx_count_distinct("text"))
+    labels = counted.orderBy("name").take(max_labels + 1)
+    if len(labels) > max_labels:
         raise ValueError(f"{label_column} has more than {max_labels} values")
+    sizes = {name: size for name, size, _ in labels}
     label = (F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("name")) - 1).cast("int")
-    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), label)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), size) < per_label)
-    return sizes, drawn.select(label.alias("label"), "text").distinct()
+    rate = F.get(F.lit([per_label / max(texts, 1) for *_, texts in labels]).cast("array<double>"), label)
+    return sizes, rows.where(uniform_hash("text") < rate).select(label.alias("label"), "text").distinct()
+
+
+def uniform_hash(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on the values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
