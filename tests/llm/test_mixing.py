@@ -1,11 +1,12 @@
-"""Mixing rates against the same descent in numpy, and mixtures against their targets."""
+"""Mixing rates against the same descent in numpy and another solver, and mixtures against their targets."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, table
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, table, write_table
 from wagelake.llm import mixing
+from wagelake.llm.queries import domain_mixing_rates
 
 COLUMNS = "doc_id long, text string, domain string"
 SCORED = "doc_id long, n_tokens long, posteriors array<double>"
@@ -61,7 +62,8 @@ def test_a_mixture_meets_its_weights_and_keeps_the_rows_unchanged(spark, model):
     sizes = dict(mixed.where(F.col("text").isNotNull()).groupBy("domain").count().collect())
     assert sizes == pytest.approx({"north": 1_000, "south": 500, "east": 500}, rel=0.06)
 
-    unrepeated = mixing.mix(docs, model, {"north": 1, "east": 1}, max_rate=1.0).where("doc_id > 100").collect()
+    unrepeated = mixing.mix(docs, model, {"north": 1, "east": 1}, size=0.2, max_rate=1.0)
+    unrepeated = unrepeated.where("doc_id > 100").collect()
     assert len(set(unrepeated)) == len(unrepeated)
     assert [sum(row.domain == name for row in unrepeated) for name in SYLLABLES] == pytest.approx([200, 0, 200], abs=30)
 
@@ -82,3 +84,52 @@ def test_nothing_to_learn_or_to_mix_changes_nothing(spark, model):
 def test_impossible_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
         mixing.fit_rates(table(spark, [], SCORED), DOMAINS, weights)
+
+
+def test_domain_totals_are_those_that_coordinate_descent_finds(spark):
+    random = np.random.default_rng(1)
+    posteriors, tokens = random.dirichlet([0.3, 0.1, 0.05], 60), random.integers(1, 500, 60)
+    scored = table(spark, list(zip(range(60), tokens.tolist(), posteriors.tolist())), SCORED)
+    mixture = mixing.fit_rates(scored, DOMAINS, {"b": 3, "c": 1}, size=0.5, max_rate=2.0, tolerance=3e-4)
+
+    amounts, targets, rates = posteriors * tokens[:, None], np.array(list(mixture.targets.values())), np.zeros(60)
+    for row in [*range(60)] * 500:
+        pull = amounts[row] / amounts.sum(axis=0)
+        rates[row] = np.clip(rates[row] - pull @ (rates @ amounts - targets) / (pull @ amounts[row]), 0, 2)
+    assert list(mixture.expected.values()) == pytest.approx(rates @ amounts, abs=0.005 * targets.sum())
+    assert mixture.settled and mixture.unmet()["a"] > 0
+
+
+def test_what_a_domain_cannot_hold_goes_to_the_others_by_weight():
+    assert mixing.fill_targets([40, 20, 20, 20, 0], [999, 999, 22, 3, 999]) == pytest.approx([50, 25, 22, 3, 0])
+    assert mixing.fill_targets([5, 5], [1, 0]) == [1, 0]
+
+
+def test_a_tiny_domain_is_reported_and_does_not_shrink_the_mixture(spark, caplog):
+    rows = [(0, 1, [0.0, 0.0, 1.0]), *((n, 100, [n % 2 * 1.0, 1.0 - n % 2, 0.0]) for n in range(1, 101))]
+    mixture = mixing.fit_rates(table(spark, rows, SCORED), DOMAINS, dict.fromkeys(DOMAINS, 1), total_tokens=6_000)
+    assert mixture.expected == pytest.approx({"a": 2_998, "b": 2_998, "c": 4})
+    assert mixture.unmet() == pytest.approx({"c": -1_996}) and "c -1996" in caplog.text
+    assert not mixing.fit_rates(table(spark, rows, SCORED), DOMAINS, {"a": 1}, max_steps=1).settled
+
+
+def test_a_stray_label_and_a_rare_language_hardly_change_the_query(spark, tmp_path):
+    names = ["north"] * 3 + ["south"]
+    rows = [(seed, prose(seed, 40, names[seed % 4]), names[seed % 4], "web", None) for seed in range(2_000)]
+    odd = [(0, rows[0][1], "NORTH", "web", None), (1, prose(1, 40, "east"), "east", None, None), *rows[2:]]
+    results = [
+        domain_mixing_rates(spark, write_table(spark, tmp_path / name, "documents", docs)).collect()
+        for name, docs in (("plain", rows), ("odd", odd))
+    ]
+    plain, changed = (sum(row.copies for row in result) for result in results)
+    assert len(results[1]) == 2_000 and changed == pytest.approx(plain, rel=0.01)
+    assert all(row.domain_expected == pytest.approx(row.domain_target, rel=0.01) for row in results[0])
+
+
+def test_two_hundred_domains_are_mixed_by_a_tokenizers_counts(spark):
+    rows = [(n, f"word{n % 200} " * 400, f"language {n % 200}", 1 + n % 2) for n in range(400)]
+    docs = table(spark, rows, f"{COLUMNS}, ids int")
+    model = mixing.train_domain_model(docs, domain_column="domain", bucket_bits=10)
+    weights = {"language 0": 1, "language 1": 1}
+    mixed = mixing.mix(docs, model, weights, tokens_column="ids", total_tokens=16, max_steps=3)
+    assert dict(mixed.groupBy("domain").count().collect()) == {"language 0": 8, "language 1": 4}

@@ -52,3 +52,12 @@ def test_empty_tables_and_rows_of_nulls_pass_through(spark, tmp_path, texts):
     packed = corpus_pipeline.run(spark, data_dir).where("piece = 0").collect()
     # The empty and the blank text are copies of the null one.
     assert sorted(row.doc_id for row in packed) == [number for number in range(len(texts)) if number not in (1, 2)]
+
+
+def test_a_stray_label_and_a_rare_language_hardly_change_what_mixing_keeps(spark):
+    names = ["north"] * 3 + ["south"]
+    rows = [(seed, prose(seed, 40, names[seed % 4]), names[seed % 4], "web", None) for seed in range(2_000)]
+    odd = [(0, rows[0][1], "NORTH", None, None), (1, prose(1, 40, "east"), "east", None, None), (2, *[None] * 4)]
+    both = (table(spark, docs, SCHEMAS["documents"]) for docs in (rows, odd + rows[3:] + rows[3:5]))
+    plain, changed = ({row.doc_id for row in corpus_pipeline.mix_domains(spark, docs, "").collect()} for docs in both)
+    assert len(plain) == pytest.approx(1_500, rel=0.04) and len(plain ^ changed) < len(plain) / 100

@@ -8,20 +8,26 @@ table, gives document i of n_i tokens a posterior p_id for each domain d. Rates
 by projected gradient descent with Nesterov's momentum, from a uniform rate. Each step is one aggregation
 over the token counts and posteriors, and only one sum per domain is collected. All of it runs on Spark's
 built-in functions.
+
+The targets split a budget of tokens by weight. A domain too small for its share gives all that it has, and
+the others make up the rest, so a rare domain or a stray label does not shrink the mixture.
 """
 
+import logging
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm.inputs import on_all_cores, sample_by_label, whole_text
+from wagelake.llm.inputs import on_all_cores, sample_by_label, uniform_hash, whole_text
 from wagelake.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SMOOTHING = 0.5
 _STEPS_PER_PLAN = 10
 
@@ -37,13 +43,25 @@ class DomainModel:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``rated`` rows, and by domain the tokens that are available, aimed at and expected."""
+    """The ``rated`` rows, and each domain's tokens.
+
+    Those are ``available`` in the corpus, ``wanted`` by its weight, its part of the ``targets`` once small
+    domains have run out, and ``expected`` of the rates. The descent has ``settled`` unless it ran out of steps.
+    """
 
     rated: DataFrame
     available: dict[str, float]
+    wanted: dict[str, float]
     targets: dict[str, float]
     expected: dict[str, float]
     steps: int
+    settled: bool = True
+
+    def unmet(self, tolerance: float = 0.01) -> dict[str, float]:
+        """The domains that are short of what is wanted or off their target, by how many tokens."""
+        slack = tolerance * sum(self.targets.values()) / max(len(self.targets), 1)
+        gaps = {name: tokens - max(self.wanted[name], self.targets[name]) for name, tokens in self.expected.items()}
+        return {name: gap for name, gap in gaps.items() if abs(gap) > (tolerance * self.wanted[name] or slack)}
 
 
 def _word_buckets(text_column: str, buckets: int) -> Column:
@@ -60,7 +78,7 @@ def train_domain_model(
     text_column: str = "text",
     documents_per_domain: int = 2_000,
     bucket_bits: int = 13,
-    max_domains: int = 100,
+    max_domains: int = 500,
 ) -> DomainModel:
     """Count hashed words by domain, in about ``documents_per_domain`` whole texts of each.
 
@@ -114,6 +132,7 @@ def fit_rates(
     weights: Mapping[str, float] | None = None,
     *,
     smoothing: float = 0.7,
+    size: float = 1.0,
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
@@ -123,15 +142,17 @@ def fit_rates(
 
     ``weights`` are the domains' wanted shares, on any scale; a domain left out gets none. The default
     is each domain's available tokens to the power ``smoothing``, which lifts the small ones. The
-    mixture is as large as the corpus, or as ``max_rate`` allows, unless ``total_tokens`` says otherwise.
+    budget is ``total_tokens``, or else ``size`` times the corpus. No domain is asked for more than
+    ``max_rate`` times its tokens.
 
     Descent stops once a step changes no domain's total by ``tolerance`` of the mixture. Where targets
-    cannot be met, the rates are the nearest in least squares, and ``expected`` shows the gap. Without
-    domains or tokens every rate is 1, or ``max_rate`` if that is less.
+    cannot be met, the rates are the nearest in least squares, and the gaps are logged and ``unmet``.
+    Without domains or tokens every rate is 1, or ``max_rate`` if that is less.
     """
     if weights is not None and (set(weights) - set(domains) or min(weights.values(), default=-1) < 0):
         raise ValueError(f"Weights must be given for some of {domains}, and none below zero")
-    if max_rate <= 0 or max_steps < 1 or (total_tokens or 0) < 0 or (weights is not None and not any(weights.values())):
+    no_weight = weights is not None and not any(weights.values())
+    if min(max_rate, size, max_steps) <= 0 or (total_tokens or 0) < 0 or no_weight:
         raise ValueError("The mixture needs room for some tokens, and at least one step")
     rows = materialize(scored)
     shares = [F.col("posteriors")[number] for number in range(len(domains))]
@@ -143,18 +164,19 @@ def fit_rates(
     available = totals(rows, F.lit(1.0))
     if not sum(available):
         nothing = dict.fromkeys(domains, 0.0)
-        return Mixture(rows.withColumn("rate", F.lit(min(1.0, max_rate))), nothing, nothing, nothing, 0)
+        return Mixture(rows.withColumn("rate", F.lit(min(1.0, max_rate))), nothing, nothing, nothing, nothing, 0)
     wanted = [a**smoothing if weights is None else weights.get(d, 0.0) for d, a in zip(domains, available)]
-    wanted = [weight / sum(wanted) for weight in wanted]
-    if total_tokens is None:
-        total_tokens = min([sum(available), *(max_rate * a / w for a, w in zip(available, wanted) if a and w)])
-    targets = [weight * total_tokens for weight in wanted]
+    budget = size * sum(available) if total_tokens is None else total_tokens
+    wanted = [budget * weight / sum(wanted) for weight in wanted]
+    targets = fill_targets(wanted, [max_rate * amount for amount in available])
+    total_tokens = sum(targets)
 
     uniform = min(total_tokens / sum(available), max_rate)
     start = F.struct(F.lit(uniform).alias("rate"), F.lit(uniform).alias("previous"))
     state, steps = rows.select("n_tokens", "posteriors", start.alias("rates")), []
     before = expected = [uniform * amount for amount in available]
-    while len(steps) < max_steps:
+    settled = False
+    while not settled and len(steps) < max_steps:
         momentum = len(steps) / (len(steps) + 3)
         ahead = [now + momentum * (now - then) for now, then in zip(expected, before)]
         # Posteriors sum to one, so under this scaling the gradient is 1-Lipschitz and the step is 1.
@@ -165,13 +187,27 @@ def fit_rates(
             state = materialize(state)
         before, expected = expected, totals(state, F.col("rates.rate"))
         moved = (abs(now - then) for earlier in (before, ahead) for now, then in zip(expected, earlier))
-        if max(moved) <= tolerance * total_tokens:
-            break
+        settled = max(moved) <= tolerance * total_tokens
 
     # A row's rate follows from its posteriors and the steps, so the texts need no join.
     rates = F.aggregate(F.array(*steps), start, lambda rates, step: _descend(rates, step, len(domains), max_rate))
-    by_domain = (dict(zip(domains, amounts)) for amounts in (available, targets, expected))
-    return Mixture(rows.withColumn("rate", rates["rate"]), *by_domain, len(steps))
+    by_domain = (dict(zip(domains, amounts)) for amounts in (available, wanted, targets, expected))
+    mixture = Mixture(rows.withColumn("rate", rates["rate"]), *by_domain, len(steps), settled)
+    if not settled:
+        log.warning("The rates had not settled after %d steps", max_steps)
+    if unmet := mixture.unmet():
+        log.warning("Tokens over or under the weights: %s", ", ".join(f"{d} {gap:+.0f}" for d, gap in unmet.items()))
+    return mixture
+
+
+def fill_targets(wanted: Sequence[float], capacities: Sequence[float]) -> list[float]:
+    """Water-filling: what a domain cannot hold goes to the others, in proportion to what they want."""
+    order = sorted((d for d, amount in enumerate(wanted) if amount), key=lambda d: capacities[d] / wanted[d])
+    targets, left = [0.0] * len(wanted), sum(wanted)
+    for place, domain in enumerate(order):
+        targets[domain] = min(capacities[domain], left * wanted[domain] / sum(wanted[d] for d in order[place:]))
+        left -= targets[domain]
+    return targets
 
 
 def _descend(rates: Column, step: Column, domains: int, max_rate: float) -> Column:
@@ -187,8 +223,7 @@ def with_copies(rated: DataFrame, id_column: str = "doc_id", seed: int = 0) -> D
 
     Rows with the same id, or with none, are rounded alike.
     """
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) / float(1 << 53)
-    return rated.withColumn("copies", F.ceil(F.col("rate") - chance).cast("int"))
+    return rated.withColumn("copies", F.ceil(F.col("rate") - uniform_hash(F.lit(seed), id_column)).cast("int"))
 
 
 def mix(
@@ -198,6 +233,7 @@ def mix(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    tokens_column: str | None = None,
     seed: int = 0,
     **fitting,
 ) -> DataFrame:
@@ -205,10 +241,12 @@ def mix(
 
     ``fitting`` takes the options of ``fit_rates``. Repeated rows each count and are each drawn. A null
     or empty text adds no tokens, and is drawn at the rate that the priors give it. An empty table
-    gives an empty mixture.
+    gives an empty mixture. Tokens are words, unless ``tokens_column`` has a tokenizer's counts (null: 0).
     """
     rows = on_all_cores(docs).select(F.struct("*").alias("row"))
     scored = with_posteriors(rows, model, f"row.{text_column}")
+    if tokens_column:
+        scored = scored.withColumn("n_tokens", F.zeroifnull(F.col("row")[tokens_column]).cast("long"))
     rated = fit_rates(scored, model.domains, weights, **fitting).rated
     drawn = with_copies(rated, f"row.{id_column}", seed)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, each over a whole table of a data directory."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,16 +63,28 @@ def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to draw each document so that the small languages are lifted in the mix of all sources.
 
     Every source holds every language, so the domains are learnt from the documents that name theirs.
+    Each row shows its likeliest domain, of equals the first by name, and that domain's tokens.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     model = mixing.train_domain_model(docs, domain_column="lang")
     scored = mixing.with_posteriors(on_all_cores(docs.select("doc_id", "source", "text")), model).drop("text")
-    drawn = mixing.with_copies(mixing.fit_rates(scored, model.domains).rated)
+    mixture = mixing.fit_rates(scored, model.domains)
     likeliest = F.array_max("posteriors")
-    number = F.array_position("posteriors", likeliest).cast("int")
-    domain = F.get(F.lit(model.domains).cast("array<string>"), number - 1)
-    return drawn.select(
-        "doc_id", "source", "n_tokens", domain.alias("domain"), likeliest.alias("posterior"), "rate", "copies"
+
+    def of_domain(values: Iterable, kind: str) -> Column:
+        number = F.array_position("posteriors", likeliest).cast("int")
+        return F.get(F.lit(list(values)).cast(f"array<{kind}>"), number - 1)
+
+    totals = {"available": mixture.available, "target": mixture.targets, "expected": mixture.expected}
+    return mixing.with_copies(mixture.rated).select(
+        "doc_id",
+        "source",
+        "n_tokens",
+        of_domain(model.domains, "string").alias("domain"),
+        likeliest.alias("posterior"),
+        "rate",
+        "copies",
+        *(of_domain(tokens.values(), "double").alias(f"domain_{name}") for name, tokens in totals.items()),
     )
 
 
