@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``run`` writes
 every stage's result as Parquet to the shared folder, so a lost executor repeats one stage at most.
 All stages but the last return rows of ``docs`` unchanged, extra columns included. An empty table
-passes through as an empty table. The operators' docstrings give the details of each case.
+passes through as an empty table, and every stage takes a text of any length whole. The operators'
+docstrings give the details of each case.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR NEW_OUTPUT_DIR
 """
@@ -33,26 +34,35 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents without letters, null included, and those in no language that ``lang`` names.
 
     A document's own ``lang`` may be null: it is judged by its text. If no row has one, all stay.
+    Repeated rows stay or go together.
     """
     model = language.train_language_model(docs)
     return language.keep_languages(docs, model) if model.languages else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of SimHashes within 2 bits."""
+    """Keep one row, that with the least id, of each group of SimHashes within 2 bits.
+
+    Null, empty and blank texts are copies of each other, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages, in all sources, to the largest balanced mix that repeats nothing.
+    """Thin out the large languages, in all sources, until three quarters of the tokens are left.
 
-    A document's language is inferred from its text, so ``lang`` may be null. If all are, all stay.
+    Nothing is repeated, and a language too small for its share stays whole. A document's language is inferred
+    from its text, so ``lang`` may be null; if all are, all stay. A text that fits two languages equally counts
+    half for each, a null one has no tokens, and repeated rows stay or go together.
     """
-    return mixing.mix(docs, mixing.train_domain_model(docs, domain_column="lang"), max_rate=1.0)
+    return mixing.mix(docs, mixing.train_domain_model(docs, domain_column="lang"), size=0.75, max_rate=1.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece with its token ids and its place in a 4,096-token sequence. Null is an empty text."""
+    """Every piece with its token ids and its place in a 4,096-token sequence.
+
+    Null is an empty text, and repeated rows are each packed.
+    """
     return packing.pack(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")))
 
 
