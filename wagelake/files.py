@@ -8,20 +8,27 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, within: "Folder | None" = None):
+        """A path ``within`` another folder is relative to it, and needs no new look-up of the file system."""
         self.spark = spark
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._path_class(path)
-        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._location = self._fs.makeQualified(location)
+        if within:
+            self._path_class, self._fs, self._location = within._path_class, within._fs, within._entry(path)
+        else:
+            self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            location = self._path_class(path)
+            self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+            self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString()
-        self.name: str = self._location.getName()
+        self.name: str = self.path.rpartition("/")[2]
 
     def _entry(self, name: str):
         return self._path_class(self._location, name)
 
     def child(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, name, self)
+
+    def notes(self, name: str) -> "Notes":
+        return Notes(self.spark, name, self)
 
     def create(self) -> "Folder":
         self._fs.mkdirs(self._location)

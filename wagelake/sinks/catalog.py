@@ -86,4 +86,4 @@ def _view(warehouse: Warehouse) -> str:
 
 
 def _notes(warehouse: Warehouse) -> Notes:
-    return Notes(warehouse.spark, warehouse.path("_sources"))
+    return warehouse.root.notes("_sources")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wagelake import schemas
-from wagelake.files import Notes
 from wagelake.operators.columns import conform
 from wagelake.operators.joins import lookup
 from wagelake.operators.skew import settled
@@ -35,7 +34,7 @@ class LakeIndex:
 
     def __init__(self, lake: PartitionedTable, store: KeyedStore):
         self.lake, self.store = lake, store
-        self._indexed_revision = Notes(lake.spark, f"{store.folder.path}/_indexed_revision")
+        self._indexed_revision = store.folder.notes("_indexed_revision")
 
     def merge(self, rows: DataFrame, newer_wins: bool = False, removed: DataFrame | None = None) -> None:
         """Put whole lake rows, one per employee, and take out the other employees whom ``removed`` names.

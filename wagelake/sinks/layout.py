@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelake import schemas
-from wagelake.files import Folder, Notes
+from wagelake.files import Folder
 from wagelake.functions.statements import any_of, sql_text
 from wagelake.operators.columns import conform
 
@@ -145,11 +145,11 @@ class Layout:
 
     def save(self, folder: Folder) -> None:
         saved = vars(self) | {"schema": self.schema.jsonValue()}
-        Notes(folder.spark, f"{folder.path}/{_NOTES}").add(json.dumps(saved))
+        folder.notes(_NOTES).add(json.dumps(saved))
 
     @classmethod
     def load(cls, folder: Folder) -> "Layout | None":
-        text = Notes(folder.spark, f"{folder.path}/{_NOTES}").last()
+        text = folder.notes(_NOTES).last()
         if text is None:
             if folder.holds(f"{_NOTES}.json"):
                 raise ValueError(f"{folder.path} was made before version 0.3; rebuild the warehouse in a new folder")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelake import schemas
-from wagelake.files import Folder, Notes
+from wagelake.files import Folder
 from wagelake.functions.statements import sql_names
 from wagelake.operators.joins import lookup
 from wagelake.operators.versions import latest
@@ -72,7 +72,7 @@ class KeyedStore:
         self.versions = PartitionedTable(spark, f"{name}_versions", location, layout, repair)
         self.folder = self.versions.folder
         # The rows of the base, and those put since. They only time the next rewrite.
-        self._sizes = Notes(spark, f"{self.folder.path}/_sizes")
+        self._sizes = self.folder.notes("_sizes")
         if not self.layout.unique_by:
             raise ValueError(f"{location} holds a plain table and not a keyed store")
         if not spark.catalog.tableExists(name):

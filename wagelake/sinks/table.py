@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelake import schemas
-from wagelake.files import Folder, Notes, OwnFolder
+from wagelake.files import Folder, OwnFolder
 from wagelake.functions.statements import sql_names, sql_options, sql_text
 from wagelake.operators.columns import conform
 from wagelake.operators.skew import is_small
@@ -94,7 +94,7 @@ class PartitionedTable:
 
     def revision(self) -> str:
         """A name for the present contents. From the first call on, every change of them gets a new one."""
-        revisions = Notes(self.spark, f"{self.folder.path}/{_REVISIONS}")
+        revisions = self.folder.notes(_REVISIONS)
         if revisions.last() is None:
             revisions.add(uuid.uuid4().hex)
         return revisions.last()
@@ -250,7 +250,7 @@ class PartitionedTable:
     def _begin_revision(self) -> None:
         """This comes before a change, so that one which stops half way has ended the old revision too."""
         if self.folder.holds(_REVISIONS):
-            Notes(self.spark, f"{self.folder.path}/{_REVISIONS}").add(uuid.uuid4().hex)
+            self.folder.notes(_REVISIONS).add(uuid.uuid4().hex)
 
     def _publish(self, stage: Folder, filled: Collection[Partition], emptied: Collection[Partition]) -> None:
         """After a stop, this goes on with the folders that are still in the stage."""

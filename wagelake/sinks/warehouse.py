@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import count, takewhile
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,4 +212,4 @@ class Warehouse:
 
     def _moves(self, name: str) -> list[str]:
         """The notes that say, oldest first, to which folders a table has been switched."""
-        return [entry for entry in self.root.names() if entry.startswith(f"_{name}.move-")]
+        return list(takewhile(self.root.holds, (f"_{name}.move-{number:06}" for number in count())))
