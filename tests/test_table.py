@@ -217,7 +217,7 @@ def test_a_metastore_can_evaluate_the_test_for_partitions(spark, table):
     described = hive.ql.metadata.Table("default", "staff")
     described.setPartCols([hive.metastore.api.FieldSchema(*key, "") for key in (("year", "int"), ("dept", "string"))])
     sent = spark._jvm.org.apache.spark.sql.hive.client.Shim_v2_3().convertFilters(described, filters)
-    assert sent == '((year = 2024 and (dept = "a" or dept = "b")) or (year = 2025 and dept = "c"))'
+    assert sent == '((year = 2024 and (dept) in ("a", "b")) or (year = 2025 and dept = "c"))'
 
     for partitions, expected in (([], []), ([(None, "a")], [3]), ([("2024", None), ("2024", "b")], [2])):
         marks = table.read().select("id", table.lies_in(partitions))
