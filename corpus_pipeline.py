@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``run`` writes
-every stage's result as Parquet to the shared folder, so a lost executor repeats one stage at most.
+every stage's result as Parquet to the shared folder, so a lost executor repeats one stage at most,
+and frees it once the next one is written.
 All stages but the last return rows of ``docs`` unchanged, extra columns included. An empty table
 passes through as an empty table, and every stage takes a text of any length whole. The operators'
 docstrings give the details of each case.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wagelake.llm import language, mixing, packing, quality, simhash
 from wagelake.llm.inputs import on_all_cores, read_corpus_table
-from wagelake.scratch import materialize, release_scratch
+from wagelake.scratch import Scratch, release_scratch
 from wagelake.session import session_builder
 
 
@@ -78,8 +79,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. The result lasts until ``release_scratch``."""
     docs = on_all_cores(read_corpus_table(spark, sf_dir, "documents"))
+    earlier = Scratch(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        written = Scratch(spark)
+        docs = written.keep(stage(spark, docs, sf_dir))
+        earlier.release()
+        earlier = written
     return docs
 
 

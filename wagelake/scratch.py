@@ -86,6 +86,10 @@ class Scratch:
 
     def __exit__(self, *_) -> None:
         _open_scratch.reset(self._token)
+        self.release()
+
+    def release(self) -> None:
+        """Remove the tables now. Frames that read them become invalid."""
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
