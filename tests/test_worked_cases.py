@@ -6,9 +6,11 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.tables import DEPARTMENTS, MANAGERS, employee, write_tables
+from tests.tables import BOM, DEPARTMENTS, HEADER, MANAGERS, csv_line, employee, write_tables
 from wagelake.queries import QUERIES
 
+LOOKUPS = {"raw_departments": DEPARTMENTS, "raw_managers": MANAGERS}
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -195,3 +197,220 @@ def test_a_large_audit_sample_is_the_head_of_each_department_by_hash(run, both_p
         for place, key in enumerate(sorted(members, key=ticket)[:1_200], 1)
     ]
     assert run("stratified_audit_sample", options={"size": 1_200}, profile_items=items) == sorted(expected, key=str)
+
+
+def landed(**files: list[str]) -> list[dict]:
+    return [
+        {"file_name": f"{name}.csv", "line_no": number, "line": line}
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
+    ]
+
+
+def stored(number: int, **changes) -> dict:
+    keys = {"pk": f"EMP#{number}", "sk": "PROFILE", "deptid": "1", "managerid": "10", "salary": 80_000.0}
+    return employee(number) | keys | changes
+
+
+def point(metric: str, at: str, value: int, dimension: str | None = None) -> dict:
+    return {"metric": metric, "dimension": dimension, "ts": datetime.fromisoformat(at), "value": value}
+
+
+def test_a_column_takes_the_widest_type_that_a_fitting_line_needs(run):
+    lines = landed(a=["Salary,DeptID,Rate", "1,2,", "x,y", "Salary,DeptID,Rate"], b=["salary,city", "-1.5,7"])
+    assert [row for row in run("csv_infer_schema", employee_csv_lines=lines) if row[-1] != "missing"] == [
+        ("city", 1, "int", "string", "type_changed"),
+        ("deptid", 1, "int", "int", "same"),
+        ("rate", 1, "string", None, "added"),
+        ("salary", 2, "double", "int", "type_changed"),
+    ]
+
+
+def test_a_header_is_reordered_only_if_it_has_just_the_declared_names(run):
+    swapped, renamed = HEADER.replace("City,State", "State,City"), HEADER.replace("City,State", "Town, State")
+    lines = landed(a=[BOM + HEADER, "1,cut", " \t", "," * 13], b=[swapped], c=[renamed])
+    assert run("csv_header_drift", employee_csv_lines=lines) == [
+        ("a.csv", "ok", "", "", 1),
+        ("b.csv", "reordered", "", "", 0),
+        ("c.csv", "changed", "city,state", " state,town", 0),
+    ]
+
+
+def test_only_a_salary_may_have_decimals_and_blank_fields_are_not_checked(run):
+    line = csv_line(employee(1, deptid="1.0", salary="1.5", hiredate="2023-02-29", managerid=" "))
+    assert run("dq_column_types", "column_name", "checked", "bad", employee_csv_lines=landed(a=[HEADER, line])) == [
+        ("deptid", 1, 1),
+        ("employeeid", 1, 0),
+        ("hiredate", 1, 1),
+        ("managerid", 0, 0),
+        ("salary", 1, 0),
+    ]
+
+
+def test_an_erased_person_is_reported_by_the_worst_place_that_still_has_them(run):
+    requests = [{"employeeid": n, "requested_at": day(n), "status": "COMPLETED"} for n in (1, 2, 3, 4)]
+    tables = {
+        "erasure_requests": [*requests, {"employeeid": 4, "requested_at": day(1), "status": "PENDING"}],
+        "profile_items": [{"pk": "EMP#1", "sk": "NOTE"}, {"pk": "EMP#04", "sk": "PROFILE"}],
+        "raw_employees": [employee(1), employee(2)],
+        "employee_updates": [update(1, 1, 1, number=2)],
+        "quarantine_records": [employee(2), employee(3)],
+    }
+    assert run("erasure_audit", **tables) == [
+        (1, day(1), 1, 0, 1, 0, "in_sinks"),
+        (2, day(2), 2, 0, 0, 1, "in_source"),
+        (3, day(3), 0, 0, 0, 1, "in_quarantine"),
+        (4, day(4), 0, 0, 0, 0, "erased"),
+    ]
+
+
+def test_a_profile_counts_code_points_and_gives_a_tie_to_the_least_bytes(run):
+    rows = [employee(1, city=city, state=None) for city in ("a", "a", "Z", "Z", "", None, "🙂🙂")]
+    found = {row[0]: row[1:] for row in run("column_profile", raw_employees=rows)}
+    assert (found["city"], found["state"]) == ((1, 1, 4, 2, "Z", 2), (7, 0, 0, None, None, 0))
+
+
+def test_a_row_can_be_an_orphan_twice(run):
+    rows = [employee(3, deptid=99, managerid=None), employee(2, deptid=99), employee(4, deptid=5), employee(None)]
+    assert run("orphan_references", raw_employees=rows, **LOOKUPS) == [
+        ("department", 5, "no_band", 1, 4),
+        ("department", 99, "unknown", 2, 2),
+        ("manager", None, "null_id", 1, 3),
+    ]
+
+
+def test_a_label_drifts_only_from_a_name_that_is_there(run):
+    rows = [employee(1, department=" SALES", manager=""), employee(2, manager="Bo")]
+    rows.append(employee(3, deptid=6, managerid=13))
+    assert run("label_drift", "employeeid", "field", "kind", raw_employees=rows, **LOOKUPS) == [
+        (1, "department", "case_or_space"),
+        (1, "manager", "missing"),
+        (2, "manager", "different"),
+    ]
+
+
+def test_copies_conflict_if_one_has_a_null_where_the_other_has_an_empty_text(run):
+    rows = [update(1, 1, 1), update(1, 2, 2), update(2, 4, 1, city=None), update(2, 3, 1, city=""), update(3, 5, 1)]
+    assert run("duplicate_ids", employee_updates=rows) == [(1, 1, 2, 1, False, 2), (2, 1, 2, 2, True, 4)]
+
+
+def test_one_clean_row_makes_a_missing_key_a_silent_loss(run):
+    rows = [employee(1), employee(2, salary=0), employee(2), employee(3, deptid=4)]
+    items = [stored(1), stored(2, sk="NOTE"), stored(4)]
+    assert run("reconcile_keys", raw_employees=rows, profile_items=items, **LOOKUPS) == [
+        ("EMP#2", "silent_loss", 2),
+        ("EMP#3", "quarantined", 1),
+        ("EMP#4", "not_in_source", 0),
+    ]
+
+
+def test_the_stores_fillers_are_no_drift_and_repeated_ids_are_not_compared(run):
+    rows = [employee(1, jobtitle=None, salary=None), employee(2, deptid=2, salary=None), *[employee(3, salary=1)] * 2]
+    items = [stored(1, jobtitle="", salary=0.0), stored(2), stored(3)]
+    assert run("profile_field_drift", raw_employees=rows, profile_items=items) == [(2, "deptid,salary", 80_000, None)]
+
+
+def test_partitions_are_judged_by_their_counts_and_undated_ones_match(run):
+    lake = [in_lake(1), in_lake(2, deptid="2"), in_lake(3, deptid="3")]
+    items = [stored(n, deptid=dept, hiredate="soon") for n, dept in enumerate("122")] + [stored(5)]
+    assert run("lake_partition_check", lake_employees=lake, profile_items=items) == [
+        (2024, 3, "1", 1, 0, "lost"),
+        (None, None, "1", 1, 1, "ok"),
+        (None, None, "2", 2, 1, "short"),
+        (None, None, "3", 0, 1, "surplus"),
+    ]
+
+
+def test_both_limits_are_within_the_band_and_above_comes_first_in_an_inverted_one(run):
+    rows = [employee(1, salary=pay) for pay in (39_999, 40_000, 100_000, 100_002)]
+    rows.append(employee(2, deptid=3, salary=85_000))
+    found = run("pay_band_compliance", raw_employees=rows, **LOOKUPS)
+    assert found == [(1, 4, 1, 2, 1, 1, 2), (3, 1, 0, 0, 1, 0, 5_000)]
+
+
+def test_a_payroll_at_its_budget_is_not_over_it(run):
+    rows = [employee(n, deptid=n, salary=pay) for n, pay in ((2, 1), (3, 1), (4, 10), (5, 11))]
+    found = run("budget_utilisation", "deptid", "payroll", "utilisation", "over_budget", raw_employees=rows, **LOOKUPS)
+    assert found[:3] == [(1, 0, 0, False), (2, 1, None, True), (3, 1, None, None)]
+    assert found[3:5] == [(4, 10, 1, False), (5, 11, 1.1, True)]
+
+
+def test_a_row_with_two_reasons_for_review_is_flagged_once(run):
+    rows = [employee(1, salary=100_500, managerid=11), employee(2, salary=100_499, managerid=12)]
+    rows += [employee(3, managerid=13), employee(4, managerid=None)]
+    assert run("review_reason_breakdown", raw_employees=rows, **LOOKUPS) == [(1, 4, 1, 1, 2, 3, 0.75)]
+
+
+def test_a_wider_band_clears_only_flags_that_pay_alone_raised(run):
+    rows = [employee(n, salary=pay) for n, pay in enumerate((100_499, 103_514, 103_515))]
+    rows.append(employee(3, salary=101_000, managerid=11))
+    assert run("band_change_impact", raw_employees=rows, **LOOKUPS) == [(1, 1, 103_514, 1.04, 1.0, False)]
+
+
+def test_only_a_manager_with_reports_needs_them_reassigned(run):
+    rows = [employee(2, managerid=13), employee(1, managerid=13, deptid=None), employee(3, managerid=11, salary=0)]
+    found = run("manager_team_summary", raw_employees=rows, **LOOKUPS)
+    assert (found[1], found[3]) == ((11, 0, 0, 0, None, False), (13, 2, 160_000, 1, 1, True))
+
+
+def test_a_hire_leaves_the_last_twelve_months_a_year_later(run):
+    rows = [employee(1, hiredate=hired) for hired in ("2024-01-31", "2024-01-01", "2025-01-01", "soon")]
+    found = {row[1]: row[2:] for row in run("headcount_growth", raw_employees=rows)}
+    assert (len(found), found[date(2024, 12, 1)], found[date(2025, 1, 1)]) == (13, (0, 2, 2), (1, 3, 1))
+
+
+def test_a_snapshot_goes_by_the_time_of_export_and_includes_its_moment(run):
+    on_time, late = ({"exported_at": datetime(2026, 2, 1, 0, 0, second)} for second in (0, 1))
+    rows = [update(1, 1, None) | on_time, update(2, 2, 9), update(3, 3, None) | late, update(1, 4, None, number=2)]
+    tables = {"raw_employees": [employee(1), employee(2)], "employee_updates": rows}
+    assert run("employee_snapshot_as_of", "employeeid", "line_id", **tables) == [(1, 1), (2, None)]
+
+
+def test_a_change_of_exactly_a_fifth_is_not_large(run):
+    rows = [update(1, n, None, salary=pay) for n, pay in enumerate((100, 120, None, 120, 90))]
+    assert run("salary_changes", raw_employees=[employee(1, salary=100)], employee_updates=rows) == [
+        (1, 1, 1, 100, 120, 20.0, False),
+        (4, 1, 1, 120, 90, -25.0, True),
+    ]
+
+
+def test_only_the_last_department_counts_and_unpaid_movers_have_no_pay_change(run):
+    rows = [update(1, 1, 1, deptid=2), update(2, 2, 1), update(1, 3, 1, number=2, deptid=9, salary=80_010)]
+    rows.append(update(1, 4, 1, number=3, deptid=9, salary=0))
+    export = list(map(employee, (1, 2, 3)))
+    assert run("department_moves", raw_employees=export, employee_updates=rows) == [(1, 9, 2, 10.0)]
+
+
+def test_equal_salaries_share_a_rank_and_leave_a_gap(run):
+    rows = [employee(n, jobtitle=None, salary=pay) for n, pay in enumerate((30, 20, 20, 10, 0))]
+    found = [row[3:] for row in run("salary_rank_in_title", raw_employees=rows)]
+    assert found == [(4, 1, 0.75, 0), (4, 2, 0.25, 10), (4, 2, 0.25, 10), (4, 4, 0.0, 20)]
+
+
+def test_a_window_includes_its_start_and_not_its_end(run):
+    times = ("00:00", "00:04:59.999999", "00:05")
+    points = [point("numFailedTasks", f"2026-01-01 {at}", 10**n) for n, at in enumerate(times)]
+    points.append(point("QuarantinedRowCount", "2026-01-01", 7))
+    found = run("metric_rollup", "window_start", "total", "points", metric_points=points)
+    assert found == [(day(1), 11, 2), (datetime(2026, 1, 1, 0, 5), 100, 1)]
+
+
+def test_a_job_that_ran_no_task_is_idle_and_has_no_failure_rate(run):
+    points = [point("numSucceededTasks", "2026-01-01", 3), point("numFailedTasks", "2026-01-01 23:59", 1)]
+    assert run("job_health_daily", metric_points=[*points, point("numFailedTasks", "2026-01-04", 0)]) == [
+        (None, date(2026, 1, 1), 3, 1, 0.25, False, None),
+        (None, date(2026, 1, 4), 0, 0, None, True, 3),
+    ]
+
+
+def test_a_query_at_the_cap_is_capped_and_costs_start_anew_each_month(run):
+    scans = [("01-30", 104_857_599), ("01-30", 10**12 - 104_857_599), ("01-31", 10**12), ("02-01", 104_857_600)]
+    points = [point("DataScannedInBytes", f"2026-{when}", size) for when, size in scans]
+    found = run("scan_cost_report", "day", "queries", "capped_queries", "month_to_date_usd", metric_points=points)
+    assert [row[1:] for row in found] == [(2, 1, 5.0), (1, 1, 10.0), (1, 1, 0.000524288)]
+
+
+def test_a_request_that_is_logged_often_makes_no_id_frequent(run):
+    asked = ["7"] * 5 + [str(n) for n in range(100, 2_095)] + [None, ""]
+    rows = [{"request_id": n, "requested_at": day(1), "employee_id": text} for n, text in enumerate(asked)]
+    assert run("frequent_lookups", lookup_requests=rows + [rows[9]] * 50) == [("7", 5, 2_000)]
