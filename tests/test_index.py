@@ -118,3 +118,10 @@ def test_a_merge_that_stops_in_mid_swap_loses_and_doubles_nobody(spark, merged,
     merged.lake_index.merge(batch)
     assert places(merged) == [(1, "1", 2), (2, "1", 2), (3, "1", 2)]
     assert spark.table(merged.lake.name).count() == 3
+
+
+def test_a_few_newcomers_join_a_file_that_is_rewritten_anyway(spark, merged):
+    for run in (2, 3):
+        merged.lake_index.merge(lake_rows(spark, run, employee(run * 2 - 3), employee(run * 2 - 1)))
+    assert places(merged) == [(1, "1", 2), (2, "2", 1), (3, "1", 3), (5, "1", 3)]
+    assert len(data_files(merged.lake, "year=2024")) == 1

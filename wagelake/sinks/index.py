@@ -27,6 +27,8 @@ _VERSIONED = schemas.schema(employeeid=schemas.LONG, last_run=schemas.INT)
 ENTRY = schemas.schema(_VERSIONED, segments=ArrayType(ArrayType(schemas.TEXT)))
 
 _ROWS_PER_SEGMENT = 250_000
+# Up to this share of a segment, the rows for a partition are too few for a file of their own.
+_FEW = 0.01
 
 
 class LakeIndex:
@@ -39,9 +41,9 @@ class LakeIndex:
     def merge(self, rows: DataFrame, newer_wins: bool = False, removed: DataFrame | None = None) -> None:
         """Put whole lake rows, one per employee, and take out the other employees whom ``removed`` names.
 
-        A row that stays in its partition takes the place of its old version. Movers and newcomers go into
-        new files, and files without a changed employee are not opened. With ``newer_wins``, a row gives
-        way to a stored one with a higher ``last_run``. The frames are read more than once.
+        A row that stays in its partition takes the place of its old version. Files without a changed
+        employee are not opened. With ``newer_wins``, a row gives way to a stored one with a higher
+        ``last_run``. The frames are read more than once.
         """
         if self._indexed_revision.last() != self.lake.revision():
             self.store.reset(self._entries(self.lake.read_segments()))
@@ -64,14 +66,21 @@ class LakeIndex:
         return rows.join(outdated, KEY, "left_anti"), old.join(outdated, KEY, "left_anti")
 
     def _with_segment(self, rows: DataFrame, old: DataFrame) -> DataFrame:
-        """Give each row the segment of its old version in the same partition, or else one of the new ones."""
+        """Give each row the segment of its old version in the same partition, or else a new one.
+
+        A few arrivals rather join a file that is rewritten anyway, so merges do not litter the lake.
+        """
         partition = list(self.lake.layout.partition_by)
         homes = settled(old.groupBy(KEY, *partition).agg(F.min(SEGMENT).alias(SEGMENT)))
-        pieces = settled(rows.groupBy(*partition).agg(F.ceil(F.count("*") / _ROWS_PER_SEGMENT).alias("_pieces")))
+        places = old.select(*partition, SEGMENT).unionByName(rows.select(*partition), allowMissingColumns=True)
+        size = F.count_if(F.col(SEGMENT).isNull()) / _ROWS_PER_SEGMENT
+        sizes = places.groupBy(*partition).agg(
+            F.ceil(size).alias("_pieces"), F.when(size <= _FEW, F.min(SEGMENT)).alias("_host")
+        )
         housed = lookup(rows, homes, [KEY, *partition], nulls_match=True)
-        sized = lookup(housed, pieces, partition, nulls_match=True, keys_from=rows)
+        sized = lookup(housed, settled(sizes), partition, nulls_match=True, keys_from=rows)
         fresh = new_segment(F.pmod(F.xxhash64(KEY), F.col("_pieces")))
-        return sized.withColumn(SEGMENT, F.coalesce(SEGMENT, fresh)).drop("_pieces")
+        return sized.withColumn(SEGMENT, F.coalesce(SEGMENT, "_host", fresh)).drop("_pieces", "_host")
 
     def _entries(self, rows: DataFrame) -> DataFrame:
         segment = F.array(*folder_values(self.lake.layout.folder_by))
