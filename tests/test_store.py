@@ -123,3 +123,10 @@ def test_pushed_keys_and_joined_keys_find_the_same_rows(spark, warehouse, monkey
     for found in (store.read(keys), warehouse.read("items", keys)):
         found = found.join(keys, "PK", "left_semi").select("PK", "version")
         assert sorted(found.collect()) == sorted([*((key, 1) for key in awkward), ("EMP#7", 1), ("EMP#8", 0)])
+
+
+def test_writers_that_take_turns_with_their_own_catalogs_lose_nothing(spark, warehouse, store):
+    other = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_other")
+    other.store("items", COLUMNS, ["id"]).put(rows(spark, {0: 1}))
+    store.put(rows(spark, dict.fromkeys(range(1, 900), 2)))
+    assert [contents(warehouse)[key] for key in (0, 1, 999)] == [1, 2, 0]

@@ -108,14 +108,16 @@ class History:
         earliest = -math.inf if fallen else min(standing[edition].order for edition in fresh)
         rivals = {edition for edition, entry in standing.items() if entry.order >= earliest} - fresh
 
-        edition, versions = F.col("edition"), self._read(fresh | fallen)
+        edition, versions = F.col("edition"), self.versions.read([(edition,) for edition in fresh | fallen])
         if len(fresh) == 1 and not fallen and not rivals:
             return versions.withColumns({"action": F.lit(WRITTEN), "editions": F.array(edition)})
         if rivals:
-            versions = versions.union(self._read(rivals).join(versions.select(_KEY), _KEY, "left_semi"))
-        order, others = F.struct("last_run"), [name for name in VERSION.names if name != _KEY]
+            # These are joined in their buckets, so only the versions of the employees in question are shuffled.
+            others = self.versions.read_by_name().where(edition.isin(rivals))
+            versions = versions.unionByName(others.join(versions.select(_KEY).hint("shuffle_hash"), _KEY, "left_semi"))
+        order, values = F.struct("last_run"), [name for name in VERSION.names if name != _KEY]
         chosen = versions.groupBy(_KEY).agg(
-            F.max_by(F.struct(*others), F.when(~edition.isin(fallen), order)).alias("winner"),
+            F.max_by(F.struct(*values), F.when(~edition.isin(fallen), order)).alias("winner"),
             F.max_by(edition, order).alias("latest"),
             F.collect_list(edition).alias("editions"),
         )
@@ -134,6 +136,3 @@ class History:
     def erase(self, ids: DataFrame) -> None:
         """Remove every version of some employees, so that no withdrawal can bring them back."""
         delete_keys(self.versions, ids)
-
-    def _read(self, editions: Collection[str]) -> DataFrame:
-        return self.versions.read_where(F.col("edition").isin(list(editions))).select(*VERSION.names)

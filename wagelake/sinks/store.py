@@ -87,9 +87,8 @@ class KeyedStore:
         if keys is not None:
             fetched = fetch_current(self.layout, self.folder, keys)
             return fetched or self.read().where(keyed.in_buckets_of(self.layout, keys))
-        if self._deltas() <= {0}:
-            return self.spark.table(self.versions.name).drop("delta")
-        return self.spark.sql(self._current())
+        stored = self.versions.read_by_name()
+        return stored.drop("delta") if self._deltas() <= {0} else self.spark.sql(self._current())
 
     def reset(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make these rows the whole store."""
@@ -112,18 +111,18 @@ class KeyedStore:
             incoming = rows.count()
             if not incoming:
                 return
-            stored, numbers = self.spark.table(self.versions.name), self._deltas() - {0}
-            base, added = json.loads(self._sizes.last() or "[0, 0]")
+            numbers, (base, added) = self._deltas() - {0}, json.loads(self._sizes.last() or "[0, 0]")
             new = self.layout.placed(_as_delta(rows, max(numbers, default=0) + 1))
-            deltas = stored.where(F.col("delta") > 0).unionByName(new)
             if added + incoming > _REWRITE_SHARE * base:
-                merging = _overlay(self.layout, "{base}", "{deltas}")
-                self.reset(self.spark.sql(merging, base=stored.where(F.col("delta") == 0), deltas=deltas))
+                stored, merging = self.versions.read_by_name(), _overlay(self.layout, "{base}", "{deltas}")
+                deltas = stored.where("delta > 0").unionByName(new)
+                self.reset(self.spark.sql(merging, base=stored.where("delta = 0"), deltas=deltas))
                 return
             self._sizes.add(json.dumps([base, added + incoming]))
             if len(numbers) >= _MOST_DELTAS:
-                merged = _as_delta(latest(deltas, self.layout.unique_by, ["delta"]), 1)
-                self.versions.replace(merged, within=[(str(delta),) for delta in numbers])
+                folders = [(str(delta),) for delta in numbers]
+                merged = latest(self.versions.read(folders).unionByName(new), self.layout.unique_by, ["delta"])
+                self.versions.replace(_as_delta(merged, 1), within=folders)
             else:
                 self.versions.replace(new, expected_rows=incoming)
 

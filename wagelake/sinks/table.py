@@ -73,6 +73,11 @@ class PartitionedTable:
         """Read through the catalog, which skips the partitions that the condition rules out."""
         return self._without_segment(self.spark.table(self.name).where(condition))
 
+    def read_by_name(self) -> DataFrame:
+        """All rows through the catalog, which alone knows of buckets. It first learns of other sessions' writes."""
+        self.spark.catalog.recoverPartitions(self.name)
+        return self._without_segment(self.spark.table(self.name))
+
     def partitions(self) -> set[Partition]:
         """All partitions that the catalog knows."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()

@@ -140,10 +140,7 @@ class Warehouse:
             return layout.read(folder).drop(SEGMENT) if keys is None else keyed.rows_near(layout, folder, keys)
         if keys is not None:
             return fetch_current(layout, folder, keys) or self.read(name).where(keyed.in_buckets_of(layout, keys))
-        store = self.existing_store(name, repair=False)
-        # Only the catalog knows of buckets, and the writer may have added deltas through another one.
-        self.spark.catalog.recoverPartitions(store.versions.name)
-        return store.read()
+        return self.existing_store(name, repair=False).read()
 
     def import_lake(self, rows: DataFrame) -> PartitionedTable:
         """Make the lake out of existing lake rows, with whichever columns they have."""

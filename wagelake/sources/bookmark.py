@@ -26,7 +26,7 @@ class Bookmark:
 
     def next_start(self) -> int:
         """A start that was stopped has left no record, so its retry gets the same number."""
-        return max((int(start) for (start,) in self.table.partitions()), default=0) + 1
+        return max((int(start) for (start,) in self.table.layout.below(self.table.folder)), default=0) + 1
 
     def taken(self) -> DataFrame:
         """Each file as it was when it was last committed."""
