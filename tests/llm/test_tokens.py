@@ -14,6 +14,7 @@ from wagelake.llm import token_counts, tokens
 from wagelake.llm.token_store import TokenStore, write_token_store
 from wagelake.llm.tokens import Encoder
 from wagelake.llm.wavelet import Shard, WaveletMatrix
+from wagelake.metering import metered
 
 CHARACTERS = st.characters(codec="utf-8") | st.sampled_from(" \n\t'sEÞß×Éÿ,<Σ.1́ ")
 TEXTS = [*ODD_TEXTS, *(prose(seed % 20, 5 + 30 * (seed % 20)) for seed in range(30)), prose(99, 20_000)]
@@ -125,9 +126,13 @@ def test_a_store_round_trips_in_id_order_and_is_searched_in_place(spark, configu
     assert [(row.doc_id, row.start, row.n_tokens, ids_in(row.token_ids)) for row in stored] == [
         (row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, expected)
     ]
-    files = list(tmp_path.glob("*.wm"))
+    files = [tmp_path / row.file for row in store.manifest().orderBy("start").collect()]
     assert len(files) > 8 and sum(file.stat().st_size for file in files) < 2 * len(stream)
-    assert {file.name for file in tmp_path.iterdir()} - {file.name for file in files} == {"_SUCCESS"}
+    assert set(files) == set(tmp_path.glob("shards-*/**/part-*"))
+    assert np.array_equal(np.concatenate([Shard.from_bytes(f.read_bytes()).tokens.decode() for f in files]), stream)
+    with metered(spark) as usage:
+        assert store.tokens_at(0, 1).collect() == [(0, stream[0])]
+    assert usage.rows_read == 1
 
     assert sorted(store.tokens_at(1_500, 9_000).collect()) == list(enumerate(stream))[1_500:9_000]
     assert store.tokens_at(len(stream), len(stream) + 5).collect() == []

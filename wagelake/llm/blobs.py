@@ -6,7 +6,9 @@ So formats written here end each chunk with a zero byte, which the sink supplies
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +18,29 @@ CHUNK_SCHEMA = "file string, position long, chunk binary"
 _RENAMES_AT_ONCE = 16
 
 
-def write_files(chunks: DataFrame, path: str) -> None:
-    """Make the new folder ``path``, with one file for each ``file`` name: its chunks by ``position``.
+def write_chunks(chunks: DataFrame, path: str) -> None:
+    """For each ``file`` name, write its chunks by ``position`` as the only file in ``path/file=NAME``.
 
     All chunks of a file must lie in one partition, and each must end with a zero byte. Names hold
-    only letters, digits, dots and dashes. The folder is complete once it has a ``_SUCCESS`` file.
+    only letters, digits, dots and dashes.
     """
-    target = Folder(chunks.sparkSession, path)
-    if target.names():
-        raise FileExistsError(f"{target.path} is not empty")
+    size = F.length("chunk")
+    body = F.when(F.substring("chunk", -1, 1) == F.lit(b"\0"), F.substring("chunk", F.lit(1), size - 1))
+    body = body.otherwise(F.raise_error("A chunk does not end with a zero byte"))
+    rows = chunks.sortWithinPartitions("file", "position").select("file", body.cast("string").alias("value"))
+    rows.write.options(lineSep="\0", compression="none", maxRecordsPerFile=0).partitionBy("file").text(path)
+
+
+def write_files(chunks: DataFrame, path: str) -> None:
+    """Like ``write_chunks``, but the files lie in the new folder ``path`` under their own names.
+
+    That takes a rename for each, so it is for formats that other tools know by their names. The folder
+    is complete once it has a ``_SUCCESS`` file.
+    """
+    target = new_target(chunks.sparkSession, path)
     stage = OwnFolder(chunks.sparkSession, target.path, "_stage")
     try:
-        size = F.length("chunk")
-        body = F.when(F.substring("chunk", -1, 1) == F.lit(b"\0"), F.substring("chunk", F.lit(1), size - 1))
-        body = body.otherwise(F.raise_error("A chunk does not end with a zero byte"))
-        rows = chunks.sortWithinPartitions("file", "position").select("file", body.cast("string").alias("value"))
-        writer = rows.write.options(lineSep="\0", compression="none", maxRecordsPerFile=0)
-        writer.partitionBy("file").text(f"{stage.path}/files")
-
+        write_chunks(chunks, f"{stage.path}/files")
         staged = stage.child("files")
 
         def publish(entry: str) -> None:
@@ -48,6 +55,24 @@ def write_files(chunks: DataFrame, path: str) -> None:
     target.write_text("_SUCCESS", "")
 
 
+def new_target(spark: SparkSession, path: str) -> Folder:
+    target = Folder(spark, path)
+    if target.names():
+        raise FileExistsError(f"{target.path} is not empty")
+    return target
+
+
+def direct_access(spark: SparkSession, path: str) -> fs.FileSystem | None:
+    """A complete folder as Arrow opens it, which lets tasks seek. None if only Spark can reach it."""
+    require_complete(spark, path)
+    try:
+        store, root = fs.FileSystem.from_uri(quote(Folder(spark, path).path.replace("s3a://", "s3://", 1), ":/@"))
+        folder = fs.SubTreeFileSystem(root, store)
+        return folder if folder.get_file_info("_SUCCESS").is_file else None
+    except (OSError, ValueError):
+        return None
+
+
 def require_complete(spark: SparkSession, path: str) -> None:
     if not Folder(spark, path).holds("_SUCCESS"):
         raise FileNotFoundError(f"{path} does not exist or was not written to the end")

@@ -1,7 +1,9 @@
 """A corpus as token ids in wavelet-matrix files, which can be searched without being decoded.
 
-A store is a folder of shard files (see ``wavelet``) named ``RANGE-PART-TOKENS.wm``. In the order of
-their names they hold the documents by ascending id, and the names alone say where each shard starts.
+A store holds the documents by ascending id, in shard files (see ``wavelet``) that stay where Spark's committer
+put them, and a manifest table that says where each starts. A shard's folder is named ``RANGE-OFFSET-TOKENS``
+after the task that wrote it and its place there. So readers need only one number for each writing task, and
+the shards' contents need no join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,10 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.files import Folder
+from wagelake.files import OwnFolder
 from wagelake.llm import blobs
 from wagelake.llm.arrays import binary_runs, slices_by_weight, starts_of
 from wagelake.llm.inputs import prepare_workers, whole_text
@@ -21,7 +23,7 @@ from wagelake.llm.tokens import END_ID, encoder_for, share_tokenizer
 from wagelake.llm.wavelet import Shard, WaveletMatrix
 
 SHARD_TOKENS = 1 << 22
-_SUFFIX = ".wm"
+_MANIFEST = "_meta/manifest"
 
 
 def write_token_store(
@@ -48,17 +50,41 @@ def write_token_store(
     keyed = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = ["doc_id", "hash", "origin"]
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    blobs.write_files(ordered.mapInArrow(build, blobs.CHUNK_SCHEMA), path)
+    shards = OwnFolder(spark, blobs.new_target(spark, path).path, "shards")
+    try:
+        blobs.write_chunks(ordered.mapInArrow(build, blobs.CHUNK_SCHEMA), f"{shards.path}/files")
+    except Exception:
+        shards.remove()
+        raise
+
+    files = _shard_files(spark, path)
+    sizes = dict(files.groupBy("range").agg(F.sum("tokens")).orderBy("range").collect())
+    start = _shard_start(dict(zip(sizes, starts_of(list(sizes.values())).tolist())))
+    files.select("file", "range", start.alias("start"), "tokens").write.parquet(f"{path}/{_MANIFEST}")
     return TokenStore(spark, path)
 
 
+def _shard_files(spark: SparkSession, path: str) -> DataFrame:
+    """Only ``content`` opens the files, and a filter on any other column skips them."""
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter="part-*", recursiveFileLookup=True)
+    file = F.substring_index("_metadata.file_path", "/", -4)
+    numbers = (F.regexp_extract(file, r"file=(\d+)-(\d+)-(\d+)", group).cast("long") for group in (1, 2, 3))
+    return files.select(file, *numbers, "content").toDF("file", "range", "offset", "tokens", "content")
+
+
+def _shard_start(range_starts: dict[int, int]) -> Column:
+    listed = ",".join(str(range_starts.get(number, 0)) for number in range(max(range_starts, default=0) + 1))
+    return F.get(F.split(F.lit(listed), ",").cast("array<long>"), F.col("range").cast("int")) + F.col("offset")
+
+
 def _build_shards(
     definition: Broadcast, end_id: int | None, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId()
+    number, offset = TaskContext.get().partitionId(), 0
     for part, (doc_ids, lengths, ids) in enumerate(_full_shards(definition, end_id, shard_tokens, batches)):
         shard = Shard(doc_ids.fill_null(0).to_numpy(), doc_ids.null_count, lengths, WaveletMatrix.build(ids))
-        name = f"{number:08d}-{part:06d}-{len(ids)}{_SUFFIX}"
+        name = f"{number}-{offset}-{len(ids)}.{part}"
+        offset += len(ids)
         yield pa.record_batch({"file": [name], "position": [0], "chunk": [shard.to_bytes()]})
 
 
@@ -87,15 +113,17 @@ class TokenStore:
     """Distributed reads of a store. Positions count the tokens of all documents, from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
-        blobs.require_complete(spark, path)
+        blobs.require_complete(spark, f"{path}/{_MANIFEST}")
         prepare_workers(spark)
         self._spark, self._path = spark, path
-        self._names = [name for name in Folder(spark, path).names() if name.endswith(_SUFFIX)]
-        self._bounds = starts_of([int(name.removesuffix(_SUFFIX).split("-")[2]) for name in self._names])
+        ranges = self.manifest().groupBy("range").agg(F.min("start"), F.sum("tokens")).collect()
+        self._start = _shard_start({number: start for number, start, _ in ranges})
+        self.total_tokens: int = sum(tokens for *_, tokens in ranges)
 
-    @property
-    def total_tokens(self) -> int:
-        return int(self._bounds[-1])
+    def manifest(self) -> DataFrame:
+        """Each shard's ``file`` within the store, its ``range``, its ``start`` and its ``tokens``."""
+        columns = "file string, range long, start long, tokens long"
+        return self._spark.read.schema(columns).parquet(f"{self._path}/{_MANIFEST}")
 
     def documents(self) -> DataFrame:
         """Every document's ``doc_id``, ``start``, ``n_tokens`` and ``token_ids``."""
@@ -117,8 +145,8 @@ class TokenStore:
             positions = np.arange(max(start - first, 0), min(stop - first, shard.tokens.size))
             return {"position": first + positions, "token": shard.tokens.access(positions).astype(np.int64)}
 
-        overlapping = np.flatnonzero((self._bounds[:-1] < stop) & (self._bounds[1:] > start))
-        return self._scan(read, "position long, token long", [self._names[i] for i in overlapping])
+        overlaps = (F.col("start") < stop) & (F.col("start") + F.col("tokens") > start)
+        return self._scan(read, "position long, token long", overlaps)
 
     def token_counts(self, tokens: Sequence[int]) -> DataFrame:
         """For each of some tokens: its ``occurrences``, and in how many documents (``n_docs``)."""
@@ -146,16 +174,14 @@ class TokenStore:
 
         return self._scan(read, "position long, doc_id long, offset long")
 
-    def _scan(self, read: Callable[[Shard, int], dict], schema: str, only: list[str] | None = None) -> DataFrame:
-        pattern = f"*{_SUFFIX}" if only is None else "{" + ",".join(only) + "}"
-        starts = self._spark.sparkContext.broadcast(dict(zip(self._names, self._bounds.tolist())))
-
+    def _scan(self, read: Callable[[Shard, int], dict], schema: str, only: Column | str = "true") -> DataFrame:
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for name, content in zip(batch["file"], batch["content"]):
-                    yield pa.record_batch(read(Shard.from_bytes(content.as_py()), starts.value[name.as_py()]))
+                for start, content in zip(batch["start"], batch["content"]):
+                    yield pa.record_batch(read(Shard.from_bytes(content.as_py()), start.as_py()))
 
-        return blobs.read_files(self._spark, self._path, pattern).mapInArrow(read_shards, schema)
+        shards = _shard_files(self._spark, self._path).withColumn("start", self._start).where(only)
+        return shards.select("start", "content").mapInArrow(read_shards, schema)
 
 
 def _doc_ids(shard: Shard, rows: np.ndarray) -> pa.Array:
