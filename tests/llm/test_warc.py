@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, table
-from wagelake.llm import warc
+from wagelake.llm import blobs, warc
 from wagelake.llm.warc_records import DamagedArchive, split_records
 
 PAGES = "page_id long, url string, html string"
@@ -90,6 +90,17 @@ def test_pages_round_trip_and_copies_become_revisits(spark, tmp_path, both_plans
     assert {"about:blank", "http://example.org/    x"} <= {row.target_uri for row in listed}
 
 
+def test_a_fetch_reads_only_its_member_unless_only_spark_can_reach_the_store(spark, tmp_path, monkeypatch):
+    path, pages = str(tmp_path / "a b%"), [(number, None, prose(number, 500)) for number in range(20)]
+    warc.export_pages(table(spark, pages, PAGES), path)
+    entry = warc.read_index(spark, path).where(warc.page_id_of("record_id") == 7)
+    for scans_archives in (False, True):
+        fetched = warc.fetch_records(path, entry)
+        assert [row.payload.decode() for row in fetched.collect()] == [pages[7][2]]
+        assert any(file.endswith(".warc.gz") for file in fetched.inputFiles()) == scans_archives
+        monkeypatch.setattr(blobs, "direct_access", lambda *_: None)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.export_pages(table(spark, [], PAGES), str(tmp_path))
     assert warc.read_records(spark, str(tmp_path)).collect() == warc.read_index(spark, str(tmp_path)).collect() == []

@@ -89,13 +89,15 @@ def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all pages as seekable archives, and report each record that is where the index says."""
+    """Export all pages as seekable archives, and report each record. One that the index misplaces is an error."""
     path = new_folder(spark, "archives")
     warc.export_pages(read_corpus_table(spark, data_dir, "pages"), path)
     place = ["archive", "offset", "length", "record_id"]
-    records = warc.read_records(spark, path, payloads=False).join(warc.read_index(spark, path), place, "left_semi")
+    indexed = warc.read_index(spark, path).select(*place, F.lit(True).alias("indexed"))
+    records = warc.read_records(spark, path, payloads=False).join(indexed, place, "left")
+    misplaced = F.raise_error(F.concat(F.lit("The index does not lead to "), "record_id"))
     return records.select(
-        warc.page_id_of("record_id").alias("page_id"),
+        F.when(F.col("indexed"), warc.page_id_of("record_id")).otherwise(misplaced).alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",

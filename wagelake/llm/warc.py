@@ -15,6 +15,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,9 +218,17 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
 
 
 def fetch_records(path: str, entries: DataFrame) -> DataFrame:
-    """The records that some rows of ``read_index`` point to, once each, without inflating any others."""
+    """The records that some rows of ``read_index`` point to, once each, without inflating any others.
+
+    Tasks seek to each member and read only its bytes. On a store that only Spark can reach, whose readers
+    cannot seek, they load the archives that are named instead.
+    """
     spark = entries.sparkSession
     prepare_workers(spark)
+    if (folder := blobs.direct_access(spark, path)) is not None:
+        places = entries.select("archive", "offset", "length").distinct().sortWithinPartitions("archive", "offset")
+        return places.mapInArrow(lambda batches: _read_members(True, _seek_members(folder, batches)), _RECORD_SCHEMA)
+
     by_file = entries.groupBy(F.col("archive").alias("file"))
     places = materialize(by_file.agg(F.collect_set(F.struct("offset", "length")).alias("places")))
     # Spark lists the files of a scan in any case, and opens only those that this filter names.
@@ -234,6 +243,14 @@ def fetch_records(path: str, entries: DataFrame) -> DataFrame:
     return members.mapInArrow(partial(_read_members, True), _RECORD_SCHEMA)
 
 
+def _seek_members(folder: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, places in groupby((place for batch in batches for place in batch.to_pylist()), itemgetter("archive")):
+        with folder.open_input_file(name) as archive:
+            for place in places:
+                content = archive.read_at(place["length"], place["offset"])
+                yield pa.record_batch({"file": [name], "offset": [place["offset"]], "content": [content]})
+
+
 def _read_members(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         {"archive": name, "offset": base + offset, "length": length, **_describe(Record.parse(raw), payloads)}
