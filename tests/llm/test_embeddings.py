@@ -1,12 +1,14 @@
 """The pivot index against comparing all pairs of vectors."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_reachable, table
+from wagelake.llm import embeddings
 from wagelake.llm.embeddings import PivotSettings, measure_recall, near_duplicate_vectors
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
@@ -44,6 +46,20 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert (measured.true_links, measured.found) == (expected[::5].sum(), found[::5].sum())
 
 
+def test_vectors_that_share_a_direction_keep_short_lists_and_their_recall(spark):
+    random, axis = np.random.default_rng(2), np.full(64, 1 / 8)
+    bases = [at_cosine(random, axis, math.sqrt(0.75)) for _ in range(9_000)]
+    vectors = np.array([*bases, *(at_cosine(random, base, 0.9301) for base in bases[:1_000])], np.float32)
+    rows = table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], COLUMNS)
+    with mock.patch.object(embeddings, "compare_in_tiles", wraps=embeddings.compare_in_tiles) as search:
+        result = near_duplicate_vectors(rows)
+
+    lists = search.call_args.args[0].groupBy("pivot").count()
+    met = lists.agg(F.sum(F.col("count") ** 2)).first()[0] / len(vectors) ** 2
+    found = result.where("vec_id >= 9000 AND component_id = vec_id - 9000").count()
+    assert met < 0.1 and found >= 970 and result.agg(F.sum("n_links")).first()[0] == 2 * found
+
+
 def test_large_groups_of_near_and_exact_copies_are_counted_once_across_tiles(spark, both_plans):
     random = np.random.default_rng(1)
     others = random.standard_normal((150, 32))

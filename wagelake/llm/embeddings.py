@@ -5,11 +5,14 @@ few. Vectors that meet in a list and share enough pivots are candidates, and a c
 computed exactly. So no link is false, but a few near the threshold may be missed; ``measure_recall``
 says how many. Exact copies are collapsed first. A cluster of m distinct near copies takes m * m
 comparisons, which are spread over tiles and never listed.
+
+Many models put all their vectors into a narrow cone, where they would all choose the same pivots. Pivots are
+therefore ranked as seen from the middle of that cone. Cosines are always those of the vectors themselves.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,6 +29,10 @@ from wagelake.operators.joins import lookup
 from wagelake.scratch import Scratch, materialize
 
 _SCORES_AT_ONCE = 1 << 22
+_SURVEYED_VECTORS = 2_048
+# Unrelated vectors with a lower cosine than this spread over the pivots well enough as they are.
+_LEAST_SHARED_COSINE = 0.2
+_LEAST_TRIAL_RECALL = 0.97
 _FOUND_SCHEMA = "vector_key binary, partners long, high long, low long"
 
 
@@ -35,6 +42,7 @@ class PivotSettings:
 
     There are ``listed * sqrt(n)`` pivots for n distinct vectors, which balances finding them against
     searching their lists. They come from a sample of that size, which is never over ``max_pivots``.
+    The first 2,048 vectors in the sample's order also show whether they share a direction.
     """
 
     nearest: int = 16
@@ -44,6 +52,9 @@ class PivotSettings:
     block_rows: int = 256
     links_per_task: int = graph.LINKS_PER_TASK
 
+    def widened(self, factor: float) -> "PivotSettings":
+        return replace(self, nearest=round(self.nearest * factor), listed=round(self.listed * factor))
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -81,11 +92,12 @@ def near_duplicate_vectors(
         vectors=F.count("*"),
     )
 
-    pivots = spark.sparkContext.broadcast(_choose_pivots(distinct, size["vectors"], threshold, settings))
+    centre, pivots, settings = _design_index(distinct, size["vectors"], threshold, settings)
+    pivots = spark.sparkContext.broadcast(pivots)
 
     @F.arrow_udf("array<int>")
     def nearest_pivots(batch: pa.Array) -> pa.Array:
-        return _permutations(batch, pivots.value, settings.nearest)
+        return _permutations(batch, pivots.value, centre, settings.nearest)
 
     described = materialize(distinct.withColumn("pivots", nearest_pivots("vector")))
     entries = described.withColumns({"length": F.size("vector"), "probing": F.lit(True), "indexed": F.lit(True)})
@@ -180,16 +192,67 @@ def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return _unit_rows(matrix)
 
 
-def _choose_pivots(distinct: DataFrame, total: int, threshold: float, settings: PivotSettings) -> np.ndarray:
-    """Sampled vectors, with random directions in place of those close to an earlier one.
+def _sample(distinct: DataFrame, count: int) -> pa.Array:
+    return distinct.orderBy("vector_key").limit(count).select("vector").toArrow()["vector"].combine_chunks()
+
+
+def _design_index(
+    distinct: DataFrame, total: int, threshold: float, settings: PivotSettings
+) -> tuple[np.ndarray, np.ndarray, PivotSettings]:
+    """The point from which pivots are ranked, the pivots, and the settings that go with them.
+
+    A point other than the origin is taken only if a trial shows that it loses few links.
+    """
+
+    def design(centre: np.ndarray, widening: float) -> tuple[np.ndarray, np.ndarray, PivotSettings]:
+        # More lists for each vector keep the recall, and their square in pivots keeps the pairs that meet.
+        wider, count = settings.widened(widening), round(settings.listed * math.sqrt(total) * widening**2)
+        count = min(settings.max_pivots, max(4 * wider.nearest, count))
+        return centre, _choose_pivots(distinct, count, threshold, centre), wider
+
+    sample = _sample(distinct, _SURVEYED_VECTORS)
+    survey = _as_matrix(sample, int(np.median(pc.list_value_length(sample).to_numpy())) if len(sample) else 1)
+    if viewpoint := _viewpoint(survey, threshold):
+        centred = design(*viewpoint)
+        if _trial_recall(survey, threshold, *centred) >= _LEAST_TRIAL_RECALL:
+            return centred
+    return design(np.zeros(survey.shape[1]), 1.0)
+
+
+def _viewpoint(survey: np.ndarray, threshold: float) -> tuple[np.ndarray, float] | None:
+    """For vectors that share a direction: a point within their cone, and the widening that it calls for.
+
+    It lies towards the mean, but so far from every surveyed vector that linked ones are still seen at a
+    cosine of 0.6. The exponent was found by simulation, for a recall of 0.99 in 64 dimensions.
+    """
+    if len(survey) > 1 and np.median((survey[1:] * survey[:-1]).sum(axis=1)) >= _LEAST_SHARED_COSINE:
+        for centre in np.linspace(survey.mean(axis=0), 0, 20, endpoint=False):
+            squared_distances = ((survey - centre) ** 2).sum(axis=1)
+            if squared_distances.min() >= max((1 - threshold) / (1 - 0.6), 0.1):
+                return centre, max(1.0, np.quantile(squared_distances, 0.05) ** -0.75)
+    return None
+
+
+def _trial_recall(
+    survey: np.ndarray, threshold: float, centre: np.ndarray, pivots: np.ndarray, settings: PivotSettings
+) -> float:
+    """How often a vector is a candidate of its own copy, turned towards another vector as far as a link reaches."""
+    others = np.roll(survey, 1, axis=0)
+    aside = _unit_rows(others - (others * survey).sum(axis=1, keepdims=True) * survey)
+    turned = threshold * survey + math.sqrt(1 - threshold**2) * aside
+    one, other = (_nearest(rows - centre, pivots, settings.nearest) for rows in (survey, turned))
+    shared = one[:, :, None] == other[:, None, :]
+    meet = shared[:, : settings.listed, : settings.listed].any(axis=(1, 2))
+    return float((meet & (shared.sum(axis=(1, 2)) >= settings.min_shared)).mean())
+
+
+def _choose_pivots(distinct: DataFrame, count: int, threshold: float, centre: np.ndarray) -> np.ndarray:
+    """The directions of sampled vectors, with random ones in place of those close to an earlier one.
 
     Several pivots inside one cluster of near copies would give its members different permutations.
     """
-    count = min(settings.max_pivots, max(4 * settings.nearest, round(settings.listed * math.sqrt(total))))
-    sample = distinct.orderBy("vector_key").limit(count).select("vector").toArrow()["vector"].combine_chunks()
-    width = int(np.median(pc.list_value_length(sample).to_numpy())) if len(sample) else 1
-    pivots = _unit_rows(np.random.default_rng(0).standard_normal((count, width))).astype(np.float32)
-    drawn = _as_matrix(sample, width).astype(np.float32)
+    pivots = _unit_rows(np.random.default_rng(0).standard_normal((count, len(centre)))).astype(np.float32)
+    drawn = _unit_rows(_as_matrix(_sample(distinct, count), len(centre)) - centre).astype(np.float32)
     twice_the_angle = 2 * threshold**2 - 1
     for part in slices_by_weight(np.full(len(drawn), len(drawn)), _SCORES_AT_ONCE):
         crowded = np.tril(drawn[part] @ drawn[: part.stop].T >= twice_the_angle, part.start - 1).any(axis=1)
@@ -197,17 +260,21 @@ def _choose_pivots(distinct: DataFrame, total: int, threshold: float, settings:
     return pivots
 
 
-def _permutations(vectors: pa.Array, pivots: np.ndarray, nearest: int) -> pa.Array:
-    """The numbers of each vector's nearest pivots, nearest first."""
-    nearest = min(nearest, len(pivots))
-    matrix = _as_matrix(vectors, pivots.shape[1]).astype(np.float32)
+def _nearest(matrix: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
+    """The numbers of each row's nearest pivots, nearest first."""
+    nearest, matrix = min(nearest, len(pivots)), matrix.astype(np.float32)
     order = np.empty((len(matrix), nearest), np.int32)
     for part in slices_by_weight(np.full(len(matrix), len(pivots)), _SCORES_AT_ONCE):
         distances = -(matrix[part] @ pivots.T)
         chosen = np.argpartition(distances, nearest - 1, axis=1)[:, :nearest]
         ranks = np.take_along_axis(distances, chosen, axis=1).argsort(axis=1)
         order[part] = np.take_along_axis(chosen, ranks, axis=1)
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * nearest, order.ravel())
+    return order
+
+
+def _permutations(vectors: pa.Array, pivots: np.ndarray, centre: np.ndarray, nearest: int) -> pa.Array:
+    order = _nearest(_as_matrix(vectors, len(centre)) - centre, pivots, nearest)
+    return pa.ListArray.from_arrays(np.arange(len(order) + 1, dtype=np.int32) * order.shape[1], order.ravel())
 
 
 def _tiles(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
