@@ -29,7 +29,7 @@ from wagelake.operators.joins import lookup
 from wagelake.scratch import Scratch, materialize
 
 _SCORES_AT_ONCE = 1 << 22
-_SURVEYED_VECTORS = 2_048
+_EXAMPLES = 2_048
 # Unrelated vectors with a lower cosine than this spread over the pivots well enough as they are.
 _LEAST_SHARED_COSINE = 0.2
 _LEAST_TRIAL_RECALL = 0.97
@@ -210,37 +210,37 @@ def _design_index(
         count = min(settings.max_pivots, max(4 * wider.nearest, count))
         return centre, _choose_pivots(distinct, count, threshold, centre), wider
 
-    sample = _sample(distinct, _SURVEYED_VECTORS)
-    survey = _as_matrix(sample, int(np.median(pc.list_value_length(sample).to_numpy())) if len(sample) else 1)
-    if viewpoint := _viewpoint(survey, threshold):
+    sample = _sample(distinct, _EXAMPLES)
+    examples = _as_matrix(sample, int(np.median(pc.list_value_length(sample).to_numpy())) if len(sample) else 1)
+    if viewpoint := _viewpoint(examples, threshold):
         centred = design(*viewpoint)
-        if _trial_recall(survey, threshold, *centred) >= _LEAST_TRIAL_RECALL:
+        if _trial_recall(examples, threshold, *centred) >= _LEAST_TRIAL_RECALL:
             return centred
-    return design(np.zeros(survey.shape[1]), 1.0)
+    return design(np.zeros(examples.shape[1]), 1.0)
 
 
-def _viewpoint(survey: np.ndarray, threshold: float) -> tuple[np.ndarray, float] | None:
+def _viewpoint(examples: np.ndarray, threshold: float) -> tuple[np.ndarray, float] | None:
     """For vectors that share a direction: a point within their cone, and the widening that it calls for.
 
-    It lies towards the mean, but so far from every surveyed vector that linked ones are still seen at a
+    It lies towards the mean, but so far from every example that linked vectors are still seen at a
     cosine of 0.6. The exponent was found by simulation, for a recall of 0.99 in 64 dimensions.
     """
-    if len(survey) > 1 and np.median((survey[1:] * survey[:-1]).sum(axis=1)) >= _LEAST_SHARED_COSINE:
-        for centre in np.linspace(survey.mean(axis=0), 0, 20, endpoint=False):
-            squared_distances = ((survey - centre) ** 2).sum(axis=1)
+    if len(examples) > 1 and np.median((examples[1:] * examples[:-1]).sum(axis=1)) >= _LEAST_SHARED_COSINE:
+        for centre in np.linspace(examples.mean(axis=0), 0, 20, endpoint=False):
+            squared_distances = ((examples - centre) ** 2).sum(axis=1)
             if squared_distances.min() >= max((1 - threshold) / (1 - 0.6), 0.1):
                 return centre, max(1.0, np.quantile(squared_distances, 0.05) ** -0.75)
     return None
 
 
 def _trial_recall(
-    survey: np.ndarray, threshold: float, centre: np.ndarray, pivots: np.ndarray, settings: PivotSettings
+    examples: np.ndarray, threshold: float, centre: np.ndarray, pivots: np.ndarray, settings: PivotSettings
 ) -> float:
     """How often a vector is a candidate of its own copy, turned towards another vector as far as a link reaches."""
-    others = np.roll(survey, 1, axis=0)
-    aside = _unit_rows(others - (others * survey).sum(axis=1, keepdims=True) * survey)
-    turned = threshold * survey + math.sqrt(1 - threshold**2) * aside
-    one, other = (_nearest(rows - centre, pivots, settings.nearest) for rows in (survey, turned))
+    others = np.roll(examples, 1, axis=0)
+    aside = _unit_rows(others - (others * examples).sum(axis=1, keepdims=True) * examples)
+    turned = threshold * examples + math.sqrt(1 - threshold**2) * aside
+    one, other = (_nearest(rows - centre, pivots, settings.nearest) for rows in (examples, turned))
     shared = one[:, :, None] == other[:, None, :]
     meet = shared[:, : settings.listed, : settings.listed].any(axis=(1, 2))
     return float((meet & (shared.sum(axis=(1, 2)) >= settings.min_shared)).mean())
