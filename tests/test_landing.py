@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.tables import BOM, DEPARTMENTS, HEADER, MANAGERS, csv_line, employee, land_csv, write_tables
+from tests.tables import BOM, DEPARTMENTS, HEADER, MANAGERS, csv_line, employee, frame, land_csv, write_tables
 from wagelake import schemas
 from wagelake.plans.loading.batch import Inputs, LoadReport, run_load
 from wagelake.plans.loading.conforming import conform_files, outcomes_by_file
@@ -73,6 +73,15 @@ def test_raw_files_are_queryable_as_they_are_now_before_any_load_and_in_a_later_
     assert view(later) == (2, 0) and spark.sql(f"SELECT sum(maxsalaryrange) FROM {tables}").first()[0] == 160_000
 
 
+@pytest.mark.parametrize("name", ["raw_employees", "staff"])
+def test_a_source_may_be_a_table_of_the_catalog(spark, warehouse, name):
+    table, rows = f"{warehouse.database}.{name}", frame(spark, [employee(1)], "raw_employees")
+    rows.write.saveAsTable(table)
+    catalog.publish_sources(warehouse, [Source("raw_employees", table, "table")])
+    rows.write.insertInto(table)
+    assert view(warehouse) == (2, 0)
+
+
 def test_a_line_with_an_unreadable_id_is_counted_and_kept_with_its_file(spark, warehouse, folder, lookups):
     def load() -> LoadReport:
         return run_load(Inputs.of(spark, Source("raw_employees", str(folder), "csv"), *lookups), warehouse, "sites")

@@ -37,10 +37,10 @@ def publish_sources(warehouse: Warehouse, sources: Iterable[Source]) -> None:
     for source in sources:
         if source.format != "table":
             given[source.table] = replace(source, location=Folder(spark, source.location).path)
-        elif spark.catalog.getTable(source.location).isTemporary:
+        elif (table := spark.catalog.getTable(source.location)).isTemporary:
             log.warning("%s ends with this session, so the catalog cannot refer to it", source.location)
         else:
-            given[source.table] = source
+            given[source.table] = replace(source, location=".".join([table.catalog, *table.namespace, table.name]))
     after = {name: source for name, source in before.items() if name != UPDATES or EXPORT not in given} | given
     changed = after != before
     if EXPORT in after and (changed or not spark.catalog.tableExists(_view(warehouse))):
@@ -71,7 +71,7 @@ def _register(warehouse: Warehouse, sources: dict[str, Source]) -> None:
     spark, database = warehouse.spark, warehouse.database
     for name, source in sources.items():
         # A table of this database is there by name already.
-        if source.location.lower() != f"{database}.{name}".lower():
+        if source.location != f"{spark.catalog.currentCatalog()}.{database.lower()}.{name}":
             spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {source.query(spark)}")
     sent = " UNION ALL ".join(f"SELECT 1 FROM {database}.{name}" for name in (EXPORT, UPDATES) if name in sources)
     spark.sql(

@@ -108,7 +108,7 @@ class History:
         earliest = -math.inf if fallen else min(standing[edition].order for edition in fresh)
         rivals = {edition for edition, entry in standing.items() if entry.order >= earliest} - fresh
 
-        edition, versions = F.col("edition"), self.versions.read([(edition,) for edition in fresh | fallen])
+        edition, versions = F.col("edition"), self.versions.read([(name,) for name in fresh | fallen])
         if len(fresh) == 1 and not fallen and not rivals:
             return versions.withColumns({"action": F.lit(WRITTEN), "editions": F.array(edition)})
         if rivals:
