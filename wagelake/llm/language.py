@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm.arrays import byte_lengths, slices_by_weight, starts_of
+from wagelake.llm.arrays import byte_lengths, expand_ranges, slices_by_weight, starts_of
 from wagelake.llm.inputs import prepare_workers, sample_by_label, whole_text
 from wagelake.llm.words import NGRAM_BITS, NGRAM_ORDERS, SCRIPTS, Words
 
@@ -29,6 +29,7 @@ _SCRIPT_SHARE = 0.01
 _BACKGROUND = 0.02
 _WRONG_SCRIPT = 1000.0
 _CELLS_AT_ONCE = 6 << 20
+_BLOCK_WORDS = 1024
 _RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -184,32 +185,61 @@ def label_texts(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Str
     return pa.StructArray.from_arrays([names.take(winner), score, spans], ["lang_pred", "score", "spans"])
 
 
-def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float, block_words: int = _BLOCK_WORDS) -> np.ndarray:
     """The best label of every word, given ``scores[label, word]`` for texts of ``counts`` words.
 
-    All texts advance together: step t handles the t-th word of those that are long enough.
+    Texts are cut into blocks that advance side by side. A block is run again until it has started from the
+    totals with which the one before it ends, so the result is that of one pass over the whole text. Twice is
+    usually enough, since no label can fall further behind than the penalty (after Maleki et al., 2014).
     """
-    order = np.argsort(-counts, kind="stable")
-    active = np.searchsorted(-counts[order], -np.arange(counts.max()))
-    bounds = starts_of(active)
-    step_of = np.repeat(np.arange(len(active)), active)
-    word = starts_of(counts)[order][np.arange(len(step_of)) - bounds[step_of]] + step_of
-    steps = list(zip(bounds.tolist(), bounds[1:].tolist(), active.tolist()))
+    bounds, blocks = starts_of(counts), -(-counts // block_words)
+    skipped = expand_ranges(np.zeros_like(blocks), blocks) * block_words
+    starts = np.repeat(bounds[:-1], blocks) + skipped
+    lengths, continued = np.diff(starts, append=bounds[-1]), np.flatnonzero(skipped)
+
+    totals, entering = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    stale = np.arange(len(starts))
+    while len(stale):
+        stale = stale[np.argsort(-lengths[stale], kind="stable")]
+        words, advanced = _advance(scores, starts[stale], lengths[stale], entering[:, stale], penalty)
+        for row, values in zip(totals, advanced):
+            row[words] = values
+        carried = np.maximum(totals[:, starts[continued] - 1], -penalty)
+        stale = continued[(carried != entering[:, continued]).any(axis=0)]
+        entering[:, continued] = carried
+    return _trace_back(totals, bounds[1:][counts > 0] - 1, penalty)
+
+
+def _advance(
+    scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, previous: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some blocks, longest first, and their totals. Step t handles the t-th word of each."""
+    active = np.searchsorted(-lengths, -np.arange(lengths[0]))
+    words = starts[expand_ranges(np.zeros_like(active), active)] + np.repeat(np.arange(len(active)), active)
 
     # Each total is kept relative to the best at its word, so a switch always starts from -penalty.
-    totals = scores.take(word, axis=1)
-    previous = np.zeros((len(scores), len(counts)), scores.dtype)
-    for first, stop, size in steps:
-        current = totals[:, first:stop]
+    totals = scores.take(words, axis=1)
+    for first, size in zip(starts_of(active).tolist(), active.tolist()):
+        current = totals[:, first : first + size]
         current += np.maximum(previous[:, :size], -penalty)
         current -= current.max(axis=0)
         previous = current
+    return words, totals
 
-    labels, stays = totals.argmax(axis=0), (totals >= -penalty).T.ravel()
-    slots = np.arange(len(word)) * len(scores)
-    for (first, _, _), (later, stop, size) in zip(steps[-2::-1], steps[:0:-1]):
-        following = labels[later:stop]
-        np.copyto(labels[first : first + size], following, where=stays[slots[first : first + size] + following])
-    in_text_order = np.empty_like(labels)
-    in_text_order[word] = labels
-    return in_text_order
+
+def _trace_back(totals: np.ndarray, last_words: np.ndarray, penalty: float) -> np.ndarray:
+    """Follow the spans from each text's end to its start, by pointer jumping.
+
+    A span has the best label of its last word. It reaches back to where switching into that label is cheaper.
+    """
+    best = totals.argmax(axis=0)
+    closes, earlier = np.zeros(len(best), bool), np.empty_like(best)
+    closes[last_words] = True
+    for label, row in enumerate(totals):
+        # The first span of all points round to the very last word, which closes a span in any case.
+        breaks, words = np.flatnonzero((row < -penalty) | closes), np.flatnonzero(best == label)
+        earlier[words] = breaks[np.searchsorted(breaks, words) - 1]
+    while not closes[reached := earlier[closes]].all():
+        closes[reached] = True
+        earlier = earlier[earlier]
+    return np.repeat(best[closes], np.diff(np.flatnonzero(closes), prepend=-1))
