@@ -51,6 +51,23 @@ def test_stored_fingerprints_follow_edits_without_the_texts(spark):
     assert dict(edited.collect()) == {number: plain_fingerprint(text) for number, text in texts.items()}
 
 
+def test_a_spliced_fingerprint_is_that_of_the_edited_text(spark):
+    edits = [
+        (text, start, length, replacement)
+        for text in (None, "", "a🙂\r\nb\n\na🙂\rcd", lines(0, 5))
+        for start in (None, -1, *range(13), 2**40)
+        for length in (None, 1, 3, 2**40)
+        for replacement in (None, "x", "\n", "y\rb\nz")
+    ]
+    rows = fingerprints.with_fingerprint(table(spark, edits, "text string, start long, length long, new string"))
+    spliced = fingerprints.splice(F.col("fingerprint"), "text", F.col("start"), F.col("length"), "new")
+    found = rows.withColumn("fingerprint", spliced).collect()
+    assert len(found) == len(edits)
+    for text, start, length, new, value in found:
+        text, start = text or "", max(start or 0, 0)
+        assert value == plain_fingerprint(text[:start] + (new or "") + text[start + (length or 0) :])
+
+
 def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
     docs = fingerprints.with_fingerprint(table(spark, [(n, lines(10 * n, 10 * n + 10)) for n in range(5)]))
     assert fingerprints.combine(docs).first()[0] == plain_fingerprint(lines(0, 50))

@@ -25,12 +25,16 @@ def _zero() -> Column:
     return F.array_repeat(F.lit(0).cast("long"), LANES)
 
 
+def _with_line_feeds(text: Column | str) -> Column:
+    return F.replace(whole_text(text), F.lit("\r"), F.lit("\n"))
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text, whose paragraphs are its lines that are not empty.
 
     A paragraph counts as often as it occurs. A null text, or one of line ends alone, gives all zeros.
     """
-    paragraphs = F.array_remove(F.split(F.replace(whole_text(text), F.lit("\r"), F.lit("\n")), "\n"), "")
+    paragraphs = F.array_remove(F.split(_with_line_feeds(text), "\n"), "")
     digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
 
     def add_paragraph(sums: Column, digest: Column) -> Column:
@@ -49,6 +53,22 @@ def subtract(one: Column, other: Column) -> Column:
     return F.zip_with(one, other, lambda a, b: (a - b).bitwiseAND(_MASK))
 
 
+def splice(stored: Column, text: Column | str, start: Column, length: Column, replacement: Column | str) -> Column:
+    """The ``stored`` fingerprint of a text, after its ``length`` code points from ``start`` are replaced.
+
+    Only the paragraphs that the edit touches are hashed: they are subtracted, and added as they have become.
+    Positions count from 0, and a span ends with the text at the latest. Null texts are empty, and a null or
+    negative number is 0, so the edit may be a plain insertion or deletion.
+    """
+    text = _with_line_feeds(text)
+    start, length = (F.least(F.greatest(number, F.lit(0)), F.length(text)).cast("int") for number in (start, length))
+    before = F.substring_index(F.left(text, start), "\n", -1)
+    after = F.substring_index(F.substr(text, start + length + 1), "\n", 1)
+    deleted = F.concat(before, F.substr(text, start + 1, length), after)
+    inserted = F.concat(before, whole_text(replacement), after)
+    return add(subtract(stored, fingerprint(deleted)), fingerprint(inserted))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """An estimate, from 0 to 1, of the share of paragraphs that two fingerprints have in common.
 
