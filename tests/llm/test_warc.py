@@ -7,10 +7,13 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, table
+from wagelake.files import Folder
 from wagelake.llm import blobs, warc
 from wagelake.llm.warc_records import DamagedArchive, split_records
 
@@ -101,6 +104,27 @@ def test_a_fetch_reads_only_its_member_unless_only_spark_can_reach_the_store(spa
         monkeypatch.setattr(blobs, "direct_access", lambda *_: None)
 
 
+@pytest.mark.parametrize("arrow_opens_store", [True, False])
+def test_tasks_name_the_files_unless_only_spark_can_reach_the_store(spark, tmp_path, monkeypatch, arrow_opens_store):
+    if arrow_opens_store:
+        monkeypatch.setattr(Folder, "move", lambda *_: pytest.fail("The application renamed a file"))
+    else:
+        monkeypatch.setattr(blobs, "_open", lambda *_: None)
+    contents = {f"{number}.bin": bytes([number, 0]) for number in range(30)}
+    blobs.write_files(table(spark, [(name, 0, contents[name]) for name in contents], blobs.CHUNK_SCHEMA), str(tmp_path))
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("[!.]*")} == {**contents, "_SUCCESS": b""}
+
+
+def test_a_repeated_rename_changes_nothing_but_a_lost_file_fails(tmp_path):
+    (tmp_path / "stage" / "file=a").mkdir(parents=True)
+    (tmp_path / "stage" / "file=a" / "part-0").write_text("content")
+    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    list(blobs._rename_in_task(folder, "stage", [pa.record_batch({"part": ["file=a/part-0"]})] * 2))
+    assert (tmp_path / "a").read_text() == "content"
+    with pytest.raises(OSError):
+        list(blobs._rename_in_task(folder, "stage", [pa.record_batch({"part": ["file=b/part-0"]})]))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.export_pages(table(spark, [], PAGES), str(tmp_path))
     assert warc.read_records(spark, str(tmp_path)).collect() == warc.read_index(spark, str(tmp_path)).collect() == []

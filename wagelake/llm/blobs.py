@@ -5,9 +5,12 @@ Spark has no binary sink, but its text sink passes bytes through and ends each r
 So formats written here end each chunk with a zero byte, which the sink supplies as that separator.
 """
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,27 +37,51 @@ def write_chunks(chunks: DataFrame, path: str) -> None:
 def write_files(chunks: DataFrame, path: str) -> None:
     """Like ``write_chunks``, but the files lie in the new folder ``path`` under their own names.
 
-    That takes a rename for each, so it is for formats that other tools know by their names. The folder
-    is complete once it has a ``_SUCCESS`` file.
+    That takes a rename for each, so it is for formats that other tools know by their names. Tasks do the
+    renaming, once all files are committed; only a store that Arrow cannot open leaves it to the application.
+    The folder is complete once it has a ``_SUCCESS`` file.
     """
     target = new_target(chunks.sparkSession, path)
     stage = OwnFolder(chunks.sparkSession, target.path, "_stage")
     try:
-        write_chunks(chunks, f"{stage.path}/files")
-        staged = stage.child("files")
-
-        def publish(entry: str) -> None:
-            folder = staged.child(entry)
-            (part,) = (name for name in folder.names() if name.startswith("part-"))
-            folder.move(part, target, entry.removeprefix("file="))
-
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(publish, [entry for entry in staged.names() if entry.startswith("file=")]))
+        staged, within = stage.child("files"), f"{stage.name}/files"
+        write_chunks(chunks, staged.path)
+        if (folder := _open(target, f"{within}/_SUCCESS")) is None:
+            _rename_here(staged, target)
+        else:
+            # A task that is run again finds some of its files already moved.
+            listed = chunks.sparkSession.read.format("binaryFile").load(
+                staged.path, recursiveFileLookup=True, pathGlobFilter="part-*", ignoreMissingFiles=True
+            )
+            moves = listed.select(F.substring_index("path", "/", -2).alias("part"))
+            moves.mapInArrow(partial(_rename_in_task, folder, within), "part string").count()
     finally:
         stage.remove()
     target.write_text("_SUCCESS", "")
 
 
+def _rename_in_task(folder: fs.FileSystem, within: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch["part"].to_pylist():
+            name = part.partition("/")[0].removeprefix("file=")
+            try:
+                folder.move(f"{within}/{part}", name)
+            except OSError:
+                if not folder.get_file_info(name).is_file:
+                    raise
+        yield batch
+
+
+def _rename_here(staged: Folder, target: Folder) -> None:
+    def publish(entry: str) -> None:
+        folder = staged.child(entry)
+        (part,) = (name for name in folder.names() if name.startswith("part-"))
+        folder.move(part, target, entry.removeprefix("file="))
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(publish, [entry for entry in staged.names() if entry.startswith("file=")]))
+
+
 def new_target(spark: SparkSession, path: str) -> Folder:
     target = Folder(spark, path)
     if target.names():
@@ -65,10 +92,15 @@ def new_target(spark: SparkSession, path: str) -> Folder:
 def direct_access(spark: SparkSession, path: str) -> fs.FileSystem | None:
     """A complete folder as Arrow opens it, which lets tasks seek. None if only Spark can reach it."""
     require_complete(spark, path)
+    return _open(Folder(spark, path), "_SUCCESS")
+
+
+def _open(location: Folder, marker: str) -> fs.FileSystem | None:
+    """The folder in Arrow's file system, if that sees the file ``marker`` which Spark has written there."""
     try:
-        store, root = fs.FileSystem.from_uri(quote(Folder(spark, path).path.replace("s3a://", "s3://", 1), ":/@"))
+        store, root = fs.FileSystem.from_uri(quote(location.path.replace("s3a://", "s3://", 1), ":/@"))
         folder = fs.SubTreeFileSystem(root, store)
-        return folder if folder.get_file_info("_SUCCESS").is_file else None
+        return folder if folder.get_file_info(marker).is_file else None
     except (OSError, ValueError):
         return None
 
