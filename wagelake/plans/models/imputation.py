@@ -4,8 +4,13 @@ The model is naive Bayes over count tables, one per fact, so a fact may have any
 Its base is the departments of the exact title, smoothed towards those of the role and then of everyone.
 Each further fact multiplies that by how much likelier it makes each department. The product is in turn
 the prior for the departments of the employee's peers: those with the same role, pay and manager's department.
+
+A row carries odds only for the departments that were seen with one of its facts. Those of any other are its
+share of all employees times one factor, the row's ``rest``, so there may be any number of departments too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,52 +42,83 @@ def suggest_departments(training: DataFrame, rows: DataFrame, managers: DataFram
     facts = [*_JOB, *_EVIDENCE, "peers"]
     with Scratch(rows.sparkSession) as scratch:
         examples = scratch.keep(_with_facts(training, managers).select("deptid", *facts))
-        sizes = dict(examples.groupBy("deptid").count().orderBy("deptid").collect())
-        if not sizes:
+        sizes, overall = scratch.keep_and_measure(
+            examples.groupBy("deptid").count(),
+            rows=F.sum("count"),
+            most=F.max("count"),
+            largest=F.min(F.struct(-F.col("count"), "deptid"))["deptid"],
+        )
+        if not overall["rows"]:
             return rows.withColumns({"suggested_deptid": F.lit(None).cast("bigint"), "confidence": F.lit(0.0)})
-        departments = F.lit(list(sizes)).cast("array<bigint>")
-        tables = {fact: materialize(_count_table(examples, fact, departments)) for fact in facts}
+        priors = sizes.select("deptid", (F.col("count") / overall["rows"]).alias("prior"))
+        tables = {fact: materialize(_count_table(examples, fact, priors)) for fact in facts}
 
     scored = described = settled(_with_facts(rows, managers))
     for fact, table in tables.items():
         scored = lookup(scored, table, fact, nulls_match=True, keys_from=described)
 
-    prior, odds = F.lit([size / sum(sizes.values()) for size in sizes.values()]), F.col("odds")
-    scored = scored.withColumn("odds", prior)
+    # Of the departments that no fact speaks for, only the largest can win.
+    share = F.lit(overall["most"] / overall["rows"])
+    largest = F.create_map(_department(F.lit(overall["largest"]), share), share)
+    scored = scored.withColumns({"odds": largest, "rest": F.lit(1.0)})
     for fact in _JOB:
-        scored = scored.withColumn("odds", _smoothed(fact, odds, _JOB_PRIOR_ROWS))
+        scored = _narrowed(scored, fact, _JOB_PRIOR_ROWS)
     for fact, power in _EVIDENCE.items():
-        lift = F.zip_with(_smoothed(fact, prior, _EVIDENCE_PRIOR_ROWS), prior, lambda p, q: F.pow(p / q, power))
-        scored = scored.withColumn("odds", F.zip_with(odds, lift, lambda p, factor: p * factor))
+        scored = _weighed(scored, fact, power)
+    scored = _narrowed(_normalised(scored), "peers", _PEER_PRIOR_ROWS)
 
-    scored = scored.withColumn("total", F.aggregate(odds, F.lit(0.0), lambda total, p: total + p))
-    shares = F.transform(odds, lambda p: p / F.col("total"))
-    scored = scored.withColumn("odds", _smoothed("peers", shares, _PEER_PRIOR_ROWS))
-
-    best = F.array_max(odds)
-    return scored.select(
+    ranked = F.transform_values("odds", lambda key, p: F.struct((-p).alias("against"), key.deptid.alias("id")))
+    return scored.withColumn("best", F.array_min(F.map_values(ranked))).select(
         *rows.columns,
-        F.element_at(departments, F.array_position(odds, best).cast("int")).alias("suggested_deptid"),
-        F.round(best, 4).alias("confidence"),
+        F.col("best.id").alias("suggested_deptid"),
+        F.round(-F.col("best.against"), 4).alias("confidence"),
     )
 
 
-def _count_table(examples: DataFrame, fact: str, departments: Column) -> DataFrame:
-    """For each value of a fact, its rows in all and in each department."""
-    counts = examples.groupBy(fact, "deptid").count().groupBy(fact)
-    counts = counts.agg(
-        F.sum("count").alias(f"{fact}_rows"),
-        F.map_from_entries(F.collect_list(F.struct("deptid", "count"))).alias("counts"),
+def _department(deptid: Column, prior: Column) -> Column:
+    return F.struct(deptid.cast("bigint").alias("deptid"), prior.alias("prior"))
+
+
+def _count_table(examples: DataFrame, fact: str, priors: DataFrame) -> DataFrame:
+    """For each value of a fact, its rows in all and in each department that has some."""
+    counts = lookup(examples.groupBy(fact, "deptid").count(), priors, "deptid", keys_from=examples)
+    entry = F.struct(_department(F.col("deptid"), F.col("prior")), "count")
+    return counts.groupBy(fact).agg(
+        F.sum("count").alias(f"{fact}_rows"), F.map_from_entries(F.collect_list(entry)).alias(f"{fact}_counts")
     )
-    each = F.transform(departments, lambda deptid: F.zeroifnull(F.try_element_at("counts", deptid)))
-    return counts.select(fact, f"{fact}_rows", each.alias(f"{fact}_counts"))
 
 
-def _smoothed(fact: str, broader: Column, prior_rows: float) -> Column:
-    """The departments' shares among rows with this value of the fact, or ``broader`` if it is unseen."""
-    total = F.col(f"{fact}_rows") + prior_rows
-    shares = F.zip_with(f"{fact}_counts", broader, lambda count, share: (count + prior_rows * share) / total)
-    return F.coalesce(shares, broader)
+def _smoothed(fact: str, count: Column, broader: Column, prior_rows: float) -> Column:
+    """A department's share among rows with this value of the fact, or ``broader`` if the value is unseen."""
+    return (count + prior_rows * broader) / (F.zeroifnull(f"{fact}_rows") + prior_rows)
+
+
+def _narrowed(scored: DataFrame, fact: str, prior_rows: float) -> DataFrame:
+    return _revised(scored, fact, lambda odds, count, _: _smoothed(fact, count, odds, prior_rows))
+
+
+def _weighed(scored: DataFrame, fact: str, power: float) -> DataFrame:
+    def lifted(odds: Column, count: Column, prior: Column) -> Column:
+        return odds * F.pow(_smoothed(fact, count, prior, _EVIDENCE_PRIOR_ROWS) / prior, power)
+
+    return _revised(scored, fact, lifted)
+
+
+def _revised(scored: DataFrame, fact: str, rule: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """Give every department ``rule(odds, count, prior)``. For a count of zero, that must only scale the odds."""
+
+    def each(department: Column, odds: Column, count: Column) -> Column:
+        return rule(F.coalesce(odds, F.col("rest") * department.prior), F.coalesce(count, F.lit(0)), department.prior)
+
+    odds = F.coalesce(F.map_zip_with("odds", f"{fact}_counts", each), "odds")
+    return scored.withColumns({"odds": odds, "rest": rule(F.col("rest"), F.lit(0), F.lit(1.0))})
+
+
+def _normalised(scored: DataFrame) -> DataFrame:
+    surplus = F.map_values(F.transform_values("odds", lambda department, p: p - F.col("rest") * department.prior))
+    scored = scored.withColumn("total", F.aggregate(surplus, F.col("rest"), lambda total, p: total + p))
+    shares = F.transform_values("odds", lambda _, p: p / F.col("total"))
+    return scored.withColumns({"odds": shares, "rest": F.col("rest") / F.col("total")})
 
 
 def _with_facts(rows: DataFrame, managers: DataFrame) -> DataFrame:
