@@ -173,3 +173,23 @@ def test_a_withdrawal_brings_no_erased_person_back(spark, warehouse, data_dir, s
     erasure.erase(warehouse)
     assert withdraw(warehouse, 1).collect() == [(2, "restored")]
     assert published(warehouse).keys() == {2, 3, 4}
+
+
+def test_neither_a_reopened_nor_a_new_delivery_brings_an_erased_person_back(spark, warehouse, data_dir, start):
+    def ask_for_erasure(employeeid: int) -> None:
+        request = {"employeeid": employeeid, "requested_at": datetime(2026, 1, 1), "status": "PENDING"}
+        erasure.file_requests(warehouse, frame(spark, [request], "erasure_requests"))
+
+    start()
+    ask_for_erasure(1)
+    erasure.erase(warehouse)
+    ask_for_erasure(2)
+    add_file(data_dir, "raw_employees", [employee(5)])
+    deliver(data_dir, 1, employee(1, salary=1))
+    assert start() == {"export": "published", "updates-1": "published"}
+    assert published(warehouse).keys() == {2, 3, 4, 5}
+
+    files = sink_files(warehouse)
+    deliver(data_dir, 2, employee(1, salary=2))
+    assert start() == {"updates-2": "published"} and sink_files(warehouse) == files
+    assert warehouse.history.versions.read().where("employeeid = 1").isEmpty()

@@ -6,6 +6,7 @@ always wins, so the sinks end up as if they had run one by one.
 
 A delivery that gets a further file, or is corrected in place, is judged again as a whole. What it published
 before is taken back first (``sinks.history``), so the sinks do not depend on where the starts fell.
+The files may still hold people who have been erased since. They count in the judging, but are not published.
 """
 
 import logging
@@ -32,6 +33,7 @@ from wagelake.plans.loading.batch import (
     monitored,
     quarantine_runs,
 )
+from wagelake.plans.upkeep.erasure import without_erased
 from wagelake.scratch import Scratch, materialize
 from wagelake.sinks import catalog, records
 from wagelake.sinks.history import EMPTY, PUBLISHED, REFUSED, REMOVED, RESTORED, WITHDRAWN, WRITTEN, Entry, new_edition
@@ -165,7 +167,7 @@ def _run(
         quarantine_runs(warehouse, rejected(passing), rejects, at)
     edition = _by_run({run: entry.edition for run, entry in taken.items()})
     stamps = {"last_run": F.col("delivery"), "written_at": moment(at), "edition": edition}
-    warehouse.history.add(accepted(passing).withColumns(stamps))
+    warehouse.history.add(without_erased(accepted(passing), warehouse).withColumns(stamps))
     return judged
 
 

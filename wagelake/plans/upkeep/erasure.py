@@ -22,6 +22,7 @@ from wagelake.sinks.warehouse import LAKE_INDEX_TABLE, LAKE_TABLE, PROFILE_TABLE
 from wagelake.sources.tables import read_table
 
 PENDING, COMPLETED = "PENDING", "COMPLETED"
+REQUEST_TABLE = "erasure_requests"
 REQUEST_KEYS = ("employeeid", "requested_at")
 
 _COUNTS = ("requests_closed", "lake_rows_removed", "partitions_touched", "items_removed")
@@ -30,7 +31,7 @@ _RECEIPT = schemas.schema(employeeid=LONG, requested_at=TIMESTAMP, **dict.fromke
 
 def request_table(warehouse: Warehouse) -> PartitionedTable:
     layout = Layout.keyed(schemas.TABLES["erasure_requests"], "employeeid", warehouse.buckets)
-    return warehouse.table("erasure_requests", layout)
+    return warehouse.table(REQUEST_TABLE, layout)
 
 
 def erased_people(warehouse: Warehouse) -> DataFrame:
@@ -39,6 +40,14 @@ def erased_people(warehouse: Warehouse) -> DataFrame:
     return settled(requests.select("employeeid").distinct())
 
 
+def without_erased(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Leave out those whose erasure is completed. A pending request may yet be rejected, so it waits for ``erase``."""
+    if not warehouse.has(REQUEST_TABLE):
+        return rows
+    completed = request_table(warehouse).read().where(F.col("status") == COMPLETED)
+    return lookup(rows, settled(completed.select("employeeid").distinct()), "employeeid", "left_anti")
+
+
 def receipt_table(warehouse: Warehouse) -> PartitionedTable:
     """What was removed for each person, under the time of their latest request."""
     layout = Layout.keyed(_RECEIPT, "employeeid", warehouse.buckets)
