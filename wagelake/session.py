@@ -1,5 +1,6 @@
 """Spark sessions for the command line. Library functions use whichever session they are given."""
 
+import atexit
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,11 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
 
     Without its native library, Hadoop starts a ``chmod`` process for every local file, which is most
     of the cost of writing a lake. Leaving out checksum files halves their number.
+
+    The catalog lasts as long as the process, and so does the folder of its default database.
     """
+    catalog = tempfile.TemporaryDirectory(prefix="wagelake-catalog-")
+    atexit.register(catalog.cleanup)
     return (
         session_builder()
         .master(f"local[{cores}]")
@@ -33,6 +38,6 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="wagelake-catalog-"))
+        .config("spark.sql.warehouse.dir", catalog.name)
         .getOrCreate()
     )
