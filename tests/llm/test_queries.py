@@ -44,6 +44,24 @@ def test_simhash_groups(spark, data_dir):
     assert sorted(found.collect()) == [(n, f"{value:016x}", groups[n]) for n, value in enumerate(prints)]
 
 
+def test_token_length_histogram(spark, data_dir):
+    lengths = np.array([len(plain_ids(text)) for text in TEXTS])
+    expected = [
+        {
+            "length": limit,
+            "n_docs": (lengths == limit).sum(),
+            "docs_at_least": (lengths >= limit).sum(),
+            "tokens_at_least": lengths[lengths >= limit].sum(),
+            "total_docs": len(lengths),
+            "total_tokens": lengths.sum(),
+            "quantile": (lengths <= limit).mean(),
+            "truncated_tokens": np.minimum(lengths, limit).sum(),
+        }
+        for limit in np.unique(lengths)
+    ]
+    assert [row.asDict() for row in sorted(queries.token_length_histogram(spark, data_dir).collect())] == expected
+
+
 def test_token_store_digests(spark, data_dir):
     encoded = list(map(plain_ids, TEXTS))
     starts = list(accumulate(map(len, encoded), initial=0))
