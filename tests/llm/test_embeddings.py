@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_reachable, table
-from wagelake.llm import embeddings
+from wagelake.llm import embeddings, vector_codes
 from wagelake.llm.embeddings import PivotSettings, measure_recall, near_duplicate_vectors
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
@@ -54,12 +54,28 @@ def test_vectors_that_share_a_direction_keep_short_lists_and_their_recall(spark)
     with mock.patch.object(embeddings, "compare_in_tiles", wraps=embeddings.compare_in_tiles) as search:
         result = near_duplicate_vectors(rows)
 
-    lists = search.call_args.args[0].groupBy("pivot").count()
+    listed, sent = (call.args[0] for call in search.call_args_list)
+    assert "vector" not in listed.columns and sent.count() < listed.count() / 10
+    lists = listed.groupBy("pivot").count()
     met = lists.agg(F.sum(F.col("count") ** 2)).first()[0] / len(vectors) ** 2
     found = result.where("vec_id >= 9000 AND component_id = vec_id - 9000").count()
     assert met < 0.1 and found >= 970 and result.agg(F.sum("n_links")).first()[0] == 2 * found
 
 
+@pytest.mark.parametrize("width", [1, 3, 64, 769])
+def test_codes_never_rule_out_a_pair_that_is_within_reach(width):
+    random, every = np.random.default_rng(width), np.arange(121)
+    # Heavy tails put most of a row's length into a few entries, which four bits serve worst.
+    bases = np.vstack([random.standard_normal((20, width)), random.standard_cauchy((20, width))])
+    rows = np.vstack([bases, bases, bases + 0.4 * random.standard_normal(bases.shape)])
+    rows = np.vstack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros(width)])
+    codes = vector_codes.Codes(vector_codes.encode(rows, every != 7))
+    distances = np.linalg.norm(rows[:, None] - rows, axis=2)
+    for distance in (0, 0.1, 0.37, 1):
+        possible = codes.may_be_within(every, every, distance)
+        assert possible[distances <= distance].all() and possible[7].all() and not possible.all()
+
+
 def test_large_groups_of_near_and_exact_copies_are_counted_once_across_tiles(spark, both_plans):
     random = np.random.default_rng(1)
     others = random.standard_normal((150, 32))

@@ -6,6 +6,9 @@ computed exactly. So no link is false, but a few near the threshold may be misse
 says how many. Exact copies are collapsed first. A cluster of m distinct near copies takes m * m
 comparisons, which are spread over tiles and never listed.
 
+The lists hold short codes (``vector_codes``). A vector itself is sent only to those of its lists in which the
+codes leave it a possible partner. That loses no link, and most vectors are sent to none.
+
 Many models put all their vectors into a narrow cone, where they would all choose the same pivots. Pivots are
 therefore ranked as seen from the middle of that cone. Cosines are always those of the vectors themselves.
 """
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm import graph
+from wagelake.llm import graph, vector_codes
 from wagelake.llm.arrays import expand_ranges, slices_by_weight
 from wagelake.llm.inputs import prepare_workers
 from wagelake.llm.tiles import compare_in_tiles, sides
@@ -33,6 +36,9 @@ _EXAMPLES = 2_048
 # Unrelated vectors with a lower cosine than this spread over the pivots well enough as they are.
 _LEAST_SHARED_COSINE = 0.2
 _LEAST_TRIAL_RECALL = 0.97
+# A block holds this many codes in the place of one vector.
+_CODES_PER_VECTOR = 4
+_LIST = ["label", "length", "pivot"]
 _FOUND_SCHEMA = "vector_key binary, partners long, high long, low long"
 
 
@@ -88,23 +94,23 @@ def near_duplicate_vectors(
             F.count("*").alias("copies"),
             F.any_value("label").alias("label"),
             F.any_value("vector").alias("vector"),
-        ),
+        )
+        .withColumns({"serial": F.monotonically_increasing_id(), "length": F.size("vector")}),
         vectors=F.count("*"),
     )
 
     centre, pivots, settings = _design_index(distinct, size["vectors"], threshold, settings)
     pivots = spark.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(batch: pa.Array) -> pa.Array:
-        return _permutations(batch, pivots.value, centre, settings.nearest)
+    @F.arrow_udf("pivots array<int>, code binary")
+    def describe(batch: pa.Array) -> pa.Array:
+        return _describe(batch, pivots.value, centre, settings.nearest)
 
-    described = materialize(distinct.withColumn("pivots", nearest_pivots("vector")))
-    entries = described.withColumns({"length": F.size("vector"), "probing": F.lit(True), "indexed": F.lit(True)})
-    entries = entries.withColumn("pivot", F.explode(F.slice("pivots", 1, settings.listed)))
+    described = distinct.withColumn("description", describe("vector"))
+    described = materialize(described.select("serial", "label", "length", "description.*"))
+    entries = _in_lists(distinct.join(_worth_sending(described, threshold, settings), "serial"))
     search = partial(_search_tiles, threshold, settings)
-    lists = ["label", "length", "pivot"]
-    found = materialize(compare_in_tiles(entries, lists, search, _FOUND_SCHEMA, settings.block_rows))
+    found = materialize(compare_in_tiles(entries, _LIST, search, _FOUND_SCHEMA, settings.block_rows))
 
     own = distinct.where(F.col("copies") > 1).select("vector_key", (F.col("copies") - 1).alias("partners"), "node")
     counted = found.where(F.col("vector_key").isNotNull()).select("vector_key", "partners")
@@ -173,6 +179,22 @@ def _keyed(vectors: DataFrame, id_column: str, vector_column: str, label_column:
     return rows.withColumn("vector_key", F.when(usable, key))
 
 
+def _in_lists(rows: DataFrame) -> DataFrame:
+    """An entry for each pivot in a row's ``lists``."""
+    entries = rows.withColumn("pivot", F.explode("lists")).drop("lists")
+    return entries.withColumns({"probing": F.lit(True), "indexed": F.lit(True)})
+
+
+def _worth_sending(described: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
+    """The ``serial`` and ``pivots`` of the vectors that may have a partner, and the ``lists`` where."""
+    lists = F.slice("pivots", 1, settings.listed).alias("lists")
+    entries = _in_lists(described.select(F.col("serial").alias("node"), "label", "length", "code", lists))
+    screen, block_rows = partial(_screen_tiles, threshold), settings.block_rows * _CODES_PER_VECTOR
+    met = compare_in_tiles(entries, _LIST, screen, "serial long, pivot int", block_rows)
+    wanted = met.groupBy("serial").agg(F.collect_set("pivot").alias("lists"))
+    return materialize(wanted.join(described.select("serial", "pivots"), "serial"))
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows of length one. Scaling by the largest component first keeps the squares in range."""
     tiny = np.finfo(np.float64).smallest_subnormal
@@ -272,9 +294,13 @@ def _nearest(matrix: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray
     return order
 
 
-def _permutations(vectors: pa.Array, pivots: np.ndarray, centre: np.ndarray, nearest: int) -> pa.Array:
-    order = _nearest(_as_matrix(vectors, len(centre)) - centre, pivots, nearest)
-    return pa.ListArray.from_arrays(np.arange(len(order) + 1, dtype=np.int32) * order.shape[1], order.ravel())
+def _describe(vectors: pa.Array, pivots: np.ndarray, centre: np.ndarray, nearest: int) -> pa.StructArray:
+    """Each vector's nearest ``pivots`` and its ``code``. Folding a longer vector does not keep its distances."""
+    matrix = _as_matrix(vectors, len(centre)) - centre
+    order = _nearest(matrix, pivots, nearest)
+    permutations = pa.ListArray.from_arrays(np.arange(len(order) + 1, dtype=np.int32) * order.shape[1], order.ravel())
+    codes = vector_codes.encode(matrix, pc.list_value_length(vectors).to_numpy() <= len(centre))
+    return pa.StructArray.from_arrays([permutations, codes], ["pivots", "code"])
 
 
 def _tiles(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -284,6 +310,14 @@ def _tiles(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarra
         yield start + np.flatnonzero(probing[start:stop]), start + np.flatnonzero(indexed[start:stop])
 
 
+def _screen_tiles(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    codes, distance = vector_codes.Codes(rows["code"]), math.sqrt(2 - 2 * threshold)
+    wanted = np.zeros(len(rows), bool)
+    for left, right in _tiles(rows, bounds):
+        wanted[left] = (codes.may_be_within(left, right, distance) & (left[:, None] != right)).any(axis=1)
+    yield pa.record_batch({"serial": rows["node"], "pivot": rows["pivot"]}).filter(wanted)
+
+
 def _cosines(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     width = rows["length"][int(left[0])].as_py()
     return _as_matrix(rows["vector"].take(left), width) @ _as_matrix(rows["vector"].take(right), width).T
