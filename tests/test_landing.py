@@ -1,5 +1,7 @@
 """A landing folder in the catalog, the lines that cannot be read, and files that have drifted."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.tables import BOM, DEPARTMENTS, HEADER, MANAGERS, csv_line, employee, frame, land_csv, write_tables
@@ -8,6 +10,7 @@ from wagelake.plans.loading.batch import Inputs, LoadReport, run_load
 from wagelake.plans.loading.conforming import conform_files, outcomes_by_file
 from wagelake.plans.loading.reload import load_changed_files
 from wagelake.plans.quality.verification import verify
+from wagelake.plans.upkeep import erasure
 from wagelake.sinks import catalog
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.landing import read_lines
@@ -48,6 +51,20 @@ def test_reloads_and_refused_starts_add_nothing_to_the_source_count(warehouse, f
     assert verify(warehouse).select("source_rows", "passed").collect() == [(22, False)]
 
 
+def test_a_corrected_file_brings_no_erased_person_back(spark, warehouse, folder, lookups):
+    source = Source("raw_employees", str(folder), "csv")
+    land_csv(folder / "staff.csv", employee(1), employee(2))
+    load_changed_files(warehouse, source, *lookups)
+    request = {"employeeid": 1, "requested_at": datetime(2026, 1, 1), "status": "PENDING"}
+    erasure.file_requests(warehouse, frame(spark, [request], "erasure_requests"))
+    erasure.erase(warehouse)
+
+    land_csv(folder / "staff.csv", employee(1), employee(2, salary=2))
+    assert load_changed_files(warehouse, source, *lookups) == "committed"
+    for sink in (warehouse.lake, warehouse.profiles):
+        assert sink.read().select("employeeid", "salary").collect() == [(2, 2)]
+
+
 def test_raw_files_are_queryable_as_they_are_now_before_any_load_and_in_a_later_session(
     spark, warehouse, folder, lookups
 ):

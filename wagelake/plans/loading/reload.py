@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import functions as F
 
 from wagelake.plans.loading.batch import MERGE, Inputs, passes_gate
+from wagelake.plans.upkeep.erasure import without_erased
 from wagelake.scratch import Scratch
 from wagelake.sinks import catalog
 from wagelake.sinks.warehouse import Warehouse
@@ -22,6 +23,7 @@ def load_changed_files(warehouse: Warehouse, employees: Source, departments: Sou
     Each start that finds such files is a run, ``landing-N``, with its own gate, quarantine and unreadable
     lines, and stamps its rows with N. The bookmark moves only after both sinks are written. A refused start
     commits nothing, so the next one takes its files again. A file must not change while it is read.
+    The lines of people whom the warehouse has erased are skipped, so that no correction brings them back.
     """
     spark, bookmark = warehouse.spark, Bookmark(warehouse, "landing")
     with Scratch(spark) as scratch:
@@ -32,7 +34,8 @@ def load_changed_files(warehouse: Warehouse, employees: Source, departments: Sou
         log.info("Start %d takes %d files", start, found["files"])
 
         catalog.publish_sources(warehouse, [employees, departments, managers])
-        inputs = Inputs(employees.scan_files(files), departments.read(spark), managers.read(spark))
+        lines = without_erased(employees.scan_files(files), warehouse)
+        inputs = Inputs(lines, departments.read(spark), managers.read(spark))
         passed = passes_gate(inputs, warehouse, f"landing-{start}", mode=MERGE, number=start)
         bookmark.record(files, start, committed=passed)
     return COMMITTED if passed else REFUSED
