@@ -1,6 +1,7 @@
 """Each stage's decisions reach the packed sequences, and odd tables pass through."""
 
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -45,6 +46,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert packed == [token for number in sorted(kept["mixing"]) for token in plain_ids(texts[number])]
 
 
+@pytest.mark.parametrize("name", ["quality", "language", "mixing"])
+def test_trained_stages_take_odd_texts_and_judge_repeated_rows_alike(spark, tmp_path, name):
+    texts = [*ODD_TEXTS, *(junk(seed, 30) if seed % 3 == 0 else prose(seed, 30) for seed in range(60))]
+    rows = [(n, text, ("north", "south", None)[n % 3], None, None) for n, text in enumerate(texts)]
+    labels = [(len(ODD_TEXTS) + seed, int(seed % 3 > 0), None) for seed in range(60)]
+    data_dir = write_corpus(spark, tmp_path, [], [*labels, (None, 1, None), (0, None, None)])
+    docs = table(spark, rows * 2, SCHEMAS["documents"])
+    kept = Counter(map(tuple, dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect()))
+    assert set(kept.values()) == {2} and set(kept) < set(rows)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_empty_tables_and_rows_of_nulls_pass_through(spark, tmp_path, texts):
     rows = [(number, text, None, None, None) for number, text in enumerate(texts)]

@@ -97,6 +97,13 @@ def test_without_labels_or_rows_every_score_is_a_half(spark):
     assert quality.with_quality(table(spark, [(1, "text")]), model).collect() == [(1, "text", 0.5, 0)]
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_predict_that_class(spark, label):
+    docs = table(spark, [*((seed, prose(seed, 20)) for seed in range(12)), (12, junk(12, 20)), (13, None)])
+    model = quality.train_quality_model(docs, table(spark, [(seed, label) for seed in range(10)], LABELS))
+    assert {row.predicted for row in quality.with_quality(docs, model).collect()} == {label}
+
+
 def test_held_out_accuracy_on_the_samples(spark, training_dir):
     scored = quality_scores(spark, training_dir).join(read_corpus_table(spark, training_dir, "labels"), "doc_id")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))

@@ -91,6 +91,12 @@ def test_embedding_groups(spark, tmp_path):
     assert sorted(queries.embedding_groups(spark, data_dir).collect()) == chain + alone
 
 
+def test_a_tie_between_domains_goes_to_the_first_by_name(spark, tmp_path):
+    docs = [(n, prose(n // 2, 30), ("twin", "other")[n % 2], None, None) for n in range(8)]
+    rates = queries.domain_mixing_rates(spark, write_table(spark, tmp_path, "documents", docs)).collect()
+    assert [(row.domain, row.posterior) for row in rates] == [("other", pytest.approx(0.5))] * 8
+
+
 def test_archived_pages(spark, tmp_path):
     pages = [(n, f"https://example.test/{n}", html) for n, html in enumerate(ODD_TEXTS * 2)]
     payloads, expected = [(html or "").encode() for *_, html in pages], []

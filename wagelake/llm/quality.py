@@ -34,7 +34,8 @@ def train_quality_model(
 
     The sample has at most ``max_documents`` documents and ``max_bytes`` bytes, and is chosen by a hash
     of the id. Null ids and other labels are left out, a document with several labels gets their mean,
-    and a null text is empty. With nothing to learn from, the model scores every text 0.5.
+    and a null text is empty. With nothing to learn from, the model scores every text 0.5. Labels of one
+    class only teach it to predict that class.
     """
     label = F.col(label_column).cast("double")
     marked = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.avg(label).alias("label"))
