@@ -60,13 +60,19 @@ def splice(stored: Column, text: Column | str, start: Column, length: Column, re
     Positions count from 0, and a span ends with the text at the latest. Null texts are empty, and a null or
     negative number is 0, so the edit may be a plain insertion or deletion.
     """
-    text = _with_line_feeds(text)
-    start, length = (F.least(F.greatest(number, F.lit(0)), F.length(text)).cast("int") for number in (start, length))
-    before = F.substring_index(F.left(text, start), "\n", -1)
-    after = F.substring_index(F.substr(text, start + length + 1), "\n", 1)
-    deleted = F.concat(before, F.substr(text, start + 1, length), after)
-    inserted = F.concat(before, whole_text(replacement), after)
-    return add(subtract(stored, fingerprint(deleted)), fingerprint(inserted))
+
+    def spliced(edit: Column) -> Column:
+        whole, size = edit["text"], F.octet_length(edit["text"])
+        first, span = (F.least(F.greatest(edit[name], F.lit(0)), size).cast("int") for name in ("start", "length"))
+        before = F.substring_index(F.left(whole, first), "\n", -1)
+        after = F.substring_index(F.substr(whole, first + span + 1), "\n", 1)
+        deleted = F.concat(before, F.substr(whole, first + 1, span), after)
+        inserted = F.concat(before, whole_text(replacement), after)
+        return add(subtract(stored, fingerprint(deleted)), fingerprint(inserted))
+
+    # As the argument of a function these are computed once, and not at every use.
+    values = F.struct(_with_line_feeds(text).alias("text"), start.alias("start"), length.alias("length"))
+    return F.transform(F.array(values), spliced)[0]
 
 
 def likeness(one: Column, other: Column) -> Column:
