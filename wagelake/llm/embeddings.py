@@ -36,8 +36,6 @@ _EXAMPLES = 2_048
 # Unrelated vectors with a lower cosine than this spread over the pivots well enough as they are.
 _LEAST_SHARED_COSINE = 0.2
 _LEAST_TRIAL_RECALL = 0.97
-# A block holds this many codes in the place of one vector.
-_CODES_PER_VECTOR = 4
 _LIST = ["label", "length", "pivot"]
 _FOUND_SCHEMA = "vector_key binary, partners long, high long, low long"
 
@@ -189,8 +187,8 @@ def _worth_sending(described: DataFrame, threshold: float, settings: PivotSettin
     """The ``serial`` and ``pivots`` of the vectors that may have a partner, and the ``lists`` where."""
     lists = F.slice("pivots", 1, settings.listed).alias("lists")
     entries = _in_lists(described.select(F.col("serial").alias("node"), "label", "length", "code", lists))
-    screen, block_rows = partial(_screen_tiles, threshold), settings.block_rows * _CODES_PER_VECTOR
-    met = compare_in_tiles(entries, _LIST, screen, "serial long, pivot int", block_rows)
+    screen = partial(_screen_tiles, threshold)
+    met = compare_in_tiles(entries, _LIST, screen, "serial long, pivot int", settings.block_rows)
     wanted = met.groupBy("serial").agg(F.collect_set("pivot").alias("lists"))
     return materialize(wanted.join(described.select("serial", "pivots"), "serial"))
 
