@@ -1,10 +1,15 @@
 """Spark sessions for the command line. Library functions use whichever session they are given."""
 
 import atexit
+import sys
 import tempfile
 
 from pyspark.sql import SparkSession
 
+_JAVA_OPTIONS = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+if sys.platform == "linux":
+    _JAVA_OPTIONS += ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=vfork"]
+
 
 def session_builder() -> SparkSession.Builder:
     """Settings that suit these jobs anywhere. Master and resources are left to spark-submit."""
@@ -23,7 +28,8 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A single-machine session, for development and for small inputs.
 
     Without its native library, Hadoop starts a ``chmod`` process for every local file, which is most
-    of the cost of writing a lake. Leaving out checksum files halves their number.
+    of the cost of writing a lake. Leaving out checksum files halves their number. Small tasks also need neither
+    large memory pages nor a class loader for each session.
 
     The catalog lasts as long as the process, and so does the folder of its default database.
     """
@@ -33,7 +39,10 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         session_builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", " ".join(_JAVA_OPTIONS))
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.hadoop.parquet.hadoop.vectored.io.enabled", "false")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", cores)
