@@ -24,6 +24,7 @@ from wagelake.operators.versions import ARRIVAL, latest
 from wagelake.scratch import Scratch
 from wagelake.sinks import catalog, records
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
+from wagelake.sinks.requests import WITHHELD, mark_withheld
 from wagelake.sinks.table import EmptyBatchError
 from wagelake.sinks.warehouse import STORED_PROFILE, VERSION_TABLE, Warehouse
 from wagelake.sources.tables import FILE, UNREADABLE, Source, read_table
@@ -73,6 +74,7 @@ class LoadReport:
     published: int
     quarantined: int
     unreadable: int = 0
+    withheld: int = 0
 
 
 def run_load(
@@ -93,6 +95,7 @@ def run_load(
     an id count against the gate and are quarantined. Every run emits ``numSucceededTasks``, and any
     failure ``numFailedTasks``. Published rows are stamped with ``number``. A CSV line that does not fit
     the columns is kept and counted, whatever the gate says, and its readable fields go on as a row.
+    The rows of people whom the warehouse has erased are judged with the others, but written nowhere.
 
     The ``mode`` says what becomes of employees whom the export lacks. With ``replace`` they leave
     the lake partitions that get rows, which suits a full export. With ``merge`` they stay, as a
@@ -115,19 +118,22 @@ def run_load(
             keep_unreadable(warehouse, scanned, run, unreadable)
         if drop_null_ids:
             employees = drop_null_keys(employees)
+        wanted = ~F.col(WITHHELD)
         enriched, counts = scratch.keep_and_measure(
-            enrich(employees, inputs.departments, inputs.managers),
-            rows=F.count("*"),
-            rejected=F.count("reason"),
+            enrich(mark_withheld(employees, warehouse), inputs.departments, inputs.managers),
+            published=F.count_if(wanted & F.col("reason").isNull()),
+            quarantined=F.count_if(wanted & F.col("reason").isNotNull()),
+            withheld=F.count_if(WITHHELD),
         )
         enriched = enriched.withColumns(stamps)
-        report = LoadReport(run, counts["rows"] - counts["rejected"], counts["rejected"], unreadable)
+        report = LoadReport(run, unreadable=unreadable, **counts)
 
         ruleset = [*rules.load_rules(), *extra_rules]
         outcomes = rules.evaluate(enriched, ruleset).withColumn("run", F.lit(run))
         stored = records.write_outcomes(warehouse.outcomes, outcomes, GATE_CONTEXT)
         rules.enforce(stored.where(F.col("run") == run))
 
+        enriched = enriched.where(wanted)
         if QUARANTINE in sinks:
             quarantine_runs(warehouse, rejected(enriched), {run: report.quarantined}, at)
         if not report.published and (PROFILES in sinks or LAKE in sinks):
@@ -191,7 +197,8 @@ def quarantine_runs(warehouse: Warehouse, rows: DataFrame, counts: dict[str, int
 def keep_unreadable(warehouse: Warehouse, scanned: DataFrame, run: str, count: int) -> None:
     """File the lines of a scan that did not fit. Those without a readable id reach no other table."""
     reason = F.when(F.col("employeeid").isNull(), "unreadable_id").otherwise("malformed")
-    lines = scanned.where(F.col(UNREADABLE).isNotNull()).withColumn("reason", reason)
+    lines = mark_withheld(scanned.where(F.col(UNREADABLE).isNotNull()), warehouse)
+    lines = lines.where(~F.col(WITHHELD)).withColumn("reason", reason)
     file_unreadable(warehouse, lines.withColumnsRenamed({FILE: "file_name", UNREADABLE: "line"}), run, count)
 
 

@@ -6,7 +6,7 @@ always wins, so the sinks end up as if they had run one by one.
 
 A delivery that gets a further file, or is corrected in place, is judged again as a whole. What it published
 before is taken back first (``sinks.history``), so the sinks do not depend on where the starts fell.
-The files may still hold people who have been erased since. They count in the judging, but are not published.
+The files may still hold people who have been erased since. They count in the judging, but are written nowhere.
 """
 
 import logging
@@ -33,11 +33,11 @@ from wagelake.plans.loading.batch import (
     monitored,
     quarantine_runs,
 )
-from wagelake.plans.upkeep.erasure import without_erased
 from wagelake.scratch import Scratch, materialize
 from wagelake.sinks import catalog, records
 from wagelake.sinks.history import EMPTY, PUBLISHED, REFUSED, REMOVED, RESTORED, WITHDRAWN, WRITTEN, Entry, new_edition
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
+from wagelake.sinks.requests import WITHHELD, mark_withheld
 from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
 from wagelake.sources.arrivals import Arrivals, run_name
 from wagelake.sources.tables import Source, read_table
@@ -147,27 +147,28 @@ def _run(
     scratch: Scratch,
 ) -> dict[str, Entry]:
     """Judge the deliveries, file their rejects and their accepted rows, and give each entry its outcome."""
-    at, rows = warehouse.started_at(arrivals.name), arrivals.rows_of(taken)
+    at, rows = warehouse.started_at(arrivals.name), mark_withheld(arrivals.rows_of(taken), warehouse)
     enriched = scratch.keep(enrich(drop_null_keys(rows), departments, managers, by=["run"]))
-    sizes = {row.run: row for row in enriched.groupBy("run").agg(F.count("*"), F.count("reason")).collect()}
+    clean, wanted = F.col("reason").isNull(), ~F.col(WITHHELD)
+    counts = F.count_if(clean).alias("clean"), F.count_if(wanted & ~clean).alias("rejects")
+    sizes = {row.run: row for row in enriched.groupBy("run").agg(*counts).collect()}
     present = {run: entry for run, entry in taken.items() if entry.fingerprint}
     passed = _judge(warehouse, enriched, present, sizes.keys())
 
     def outcome(run: str) -> str:
         if run not in passed:
             return REFUSED if run in present else REMOVED
-        _, identified, rejects = sizes.get(run, (run, 0, 0))
-        return PUBLISHED if identified > rejects else EMPTY
+        return PUBLISHED if run in sizes and sizes[run].clean else EMPTY
 
     judged = {run: replace(entry, outcome=outcome(run)) for run, entry in taken.items()}
-    _set_aside(warehouse, rows, judged, at)
-    passing = enriched.where(F.col("run").isin(passed))
+    _set_aside(warehouse, rows.where(wanted), judged, at)
+    passing = enriched.where(wanted & F.col("run").isin(passed))
     if QUARANTINE in sinks:
-        rejects = {run: sizes[run][2] if run in passed and run in sizes else 0 for run in taken}
+        rejects = {run: sizes[run].rejects if run in passed and run in sizes else 0 for run in taken}
         quarantine_runs(warehouse, rejected(passing), rejects, at)
     edition = _by_run({run: entry.edition for run, entry in taken.items()})
     stamps = {"last_run": F.col("delivery"), "written_at": moment(at), "edition": edition}
-    warehouse.history.add(without_erased(accepted(passing), warehouse).withColumns(stamps))
+    warehouse.history.add(accepted(passing).withColumns(stamps))
     return judged
 
 

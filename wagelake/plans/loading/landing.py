@@ -15,6 +15,7 @@ from wagelake.operators.rules import outcome
 from wagelake.operators.skew import settled
 from wagelake.plans.loading.batch import REPLACE, Inputs, passes_gate
 from wagelake.sinks import catalog
+from wagelake.sinks.requests import WITHHELD, mark_withheld
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources import landing
 from wagelake.sources.tables import FILE, LINES, Source, read_table, scan_lines
@@ -36,8 +37,8 @@ def load_lines(
     passed = passes_gate(Inputs(parsed, departments, managers), warehouse, run, mode=mode)
 
     verdict = F.coalesce(pay.reject_reason(), F.lit("published")) if passed else F.lit("blocked")
-    fate = F.when(F.col("employeeid").isNull(), "dropped").otherwise(verdict)
-    return with_department(parsed, departments).select(
+    fate = F.when(F.col("employeeid").isNull(), "dropped").when(F.col(WITHHELD), "withheld").otherwise(verdict)
+    return with_department(mark_withheld(parsed, warehouse), departments).select(
         F.col(FILE).alias("file_name"),
         "line_no",
         "employeeid",

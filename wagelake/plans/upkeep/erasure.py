@@ -16,38 +16,27 @@ from wagelake.plans.upkeep.strays import StrayDataError, stray_rows
 from wagelake.schemas import LONG, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch, materialize_for_step
 from wagelake.sinks.layout import Layout
-from wagelake.sinks.merge import upsert
+from wagelake.sinks.merge import delete_keys, upsert
+from wagelake.sinks.requests import COMPLETED, PENDING, REQUEST_KEYS, request_table
 from wagelake.sinks.table import PartitionedTable
-from wagelake.sinks.warehouse import LAKE_INDEX_TABLE, LAKE_TABLE, PROFILE_TABLE, VERSION_TABLE, Warehouse
+from wagelake.sinks.warehouse import (
+    LAKE_INDEX_TABLE,
+    LAKE_TABLE,
+    PROFILE_TABLE,
+    QUARANTINE_TABLE,
+    REFUSED_TABLE,
+    VERSION_TABLE,
+    Warehouse,
+)
 from wagelake.sources.tables import read_table
 
-PENDING, COMPLETED = "PENDING", "COMPLETED"
-REQUEST_TABLE = "erasure_requests"
-REQUEST_KEYS = ("employeeid", "requested_at")
+# The tables beside the two sinks that hold rows by employee.
+_SIDE_TABLES = (LAKE_INDEX_TABLE, VERSION_TABLE, QUARANTINE_TABLE, REFUSED_TABLE)
 
 _COUNTS = ("requests_closed", "lake_rows_removed", "partitions_touched", "items_removed")
 _RECEIPT = schemas.schema(employeeid=LONG, requested_at=TIMESTAMP, **dict.fromkeys(_COUNTS, LONG))
 
 
-def request_table(warehouse: Warehouse) -> PartitionedTable:
-    layout = Layout.keyed(schemas.TABLES["erasure_requests"], "employeeid", warehouse.buckets)
-    return warehouse.table(REQUEST_TABLE, layout)
-
-
-def erased_people(warehouse: Warehouse) -> DataFrame:
-    """The distinct ids of those whose erasure is pending or completed."""
-    requests = request_table(warehouse).read().where(F.col("status").isin(PENDING, COMPLETED))
-    return settled(requests.select("employeeid").distinct())
-
-
-def without_erased(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Leave out those whose erasure is completed. A pending request may yet be rejected, so it waits for ``erase``."""
-    if not warehouse.has(REQUEST_TABLE):
-        return rows
-    completed = request_table(warehouse).read().where(F.col("status") == COMPLETED)
-    return lookup(rows, settled(completed.select("employeeid").distinct()), "employeeid", "left_anti")
-
-
 def receipt_table(warehouse: Warehouse) -> PartitionedTable:
     """What was removed for each person, under the time of their latest request."""
     layout = Layout.keyed(_RECEIPT, "employeeid", warehouse.buckets)
@@ -63,8 +52,9 @@ def file_requests(warehouse: Warehouse, requests: DataFrame) -> None:
 
 
 def erase(warehouse: Warehouse) -> int:
-    """Remove everyone with a pending request from both sinks, the index and the history; say how many.
+    """Remove everyone with a pending request from the warehouse, and say how many they were.
 
+    That covers both sinks, the lake's index, the deliveries' versions, the quarantine and refused deliveries.
     Receipts are stored first and requests are closed last. A run that stops in between finds the
     same requests pending, finishes them, and keeps the counts of its first attempt.
 
@@ -98,10 +88,8 @@ def erase(warehouse: Warehouse) -> int:
                 within=affected,
                 expected_rows=rows.count() - traces.agg(F.sum("count")).first()[0],
             )
-        if warehouse.has(LAKE_INDEX_TABLE):
-            warehouse.lake_index.store.delete(ids)
-        if warehouse.has(VERSION_TABLE):
-            warehouse.history.erase(ids)
+        for name in filter(warehouse.has, _SIDE_TABLES):
+            delete_keys(warehouse.files_of(name), ids)
         store.delete(keys)
 
         remains = _remains(warehouse, ids, scratch)
@@ -115,12 +103,8 @@ def erase(warehouse: Warehouse) -> int:
 
 def _remains(warehouse: Warehouse, ids: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     """Which of the people each stray folder holds. One that cannot be read may hold them all."""
-    places = [
-        (LAKE_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
-        (LAKE_INDEX_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
-        (VERSION_TABLE, schemas.schema(employeeid=LONG), F.col("employeeid")),
-        (PROFILE_TABLE, schemas.schema(pk=TEXT), employee_id_in("pk")),
-    ]
+    places = [(name, schemas.schema(employeeid=LONG), F.col("employeeid")) for name in (LAKE_TABLE, *_SIDE_TABLES)]
+    places.append((PROFILE_TABLE, schemas.schema(pk=TEXT), employee_id_in("pk")))
     remains = {}
     for table, columns, key in places:
         for folder, rows in stray_rows(warehouse, table, columns):

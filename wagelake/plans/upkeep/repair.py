@@ -15,12 +15,12 @@ from wagelake.functions.text import empty_as_null
 from wagelake.operators.columns import conform
 from wagelake.operators.joins import join_on, lookup
 from wagelake.operators.profiles import ATTRIBUTE_NAMES
-from wagelake.plans.upkeep.erasure import erased_people, request_table
 from wagelake.plans.upkeep.lake import working_copy
 from wagelake.plans.upkeep.privacy import masked_once
 from wagelake.scratch import Scratch
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows, with_partition_columns
 from wagelake.sinks.layout import Partition
+from wagelake.sinks.requests import erased_people, request_table
 from wagelake.sinks.warehouse import LAKE_TABLE, PROFILE_TABLE, STORED_PROFILE, Warehouse
 from wagelake.sources.tables import read_table
 

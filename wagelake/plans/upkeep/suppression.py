@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wagelake.files import Folder
 from wagelake.functions.text import empty_as_null
 from wagelake.operators.joins import lookup
-from wagelake.plans.upkeep.erasure import COMPLETED, PENDING
 from wagelake.scratch import Scratch, new_folder
+from wagelake.sinks.requests import COMPLETED, PENDING
 from wagelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)

@@ -21,7 +21,6 @@ from wagelake.operators.columns import conform, literal_rows
 from wagelake.schemas import INT, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch
 from wagelake.sinks.layout import Layout
-from wagelake.sinks.merge import delete_keys
 from wagelake.sinks.table import PartitionedTable
 
 # What became of a delivery. A removed one is no longer in the files that held it.
@@ -132,7 +131,3 @@ class History:
     def drop_fallen(self, entries: Collection[Entry]) -> None:
         if fallen := self.fallen(entries):
             self.versions.replace(self.versions.read([]), within=[(edition,) for edition in fallen])
-
-    def erase(self, ids: DataFrame) -> None:
-        """Remove every version of some employees, so that no withdrawal can bring them back."""
-        delete_keys(self.versions, ids)

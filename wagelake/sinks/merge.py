@@ -54,8 +54,9 @@ def upsert(
 
 
 def delete_keys(table: PartitionedTable, keys: DataFrame) -> None:
-    """Remove every row of a keyed table that matches one of the distinct ``keys``."""
-    candidates = rows_near(table.layout, table.folder, keys.select(table.layout.bucket_by))
+    """Remove every row that matches one of the distinct ``keys``. A keyed table is searched only near them."""
+    layout = table.layout
+    candidates = rows_near(layout, table.folder, keys.select(layout.bucket_by)) if layout.bucket_by else table.read()
     touched = table.partitions_of(lookup(candidates, keys, keys.columns, "left_semi"))
     if touched:
         table.replace(lookup(table.read(touched), keys, keys.columns, "left_anti"), within=touched)

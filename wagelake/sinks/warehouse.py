@@ -130,6 +130,10 @@ class Warehouse:
     def existing_store(self, name: str, *, repair: bool = True) -> KeyedStore:
         return KeyedStore(self.spark, f"{self.database}.{name}", self._folder(name).path, self.layout(name), repair)
 
+    def files_of(self, name: str) -> PartitionedTable:
+        """All that an existing table has stored. For a keyed store, that includes superseded rows."""
+        return self.existing_store(name).versions if self.layout(name).unique_by else self.existing(name)
+
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """An existing table's rows as they are now. No file is made or repaired.
 
