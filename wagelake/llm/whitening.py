@@ -17,6 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def fit_whitening(vectors: DataFrame, *, vector_column: str = "embedding", compo
     if not n:
         return Whitening(0, Centre(np.zeros(0), np.zeros(0)), np.zeros((0, 0)), np.zeros(0), 0.0, 0)
 
-    rows = _fitting_rows(vectors, vector_column, width)
+    rows = _as_doubles(vectors, vector_column)
     coarse = _sum_over(rows, width, lambda batch: batch.sum(axis=0, keepdims=True))[0] / n
     fine, gram = _mean_and_scatter(rows, width, lambda batch: batch - coarse)
     centre, factors = Centre(coarse, fine), []
@@ -112,11 +113,11 @@ def with_whitened(vectors: DataFrame, model: Whitening, vector_column: str = "em
 
     @F.arrow_udf("array<double>")
     def whiten(batch: pa.Array) -> pa.Array:
-        values = model.apply(_as_matrix(batch.drop_null(), model.dimensions))
-        lengths = batch.is_valid().to_numpy(zero_copy_only=False) * len(model.components)
-        return pa.ListArray.from_arrays(starts_of(lengths).astype(np.int32), values.ravel(), mask=batch.is_null())
+        usable, rows = _usable(batch, model.dimensions)
+        starts = starts_of(usable * len(model.components)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, model.apply(rows).ravel(), mask=pa.array(~usable))
 
-    return vectors.withColumn("whitened", whiten(_usable(vector_column, model.dimensions)))
+    return vectors.withColumn("whitened", whiten(F.col(vector_column).cast("array<double>")))
 
 
 def identity_error(vectors: DataFrame, model: Whitening, vector_column: str = "embedding") -> float:
@@ -127,19 +128,26 @@ def identity_error(vectors: DataFrame, model: Whitening, vector_column: str = "e
     if not len(model.components):
         return 0.0
     prepare_workers(vectors.sparkSession)
-    rows = _fitting_rows(vectors, vector_column, model.dimensions)
+    rows = _as_doubles(vectors, vector_column)
     moments = _sum_over(rows, model.dimensions, partial(_moments, model.apply))
     covariance = _scatter(moments) / max(moments[0, 0], 1)
     return float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
-def _usable(vector_column: str, width: int) -> Column:
-    fits = is_finite(vector_column) & (F.size(vector_column) == width) & F.lit(width > 0)
-    return F.when(fits, F.col(vector_column).cast("array<double>"))
+def _as_doubles(vectors: DataFrame, vector_column: str) -> DataFrame:
+    return vectors.select(F.col(vector_column).cast("array<double>").alias("vector"))
 
 
-def _fitting_rows(vectors: DataFrame, vector_column: str, width: int) -> DataFrame:
-    return vectors.select(_usable(vector_column, width).alias("vector"))
+def _usable(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors have just ``width`` entries, all finite, and those as a matrix.
+
+    Every pass asks this, and Spark would interpret ``is_finite`` entry by entry.
+    """
+    usable = (pc.list_value_length(vectors).fill_null(0).to_numpy() == width) & (width > 0)
+    rows = _as_matrix(vectors.filter(usable), width)
+    finite = np.isfinite(rows).all(axis=1)
+    usable[np.flatnonzero(usable)] = finite
+    return usable, rows[finite]
 
 
 def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -147,7 +155,7 @@ def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _sum_over(rows: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of a matrix ``term`` over all batches. Tasks' sums are added up line by line, in parallel."""
+    """The sum of a matrix ``term`` over all usable rows. Tasks' sums are added up line by line, in parallel."""
     schema, zero = "line int, entries array<double>", term(np.zeros((0, width)))
 
     def as_batch(lines: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -155,7 +163,7 @@ def _sum_over(rows: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarr
         return pa.record_batch({"line": pa.array(list(lines), pa.int32()), "entries": entries})
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = (term(_as_matrix(batch["vector"].drop_null(), width)) for batch in batches)
+        terms = (term(_usable(batch["vector"], width)[1]) for batch in batches)
         yield as_batch(dict(enumerate(sum(terms, term(np.zeros((0, width)))))))
 
     def sum_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
