@@ -120,6 +120,11 @@ def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(deliveries.withdraw(warehouse, args.delivery), args)
 
 
+def seal(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the superseded versions of all deliveries up to one. They can then no longer be withdrawn."""
+    print(f"Sealed {deliveries.seal(_warehouse(spark, args), args.delivery)}")
+
+
 def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Offer the sources, the sinks and the reconciliation view by name, without loading."""
     warehouse = _warehouse(spark, args)
@@ -357,6 +362,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(conform, *tables, "--run", "--folder", "--release-to", "--output")
     add(ingest, *tables, "--data-dir", "--file-format")
     add(withdraw, *tables, "--output").add_argument("delivery", type=int)
+    add(seal, *tables).add_argument("delivery", type=int)
     optional = dict.fromkeys(("employees", "folder", "departments", "managers"), False)
     add(catalog, *tables, "--employees", "--folder", *lookup_inputs, "--sql", "--output", **optional)
     add(monitor, *tables, "--data-dir", "--output")

@@ -25,6 +25,7 @@ from wagelake.scratch import Scratch
 from wagelake.sinks import catalog, records
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
 from wagelake.sinks.requests import WITHHELD, mark_withheld
+from wagelake.sinks.store import KeyedStore
 from wagelake.sinks.table import EmptyBatchError
 from wagelake.sinks.warehouse import STORED_PROFILE, VERSION_TABLE, Warehouse
 from wagelake.sources.tables import FILE, UNREADABLE, Source, read_table
@@ -101,11 +102,14 @@ def run_load(
     the lake partitions that get rows, which suits a full export. With ``merge`` they stay, as a
     partial one needs. With ``rebuild`` they leave the whole lake and the profile store too. The inputs
     become the sources in the catalog, unless a merge finds some there already.
+
+    In a warehouse that takes deliveries, the load comes after all those so far, and withdrawing a later one
+    restores its rows. A rebuild also seals the earlier ones.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
     at = warehouse.started_at(run)
-    stamps = {"run": F.lit(run), "last_run": F.lit(number), "LastRun": F.lit(number)}
+    stamps = {"run": F.lit(run), "last_run": F.lit(number), "LastRun": F.lit(number), "written_at": moment(at)}
     with monitored(warehouse, run), Scratch(warehouse.spark) as scratch:
         # The store is opened before the gate, so that a refused first load leaves one to verify.
         store = warehouse.profiles if PROFILES in sinks else None
@@ -136,28 +140,45 @@ def run_load(
         enriched = enriched.where(wanted)
         if QUARANTINE in sinks:
             quarantine_runs(warehouse, rejected(enriched), {run: report.quarantined}, at)
-        if not report.published and (PROFILES in sinks or LAKE in sinks):
-            raise EmptyBatchError(f"Run {run} has no rows to publish")
-        if store:
-            profiles = conform(as_profiles(accepted(enriched)), STORED_PROFILE)
-            if mode == REBUILD:
-                store.reset(profiles, expected_rows=report.published)
-            else:
-                store.put(profiles)
-        if LAKE in sinks:
-            lake = warehouse.lake
-            rows = as_lake_rows(accepted(enriched), at, lake.layout)
-            if mode == MERGE:
-                warehouse.lake_index.merge(rows)
-            else:
-                within = lake.partitions() if mode == REBUILD else None
-                lake.replace(rows, within=within, expected_rows=report.published)
-        if mode == REBUILD and warehouse.has(VERSION_TABLE):
-            # The sinks no longer come from those deliveries, so none may be withdrawn into them.
-            warehouse.history.drop_fallen([])
+        if PROFILES in sinks or LAKE in sinks:
+            if not report.published:
+                raise EmptyBatchError(f"Run {run} has no rows to publish")
+            with _in_history(warehouse, accepted(enriched), mode):
+                _publish(warehouse, accepted(enriched), report.published, mode, store, LAKE in sinks)
     return report
 
 
+def _publish(
+    warehouse: Warehouse, rows: DataFrame, count: int, mode: str, store: KeyedStore | None, to_lake: bool
+) -> None:
+    if store:
+        profiles = conform(as_profiles(rows), STORED_PROFILE)
+        if mode == REBUILD:
+            store.reset(profiles, expected_rows=count)
+        else:
+            store.put(profiles)
+    if to_lake and mode == MERGE:
+        index = warehouse.lake_index
+        index.merge(as_lake_rows(rows, None, index.lake.layout))
+    elif to_lake:
+        lake = warehouse.lake
+        within = lake.partitions() if mode == REBUILD else None
+        lake.replace(as_lake_rows(rows, None, lake.layout), within=within, expected_rows=count)
+
+
+@contextmanager
+def _in_history(warehouse: Warehouse, rows: DataFrame, mode: str) -> Iterator[None]:
+    """Keep the rows that the block publishes beside the deliveries' versions, if there are any."""
+    if not (warehouse.has(VERSION_TABLE) and (history := warehouse.history).has_begun()):
+        yield
+        return
+    earlier = history.entries().values()
+    history.add_load(rows)
+    yield
+    if mode == REBUILD:
+        history.retire(earlier)
+
+
 @contextmanager
 def monitored(warehouse: Warehouse, run: str, count_tasks: bool = True) -> Iterator[None]:
     """Emit how many of the block's tasks succeeded, and a failed task if it raises.

@@ -33,12 +33,28 @@ from wagelake.plans.loading.batch import (
     monitored,
     quarantine_runs,
 )
+from wagelake.plans.upkeep.repair import as_enriched
 from wagelake.scratch import Scratch, materialize
 from wagelake.sinks import catalog, records
-from wagelake.sinks.history import EMPTY, PUBLISHED, REFUSED, REMOVED, RESTORED, WITHDRAWN, WRITTEN, Entry, new_edition
+from wagelake.sinks.history import (
+    DELIVERY_TURN,
+    EMPTY,
+    PLACE,
+    PUBLISHED,
+    REFUSED,
+    REMOVED,
+    RESTORED,
+    SEALED,
+    TURN,
+    WITHDRAWN,
+    WRITTEN,
+    Entry,
+    new_edition,
+    next_start,
+)
 from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
 from wagelake.sinks.requests import WITHHELD, mark_withheld
-from wagelake.sinks.warehouse import STORED_PROFILE, Warehouse
+from wagelake.sinks.warehouse import PROFILE_TABLE, STORED_PROFILE, Warehouse
 from wagelake.sources.arrivals import Arrivals, run_name
 from wagelake.sources.tables import Source, read_table
 
@@ -58,14 +74,18 @@ def ingest(
 
     Progress is committed only after all sinks are written, and a start with nothing new changes nothing.
     A delivery is what the files hold of it when it is taken. Removing a file reopens no delivery, so
-    keep the files of one that may still get more.
+    keep the files of one that may still get more. The first start adopts the profiles that are there already,
+    as the versions before all others.
     """
     history = warehouse.history
-    entries = history.entries()
     with Scratch(warehouse.spark) as scratch:
         with monitored(warehouse, "ingest", count_tasks=False):
             catalog.publish_sources(warehouse, [*sources, departments, managers])
             arrivals = Arrivals(warehouse, sources, scratch)
+            if not history.has_begun() and warehouse.has(PROFILE_TABLE):
+                present = drop_null_keys(as_enriched(warehouse.profiles.read()))
+                history.adopt(present.withColumn("written_at", moment(warehouse.started_at(arrivals.name))))
+        entries = history.entries()
         if not arrivals.pending and not history.fallen(entries.values()):
             return {}
 
@@ -90,13 +110,15 @@ def withdraw(warehouse: Warehouse, delivery: int | None, sinks: Collection[str]
     Returns each ``employeeid`` that it had published, with the ``action``: superseded by a later delivery,
     restored from an earlier one, or removed. There are none unless the delivery is published, or a stop has
     left its withdrawal unfinished. No later start takes it again unless its rows change. The source and the
-    quarantine stay as they are. Only rows that ``ingest`` wrote can be restored.
+    quarantine stay as they are. A sealed delivery raises ``ValueError``.
     """
     history = warehouse.history
     entries = history.entries()
     entry = entries.get(run_name(delivery))
+    if entry and entry.outcome == SEALED:
+        raise ValueError(f"{entry.run} is sealed; take its rows out of the source and rebuild")
     if entry and entry.outcome == PUBLISHED:
-        entries[entry.run] = replace(entry, outcome=WITHDRAWN, start=_next_start(entries))
+        entries[entry.run] = replace(entry, outcome=WITHDRAWN, start=next_start(entries.values()))
         history.record([entries[entry.run]])
     if not entry or entry.edition not in history.fallen(entries.values()):
         log.warning("Delivery %s has no published rows to withdraw", delivery)
@@ -109,6 +131,28 @@ def withdraw(warehouse: Warehouse, delivery: int | None, sinks: Collection[str]
         return materialize(decisions.where(F.array_contains("editions", entry.edition)).select(*_ACTIONS.names))
 
 
+def seal(warehouse: Warehouse, up_to: int, sinks: Collection[str] = ALL_SINKS) -> list[str]:
+    """Keep only each employee's latest version from the deliveries ``up_to`` a number, and the loads among them.
+
+    Returns the runs that it sealed, which are none if there is just one. They can no longer be taken back.
+    A correction of one is still merged, over its own and earlier rows, and withdrawing a later delivery restores
+    what it would have before. The sinks change only if a stopped job has left something to take back.
+    """
+    history = warehouse.history
+    if not history.has_begun():
+        return []
+    entries = history.entries().values()
+    with Scratch(warehouse.spark) as scratch:
+        if decisions := history.decide(entries, scratch):
+            _write_sinks(warehouse, decisions, sinks)
+            history.drop_fallen(entries)
+        due = [entry for entry in entries if entry.outcome == PUBLISHED and entry.order <= up_to]
+        if len(due) < 2:
+            return []
+        history.merge(due)
+    return [entry.run for entry in sorted(due, key=lambda entry: (entry.order, entry.start))]
+
+
 def load_new_deliveries(
     warehouse: Warehouse,
     data_dir: str,
@@ -122,13 +166,9 @@ def load_new_deliveries(
     return ingest(warehouse, [Source.in_directory(data_dir, name, file_format) for name in tables], *lookups, sinks)
 
 
-def _next_start(entries: Mapping[str, Entry]) -> int:
-    return max((entry.start for entry in entries.values()), default=0) + 1
-
-
 def _reopened(arrivals: Arrivals, entries: Mapping[str, Entry]) -> dict[str, Entry]:
     """A new attempt at each delivery whose rows are not those of its last one."""
-    taken, start = {}, _next_start(entries)
+    taken, start = {}, next_start(entries.values())
     for run, delivery, fingerprint in arrivals.deliveries():
         last = entries.get(run)
         if fingerprint != (last and last.fingerprint):
@@ -168,7 +208,8 @@ def _run(
         quarantine_runs(warehouse, rejected(passing), rejects, at)
     edition = _by_run({run: entry.edition for run, entry in taken.items()})
     stamps = {"last_run": F.col("delivery"), "written_at": moment(at), "edition": edition}
-    warehouse.history.add(accepted(passing).withColumns(stamps))
+    order = {PLACE: F.col("delivery"), TURN: F.lit(DELIVERY_TURN)}
+    warehouse.history.add(accepted(passing).withColumns(stamps | order))
     return judged
 
 

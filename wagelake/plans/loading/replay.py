@@ -3,7 +3,8 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wagelake import schemas
 from wagelake.operators.columns import drop_null_keys
@@ -13,6 +14,7 @@ from wagelake.operators.skew import settled
 from wagelake.operators.versions import latest_updates
 from wagelake.plans.loading.batch import REBUILD, Inputs, run_load
 from wagelake.plans.quality.reconciliation import reconcile
+from wagelake.sinks.history import PLACE
 from wagelake.sinks.table import EmptyBatchError
 from wagelake.sinks.warehouse import Warehouse
 from wagelake.sources.tables import read_table
@@ -20,20 +22,21 @@ from wagelake.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def corrected_source(export: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each employee's last update, and the export's rows of those who have none."""
-    last = settled(latest_updates(updates).select(*schemas.EMPLOYEE.names))
+def corrected_source(export: DataFrame, updates: DataFrame, *extra: Column) -> DataFrame:
+    """Each employee's last update, with any ``extra`` columns, and the export's rows of those who have none."""
+    last = settled(latest_updates(updates).select(*schemas.EMPLOYEE.names, *extra))
     untouched = lookup(drop_null_keys(export), last.select("employeeid"), "employeeid", "left_anti")
-    return last.unionByName(untouched)
+    return last.unionByName(untouched, allowMissingColumns=True)
 
 
 def replay(inputs: Inputs, updates: DataFrame, warehouse: Warehouse, run: str) -> Row:
     """Load the corrected source as one run, whatever was loaded before; return the reconciliation.
 
     Afterwards both sinks hold exactly that run's rows, and title ceilings, which incremental runs
-    take per delivery, again cover all employees.
+    take per delivery, again cover all employees. Each row keeps the place of its delivery, so a later
+    correction of one overwrites no row that came from a higher one.
     """
-    source = settled(corrected_source(inputs.employees, updates))
+    source = settled(corrected_source(inputs.employees, updates, F.col("delivery").alias(PLACE)))
     run_load(replace(inputs, employees=source), warehouse, run, mode=REBUILD)
     return reconcile(source, warehouse.profiles.read(), warehouse, run).first()
 

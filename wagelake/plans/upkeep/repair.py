@@ -42,7 +42,7 @@ class RepairReport:
 
 def absent_profiles(warehouse: Warehouse) -> DataFrame:
     """The profiles, as enriched rows, whose employee their partition of the lake lacks, with the ``reason``."""
-    profiles = with_partition_columns(_as_enriched(warehouse.read(PROFILE_TABLE).where(is_profile())))
+    profiles = with_partition_columns(as_enriched(warehouse.read(PROFILE_TABLE)))
     present = with_partition_columns(warehouse.read(LAKE_TABLE)).select(*_PLACE).distinct()
     # Profiles without an id are absent anyway, and would all meet in one task of the join.
     named = F.col("employeeid").isNotNull()
@@ -70,10 +70,10 @@ def repair_lake(warehouse: Warehouse) -> RepairReport:
     return RepairReport(found["rows"], damaged, at, still_absent)
 
 
-def _as_enriched(profiles: DataFrame) -> DataFrame:
-    """Undo what the store does to a row: its attribute names, and its ``''`` and 0 for what is missing."""
+def as_enriched(items: DataFrame) -> DataFrame:
+    """Undo what the store does to a profile: its attribute names, and its ``''`` and 0 for what is missing."""
     names = {attribute: name for name, attribute in ATTRIBUTE_NAMES.items()} | {"LastRun": "last_run"}
-    rows = conform(profiles, STORED_PROFILE).withColumnsRenamed(names)
+    rows = conform(items.where(is_profile()), STORED_PROFILE).withColumnsRenamed(names)
     rows = rows.withColumns({f.name: empty_as_null(f.name) for f in rows.schema if f.dataType == schemas.TEXT})
     return rows.withColumns({"hiredate": leading_date("hiredate"), "minsalaryrange": F.nullifzero("minsalaryrange")})
 

@@ -6,18 +6,23 @@ is to let its edition fall and to ask again who wins, for its employees alone.
 
 An edition is stored before it reaches a sink, and is dropped only after it has left them. Whatever a stopped
 job may have published is therefore still here, and the next job takes it back.
+
+Rows that reach the sinks in other ways are editions too, or taking a delivery back would lose them. Each row has
+a ``place`` among the deliveries and a ``turn`` at that place. A load takes its turn after the latest delivery so
+far. A stand-in, for deliveries whose own editions are not kept, comes just before the one that it stands in for.
 """
 
 import math
 import uuid
 from collections.abc import Collection, Iterable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake import schemas
 from wagelake.operators.columns import conform, literal_rows
+from wagelake.operators.versions import latest
 from wagelake.schemas import INT, TEXT, TIMESTAMP
 from wagelake.scratch import Scratch
 from wagelake.sinks.layout import Layout
@@ -25,21 +30,30 @@ from wagelake.sinks.table import PartitionedTable
 
 # What became of a delivery. A removed one is no longer in the files that held it.
 PUBLISHED, EMPTY, REFUSED, WITHDRAWN, REMOVED = "published", "empty", "refused", "withdrawn", "removed"
+# It was published, and a stand-in has replaced its edition. It can no longer be taken back.
+SEALED = "sealed"
 # What becomes of an employee's row in the sinks, unless it is removed.
 WRITTEN, RESTORED, SUPERSEDED = "written", "restored", "superseded"
 
-VERSION = schemas.schema(schemas.ENRICHED, last_run=INT, written_at=TIMESTAMP, edition=TEXT)
+VERSION = schemas.schema(schemas.ENRICHED, last_run=INT, written_at=TIMESTAMP, place=INT, turn=INT, edition=TEXT)
 LEDGER = Layout(
     schemas.schema(run=TEXT, delivery=INT, fingerprint=TEXT, attempt=INT, outcome=TEXT, edition=TEXT, start=INT),
     ("start",),
 )
 
+PLACE, TURN = "place", "turn"
+DELIVERY_TURN, _STAND_IN_TURN = 0, -1
+
 _KEY = "employeeid"
+_ADOPTED = "adopted"
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A line of the ledger. The full export is the ``delivery`` None, which comes before all others."""
+    """A line of the ledger. The full export is the ``delivery`` None, which comes before all others.
+
+    The line of a load or a stand-in has the latest place of its rows as its ``delivery``.
+    """
 
     run: str
     delivery: int | None
@@ -63,6 +77,10 @@ def new_edition(run: str) -> str:
     return f"{run}.{uuid.uuid4().hex[:16]}"
 
 
+def next_start(entries: Iterable[Entry]) -> int:
+    return max((entry.start for entry in entries), default=0) + 1
+
+
 def versions_layout(buckets: int) -> Layout:
     return Layout.keyed(VERSION, _KEY, buckets, within=["edition"])
 
@@ -86,6 +104,37 @@ class History:
     def add(self, rows: DataFrame) -> None:
         self.versions.write(conform(rows, VERSION))
 
+    def has_begun(self) -> bool:
+        """Whether it accounts for the sinks' rows. Until then loads keep no versions, and ``adopt`` catches up."""
+        recorded = self.ledger.layout.below(self.ledger.folder)
+        return bool(recorded) or any(not edition.startswith(_ADOPTED) for edition in self.fallen([]))
+
+    def adopt(self, rows: DataFrame) -> None:
+        """Begin with the rows that the sinks hold already. They come before the export."""
+        self.drop_fallen([])
+        self._add_stand_in(_ADOPTED, rows)
+
+    def add_load(self, rows: DataFrame) -> None:
+        """Commit what a load is about to publish. Rows that name their ``place`` stand in for those deliveries."""
+        if PLACE in rows.columns:
+            self._add_stand_in("load", rows)
+            return
+        entries = self.entries().values()
+        place = max({entry.delivery for entry in entries} - {None}, default=None)
+        self._commit("load", rows.withColumns({PLACE: F.lit(place), TURN: F.lit(next_start(entries))}), place)
+
+    def merge(self, entries: Collection[Entry]) -> None:
+        """Replace standing editions by a stand-in with each employee's latest version among them."""
+        versions = self.versions.read_by_name().where(F.col("edition").isin([entry.edition for entry in entries]))
+        self._add_stand_in(SEALED, latest(versions, [_KEY], [PLACE, TURN]))
+        self.retire(entries)
+
+    def retire(self, entries: Iterable[Entry]) -> None:
+        """Seal those of the editions that stand, and drop all that do not. The sinks must hold none of the fallen."""
+        start = next_start(self.entries().values())
+        self.record(replace(entry, outcome=SEALED, start=start) for entry in entries if entry.outcome == PUBLISHED)
+        self.drop_fallen(self.entries().values())
+
     def fallen(self, entries: Collection[Entry]) -> set[str]:
         """The stored editions that do not stand: replaced, withdrawn, or never committed."""
         stored = {edition for (edition,) in self.versions.layout.below(self.versions.folder)}
@@ -114,7 +163,7 @@ class History:
             # These are joined in their buckets, so only the versions of the employees in question are shuffled.
             others = self.versions.read_by_name().where(edition.isin(rivals))
             versions = versions.unionByName(others.join(versions.select(_KEY).hint("shuffle_hash"), _KEY, "left_semi"))
-        order, values = F.struct("last_run"), [name for name in VERSION.names if name != _KEY]
+        order, values = F.struct(PLACE, TURN), [name for name in VERSION.names if name != _KEY]
         chosen = versions.groupBy(_KEY).agg(
             F.max_by(F.struct(*values), F.when(~edition.isin(fallen), order)).alias("winner"),
             F.max_by(edition, order).alias("latest"),
@@ -131,3 +180,15 @@ class History:
     def drop_fallen(self, entries: Collection[Entry]) -> None:
         if fallen := self.fallen(entries):
             self.versions.replace(self.versions.read([]), within=[(edition,) for edition in fallen])
+
+    def _add_stand_in(self, kind: str, rows: DataFrame) -> None:
+        turn = F.coalesce(F.nullif(TURN, F.lit(DELIVERY_TURN)), F.lit(_STAND_IN_TURN))
+        rows = conform(rows, VERSION).withColumn(TURN, turn)
+        self._commit(kind, rows, rows.agg(F.max(PLACE)).first()[0])
+
+    def _commit(self, kind: str, rows: DataFrame, last_place: int | None) -> None:
+        start = next_start(self.entries().values())
+        run = f"{kind}-{start}"
+        entry = Entry(run, last_place, None, 1, PUBLISHED, new_edition(run), start)
+        self.add(rows.withColumn("edition", F.lit(entry.edition)))
+        self.record([entry])
