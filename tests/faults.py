@@ -41,3 +41,16 @@ def counting_writes(warehouse: Warehouse, counts: list[int]) -> Iterator[None]:
     before = set(root.rglob("part-*.parquet"))
     yield
     counts.append(sum(pq.read_metadata(file).num_rows for file in set(root.rglob("part-*.parquet")) - before))
+
+
+@contextmanager
+def staging(plans: dict[str, str]) -> Iterator[None]:
+    """Note, under each table's own name, the physical plan of the rows that the block last stages for it."""
+    stage = PartitionedTable._stage
+
+    def noted(table, rows, *others):
+        plans[table.name.rpartition(".")[2]] = rows._jdf.queryExecution().executedPlan().toString()
+        return stage(table, rows, *others)
+
+    with mock.patch.object(PartitionedTable, "_stage", noted):
+        yield

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.faults import counting_writes, data_files, stopping_at
+from tests.faults import counting_writes, data_files, staging, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, employee, frame
 from wagelake.metering import metered
 from wagelake.operators.enrich import enrich
@@ -125,3 +125,11 @@ def test_a_few_newcomers_join_a_file_that_is_rewritten_anyway(spark, merged):
         merged.lake_index.merge(lake_rows(spark, run, employee(run * 2 - 3), employee(run * 2 - 1)))
     assert places(merged) == [(1, "1", 2), (2, "2", 1), (3, "1", 3), (5, "1", 3)]
     assert len(data_files(merged.lake, "year=2024")) == 1
+
+
+def test_a_file_whose_rows_are_all_replaced_is_not_scanned(spark, merged, configure, large_input_plans):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    with staging(plans := {}):
+        merged.lake_index.merge(lake_rows(spark, 2, employee(1), employee(2, deptid=3)))
+    assert "/employees/" not in plans["employees"]
+    assert places(merged) == [(1, "1", 2), (2, "3", 2)]

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.faults import counting_writes, data_files, stopping_at
+from tests.faults import counting_writes, data_files, staging, stopping_at
 from tests.tables import frame
 from wagelake import schemas
 from wagelake.metering import metered
@@ -130,3 +130,10 @@ def test_writers_that_take_turns_with_their_own_catalogs_lose_nothing(spark, war
     other.store("items", COLUMNS, ["id"]).put(rows(spark, {0: 1}))
     store.put(rows(spark, dict.fromkeys(range(1, 900), 2)))
     assert [contents(warehouse)[key] for key in (0, 1, 999)] == [1, 2, 0]
+
+
+def test_a_large_batch_is_not_ranked_among_the_stored_rows(spark, warehouse, store, large_input_plans):
+    with staging(plans := {}):
+        store.put(rows(spark, dict.fromkeys(range(100, 1_100), 1)))
+    assert "Window" not in plans["items_versions"]
+    assert contents(warehouse) == {key: int(key >= 100) for key in range(1_100)}
