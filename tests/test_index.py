@@ -133,3 +133,20 @@ def test_a_file_whose_rows_are_all_replaced_is_not_scanned(spark, merged, config
         merged.lake_index.merge(lake_rows(spark, 2, employee(1), employee(2, deptid=3)))
     assert "/employees/" not in plans["employees"]
     assert places(merged) == [(1, "1", 2), (2, "3", 2)]
+
+
+def test_stored_rows_are_shuffled_by_segment_and_never_by_employee(spark, merged, large_input_plans):
+    merged.lake_index.merge(lake_rows(spark, 2, employee(1), employee(3), employee(4)))
+    with staging(plans := {}):
+        merged.lake_index.merge(lake_rows(spark, 3, employee(1), employee(2), employee(3, deptid=3)))
+    assert "Exchange hashpartitioning(employeeid" not in plans["employees"]
+    assert places(merged) == [(1, "1", 3), (2, "1", 3), (3, "3", 3), (4, "1", 2)]
+
+
+def test_a_large_file_only_loses_rows_and_one_small_one_takes_all_arrivals(spark, warehouse):
+    staff = [employee(number, hiredate=None) for number in range(4_000)]
+    warehouse.lake_index.merge(lake_rows(spark, 1, *staff))
+    for run, changed, sizes in ((2, staff[:200], [200, 3_800]), (3, staff[100:400], [400, 3_600])):
+        warehouse.lake_index.merge(lake_rows(spark, run, *changed))
+        assert sorted(pq.read_metadata(file).num_rows for file in data_files(warehouse.lake)) == sizes
+    assert places(warehouse) == [(key, "1", 2 if key < 100 else 3 if key < 400 else 1) for key in range(4_000)]
