@@ -1,6 +1,7 @@
 """Merges find old rows through the lake's index, and never trust an index that is out of date."""
 
 from datetime import datetime
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,3 +151,15 @@ def test_a_large_file_only_loses_rows_and_one_small_one_takes_all_arrivals(spark
         warehouse.lake_index.merge(lake_rows(spark, run, *changed))
         assert sorted(pq.read_metadata(file).num_rows for file in data_files(warehouse.lake)) == sizes
     assert places(warehouse) == [(key, "1", 2 if key < 100 else 3 if key < 400 else 1) for key in range(4_000)]
+
+
+def test_arrivals_are_masked_after_the_shuffle_and_stored_rows_not_again(spark, warehouse, both_plans):
+    for names in ({1: "Ames", 2: "Bell"}, {2: "Cole", 3: None}):
+        staff = [{"employeeid": key, "lastname": name, "email": name, "deptid": "1"} for key, name in names.items()]
+        batch = frame(spark, staff, "employeeid long, lastname string, email string, deptid string, hiredate date")
+        with staging(plans := {}):
+            warehouse.lake_index.merge(as_lake_rows(materialize(batch), None, masked=False), mask=["lastname", "email"])
+        assert "sha2" not in plans["employees"].partition("Exchange")[2]
+    ames, cole = (sha256(name).hexdigest() for name in (b"Ames", b"Cole"))
+    stored = warehouse.lake.read().select("employeeid", "lastname", "email")
+    assert sorted(stored.collect()) == [(1, ames, ames), (2, cole, cole), (3, None, None)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wagelake import schemas
 from wagelake.functions.dates import moment, utc_now
+from wagelake.functions.privacy import MASKED_COLUMNS
 from wagelake.metering import metered
 from wagelake.operators import rules
 from wagelake.operators.columns import conform, drop_null_keys
@@ -159,7 +160,7 @@ def _publish(
             store.put(profiles)
     if to_lake and mode == MERGE:
         index = warehouse.lake_index
-        index.merge(as_lake_rows(rows, None, index.lake.layout))
+        index.merge(as_lake_rows(rows, None, index.lake.layout, masked=False), mask=MASKED_COLUMNS)
     elif to_lake:
         lake = warehouse.lake
         within = lake.partitions() if mode == REBUILD else None

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wagelake import schemas
 from wagelake.functions.dates import moment
+from wagelake.functions.privacy import MASKED_COLUMNS
 from wagelake.operators import rules
 from wagelake.operators.columns import conform, drop_null_keys
 from wagelake.operators.enrich import accepted, enrich, rejected
@@ -56,7 +57,7 @@ from wagelake.sinks.lake import PARTITION_COLUMNS, as_lake_rows
 from wagelake.sinks.requests import WITHHELD, mark_withheld
 from wagelake.sinks.warehouse import PROFILE_TABLE, STORED_PROFILE, Warehouse
 from wagelake.sources.arrivals import Arrivals, run_name
-from wagelake.sources.tables import Source, read_table
+from wagelake.sources.tables import FILE, UNREADABLE, Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -187,7 +188,8 @@ def _run(
     scratch: Scratch,
 ) -> dict[str, Entry]:
     """Judge the deliveries, file their rejects and their accepted rows, and give each entry its outcome."""
-    at, rows = warehouse.started_at(arrivals.name), mark_withheld(arrivals.rows_of(taken), warehouse)
+    at = warehouse.started_at(arrivals.name)
+    rows = mark_withheld(arrivals.rows_of(taken).drop(FILE, UNREADABLE), warehouse)
     enriched = scratch.keep(enrich(drop_null_keys(rows), departments, managers, by=["run"]))
     clean, wanted = F.col("reason").isNull(), ~F.col(WITHHELD)
     counts = F.count_if(clean).alias("clean"), F.count_if(wanted & ~clean).alias("rejects")
@@ -252,7 +254,7 @@ def _write_sinks(warehouse: Warehouse, decisions: DataFrame, sinks: Collection[s
             store.delete(as_profiles(removed).select(*store.layout.unique_by))
     if LAKE in sinks:
         index = warehouse.lake_index
-        index.merge(as_lake_rows(rows, None, index.lake.layout), removed=removed)
+        index.merge(as_lake_rows(rows, None, index.lake.layout, masked=False), removed=removed, mask=MASKED_COLUMNS)
 
 
 def _load_in_two_starts(spark: SparkSession, data_dir: str, sinks: Collection[str]) -> Warehouse:
