@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.faults import data_files, local_path, stopping_at
+from tests.faults import data_files, local_path, staging, stopping_at
 from tests.tables import DEPARTMENTS, MANAGERS, deliver, employee, frame, write_tables
 from wagelake.files import OwnFolder
 from wagelake.plans.loading.batch import Inputs, file_unreadable, run_load
@@ -102,6 +102,17 @@ def test_a_refresh_gives_what_a_new_load_would_and_writes_only_what_changes(spar
     assert all(by_name(warehouse, table) == by_name(anew, table) for table in ("employees", "profiles"))
 
 
+def test_a_refresh_shuffles_the_lakes_rows_once(spark, warehouse, large_input_plans):
+    managers = [row | {"isactive": "True"} if row["managerid"] == 11 else row for row in MANAGERS]
+    load(spark, warehouse)
+    with staging(plans := {}):
+        refresh_dimensions(warehouse, *lookups(spark, DEPARTMENTS, managers))
+    above_the_scan = plans["employees"].partition("FileScan")[0]
+    assert above_the_scan.count("Exchange") == 1 and "Join" not in above_the_scan
+    anew = load(spark, Warehouse.scratch(spark), DEPARTMENTS, managers)
+    assert by_name(warehouse, "employees") == by_name(anew, "employees")
+
+
 def test_a_repair_restores_whole_rows_but_no_erased_person_and_survives_a_stop(spark, warehouse):
     lake = load(spark, warehouse).lake
     expected = [row for row in by_name(warehouse, "employees") if row.employeeid != 4]

@@ -1,6 +1,6 @@
 """Bringing published rows up to date with today's pay bands and manager statuses, without the source."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from wagelake.functions import pay
 from wagelake.functions.keys import is_profile
 from wagelake.operators.columns import casts_to, conform, fill_nulls_by_type
 from wagelake.operators.enrich import with_department, with_manager
+from wagelake.operators.joins import lookup_within
 from wagelake.operators.profiles import ATTRIBUTE_NAMES
+from wagelake.operators.skew import settled
 from wagelake.plans.upkeep.lake import working_copy
 from wagelake.scratch import Scratch
 from wagelake.sinks.store import KeyedStore
@@ -55,14 +57,13 @@ def refresh_dimensions(warehouse: Warehouse, departments: DataFrame, managers: D
 
 
 def _refresh_lake(lake: PartitionedTable, departments: DataFrame, managers: DataFrame) -> int:
-    def refreshed(rows: DataFrame) -> DataFrame:
-        return _written_back(_looked_up(rows, departments, managers), _IN_LAKE)
-
     lake.add_columns(_REFRESHED)
-    outdated = lake.partitions_of(refreshed(lake.read()).where("changed"))
+    compared = _written_back(_looked_up(lake.read(), departments, managers), _IN_LAKE)
+    outdated = lake.partitions_of(compared.where("changed"))
     if outdated:
-        rows = lake.read(outdated)
-        lake.replace(refreshed(rows).drop("changed"), expected_rows=rows.count())
+        rows = lake.read_segments(outdated)
+        refreshed = _looked_up_within(rows.drop(*_REFRESHED.names), lake.layout.folder_by, departments, managers)
+        lake.replace_segments(refreshed, within=(), expected_rows=rows.count())
     return len(outdated)
 
 
@@ -80,8 +81,23 @@ def _looked_up(rows: DataFrame, departments: DataFrame, managers: DataFrame) ->
     """Each row as the struct ``stored``, beside today's values."""
     keyed = rows.select(F.struct(*rows.columns).alias("stored"), *(F.col(name).alias(name) for name in _GIVEN))
     found = with_manager(with_department(keyed, departments), managers)
+    return _with_ratio(found).selectExpr("stored", *casts_to(_REFRESHED, _REFRESHED.names))
+
+
+def _looked_up_within(rows: DataFrame, places: Sequence[str], departments: DataFrame, managers: DataFrame) -> DataFrame:
+    """The rows with today's values, each place's in one task. They are shuffled once, however many the managers.
+
+    Only the ids that a place names go to the lookups, and what they find goes to the rows.
+    """
+    ids = F.struct("deptid", "managerid").alias("_ids")
+    named = settled(rows.select(*places, "deptid", "managerid").distinct())
+    found = with_manager(with_department(named, departments), managers).select("*", ids).drop("deptid", "managerid")
+    return _with_ratio(lookup_within(rows.select("*", ids), found, places, "_ids").drop("_ids"))
+
+
+def _with_ratio(found: DataFrame) -> DataFrame:
     computed = {"comparatio": pay.compa_ratio(), "requiresreview": pay.requires_review(pay.compa_ratio())}
-    return found.withColumns(computed).selectExpr("stored", *casts_to(_REFRESHED, _REFRESHED.names))
+    return found.withColumns(computed)
 
 
 def _written_back(values: DataFrame, names: Mapping[str, str]) -> DataFrame:
