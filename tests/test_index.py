@@ -163,3 +163,12 @@ def test_arrivals_are_masked_after_the_shuffle_and_stored_rows_not_again(spark,
     ames, cole = (sha256(name).hexdigest() for name in (b"Ames", b"Cole"))
     stored = warehouse.lake.read().select("employeeid", "lastname", "email")
     assert sorted(stored.collect()) == [(1, ames, ames), (2, cole, cole), (3, None, None)]
+
+
+def test_a_merge_writes_its_index_entries_once(spark, merged):
+    batch = lake_rows(spark, 2, *(employee(number, deptid=3) for number in range(10, 110)))
+    with metered(spark) as usage:
+        merged.lake_index.merge(batch)
+    # The batch's rows, and the whole index with the two earlier employees.
+    assert usage.rows_written == 100 + 102
+    assert merged.lake_index.store.read().count() == len(places(merged)) == 102

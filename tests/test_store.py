@@ -137,3 +137,10 @@ def test_a_large_batch_is_not_ranked_among_the_stored_rows(spark, warehouse, sto
         store.put(rows(spark, dict.fromkeys(range(100, 1_100), 1)))
     assert "Window" not in plans["items_versions"]
     assert contents(warehouse) == {key: int(key >= 100) for key in range(1_100)}
+
+
+def test_too_many_keys_to_push_are_told_from_their_first_rows(spark, store):
+    keys = spark.range(0, 400_000, numPartitions=8).select(F.col("id").cast("int"))
+    with metered(spark) as usage:
+        assert keyed.fetch(store.layout, store.folder, keys) is None
+    assert usage.rows_read <= 50_000
